@@ -173,7 +173,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if self._in_head or self._open[-1].tag in _GRID:
-            if _ASCII_SPACE.fullmatch(text):
+            if not text or _ASCII_SPACE.fullmatch(text):
                 return
             self._in_head = False
         if self._open[-1].tag in _GRID:
@@ -268,6 +268,19 @@ def read_first(elements: list[Element], attribute: str | None, url: str | None)
     return resolve_url(url, value) if attribute == "href" and value is not None else value
 
 
+def flatten(page: Page, url: str | None) -> list[tuple]:
+    """Every link, image text and run of inline text, with the tags and child positions that lead to it."""
+    found, pending = [], [(page.document, (), ())]
+    while pending:
+        element, tags, places = pending.pop()
+        is_inline = not any(child.tag in _INLINE_SCOPES or child.tag in _GRID for child in element.children)
+        for attribute in ("href", "alt", None) if is_inline and len(tags) > 2 else ("href", "alt"):
+            if (value := read_first([element], attribute, url)) is not None:
+                found.append((tags, places, attribute, value))
+        pending += [(child, (*tags, child.tag), (*places, place)) for place, child in enumerate(element.children, 1)]
+    return found
+
+
 def resolve_url(base: str | None, href: str) -> str:
     """``href`` made absolute by RFC 3986, or as it stands if ``base`` is not absolute.
 

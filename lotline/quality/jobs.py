@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.quality import cities, crawls, drift, fields
+from lotline.quality import cities, crawls, drift, fields, recovery
 from lotline.schemas import POSITION
 from lotline.session import output_folder
 from lotline.sources.tables import read_captures, read_cards, read_crawls, read_search_areas, save_table
@@ -60,3 +60,13 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice changes in the site's markup from the daily yield of extraction."""
     return drift.layout_drift_by_day(read_captures(spark, data_dir))
+
+
+def recover_drifted_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover the cards skipped after a markup change, learning the new field paths from known listings.
+
+    The paths and the evidence for them go to ``learned_paths``, ready for an updated page layout.
+    """
+    found = recovery.recover_drifted_cards(read_captures(spark, data_dir), read_cards(spark, data_dir))
+    save_table(found.learned_paths, f"{output_folder(spark, output_dir, 'recovery')}/learned_paths")
+    return found.cards

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,7 +61,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir`` if the caller named one, else a new folder for ``job`` inside the shared folder."""
-    return output_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    if not output_dir:
+        output_dir = f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+        logging.getLogger(__name__).info("No output folder was named; writing to %s", output_dir)
+    return output_dir
 
 
 def materialize(rows: DataFrame) -> DataFrame:

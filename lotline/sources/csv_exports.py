@@ -22,7 +22,7 @@ INDEXED, CLEANED, RAW = "indexed", "cleaned", "raw"
 # RFC 4180. The quantifiers are possessive so that long values need no backtracking stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?'
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 _WHOLE_NUMBER = r"(?U)\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -38,8 +38,8 @@ def _fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    unescaped = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    inside, trailing = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)).otherwise(field)
 
 
 def split_exports(exports: DataFrame, layout: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lotline.schemas import HEADERS, TABLE_SCHEMAS
 
+_PAGE_FOLDER = "/crawl_id=(-?[0-9]+)/page_no=(-?[0-9]+)/[^/]+$"
+
 
 def read_html_folder(spark: SparkSession, path: str, base_url: str) -> DataFrame:
     """One ``result_pages`` row per UTF-8 file under ``crawl_id=<id>/page_no=<n>/``.
@@ -14,11 +16,12 @@ def read_html_folder(spark: SparkSession, path: str, base_url: str) -> DataFrame
     A bare file has no address or response, so ``url`` is ``base_url`` and the headers are null.
     The capture is dated by the file's modification time and identified by a hash of that and its path.
     """
-    files = spark.read.schema("value string, crawl_id bigint, page_no int").text(path, wholetext=True)
-    return files.select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    crawl_id, page_no = (F.regexp_extract("_metadata.file_path", _PAGE_FOLDER, group) for group in (1, 2))
+    return files.where(F.col("_metadata.file_path").rlike(_PAGE_FOLDER)).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("capture_id"),
-        "crawl_id",
-        "page_no",
+        crawl_id.cast("bigint").alias("crawl_id"),
+        page_no.cast("int").alias("page_no"),
         F.lit(base_url).alias("url"),
         F.col("value").alias("html"),
         F.lit(None).cast(HEADERS).alias("headers"),
