@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from lotline.catalog import Job, all_jobs
@@ -17,6 +18,7 @@ from lotline.sources.tables import save_table
 from lotline.streaming.jobs import STREAMS
 
 RESULT_WRITERS = {"parquet": save_table, "csv": write_csv}
+INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
 
 
 class _AddField(argparse.Action):
@@ -30,6 +32,15 @@ class _AddField(argparse.Action):
         namespace.fields = getattr(namespace, "fields", {}) | {name: Field(path, attribute or None)}
 
 
+def _positive(kind: type) -> Callable[[str], float]:
+    def positive_number(text: str) -> float:
+        if not kind(text) > 0:
+            raise ValueError(text)
+        return kind(text)
+
+    return positive_number
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """One option per parameter of the job, after those that all jobs have."""
     command.add_argument("--input", required=True, help="folder that holds the input")
@@ -41,14 +52,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             continue
         flag = "--" + name.replace("_", "-")
         if name == "fields":
-            command.add_argument("--field", action=_AddField, default=argparse.SUPPRESS, metavar="NAME=PATH[@ATTRIBUTE]")
+            command.add_argument("--field", action=_AddField, default=argparse.SUPPRESS, metavar="NAME=PATH[@ATTR]")
         elif types[name] is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=types[name], required=True)
         else:
             kind = next(iter(typing.get_args(types[name])), types[name])
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            convert = str if kind is str else _positive(kind)
+            command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -64,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("--input", required=True, help="landing folder, with one subfolder per table")
     follow.add_argument("--output", required=True, help="folder for the stream's tables and saved progress")
-    follow.add_argument("--every", help="keep running, with a batch every so often ('1 minute'); else catch up and stop")
+    follow.add_argument("--every", help="run on, with a batch this often ('1 minute'); else catch up and stop")
     return parser
 
 
@@ -89,7 +101,12 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. A missing table or a refused value ends it with one line instead of a stack trace."""
     arguments = build_parser().parse_args(argv)
     run = _follow if arguments.command == "follow" else _run_job
-    run(build_session(f"lotline {arguments.command}"), arguments)
+    try:
+        run(build_session(f"lotline {arguments.command}"), arguments)
+    except (AnalysisException, SparkRuntimeException) as error:
+        if error.getCondition() not in INPUT_ERRORS:
+            raise
+        raise SystemExit(f"lotline {arguments.command}: {error}") from None

@@ -1,5 +1,8 @@
 """Broker names, which a card only shows as the text of a logo."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +18,9 @@ NO_BROKER = "No Broker"
 BRANCH_TAIL = r"(?Ud)\s*-\s*.*$"
 OFFICE_NUMBER = r"(?U)\s*#\d+"
 LICENSE_NUMBER = r"(?U)\s*lic\.\s*\d+"
+TAIL_MARKS = ("-", "#", "lic.")
 
-AFTER_LAST_DE = r"(?s)\A.* de (.*)"
-FROM_FIRST_TAIL = r"(?s)(?:[-#]|lic\.).*"
+BEFORE_FIRM = " de "
 
 
 def broker_of(link: Column, broker_alt: Column) -> Column:
@@ -42,7 +45,10 @@ def strip_broker_license(broker: Column) -> Column:
 
 def clean_broker(broker: Column) -> Column:
     """The stripped name without branch, office numbers and licence, removed in that order."""
-    return strip_text(strip_broker_license(strip_broker_number(strip_broker_suffix(broker))))
+    # Most names have no tail, and a search for the marks costs far less than the patterns.
+    may_have_tail = reduce(or_, map(broker.contains, TAIL_MARKS))
+    without_tails = strip_broker_license(strip_broker_number(strip_broker_suffix(broker)))
+    return strip_text(F.when(may_have_tail, without_tails).otherwise(broker))
 
 
 def strip_site_name(broker: Column, site_name: str) -> Column:
@@ -56,6 +62,8 @@ def firm_of(link: Column, broker_alt: Column) -> Column:
     Logo text reads ``<site> <neighborhood> de <firm>``, so it differs between the ads of one firm.
     The firm is what follows the last `` de ``, lower-cased and cut before any tail.
     """
-    name = F.lower(F.regexp_extract(broker_alt, AFTER_LAST_DE, 1))
-    firm = strip_text(F.regexp_replace(name, FROM_FIRST_TAIL, ""))
-    return empty_to_null(F.when(is_multi_seller(link), "").otherwise(firm))
+    name = F.lower(F.substring_index(broker_alt, BEFORE_FIRM, -1))
+    for mark in TAIL_MARKS:
+        name = F.substring_index(name, mark, 1)
+    names_no_firm = is_multi_seller(link) | ~broker_alt.contains(BEFORE_FIRM)
+    return empty_to_null(F.when(names_no_firm, "").otherwise(strip_text(name)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions.prices import ratio
 from lotline.functions.times import seconds_between
 from lotline.operators.ordering import OrderedGroups, previous
-from lotline.operators.sightings import fact, sightings
+from lotline.operators.sightings import fact, hot_listings, sightings
 from lotline.operators.skew import join_lookup, latest_per
 from lotline.schemas import CARD_ORDER, CRAWL_ORDER
 from lotline.session import materialize
@@ -18,7 +18,7 @@ def price_changes(cards: DataFrame) -> DataFrame:
     """One row per card whose amount differs from the listing's previous one, with the days that one held."""
     amount, old_amount = F.col("amount"), F.col("old_amount")
     run_starts = (
-        OrderedGroups.of(sightings(cards, *CARD_ORDER, "amount").dropna(), ["listing_id"], CARD_ORDER)
+        OrderedGroups.of(sightings(cards, *CARD_ORDER, "amount").dropna(), hot_listings(cards), CARD_ORDER)
         .with_running(old_amount=previous(amount))
         .where(~amount.eqNullSafe(old_amount))
         .with_running(held_since=previous(fact("capture_date")))
@@ -39,7 +39,7 @@ def broker_handovers(cards: DataFrame) -> DataFrame:
     """How often listings moved from one firm to another, and how often the price fell with the move."""
     offers = sightings(cards, *CARD_ORDER, "firm", "amount").dropna(subset="firm")
     return (
-        OrderedGroups.of(offers, ["listing_id"], CARD_ORDER)
+        OrderedGroups.of(offers, hot_listings(cards), CARD_ORDER)
         .with_running(before=previous(F.struct("firm", "amount")))
         .rows()
         .where(F.col("before.firm") != F.col("firm"))
@@ -56,7 +56,7 @@ def republished_listings(cards: DataFrame) -> DataFrame:
     """Listings that were seen with more than one publication time, and how soon they were renewed."""
     published = F.col("published_at")
     return (
-        OrderedGroups.of(sightings(cards, "published_at").dropna(), ["listing_id"], ["published_at"])
+        OrderedGroups.of(sightings(cards, "published_at").dropna(), hot_listings(cards), ["published_at"])
         .with_running(before=previous(published))
         .rows()
         .dropna(subset="before")

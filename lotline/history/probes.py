@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions.http import CONCLUSIVE, GONE, OK, http_last_modified
 from lotline.functions.times import seconds_between
 from lotline.operators.ordering import OrderedGroups, previous
-from lotline.operators.sightings import sightings, with_listing_id
+from lotline.operators.sightings import hot_listings, sightings, with_listing_id
 from lotline.operators.skew import join_lookup
 from lotline.schemas import CARD_ORDER, PROBE_ORDER
 from lotline.session import materialize
@@ -30,7 +30,7 @@ def card_freshness(cards: DataFrame, probes: DataFrame) -> DataFrame:
     timeline = card_events.unionByName(probe_events, allowMissingColumns=True)
     age = seconds_between(F.col("known.last_modified"), F.col("moment"))
     return (
-        OrderedGroups.of(timeline, ["listing_id"], ["moment", "is_card", "id"])
+        OrderedGroups.of(timeline, hot_listings(cards, probes), ["moment", "is_card", "id"])
         .with_running(known=previous(F.col("probe")))
         .rows()
         .where("is_card")
@@ -54,7 +54,8 @@ def dead_listings(probes: DataFrame) -> DataFrame:
 def dead_links_still_shown(cards: DataFrame, probes: DataFrame) -> DataFrame:
     """Dead listings that result pages went on showing, with how often and until when."""
     return (
-        join_lookup(sightings(cards, *CARD_ORDER), materialize(dead_listings(probes)), ["listing_id"])
+        hot_listings(cards)
+        .join(sightings(cards, *CARD_ORDER), materialize(dead_listings(probes)))
         .where(F.col("captured_at") > F.col("dead_since"))
         .groupBy("listing_id", "dead_since")
         .agg(F.count_distinct("card_id").alias("cards_after"), F.max("captured_at").alias("last_shown"))

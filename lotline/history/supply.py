@@ -83,7 +83,8 @@ def weekly_counts(cards: DataFrame) -> DataFrame:
     )
     weeks = counts.agg(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))).scalar()
     cities = counts.select("city").distinct().withColumn("weeks", weeks)
-    return cities.select("city", F.explode("weeks").alias("week_start")).join(counts, ["city", "week_start"], "left").fillna(0)
+    calendar = cities.select("city", F.explode("weeks").alias("week_start"))
+    return calendar.join(counts, ["city", "week_start"], "left").fillna(0)
 
 
 def weekly_new_listings(cards: DataFrame) -> DataFrame:

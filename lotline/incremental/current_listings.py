@@ -75,4 +75,5 @@ def _merged_with(changes: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     merged = {column: F.when(old_is_later, old[column]).otherwise(F.col(column)) for column in _FROM_LATEST_CARD}
     merged["first_seen"] = F.least(old["first_seen"], "first_seen")
     merged["sightings_by_batch"] = F.coalesce(F.map_concat(other_batches, "sightings_by_batch"), "sightings_by_batch")
-    return changes.join(stored.select("listing_id", F.struct("*").alias("old")), "listing_id", "left").withColumns(merged)
+    known = stored.select("listing_id", F.struct("*").alias("old"))
+    return changes.join(known, "listing_id", "left").withColumns(merged)

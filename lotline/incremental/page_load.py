@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from lotline.operators.crawls import PAGE
 from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import append_listings, pages_to_listings
-from lotline.operators.skew import join_lookup
 from lotline.schemas import CAPTURE_ORDER, LISTING_COLUMNS, LISTING_SCHEMA, POSITION, POSITION_SCHEMA
-from lotline.sources.batch_tables import BatchLog, time_span
+from lotline.sources.batch_tables import BatchLog
 
 _CAPTURE = (*PAGE, *CAPTURE_ORDER)
 _SCHEMA = f"capture_id bigint, captured_at timestamp, {POSITION_SCHEMA}, {LISTING_SCHEMA}"
@@ -30,12 +29,10 @@ class PageListings:
 
     def load(self, captures: DataFrame) -> None:
         """Extract and store those of the captures that are not loaded yet."""
-        loaded = self.loaded_captures().where(time_span(captures, "captured_at")).select("capture_id")
-        # Usually none is loaded, and then the HTML need not go through a join.
-        if not loaded.isEmpty():
-            captures = join_lookup(captures, loaded, ["capture_id"], "left_anti")
-        listings = pages_to_listings(captures.select(*_CAPTURE, "url", "html"), site_name=self.site_name)
-        self.log.append(append_listings(listings.distinct(), captures.select(*_CAPTURE).distinct()), self.log.next_batch())
+        fresh = self.log.unseen(captures, ["capture_id"], "captured_at")
+        listings = pages_to_listings(fresh.select(*_CAPTURE, "url", "html"), site_name=self.site_name)
+        receipts = fresh.select(*_CAPTURE)
+        self.log.append(append_listings(listings.distinct(), receipts.distinct()), self.log.next_batch())
 
     def loaded_captures(self) -> DataFrame:
         """Every capture that has been loaded, superseded ones included."""

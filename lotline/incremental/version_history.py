@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.ordering import OrderedGroups, following, previous, total, total_before
 from lotline.operators.sightings import sightings
-from lotline.operators.skew import join_lookup
 from lotline.schemas import CARD_ORDER
-from lotline.session import materialize
 from lotline.sources.batch_tables import BatchLog, KeyedTable
 
 TRACKED = ("title", "price", "broker_alt")
@@ -22,11 +20,11 @@ _VERSIONS = """
     valid_from timestamp, valid_to timestamp, sightings bigint"""
 
 
-def versions_of(seen: DataFrame) -> DataFrame:
-    """One row per unbroken run of equal tracked values in all the sightings of a listing."""
+def versions_of(seen: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """One row per unbroken run of equal tracked values in the sightings of all listings, or of those ``among``."""
     values, one = F.struct(*TRACKED), F.lit(1)
     openers = (
-        OrderedGroups.of(seen.select("listing_id", *CARD_ORDER, *TRACKED), ["listing_id"], CARD_ORDER)
+        OrderedGroups.of(seen.select("listing_id", *CARD_ORDER, *TRACKED), ["listing_id"], CARD_ORDER, among)
         .with_running(before=previous(values), cards_before=total_before(one), cards=total(one))
         .where(~values.eqNullSafe(F.col("before")))
         .with_running(versions_before=total_before(one), next=following(F.struct("captured_at", "cards_before")))
@@ -62,10 +60,6 @@ class VersionHistory:
         """Merge a batch of cards, together with any that a stopped run logged but did not get to merge."""
         batch, first_unmerged = self.sightings.next_batch(), self.versions.log.next_batch()
         arrived = sightings(cards, *CARD_ORDER, *TRACKED, "received_at")
-        self.sightings.append_unseen(arrived, batch, ["card_id"], "received_at")
-
-        affected = self.sightings.read()
-        if first_unmerged:
-            touched = self.sightings.read(since=first_unmerged).select("listing_id").distinct()
-            affected = materialize(join_lookup(affected, touched, ["listing_id"], "left_semi"))
-        self.versions.merge(versions_of(affected), batch)
+        self.sightings.append(self.sightings.unseen(arrived, ["card_id"], "received_at"), batch)
+        touched = self.sightings.read(since=first_unmerged).select("listing_id").distinct() if first_unmerged else None
+        self.versions.merge(versions_of(self.sightings.read(), touched), batch)

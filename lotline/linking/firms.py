@@ -33,9 +33,10 @@ def _gap_patterns(firms: DataFrame) -> DataFrame:
     Two names share such a pattern exactly if they are one edit apart, so no pair needs comparing.
     """
     firm, place = F.col("firm"), F.col("place")
+    head, tail = F.left(firm, place), F.substr(firm, place + F.col("gap") + 1)
     return (
         firms.where(F.char_length(firm) >= SHORTEST_LINKED_NAME)
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.char_length(firm) - F.col("gap"))))
-        .select(firm.alias("node"), F.left(firm, place).alias("head"), F.substr(firm, place + F.col("gap") + 1).alias("tail"))
+        .select(firm.alias("node"), head.alias("head"), tail.alias("tail"))
     )

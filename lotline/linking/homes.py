@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.prices import LOWEST_REAL_PRICE
+from lotline.functions.prices import LOWEST_REAL_PRICE, is_real_price, mean_amount
 from lotline.functions.text import strip_text
 from lotline.operators.graphs import groups_sharing
 from lotline.operators.sightings import latest_cards
@@ -40,17 +40,7 @@ def same_property_groups(cards: DataFrame) -> DataFrame:
     Two ads are for one home if they agree in place, type and rooms and share the amount or a telling
     title, or if a chain of such ads connects them.
     """
-    home = ("neighborhood", "city", "base_type", "rooms")
-    title = F.lower(strip_text(F.col("title")))
-    clues = F.array(
-        F.when(F.col("amount") >= LOWEST_REAL_PRICE, F.col("amount").cast("string")),
-        F.when(F.char_length(title) >= SHORTEST_TELLING_TITLE, title),
-    )
-    listings = latest_cards(cards, *home, "amount", "title").dropna(subset=home)
-    listings = materialize(listings.select(F.col("listing_id").alias("node"), *home, clues.alias("clues")))
-    tagged = listings.select("node", *home, F.posexplode("clues").alias("kind", "clue")).dropna(subset="clue")
-
-    roots = groups_sharing(tagged, [*home, "kind", "clue"])
+    listings, roots = _linked_ads(cards)
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     grouped = join_lookup(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     return listings.join(grouped, "node", "left").select(
@@ -58,3 +48,34 @@ def same_property_groups(cards: DataFrame) -> DataFrame:
         F.coalesce("root", "node").alias("property_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def home_city_summary(cards: DataFrame) -> DataFrame:
+    """Per city, its ads, the homes behind them, and the mean of each home's lowest real asking price."""
+    listings, roots = _linked_ads(cards)
+    asked = F.when(is_real_price(F.col("amount")), F.col("amount"))
+    return (
+        listings.join(roots, "node", "left")
+        .groupBy("city", F.coalesce("root", "node").alias("property_id"))
+        .agg(F.count("*").alias("ads"), F.min(asked).alias("lowest"))
+        .groupBy("city")
+        .agg(
+            F.sum("ads").alias("listings"),
+            F.count("*").alias("homes"),
+            mean_amount(F.col("lowest")).alias("average_price"),
+        )
+    )
+
+
+def _linked_ads(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings that have a city and a type, each as a ``node``, and the ``root`` of those that follow another."""
+    home = ("neighborhood", "city", "base_type", "rooms")
+    listings = latest_cards(cards, *home, "amount", "title").dropna(subset=home)
+    plain_title = F.lower(strip_text(F.col("title")))
+    listings = materialize(listings.withColumnRenamed("listing_id", "node").withColumn("title", plain_title))
+    clues = F.array(
+        F.when(F.col("amount") >= LOWEST_REAL_PRICE, F.col("amount").cast("string")),
+        F.when(F.char_length("title") >= SHORTEST_TELLING_TITLE, F.col("title")),
+    )
+    tagged = listings.select("node", *home, F.posexplode(clues).alias("kind", "clue")).dropna(subset="clue")
+    return listings, groups_sharing(tagged, [*home, "kind", "clue"])

@@ -26,3 +26,8 @@ def broker_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the redirects of reposted ads to the listing at which each chain ends."""
     return redirects.resolve_redirects(read_probes(spark, data_dir))
+
+
+def home_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the city report with every home counted once, however many ads offer it."""
+    return homes.home_city_summary(read_cards(spark, data_dir))

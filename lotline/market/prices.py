@@ -40,12 +40,13 @@ def price_bands_by_bedrooms(cards: DataFrame) -> DataFrame:
     amount = F.col("amount")
     band = F.least(amount - amount % BAND_WIDTH, F.lit(TOP_BAND)).cast("bigint")
     bands = Window.partitionBy("bedrooms")
+    share = F.sum("listings").over(bands.orderBy("band_from")) / F.sum("listings").over(bands)
     return (
         latest_cards(cards, "bedrooms", "amount")
         .dropna()
         .groupBy("bedrooms", band.alias("band_from"))
         .agg(F.count("*").alias("listings"))
-        .withColumn("cumulative_share", F.sum("listings").over(bands.orderBy("band_from")) / F.sum("listings").over(bands))
+        .withColumn("cumulative_share", share)
     )
 
 

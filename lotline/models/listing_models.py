@@ -17,9 +17,6 @@ from lotline.operators.sightings import fact, latest_cards, sightings
 from lotline.schemas import CARD_ORDER, HOME_TYPES, PROPERTY_TYPES
 from lotline.session import materialize
 
-# Every pass reads all train rows, so the optimizer stops once a pass gains next to nothing.
-_STOPPING = {"maxIter": 60, "tol": 1e-3}
-
 # What is predicted as long as there is nothing to learn from.
 TYPICAL_PRICE = 200_000.0
 TYPICAL_BEDROOMS = 3.0
@@ -54,7 +51,7 @@ def asking_price_model(cards: DataFrame, model_dir: str | None = None) -> Scored
         ),
     )
     examples = materialize(examples)
-    model = Learner(LinearRegression(**_STOPPING), token_slots=2**17, shrinkage=3).fit(examples, model_dir)
+    model = Learner(LinearRegression(solver="l-bfgs"), rarest_share=1e-4, shrinkage=3).fit(examples, model_dir)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     price = _clamped(TYPICAL_PRICE * F.exp("prediction"), LOWEST_REAL_PRICE, HIGHEST_REAL_PRICE)
     return Scored(
@@ -81,8 +78,8 @@ def property_type_model(cards: DataFrame, model_dir: str | None = None) -> Score
         ),
     )
     examples = materialize(examples)
-    classifier = LogisticRegression(family="multinomial", **_STOPPING)
-    model = Learner(classifier, token_slots=2**13, shrinkage=3).fit(examples, model_dir)
+    classifier = LogisticRegression(family="multinomial")
+    model = Learner(classifier, rarest_share=0.002, shrinkage=3).fit(examples, model_dir)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     predicted = types[F.col("prediction").cast("int")]
     predictions = scored.select("listing_id", "split", "label", predicted.alias("predicted_type"))
@@ -111,7 +108,7 @@ def bedroom_imputation(cards: DataFrame, model_dir: str | None = None) -> Scored
         F.when(stated.isNull(), guesses).otherwise(F.array(stated)).alias("tokens"),
     )
     examples = materialize(examples)
-    learner = Learner(LinearRegression(**_STOPPING), token_slots=2**14, shrinkage=10)
+    learner = Learner(LinearRegression(solver="l-bfgs"), rarest_share=0.002, shrinkage=10)
     model = learner.fit(examples, model_dir)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(TYPICAL_BEDROOMS))
     bedrooms = _clamped(F.col("prediction"), *BEDROOM_RANGE)
@@ -123,7 +120,7 @@ def bedroom_imputation(cards: DataFrame, model_dir: str | None = None) -> Scored
 
 def _first_sightings(cards: DataFrame) -> DataFrame:
     """Each listing's earliest priced card, and ``was_cut`` if the listing was watched long enough to tell."""
-    fields = ("amount", "title", "location", "type_1", "type_2", "rooms")
+    fields = ("amount", "title", "location", "type_1", "type_2", "rooms", "link", "broker_alt")
     watched = seconds_between(F.min("captured_at"), F.max("captured_at"))
     first = F.min_by(F.struct(*fields), F.struct(*CARD_ORDER))
     was_cut = F.when(watched >= SHORTEST_WATCH_HOURS * SECONDS_PER_HOUR, F.min("amount") < first["amount"])
@@ -148,6 +145,7 @@ def price_cut_risk(cards: DataFrame, model_dir: str | None = None) -> Scored:
         F.col("was_cut").cast("double").alias("target"),
         tokens_of(
             price=band_of(F.col("amount"), per_doubling=2),
+            firm=fact("firm"),
             city=fact("city"),
             type=fact("base_type"),
             bedrooms=fact("bedrooms"),
@@ -155,7 +153,7 @@ def price_cut_risk(cards: DataFrame, model_dir: str | None = None) -> Scored:
         ),
     )
     examples = materialize(examples)
-    learner = Learner(LogisticRegression(family="binomial", **_STOPPING), token_slots=2**14, shrinkage=20)
+    learner = Learner(LogisticRegression(family="binomial"), rarest_share=0.005, shrinkage=20)
     model = learner.fit(examples, model_dir)
     scored = model.transform(examples) if model else examples
     probability = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)

@@ -1,15 +1,15 @@
 """What the per-listing models share: the split, the features, and fitting, saving and scoring.
 
-All of them are linear in hashed tokens; numbers enter as bands. Training then only sums fixed-size
-gradients, and the model is the same size however many places and words the listings have.
+All of them are linear in tokens; numbers enter as bands. Training then only sums gradients of bounded
+size, and a saved model reads as one weight per word, place or band.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,10 @@ from lotline.functions.text import distinct_words
 TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 # Every fifth listing id is held out, so a listing stays on its side of the split from run to run.
 TEST_EVERY = 5
+LARGEST_VOCABULARY = 2**17
+FEWEST_TOKEN_ROWS = 3
+# Every step of the optimizer reads all train rows, and later steps gain next to nothing.
+OPTIMIZER_STEPS = 15
 
 
 class Scored(NamedTuple):
@@ -47,26 +51,32 @@ def band_of(number: Column, per_doubling: int = 1) -> Column:
 class Learner(NamedTuple):
     """A linear estimator over the column ``tokens``, which predicts ``target``.
 
+    Tokens in less than ``rarest_share`` of the rows get no weight of their own.
     ``shrinkage`` is the ridge penalty in rows: a token needs about that many before it has much effect.
     """
 
     estimator: Estimator
-    token_slots: int
+    rarest_share: float
     shrinkage: float
 
     def fit(self, examples: DataFrame, model_dir: str | None = None) -> PipelineModel | None:
-        """Learn from the train rows alone; ``None`` if there are none.
+        """Learn from the train rows alone; ``None`` if they are too few to share any token.
 
         With ``model_dir`` the model is saved there and the reloaded one returned, so that what scores
         the listings is exactly what a later run would load.
         """
         train = examples.where(F.col("split") == TRAIN)
         size = train.count()
-        if not size:
+        fewest = max(FEWEST_TOKEN_ROWS, self.rarest_share * size)
+        counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+        vocabulary = counter.setVocabSize(LARGEST_VOCABULARY).setMinDF(fewest).fit(train)
+        encoded = vocabulary.transform(train)
+        if not encoded.schema["features"].metadata["ml_attr"].get("num_attrs"):
             return None
-        settings = {"labelCol": "target", "regParam": self.shrinkage / size, "standardization": False}
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.token_slots, binary=True)
-        model = Pipeline(stages=[hashing, self.estimator.copy().setParams(**settings)]).fit(train)
+        estimator = self.estimator.copy().setParams(
+            labelCol="target", regParam=self.shrinkage / size, standardization=False, maxIter=OPTIMIZER_STEPS, tol=1e-3
+        )
+        model = PipelineModel([vocabulary, estimator.fit(encoded)])
         if model_dir is None:
             return model
         model.write().overwrite().save(model_dir)

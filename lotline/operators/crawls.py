@@ -24,7 +24,7 @@ def limit_pages(pages: DataFrame, max_pages: int = DEFAULT_PAGE_LIMIT) -> DataFr
     A page that is missing does not end the crawl.
     """
     dead_end = F.when(F.col("next_url").isNull(), F.col("page_no"))
-    last_page = F.coalesce(F.min(dead_end).over(Window.partitionBy("crawl_id")), F.lit(max_pages))
+    last_page = F.coalesce(F.min(dead_end).over(Window.partitionBy("crawl_id").orderBy("page_no")), F.lit(max_pages))
     within = pages.where(F.col("page_no").between(1, max_pages)).withColumn("_last_page", last_page)
     return within.where(F.col("page_no") <= F.col("_last_page")).drop("_last_page")
 
@@ -39,13 +39,14 @@ def crawled_pages(
 
     With ``newest_first_only``, captures in any other sort order are ignored. Later pages are
     filtered out in the scan, and captures are compared after extraction so that no HTML is shuffled.
+    A crawl's pages come out together and in order, so files written from them are in reading order.
     """
     wanted = captures.where(F.col("page_no").between(1, max_pages)).select(*PAGE, *CAPTURE_ORDER, "url", "html")
     parsed = read_result_pages(wanted, "next_url", "sort_label", "cards", layout=layout)
     if newest_first_only:
         parsed = parsed.where("is_newest_first")
     latest = latest_per(parsed, PAGE, CAPTURE_ORDER, ["capture_id", "next_url", "cards"])
-    return limit_pages(latest, max_pages) if max_pages > 1 else latest
+    return limit_pages(latest, max_pages).sortWithinPartitions(*PAGE) if max_pages > 1 else latest
 
 
 def cards_of(pages: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ def _sort_label_reader(layout: PageLayout) -> PageReader:
     path = markup.compile_path(layout.sort_menu)
 
     def read(page: markup.Page, url: str | None) -> str | None:
-        options = [item for menu in page.select(path)[:1] for item in menu.descendants() if item.tag == "option"]
-        selected = [option for option in options if option.attribute("selected") is not None]
+        options = [option for menu in page.select(path)[:1] for option in menu.iter("option")]
+        selected = [option for option in options if "selected" in option.attrib]
         return markup.read_first(selected or options, None, url)
 
     return read

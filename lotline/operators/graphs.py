@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.skew import join_lookup
-from lotline.session import materialize
+from lotline.session import materialize_as_table
 
 
 def groups_sharing(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,11 +35,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     )
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize_as_table(edges.distinct())
         edge_count, unsettled = _progress(edges)
         if not unsettled:
             return edges
-        edges = _small_star(materialize(_large_star(edges, edge_count)), edge_count)
+        edges = _small_star(materialize_as_table(_large_star(edges, edge_count)), edge_count)
 
 
 def _progress(edges: DataFrame) -> tuple[int, int]:
@@ -73,13 +73,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``node``, that ``target`` and the ``hops`` to it. Both are null if the chain runs into a
     circle. Each pass doubles the distance covered; once a pass ends no chain, only circles are left.
     """
-    state = materialize(links.select("node", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended")))
+    state = materialize_as_table(links.select("node", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended")))
     pending_count = state.count()
     finished: list[DataFrame] = []
     while pending_count:
         known = reduce(DataFrame.unionByName, finished, state)
         onward = known.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward"))
-        advanced = materialize(
+        advanced = materialize_as_table(
             join_lookup(state, onward, ["target"], "left", pending_count).select(
                 "node",
                 F.coalesce("onward.target", "target").alias("target"),
@@ -105,7 +105,7 @@ def walk_from_starts(nodes: DataFrame) -> DataFrame:
     state = nodes.select("node", "target", F.when(F.col("is_start"), F.lit(0).cast("bigint")).alias("step"))
     stride = 1
     while True:
-        state = materialize(state)
+        state = materialize_as_table(state)
         node_count, farthest = state.agg(F.count("*"), F.max("step")).first()
         visited = state.where(F.col("step").isNotNull())
         if farthest is None or farthest < stride - 1:

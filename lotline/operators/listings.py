@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from lotline.schemas import BASIC_COLUMNS, CARD_FIELDS, LISTING_COLUMNS, RAW_COL
 def is_complete(card: Column | None = None) -> Column:
     """Whether a row, or the struct ``card``, has every required field. Empty text counts as present."""
     present = [(F.col(name) if card is None else card[name]).isNotNull() for name in REQUIRED_FIELDS]
-    return reduce(lambda both, other: both & other, present)
+    return reduce(and_, present)
 
 
 def count_complete(cards: Column) -> Column:

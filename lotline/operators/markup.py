@@ -10,19 +10,24 @@ from __future__ import annotations
 import re
 from html import unescape
 from html.entities import html5
+from xml.etree.ElementTree import Element, SubElement
 
+_RAW_TEXT = ("script", "style", "title", "textarea")
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# Splitting at this leaves text and tags in turn. A tag like script takes its raw text along;
+# comments, declarations and a tag that is cut off give None.
 _MARKUP = re.compile(
-    rf"<(?:(script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>((?:[^<]++|<(?!/\1[\s/>]))*+)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})>"
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|/?[a-z].*|[!?/][^>]*>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
+    r"<(?:("
+    + "".join(rf"(?i:{tag})(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/(?i:{tag})[\s/>]))*+|" for tag in _RAW_TEXT)
+    + rf"/?[A-Za-z][^\s/>]*+(?:>|{_ATTRIBUTES}>))|!--(?:-?>|.*?(?:--!?>|\Z))|/?[A-Za-z].*|[!?/][^>]*>?)",
+    re.DOTALL | re.ASCII,
 )
+_TAG = re.compile(rf"(/?)([^\s/>]++)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_HAS_ID = re.compile(r"""[\s"'/][iI][dD]\s*=""")
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
-_ASCII_SPACE = re.compile(r"[ \t\n\r\f]+")
+_SPACES = " \t\n\r\f"
+_SPACE_RUN = re.compile(f"[{_SPACES}]+")
 _STEP = re.compile(r"([a-z][a-z0-9-]*)((?:\.[\w-]+)*)(?:\[([1-9]\d*)\]|\{([1-9]\d*)\})?")
 _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
@@ -56,50 +61,23 @@ _CLOSES = {
     "optgroup": ({"optgroup"}, _INLINE_SCOPES),
     "table": ({"table"}, _SCOPES),
 }
+# Nestings that none of the rules above touches. They make up most of a page and skip the checks.
+_PLAIN_PARENTS = {
+    "tbody": {"table"},
+    "tr": {"tbody"},
+    "td": {"tr"},
+    **dict.fromkeys(["div", "center", "a"], {"td", "div", "center"}),
+    **dict.fromkeys(["span", "font"], {"td", "div", "span"}),
+}
 # Browsers nest no deeper; further elements become siblings.
 _MAX_DEPTH = 512
-
-
-class Element:
-    """A tag with its ``children`` (elements only) and its ``content`` (elements and text)."""
-
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag = tag
-        self.attributes = attributes
-        self.children: list[Element] = []
-        self.content: list[Element | str] = []
-
-    def attribute(self, name: str) -> str | None:
-        """The decoded value of an attribute, ``None`` if it is absent."""
-        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes):
-            if key.lower() == name:
-                return _ENTITY.sub(_decode_whole_entity, double_quoted or single_quoted or bare)
-        return None
-
-    def text(self) -> str:
-        """The text as it is shown: no scripts or styles, white space collapsed, ``br`` as a line feed."""
-        lines, pending = [""], self.content[::-1]
-        while pending:
-            item = pending.pop()
-            if isinstance(item, str):
-                lines[-1] += _decode(item)
-            elif item.tag == "br":
-                lines.append("")
-            elif item.tag not in ("script", "style"):
-                pending += reversed(item.content)
-        return "\n".join([_ASCII_SPACE.sub(" ", line).strip(" ") for line in lines]).replace("\xa0", " ")
-
-    def descendants(self) -> list[Element]:
-        """All elements below this one, in document order."""
-        found, pending = [], self.children[::-1]
-        while pending:
-            found.append(pending.pop())
-            pending += reversed(found[-1].children)
-        return found
+# Stands for ``br`` until white space has been collapsed. Browsers drop this character from text.
+_LINE_BREAK = "\0"
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
+    text = text.replace(_LINE_BREAK, "")
+    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _decode_whole_entity(match: re.Match) -> str:
@@ -107,48 +85,62 @@ def _decode_whole_entity(match: re.Match) -> str:
     return _decode(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
+def _parts(token: str) -> tuple:
+    """Of a tag: whether it is an end tag, its name, attributes and raw text, and where it needs no checks."""
+    slash, name, written, raw_text = _TAG.match(token).groups()
+    tag, attributes = name.lower(), {}
+    for key, *forms in _ATTRIBUTE.findall(written):
+        value = "".join(forms)
+        attributes.setdefault(key.lower(), _ENTITY.sub(_decode_whole_entity, value) if "&" in value else value)
+    shown = _decode(raw_text) if tag in ("title", "textarea") else ""
+    return bool(slash), tag, attributes, shown, () if "id" in attributes else _PLAIN_PARENTS.get(tag, ())
+
+
 class Page:
     """The element tree of one page. Any text gives a tree, also one that is cut off or malformed."""
 
-    def __init__(self, html: str | None):
+    def __init__(self, html: str):
         self.document = Element("")
-        self._open = [self.document]
-        self._with_id: list[Element] = []
-        self._frame = {"html": self._add("html"), "head": self._add("head")}
-        self._open.pop()
-        self._frame["body"] = self._add("body")
+        root = SubElement(self.document, "html")
+        self._frame = {"html": root, "head": SubElement(root, "head"), "body": SubElement(root, "body")}
+        self._open = [self.document, root, self._frame["body"]]
+        self._with_id = list(self._frame.values())
         self._in_head = True
-
-        tokens = iter(_MARKUP.split((html or "").removeprefix("\ufeff")))
-        self._text(next(tokens))
-        for raw_tag, raw_attributes, raw_text, tag, attributes, text in zip(*[tokens] * 6):
-            if tag and tag[0] == "/":
-                self._end(tag[1:].lower())
-            elif tag:
-                self._start(tag.lower(), attributes)
-            elif raw_tag:
-                self._start(raw_tag.lower(), raw_attributes).content.append(raw_text)
-            if text:
-                self._text(text)
+        self._read(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
 
     def select(self, path: tuple) -> list[Element]:
         """All elements at a compiled path that starts at ``#id`` or ``html``, in document order."""
         if path and isinstance(path[0], str):
-            return select([element for element in self._with_id if element.attribute("id") == path[0]], path[1:])
+            return select([element for element in self._with_id if element.get("id") == path[0]], path[1:])
         return select([self.document], path)
 
-    def _start(self, tag: str, attributes: str) -> Element | None:
+    def _read(self, tokens: list[str | None]) -> None:
+        stack, seen = self._open, {}
+        self._text(tokens[0])
+        for token, text in zip(tokens[1::2], tokens[2::2]):
+            if token:
+                is_end, tag, attributes, raw_text, plain_in = seen.get(token) or seen.setdefault(token, _parts(token))
+                parent = stack[-1]
+                if is_end and tag == parent.tag != "body":
+                    stack.pop()
+                elif is_end:
+                    self._end(tag)
+                elif parent.tag in plain_in and len(stack) < _MAX_DEPTH:
+                    stack.append(SubElement(parent, tag, attributes) if attributes else SubElement(parent, tag))
+                elif (element := self._start(tag, attributes)) is not None and raw_text:
+                    element.text = raw_text
+            if text:
+                self._text(text)
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> Element | None:
         if tag in _TABLE_PARTS:
             return self._add(tag, attributes) if self._make_room_in_table(tag) else None
         if tag in self._frame:
-            self._frame[tag].attributes += attributes
-            self._with_id.append(self._frame[tag])
+            self._frame[tag].attrib = attributes | self._frame[tag].attrib
             self._in_head = self._in_head and tag != "body"
             return None
         if self._in_head and tag in _HEAD:
-            element = Element(tag, attributes)
-            self._frame["head"].children.append(element)
-            return element
+            return SubElement(self._frame["head"], tag, attributes)
         self._in_head = False
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
@@ -161,37 +153,38 @@ class Page:
     def _end(self, tag: str) -> None:
         if tag in self._frame:
             return
-        if tag == self._open[-1].tag:
-            self._open.pop()
-        elif tag == "table" or tag in _TABLE_PARTS:
+        if tag == "table" or tag in _TABLE_PARTS:
             self._close((tag,), ("table",))
         elif tag in _HEADINGS:
             self._close(_HEADINGS, _SCOPES)
         elif not self._close((tag,), _SCOPES if tag in _BLOCKS else _INLINE_SCOPES) and tag in ("p", "br"):
-            self._add(tag)
+            self._add(tag, {})
             self._close((tag,), _INLINE_SCOPES)
 
     def _text(self, text: str) -> None:
-        if self._in_head or self._open[-1].tag in _GRID:
-            if not text or _ASCII_SPACE.fullmatch(text):
+        parent, after = self._open[-1], -1
+        if self._in_head or parent.tag in _GRID:
+            if not text.strip(_SPACES):
                 return
             self._in_head = False
-        if self._open[-1].tag in _GRID:
-            self._table_parent().content.insert(-1, text)
+            if parent.tag in _GRID:
+                parent, after = self._table_parent(), -2
+        if len(parent) >= -after:
+            parent[after].tail = (parent[after].tail or "") + _decode(text)
         else:
-            self._open[-1].content.append(text)
+            parent.text = (parent.text or "") + _decode(text)
 
-    def _add(self, tag: str, attributes: str = "") -> Element:
+    def _add(self, tag: str, attributes: dict[str, str]) -> Element:
         element, parent = Element(tag, attributes), self._open[-1]
         if tag in _ALLOWED_IN_GRID or parent.tag not in _GRID:
-            parent.children.append(element)
-            parent.content.append(element)
+            parent.append(element)
         else:
-            self._table_parent().children.insert(-1, element)
-            self._table_parent().content.insert(-1, element)
-        if attributes and _HAS_ID.search(attributes):
+            self._table_parent().insert(-1, element)
+        if "id" in attributes:
             self._with_id.append(element)
-        if tag not in _VOID and len(self._open) < _MAX_DEPTH:
+        if tag == "br":
+            element.text = _LINE_BREAK
+        elif tag not in _VOID and len(self._open) < _MAX_DEPTH:
             self._open.append(element)
         return element
 
@@ -223,7 +216,7 @@ class Page:
             depth += 1
             if depth >= len(self._open) or self._open[depth].tag not in level:
                 del self._open[depth:]
-                self._add(level[0])
+                self._add(level[0], {})
         del self._open[depth + 1 :]
         return True
 
@@ -240,31 +233,38 @@ def compile_path(path: str) -> tuple:
         match = _STEP.fullmatch(name)
         if not match:
             raise ValueError(f"Cannot read the step {name!r} of the path {path!r}.")
-        steps.append((match[1], set(match[2].split(".")[1:]), int(match[3] or 0), int(match[4] or 0)))
+        nth_child, nth_of_tag = (place and slice(int(place) - 1, int(place)) for place in match.group(3, 4))
+        steps.append((match[1], set(match[2].split(".")[1:]), nth_child, nth_of_tag))
     return tuple(steps)
 
 
 def select(elements: list[Element], path: tuple) -> list[Element]:
     """All elements at a compiled path below ``elements``, in document order."""
     for tag, classes, nth_child, nth_of_tag in path:
-        found = []
-        for element in elements:
-            children = element.children[nth_child - 1 : nth_child] if nth_child else element.children
-            children = [child for child in children if child.tag == tag]
-            found += children[nth_of_tag - 1 : nth_of_tag] if nth_of_tag else children
+        if nth_of_tag:
+            elements = [child for parent in elements for child in parent.findall(tag)[nth_of_tag]]
+        elif nth_child:
+            elements = [child for parent in elements for child in parent[nth_child] if child.tag == tag]
+        else:
+            elements = [child for parent in elements for child in parent.findall(tag)]
         if classes:
-            found = [child for child in found if classes.issubset((child.attribute("class") or "").split())]
-        elements = found
+            elements = [child for child in elements if classes.issubset(child.get("class", "").split())]
     return elements
 
 
+def shown_text(element: Element) -> str:
+    """The text as it is shown: no scripts or styles, white space collapsed, ``br`` as a line feed."""
+    lines = _SPACE_RUN.sub(" ", "".join(element.itertext())).split(_LINE_BREAK)
+    return "\n".join([line.strip(" ") for line in lines]).replace("\xa0", " ")
+
+
 def read_first(elements: list[Element], attribute: str | None, url: str | None) -> str | None:
     """The text of the first element, or one of its attributes. An ``href`` is made absolute."""
     if not elements:
         return None
     if attribute is None:
-        return elements[0].text()
-    value = elements[0].attribute(attribute)
+        return shown_text(elements[0])
+    value = elements[0].get(attribute)
     return resolve_url(url, value) if attribute == "href" and value is not None else value
 
 
@@ -273,11 +273,11 @@ def flatten(page: Page, url: str | None) -> list[tuple]:
     found, pending = [], [(page.document, (), ())]
     while pending:
         element, tags, places = pending.pop()
-        is_inline = not any(child.tag in _INLINE_SCOPES or child.tag in _GRID for child in element.children)
+        is_inline = not any(child.tag in _INLINE_SCOPES or child.tag in _GRID for child in element)
         for attribute in ("href", "alt", None) if is_inline and len(tags) > 2 else ("href", "alt"):
             if (value := read_first([element], attribute, url)) is not None:
                 found.append((tags, places, attribute, value))
-        pending += [(child, (*tags, child.tag), (*places, place)) for place, child in enumerate(element.children, 1)]
+        pending += [(child, (*tags, child.tag), (*places, place)) for place, child in enumerate(element, 1)]
     return found
 
 
@@ -289,7 +289,7 @@ def resolve_url(base: str | None, href: str) -> str:
     base_scheme, base_host, base_path, base_query, _ = _URL.fullmatch(base or "").groups("")
     if not base_scheme:
         return href
-    scheme, host, path, query, fragment = _URL.fullmatch(href.strip(" \t\n\r\f")).groups("")
+    scheme, host, path, query, fragment = _URL.fullmatch(href.strip(_SPACES)).groups("")
     if not scheme and not host:
         host = base_host
         if not path:
@@ -300,6 +300,8 @@ def resolve_url(base: str | None, href: str) -> str:
 
 
 def _without_dot_segments(path: str) -> str:
+    if "/." not in path:
+        return path
     first, *segments = path.split("/")
     kept: list[str] = []
     for segment in segments:

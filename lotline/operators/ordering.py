@@ -91,12 +91,19 @@ class OrderedGroups:
     hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Arrange ``rows``, keeping exact copies once. Keys are not null, and ``order`` has no other ties."""
-        ordinary, hot = HotKeys.find(rows, keys).split(rows)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str] | HotKeys, order: Sequence[str], among: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Arrange ``rows``, keeping exact copies once. Keys are not null, and ``order`` has no other ties.
+
+        ``keys`` may be ``HotKeys`` that were found on a table that is cheaper to count than ``rows``.
+        With ``among``, a table of distinct keys, only the rows of those keys are kept.
+        """
+        found = keys if isinstance(keys, HotKeys) else HotKeys.find(rows, keys)
+        ordinary, hot = found.split(rows) if among is None else found.split_join(rows, among, "left_semi")
         if hot is not None:
-            hot = _into_blocks(hot.distinct(), [*keys, *order])
-        return cls(tuple(keys), tuple(order), ordinary.repartition(*keys).distinct(), hot)
+            hot = _into_blocks(hot.distinct(), [*found.keys, *order])
+        return cls(found.keys, tuple(order), ordinary.repartition(*found.keys).distinct(), hot)
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add the named columns."""
@@ -150,19 +157,15 @@ class OrderedGroups:
         return self.hot.join(borders, block).withColumns(values).drop("_carried")
 
 
-def with_cumulative(rows: DataFrame, order: Sequence[str], **counts: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Add sums of whole numbers over the whole table in ``order``, up to and including each row.
+def sort_and_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The whole table in ``order``, with each row's ``position`` counted from 1.
 
-    Also returns the grand totals. Only one subtotal per partition is collected.
+    A window without keys would put all rows into one task. Instead each sorted partition numbers its
+    own rows, and only the size of each partition is collected.
     """
-    blocks = _into_blocks(rows, order)
-    sums = [F.sum(count).alias(name) for name, count in counts.items()]
-    subtotals = {row[BLOCK]: row for row in blocks.groupBy(BLOCK).agg(*sums).collect()}
-    numbers = range(max(subtotals, default=0) + 1)
-    so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns, totals = {}, {}
-    for name, count in counts.items():
-        offsets = list(accumulate((subtotals[n][name] if n in subtotals else 0 for n in numbers), initial=0))
-        columns[name] = F.lit(offsets)[F.col(BLOCK)] + F.sum(count).over(so_far)
-        totals[name] = offsets[-1]
-    return blocks.withColumns(columns).drop(BLOCK), totals
+    # The lower 33 bits of this id count the rows of a partition.
+    index = F.monotonically_increasing_id() % 2**33
+    blocks = materialize(rows.orderBy(*order).withColumns({BLOCK: F.spark_partition_id(), "position": index}))
+    sizes = dict(blocks.groupBy(BLOCK).count().collect())
+    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
+    return blocks.withColumn("position", F.lit(list(starts))[F.col(BLOCK)] + F.col("position")).drop(BLOCK)

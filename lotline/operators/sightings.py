@@ -6,6 +6,8 @@ those are read and shuffled, and where one card stands for a listing, only that
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from lotline.functions.rooms import bathrooms_of, bedrooms_of
 from lotline.functions.times import utc_date
 from lotline.operators.columns import with_parsed
 from lotline.operators.listings import keep_complete_cards
-from lotline.operators.skew import earliest_per, latest_per
+from lotline.operators.skew import HotKeys, earliest_per, latest_per
 from lotline.schemas import CARD_ORDER
 
 # Each fact's rule, and the card fields that the rule takes.
@@ -56,6 +58,12 @@ def with_listing_id(rows: DataFrame) -> DataFrame:
     return with_parsed(rows, listing_id=listing_id_of(F.col("link"))).where(F.col("listing_id").isNotNull())
 
 
+def hot_listings(*tables: DataFrame) -> HotKeys:
+    """The listings with the most rows in tables of cards or probes. Only their links are read."""
+    links = reduce(DataFrame.union, (table.select("link") for table in tables))
+    return HotKeys.find(with_listing_id(links), ["listing_id"])
+
+
 def complete_cards(cards: DataFrame, *names: str) -> DataFrame:
     """The named columns of every complete card, whether or not it belongs to a listing."""
     return select_facts(keep_complete_cards(cards), *names)

@@ -59,14 +59,18 @@ class HotKeys:
         Rows of hot keys stay where they are and receive their partners, one per hot key, by
         broadcast. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         """
+        ordinary, hot = self.split_join(rows, lookup, how)
+        return ordinary if hot is None else ordinary.unionByName(hot)
+
+    def split_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> tuple[DataFrame, DataFrame | None]:
+        """``join``, with the two parts of the result kept apart as ``split`` gives them."""
         keys = list(self.keys)
         ordinary, hot = self.split(rows)
-        joined = ordinary.join(lookup, keys, how)
-        if hot is None:
-            return joined
-        same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-        _, partners = self.split(same_types)
-        return joined.unionByName(hot.join(F.broadcast(partners), keys, how))
+        if hot is not None:
+            same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+            _, partners = self.split(same_types)
+            hot = hot.join(F.broadcast(partners), keys, how)
+        return ordinary.join(lookup, keys, how), hot
 
 
 def join_lookup(

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.prices import mean_amount, parse_price
-from lotline.operators.ordering import with_cumulative
+from lotline.operators.ordering import sort_and_number
 
 
-def city_summary(listings: DataFrame, within: Sequence[str] = (), strict: bool = False) -> DataFrame:
+def city_summary(listings: DataFrame, by: str = "City", within: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """``properties_sold`` (a count of listings) and ``average_price`` per ``City``, for tables or streams.
 
     Listings without a city are left out; repeats and listings without an amount are counted.
-    ``within`` names further grouping columns. With ``strict``, a price in words fails the job.
+    ``by`` puts another text column in the city's place, and ``within`` names further grouping columns.
+    With ``strict``, a price in words fails the job.
     """
     return (
-        listings.where(F.col("City") != "")
-        .groupBy(*within, "City")
+        listings.where(F.col(by) != "")
+        .groupBy(*within, by)
         .agg(
             F.count("*").alias("properties_sold"),
             mean_amount(parse_price(F.col("Price"), strict)).alias("average_price"),
@@ -43,6 +44,5 @@ def sort_by_city(summary: DataFrame) -> DataFrame:
 
 
 def number_cities(summary: DataFrame) -> DataFrame:
-    """Add ``position``, each city's place in that order, counted from 1."""
-    numbered, _ = with_cumulative(summary, ["City"], position=F.lit(1))
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    """The rows in that order, with each city's ``position`` counted from 1."""
+    return sort_and_number(summary, ["City"]).withColumn("position", F.col("position").cast("int"))

@@ -16,7 +16,8 @@ LISTINGS_PER_RUN = crawls.DEFAULT_PAGE_LIMIT * SITE_LAYOUT.cards_per_page
 
 def cards_to_raw_listings(spark: SparkSession, data_dir: str, all_tables: bool = False) -> DataFrame:
     """Make raw listings from cards: drop incomplete ones, combine the two types and name the broker."""
-    return to_raw_listings(read_cards(spark, data_dir), all_tables=all_tables).select("card_id", *POSITION, *RAW_COLUMNS)
+    listings = to_raw_listings(read_cards(spark, data_dir), all_tables=all_tables)
+    return listings.select("card_id", *POSITION, *RAW_COLUMNS)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, site_name: str = SITE_NAME) -> DataFrame:

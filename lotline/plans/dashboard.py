@@ -21,8 +21,7 @@ from lotline.sources.tables import read_captures, read_cards, read_crawls, read_
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report listing count and mean price per city straight from the cards, numbered in city order."""
-    report = summary.city_summary(cities_and_prices(read_cards(spark, data_dir)))
-    return summary.sort_by_city(summary.number_cities(report))
+    return summary.number_cities(summary.city_summary(cities_and_prices(read_cards(spark, data_dir))))
 
 
 def listings_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.operators.extract import next_page_link
 from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import clean_listings
-from lotline.session import materialize, output_folder
+from lotline.session import materialize, output_folder, session_setting
 from lotline.sources.csv_exports import INDEXED, conform_legacy, fitting_records, misfit_records, split_exports
 from lotline.sources.csv_folders import write_listings_csv
 from lotline.sources.json_records import parse_records
@@ -38,7 +38,7 @@ def legacy_csv_conform(spark: SparkSession, data_dir: str, output_dir: str | Non
     The files go to ``listings_csv``; records of the wrong width go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "legacy")
-    records = _without_misfits(split_exports(read_exports(spark, data_dir), INDEXED), folder)
+    records = _usable_records(read_exports(spark, data_dir), folder, INDEXED)
     listings = conform_legacy(records.drop("layout"))
     write_listings_csv(listings, f"{folder}/listings_csv")
     return listings
@@ -50,11 +50,11 @@ def append_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
     The table is ``listings``; records of the wrong width go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "exports")
-    return save_table(_without_misfits(split_exports(read_exports(spark, data_dir)), folder), f"{folder}/listings")
+    return save_table(_usable_records(read_exports(spark, data_dir), folder), f"{folder}/listings")
 
 
-def _without_misfits(records: DataFrame, folder: str) -> DataFrame:
-    records = materialize(records)
+def _usable_records(exports: DataFrame, folder: str, *layouts: str) -> DataFrame:
+    records = materialize(split_exports(exports.select("export_id", "content"), *layouts))
     save_table(misfit_records(records), f"{folder}/quarantine")
     return fitting_records(records)
 
@@ -66,7 +66,9 @@ def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output
     Returns a receipt per file: its length, its checksum and its next link.
     """
     folder = output_folder(spark, output_dir, "html")
-    pages = save_table(read_html_folder(spark, data_dir, base_url), f"{folder}/result_pages.parquet")
+    # Spark reckons every file at 4 MB or more, which would give one task and one Parquet file per 32 pages.
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "32k"):
+        pages = save_table(read_html_folder(spark, data_dir, base_url), f"{folder}/result_pages.parquet")
     receipts = pages.select(
         "crawl_id",
         "page_no",

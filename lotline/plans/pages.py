@@ -14,6 +14,7 @@ from lotline.functions.http import dom_last_modified, header_value, http_last_mo
 from lotline.functions.times import seconds_between
 from lotline.operators import extract
 from lotline.operators.layout import Field
+from lotline.schemas import CAPTURED_PAGE
 from lotline.sources.tables import read_captures, read_probes, read_table, spread
 
 ARTICLE_FIELDS = {
@@ -22,12 +23,11 @@ ARTICLE_FIELDS = {
     "lang": Field("html", "lang"),
     "second_link": Field("html/body/nav/ul/li[2]/a", "href"),
 }
-_CAPTURE = ("capture_id", "crawl_id", "page_no", "url", "html")
 
 
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every captured result page into its cards, incomplete ones included."""
-    return extract.explode_cards(read_captures(spark, data_dir).select(*_CAPTURE)).distinct()
+    return extract.explode_cards(read_captures(spark, data_dir).select(*CAPTURED_PAGE)).distinct()
 
 
 def extract_page_fields(spark: SparkSession, data_dir: str, fields: Mapping[str, Field] = ARTICLE_FIELDS) -> DataFrame:
@@ -37,7 +37,7 @@ def extract_page_fields(spark: SparkSession, data_dir: str, fields: Mapping[str,
 
 def page_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every capture's next link and sort order, to show where crawls end and which pages were missorted."""
-    captures = read_captures(spark, data_dir).select(*_CAPTURE)
+    captures = read_captures(spark, data_dir).select(*CAPTURED_PAGE)
     return extract.read_result_pages(captures, "next_url", "sort_label").drop("url").distinct()
 
 

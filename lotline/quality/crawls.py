@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions.times import SECONDS_PER_HOUR, plus_seconds
 from lotline.operators.extract import next_page_link
 from lotline.operators.graphs import walk_from_starts
-from lotline.operators.ordering import with_cumulative
+from lotline.operators.ordering import OrderedGroups, total, total_before
 from lotline.operators.sightings import sightings
 from lotline.operators.skew import HotKeys, join_lookup, latest_per
 from lotline.schemas import CAPTURE_ORDER, POSITION
@@ -62,18 +62,49 @@ def repeats_within_crawl(cards: DataFrame) -> DataFrame:
     )
 
 
+def _sightings_by_search(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    shown = sightings(cards, "card_id", "crawl_id", "page_no")
+    return HotKeys.find(cards, ["crawl_id"]).join(shown, crawls.select("crawl_id", "search_id"))
+
+
+def search_overlap(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Per search, its cards and listings, and how many of those listings no other search has shown."""
+    shown = _sightings_by_search(cards, crawls)
+    finds = materialize(shown.groupBy("search_id", "listing_id").agg(F.count_distinct("card_id").alias("cards")))
+    exclusive = (
+        finds.groupBy("listing_id")
+        .agg(F.min("search_id").alias("search_id"), F.count("*").alias("searches"))
+        .where(F.col("searches") == 1)
+        .groupBy("search_id")
+        .agg(F.count("*").alias("exclusive_listings"))
+    )
+    return (
+        finds.groupBy("search_id")
+        .agg(F.sum("cards").alias("cards"), F.count("*").alias("listings"))
+        .join(exclusive, "search_id", "left")
+        .fillna(0)
+        .withColumn("exclusive_share", F.col("exclusive_listings") / F.col("listings"))
+    )
+
+
 def coverage_by_page_limit(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     """Per page number, the share of finds (``coverage``) and of cards (``effort``) up to that page.
 
     A find is a listing within one search, at the lowest page on which any of its crawls showed it.
     """
-    shown = sightings(cards, "card_id", "crawl_id", "page_no")
-    shown = HotKeys.find(cards, ["crawl_id"]).join(shown, crawls.select("crawl_id", "search_id"))
+    shown = _sightings_by_search(cards, crawls)
     work = shown.groupBy("page_no").agg(F.count_distinct("card_id").alias("cards"))
     depths = shown.groupBy("search_id", "listing_id").agg(F.min("page_no").alias("page_no"))
     pages = work.join(depths.groupBy("page_no").agg(F.count("*").alias("new_finds")), "page_no", "left").fillna(0)
-    pages, totals = with_cumulative(pages, ["page_no"], coverage=F.col("new_finds"), effort=F.col("cards"))
-    return pages.withColumns({name: F.try_divide(name, F.lit(total)) for name, total in totals.items()})
+
+    measures = {"coverage": F.col("new_finds"), "effort": F.col("cards")}
+    in_order = OrderedGroups.of(materialize(pages.withColumn("all_pages", F.lit(True))), ["all_pages"], ["page_no"])
+    summed = in_order.with_running(
+        **{f"{name}_before": total_before(count) for name, count in measures.items()},
+        **{f"{name}_total": total(count) for name, count in measures.items()},
+    )
+    shares = {name: (F.col(f"{name}_before") + count) / F.col(f"{name}_total") for name, count in measures.items()}
+    return summed.rows().withColumns(shares).select(*pages.columns, *shares)
 
 
 def follow_next_links(crawls: DataFrame, captures: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.brokers import BEFORE_FIRM, clean_broker
+from lotline.functions.links import is_multi_seller
 from lotline.functions.prices import parse_price, price_status
 from lotline.functions.rooms import bathrooms_of, bedrooms_of
 from lotline.functions.text import first_match, strip_text
@@ -16,6 +18,9 @@ BEDROOM_SIDE = r"(?iU)(>=)?([0-9]+)\s+cuartos"
 BATHROOM_SIDE = r"(?iU)(>=)?([0-9]+)(\.5|\s1/2)?\s+baños"
 MOST_ROOMS = 99
 
+LICENSE_REMAINS = r"(?i)(?<!\p{L})lic\."
+HYPHEN_IN_NAME = r"\A[^-]*\p{L}-\p{L}"
+
 
 def validate_prices(cards: DataFrame, strict: bool = False) -> DataFrame:
     """Each card's ``amount`` and price ``status``. With ``strict``, an invalid price fails the job."""
@@ -79,3 +84,21 @@ def card_field_profile(cards: DataFrame) -> DataFrame:
             F.max(rows_where(value.isNotNull())).alias("top_rows"),
         )
     )
+
+
+def broker_cleaning_audit(cards: DataFrame) -> DataFrame:
+    """The firm names, as logos write them, that cleaning leaves damaged, and on how many cards.
+
+    The ``problem`` is ``license_left`` if part of a licence stays in the name, as with ``Lic. 77``,
+    or else ``cut_in_name`` if the name is cut at a hyphen between letters, as with ``Ruiz-Vega``.
+    """
+    written, cleaned = F.col("written"), F.col("cleaned")
+    problem = F.when(cleaned.rlike(LICENSE_REMAINS), "license_left").when(written.rlike(HYPHEN_IN_NAME), "cut_in_name")
+    return (
+        cards.where(is_complete() & F.col("broker_alt").contains(BEFORE_FIRM) & ~is_multi_seller(F.col("link")))
+        .groupBy(F.substring_index("broker_alt", BEFORE_FIRM, -1).alias("written"))
+        .agg(F.count_distinct("card_id").alias("cards"))
+        .withColumn("cleaned", clean_broker(written))
+        .select(written, cleaned, problem.alias("problem"), "cards")
+        .dropna(subset="problem")
+    )

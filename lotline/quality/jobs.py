@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.quality import cities, crawls, drift, fields, recovery
-from lotline.schemas import POSITION
+from lotline.operators.crawls import DEFAULT_PAGE_LIMIT
+from lotline.quality import cities, crawls, deliveries, drift, fields, recovery
+from lotline.schemas import DELIVERY_TABLES, POSITION
 from lotline.session import output_folder
-from lotline.sources.tables import read_captures, read_cards, read_crawls, read_search_areas, save_table
+from lotline.sources.tables import (
+    read_captures,
+    read_cards,
+    read_crawls,
+    read_exports,
+    read_search_areas,
+    read_table,
+    save_table,
+)
 
 
 def validate_prices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -70,3 +79,29 @@ def recover_drifted_cards(spark: SparkSession, data_dir: str, output_dir: str |
     found = recovery.recover_drifted_cards(read_captures(spark, data_dir), read_cards(spark, data_dir))
     save_table(found.learned_paths, f"{output_folder(spark, output_dir, 'recovery')}/learned_paths")
     return found.cards
+
+
+def broker_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the firm names that cleaning cuts short or leaves with part of a licence."""
+    return fields.broker_cleaning_audit(read_cards(spark, data_dir))
+
+
+def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many listings only each saved search finds, to see which searches are worth their crawling."""
+    return crawls.search_overlap(read_cards(spark, data_dir), read_crawls(spark, data_dir))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find crawls of any kind that delivered nothing, delivered in the wrong form, or were never logged."""
+    tables = {form: read_table(spark, data_dir, table) for form, table in DELIVERY_TABLES.items()}
+    return deliveries.delivery_reconciliation(read_crawls(spark, data_dir), tables)
+
+
+def capture_usage(spark: SparkSession, data_dir: str, max_pages: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """Say for every captured page whether the scrape uses it, and if not, why."""
+    return deliveries.capture_usage(read_captures(spark, data_dir), max_pages)
+
+
+def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every saved CSV file for broken records, prices in words and being a copy of another."""
+    return deliveries.export_audit(read_exports(spark, data_dir))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.links import listing_id_of
@@ -51,7 +51,7 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
     slots = materialize(slots.join(_templates(slots), "capture_id"))
     learned = materialize(_learn_paths(slots, known_cards))
 
-    paths = learned.groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("field", "path"))).alias("paths"))
+    paths = learned.groupBy("template").agg(_map_of("field", "path").alias("paths"))
     fields = [
         F.col("values")[F.coalesce(F.col("paths")[name], F.lit(_usual_path(layout, field)))].alias(name)
         for name, field in layout.fields.items()
@@ -60,6 +60,11 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
     return Recovery(keep_complete_cards(cards), learned)
 
 
+def _map_of(key: Column | str, value: str) -> Column:
+    """Aggregate: a map of the group, which is the fields of one template or the values of one card."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def _barren_page_values(captures: DataFrame, layout: PageLayout) -> DataFrame:
     """One row per value on each capture that gives no complete card; links to ads have a ``listing_id``."""
     read_cards = cards_reader(layout)
@@ -92,7 +97,7 @@ def _slots(values: DataFrame) -> DataFrame:
         .groupBy(*_CAPTURE, F.slice("places", 1, depth - 1).alias("table"), F.element_at("places", depth).alias("slot"))
         .agg(
             F.min("listing_id").alias("listing_id"),
-            F.map_from_entries(F.collect_list(F.struct(path, "value"))).alias("values"),
+            _map_of(path, "value").alias("values"),
         )
     )
     return (
@@ -106,9 +111,11 @@ def _slots(values: DataFrame) -> DataFrame:
 def _templates(slots: DataFrame) -> DataFrame:
     """Each capture's ``template``: a hash of the paths that most of its ads have."""
     ads = slots.dropna(subset="listing_id")
-    paths = ads.select("capture_id", F.explode(F.map_keys("values")).alias("path")).groupBy("capture_id", "path").count()
+    paths = ads.select("capture_id", F.explode(F.map_keys("values")).alias("path"))
     return (
-        paths.withColumn("ads", F.max("count").over(Window.partitionBy("capture_id")))
+        paths.groupBy("capture_id", "path")
+        .count()
+        .withColumn("ads", F.max("count").over(Window.partitionBy("capture_id")))
         .where(2 * F.col("count") > F.col("ads"))
         .groupBy("capture_id")
         .agg(F.xxhash64(F.sort_array(F.collect_list("path"))).alias("template"))
@@ -144,5 +151,5 @@ def _learn_paths(slots: DataFrame, known_cards: DataFrame) -> DataFrame:
 def _usual_path(layout: PageLayout, field: Field) -> str:
     """Where ``layout`` has the field, written like a learned path: by position alone."""
     steps = markup.compile_path(f"{layout.card}/{field.path}")
-    path = "/".join(f"{tag}[{nth_child or 1}]" for tag, _, nth_child, _ in steps)
+    path = "/".join(f"{tag}[{nth_child.stop if nth_child else 1}]" for tag, _, nth_child, _ in steps)
     return path if field.attribute is None else f"{path}@{field.attribute}"

@@ -19,10 +19,16 @@ TABLE_SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# The table that a crawl's rows go to, by what the crawl log says that it delivers.
+DELIVERY_TABLES = {"cards": "listing_cards", "pages": "result_pages", "records": "card_records", "csv": "csv_exports"}
+
 # Where a card stood, in reading order: the two card tables of a page alternate.
 POSITION = ("crawl_id", "page_no", "slot", "table_no")
 POSITION_SCHEMA = "crawl_id bigint, page_no int, slot int, table_no int"
 
+# What extraction needs of a capture.
+CAPTURED_PAGE = ("capture_id", "crawl_id", "page_no", "url", "html")
+
 # What makes one row later than another.
 CARD_ORDER = ("captured_at", "card_id")
 CAPTURE_ORDER = ("captured_at", "capture_id")

@@ -43,6 +43,11 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -51,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lotline-")
     if context.getCheckpointDir() is None:
@@ -59,10 +64,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _new_folder(spark: SparkSession, prefix: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """``output_dir`` if the caller named one, else a new folder for ``job`` inside the shared folder."""
     if not output_dir:
-        output_dir = f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+        output_dir = _new_folder(spark, job)
         logging.getLogger(__name__).info("No output folder was named; writing to %s", output_dir)
     return output_dir
 
@@ -71,3 +80,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that Spark knows the true size.
+
+    A checkpoint keeps the estimated size of its plan. In a loop of self-joins that estimate is squared
+    in every pass, until computing it takes longer than the join.
+    """
+    spark = rows.sparkSession
+    path = _new_folder(spark, "pass")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

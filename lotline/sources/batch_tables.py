@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.functions.times import MICROS_PER_SECOND
-from lotline.operators.skew import latest_per
+from lotline.operators.skew import join_lookup, latest_per
 from lotline.session import session_setting
 
 BATCH = "batch_no"
@@ -58,16 +58,21 @@ class BatchLog:
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             writer.parquet(self._folder(batch, label))
 
-    def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str], time: str) -> DataFrame:
-        """Append the rows whose keys are not in the log yet, each once, and return them.
+    def unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+        """The rows whose keys are not in the log yet.
 
-        Rows with equal keys are copies and share their ``time``. Only the stretch of the log that the
-        batch spans is therefore searched, and a copy is still recognized however late it comes.
+        Rows with equal keys are copies and share their ``time``. Only the stretch of the log that the rows
+        span is therefore searched, and a copy is still recognized however late it comes. Usually that
+        stretch is empty, and then the rows need not go through a join.
         """
-        unseen = rows.distinct()
-        if self.batches():
-            unseen = unseen.join(self.read().where(time_span(rows, time)), list(keys), "left_anti")
-        self.append(unseen, batch)
+        if not self.batches():
+            return rows
+        seen = self.read().where(time_span(rows, time)).select(*keys)
+        return rows if seen.isEmpty() else join_lookup(rows, seen.distinct(), keys, "left_anti")
+
+    def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str], time: str) -> DataFrame:
+        """Append the ``unseen`` rows, each once, and return them. A repeat of the batch returns the same."""
+        self.append(self.unseen(rows, keys, time).distinct(), batch)
         return self.read(since=batch)
 
     def _folder(self, batch: int, label: str) -> str:

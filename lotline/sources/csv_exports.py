@@ -24,7 +24,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 _WHOLE_NUMBER = r"(?U)\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -39,22 +39,23 @@ def _fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside, trailing = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), trailing)).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(unescaped, trailing)).otherwise(field)
 
 
-def split_exports(exports: DataFrame, layout: str | None = None) -> DataFrame:
-    """One row per record of every file, or of the files in one ``layout``.
+def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
+    """One row per record of every file, or of the files in the given ``layouts``.
 
-    The columns are ``export_id``, ``layout``, ``record_no``, the eleven listing columns found by name,
+    In place of ``content`` come ``layout``, ``record_no``, the eleven listing columns found by name,
     and ``misfit``: the text of a record with more or fewer fields than its header, else null.
     Only an empty field is null, and a column that the file lacks.
     """
     content = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
     header = F.transform(_fields(F.regexp_extract("content", _RECORD, 0)), _unquote)
-    files = with_parsed(exports.select("export_id", content.alias("content")), header=header)
+    files = with_parsed(exports.withColumn("content", content), header=header)
     files = files.withColumn("layout", _layout_of(F.col("header")))
-    if layout is not None:
-        files = files.where(F.col("layout") == layout)
+    if layouts:
+        files = files.where(F.col("layout").isin(*layouts))
 
     places = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in LISTING_COLUMNS))
     records = (
@@ -65,7 +66,8 @@ def split_exports(exports: DataFrame, layout: str | None = None) -> DataFrame:
     records = with_parsed(records, fields=_fields(F.col("record")))
     values = {name: empty_to_null(_unquote(F.get("fields", F.col("places")[name] - 1))) for name in LISTING_COLUMNS}
     misfit = F.when(F.size("fields") != F.col("width"), F.col("record"))
-    return records.select("export_id", "layout", "record_no", *typed_listing_columns(values), misfit.alias("misfit"))
+    kept = exports.drop("content").columns
+    return records.select(*kept, "layout", "record_no", *typed_listing_columns(values), misfit.alias("misfit"))
 
 
 def _layout_of(header: Column) -> Column:

@@ -52,7 +52,8 @@ def read_listings_csv(spark: SparkSession, path: str, multi_line: bool = True) -
     but values must not hold line feeds. For files of mixed layouts, see ``csv_exports``.
     """
     files = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
-    return files.select(*typed_listing_columns({name: files[name] for name in LISTING_COLUMNS if name in files.columns}))
+    present = {name: files[name] for name in LISTING_COLUMNS if name in files.columns}
+    return files.select(*typed_listing_columns(present))
 
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotline.schemas import TABLE_SCHEMAS
+from lotline.session import is_local, session_setting
 from lotline.sources.batch_tables import DEFAULT_BATCHES, BatchLog, time_slices
 from lotline.sources.tables import read_table, spread
 
@@ -17,6 +19,14 @@ ARRIVAL_TIME = {"listing_cards": "received_at", "result_pages": "captured_at", "
 # A backlog is worked off in micro-batches of about this size, each of which saves its progress.
 BYTES_PER_BATCH = 256 * 2**30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def read_arrivals(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet files that land anywhere under ``path``, as a stream with the schema of a crawl table."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(path)
+
 
 class StreamJob(ABC):
     """A job that reads Parquet files as they land in ``<landing_dir>/<table>/`` and keeps tables in ``folder``."""
@@ -37,18 +47,22 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
         """Go on from the saved progress, under a trigger such as ``processingTime="1 minute"``."""
-        streams = [self._arrivals(landing_dir, table) for table in self.inputs]
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
-            for name, writer in self.sinks(*streams).items()
-        ]
+        streams = [read_arrivals(self.spark, f"{landing_dir}/{table}", table) for table in self.inputs]
+        with session_setting(self.spark, _PARTITIONS, _state_partitions(self.spark)):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
+                for name, writer in self.sinks(*streams).items()
+            ]
 
     def catch_up(self, landing_dir: str) -> None:
         """Process the files that have landed since the last run, then stop."""
-        queries = self.start(landing_dir, availableNow=True)
+        # No output waits for a watermark, so a batch without data would only expire state a little sooner.
+        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            queries = self.start(landing_dir, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
+                _warn_of_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()
@@ -70,9 +84,18 @@ class StreamJob(ABC):
             self.catch_up(landing_dir)
         return self.result()
 
-    def _arrivals(self, landing_dir: str, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(f"{landing_dir}/{table}")
+
+def _state_partitions(spark: SparkSession) -> str:
+    """Spark never merges state partitions, so on one machine its default of 200 gives way to one per core."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return str(spark.sparkContext.defaultParallelism)
+    return spark.conf.get(_PARTITIONS)
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    dropped = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+    if dropped:
+        logging.getLogger(__name__).warning("%d rows landed too far out of order and were not counted.", dropped)
 
 
 def batch_sink(stream: DataFrame, output_mode: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -5,27 +5,32 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotline.functions.prices import ratio
 from lotline.operators.listings import pages_to_listings
 from lotline.operators.sightings import sightings
-from lotline.schemas import CARD_ORDER, LISTING_SCHEMA, POSITION_SCHEMA
+from lotline.schemas import CAPTURED_PAGE, CARD_ORDER, LISTING_SCHEMA, POSITION_SCHEMA
 from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable
-from lotline.streaming.base import StreamJob, batch_sink, parquet_sink
+from lotline.streaming.base import StreamJob, batch_sink, parquet_sink, read_arrivals
 
 WATCHED_SHARE_OF_PEAK = Decimal("0.95")
 
 
+def stream_listings(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned listings on the result pages that land under ``path``, as a stream for any sink."""
+    return pages_to_listings(read_arrivals(spark, path, "result_pages").select(*CAPTURED_PAGE))
+
+
 class PagesToListings(StreamJob):
     """Extracts and cleans each page as it arrives and appends its listings. Keeps no state and never shuffles."""
 
     inputs = ("result_pages",)
 
     def sinks(self, captures: DataFrame) -> dict[str, DataStreamWriter]:
-        listings = pages_to_listings(captures.select("capture_id", "crawl_id", "page_no", "url", "html"))
+        listings = pages_to_listings(captures.select(*CAPTURED_PAGE))
         return {"listings": parquet_sink(listings, f"{self.folder}/listings")}
 
     def result(self) -> DataFrame:

@@ -47,15 +47,16 @@ class CrawlSessions(StreamJob):
         fresh = self.seen.append_unseen(cards, batch, ["card_id"], "received_at")
         # Cards within one gap-long period always share a session. Summing them up first limits a crawl
         # to one row per two minutes of its running time, however many cards it has.
-        bursts = fresh.groupBy("crawl_id", period_number(F.col("captured_at"), SESSION_GAP_SECONDS).alias("period")).agg(
+        period = period_number(F.col("captured_at"), SESSION_GAP_SECONDS)
+        bursts = fresh.groupBy("crawl_id", period.alias("period")).agg(
             F.min("captured_at").alias("session_start"),
             F.max("captured_at").alias("session_end"),
             F.count("*").alias("cards"),
             F.min("page_no").alias("first_page"),
             F.max("page_no").alias("last_page"),
         )
-        stored = self.sessions.read(among=fresh.select("crawl_id").distinct())
-        pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(bursts.drop("period"), allowMissingColumns=True)
+        stored = self.sessions.read(among=fresh.select("crawl_id").distinct()).withColumn("is_stored", F.lit(True))
+        pieces = stored.unionByName(bursts.drop("period"), allowMissingColumns=True)
         self.sessions.merge(_join_pieces(pieces), batch)
 
     def result(self) -> DataFrame:
@@ -66,7 +67,8 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Join stored sessions and new bursts that touch. A stored session that is absorbed is marked deleted."""
     in_order = Window.partitionBy("crawl_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reached.isNull() | (F.col("session_start") > plus_seconds(reached, SESSION_GAP_SECONDS)), F.col("session_start"))
+    start = F.col("session_start")
+    opening = F.when(reached.isNull() | (start > plus_seconds(reached, SESSION_GAP_SECONDS)), start)
     assigned = pieces.withColumn("opening", opening).withColumn("opened_at", F.max("opening").over(in_order))
 
     joined = assigned.groupBy("crawl_id", F.col("opened_at").alias("session_start")).agg(
@@ -76,7 +78,7 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
         F.max("last_page").alias("last_page"),
         F.lit(False).alias(DELETED),
     )
-    absorbed = assigned.where(F.col("is_stored") & (F.col("session_start") > F.col("opened_at")))
+    absorbed = assigned.where(F.col("is_stored") & (start > F.col("opened_at")))
     return joined.unionByName(absorbed.withColumn(DELETED, F.lit(True)).select(joined.columns))
 
 

@@ -13,9 +13,10 @@ from lotline.schemas import CARD_FIELDS
 from tests.site_pages import BY_PRICE, ERROR_PAGE, NEWEST_FIRST, capture, page_url, sloppy
 from tests.support import SITE, ad_link, at, card
 
+REGIONS = {"Norte": ["Peñón", "Peñón - Río", "Loma", "Lima"], "Sur": ["Vega Baja", "Úr", "Sinads"]}
 AREAS = [
     {"city": city, "municipality": city.split(" - ")[0], "region": region}
-    for region, cities in {"Norte": ["Peñón", "Peñón - Río", "Loma", "Lima"], "Sur": ["Vega Baja", "Úr", "Sinads"]}.items()
+    for region, cities in REGIONS.items()
     for city in cities
 ]
 

@@ -28,7 +28,7 @@ def _card_row(card: dict | None) -> str:
     if card is None:
         return '<tr><td><div class="dv-classified-row"><p>Anúnciese aquí</div></td></tr>'
     href = "" if card["link"] is None else f' href="{escape(card["link"].removeprefix(SITE))}"'
-    logo = "" if card["broker_alt"] is None else f'<a href="/f"><img src="l.png" alt="{escape(card["broker_alt"])}"></a>'
+    logo = "" if card["broker_alt"] is None else f'<a href="/f"><img alt="{escape(card["broker_alt"])}"></a>'
     return f"""
         <tr><td><div class="dv-classified-row-v2 starred dv-classified-row"><table><tbody><tr>
           <td><img src="p.jpg" alt="foto"></td>

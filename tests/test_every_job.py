@@ -39,6 +39,22 @@ def test_fields_can_be_given_on_the_command_line(spark, tmp_path, capsys):
     assert "|hola|http://h/x|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [("validate_prices --strict --input={}", "'Llame'"), ("city_summary --input={}/elsewhere", "listing_cards")],
+)
+def test_bad_input_ends_the_command_with_a_message(spark, tmp_path, command, message):
+    data_dir = write_data_folder(tmp_path, listing_cards=[card(1, price="Llame")])
+    with pytest.raises(SystemExit, match=message):
+        cli.main(command.format(data_dir).split())
+
+
+def test_counts_must_be_positive(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["comparable_listings", "--input=anywhere", "--count=0"])
+    assert "--count: invalid positive_number value" in capsys.readouterr().err
+
+
 def test_a_stream_can_follow_a_landing_folder(spark, tmp_path):
     write_table(tmp_path / "landing" / "listing_cards" / "a.parquet", "listing_cards", [card(1)])
     cli.main(["follow", "city_summary", f"--input={tmp_path}/landing", f"--output={tmp_path}/out"])

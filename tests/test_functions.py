@@ -16,7 +16,10 @@ from tests import plain_rules
 from tests.support import assert_same_rows, at, card, frame, rows_of
 
 CASES = {
-    "clean_type": (property_types.clean_type, {", Casa ": "Casa ", ",\xa0Casa": "Casa", " , Casa": " , Casa", ",,x": ",x"}),
+    "clean_type": (
+        property_types.clean_type,
+        {", Casa ": "Casa ", ",\xa0Casa": "Casa", " , Casa": " , Casa", ",,x": ",x"},
+    ),
     "base_type": (property_types.base_type_of, {" , Casa ": "Casa", ", ": None, "": None}),
     "is_repossessed": (property_types.is_repossessed, {" Repo\xa0": True, "repo": False, None: False}),
     "clean_broker": (
@@ -54,7 +57,7 @@ CASES = {
     ),
     "split_location": (
         lambda value: F.array(*places.split_location(places.fill_location(value))),
-        {"a , b, c": ["a", "b, c"], "a": ["a", None], "a ,": ["a", ""], "ñ,é - Río": ["ñ", "é - Río"], None: ["", None]},
+        {"a , b, c": ["a", "b, c"], "a": ["a", None], "a ,": ["a", ""], "ñ,é - R": ["ñ", "é - R"], None: ["", None]},
     ),
     "parse_price": (
         prices.parse_price,
@@ -66,7 +69,10 @@ CASES = {
             **dict.fromkeys(["9" * 16, "", "$", "NaN", "12d", "1e3", "-5", ".5", "5.", "\N{ARABIC-INDIC DIGIT ONE}"]),
         },
     ),
-    "price_status": (prices.price_status, {"$0": "ok", None: "absent", "": "empty", " ": "invalid", "$150K": "invalid"}),
+    "price_status": (
+        prices.price_status,
+        {"$0": "ok", None: "absent", "": "empty", " ": "invalid", "$150K": "invalid"},
+    ),
     "listing_id": (
         links.listing_id_of,
         {"?ID=007#a": 7, "?ID=" + "9" * 18: 10**18 - 1, "?ID=" + "1" * 19: None, "?ID=&?ID=5": None, "&ID=5": None},

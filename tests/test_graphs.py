@@ -11,13 +11,13 @@ from tests.support import assert_same_rows, frame
 @pytest.fixture
 def passes(monkeypatch):
     """The tables that an algorithm has stored so far."""
-    stored, materialize = [], graphs.materialize
+    stored, materialize = [], graphs.materialize_as_table
 
     def record(rows):
         stored.append(materialize(rows))
         return stored[-1]
 
-    monkeypatch.setattr(graphs, "materialize", record)
+    monkeypatch.setattr(graphs, "materialize_as_table", record)
     return stored
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotline.operators import skew
-from lotline.operators.ordering import BLOCK, OrderedGroups, following, previous, total, total_before, with_cumulative
+from lotline.operators.ordering import BLOCK, OrderedGroups, following, previous, sort_and_number, total, total_before
 from lotline.operators.quantiles import exact_quantiles
 from tests.plain_rules import grouped
 from tests.support import assert_same_rows, frame, rows_of
@@ -61,10 +61,10 @@ def test_neighbors_reach_across_tiles(rows):
     assert_same_rows(OrderedGroups.of(rows, ["key"], ["step"]).rows_with_neighbors("step", 4), expected)
 
 
-def test_cumulative_sums_span_all_partitions(rows):
-    summed, totals = with_cumulative(rows, ["step"], so_far=F.col("step"))
-    assert totals == {"so_far": sum(range(600))}
-    assert {row.step: row.so_far for row in summed.collect()} == {step: sum(range(step + 1)) for step in range(600)}
+def test_numbering_spans_all_partitions(rows):
+    numbered = sort_and_number(rows.repartition(5), ["step"])
+    assert numbered.rdd.getNumPartitions() > 1
+    assert [(row.step, row.position) for row in numbered.collect()] == [(step, step + 1) for step in range(600)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

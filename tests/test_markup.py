@@ -1,16 +1,17 @@
 """The per-page helper builds the tree that a browser would. The broken markup is made up for the tests."""
 
 import time
+from xml.etree.ElementTree import Element
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotline.operators.markup import Element, Page, compile_path, read_first, resolve_url
+from lotline.operators.markup import Page, compile_path, read_first, resolve_url
 
 
 def outline(element: Element) -> str:
-    return " ".join(f"{child.tag}({outline(child)})" if child.children else child.tag for child in element.children)
+    return " ".join(f"{child.tag}({outline(child)})" if len(child) else child.tag for child in element)
 
 
 def read(html: str, path: str, attribute: str | None = None) -> str | None:
@@ -69,7 +70,9 @@ def test_attributes():
 
 def test_head_and_body_are_implied():
     html = "<!DOCTYPE html>\n<title>a &amp; <b></title>\n<p>b<html lang=es>"
-    assert (read(html, "html/head/title"), read(html, "html/body/p"), read(html, "html", "lang")) == ("a & <b>", "b", "es")
+    assert read(html, "html/head/title") == "a & <b>"
+    assert read(html, "html/body/p") == "b"
+    assert read(html, "html", "lang") == "es"
 
 
 @pytest.mark.parametrize(
@@ -126,7 +129,8 @@ def test_without_an_absolute_base_the_link_stays(base):
 
 
 TAGS = "table tbody tr td col caption div p li a b h1 br option script title html head body form".split()
-SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["x", " ", "<", ">", '="', "<!--", "-->", "<a ", "&#"]
+SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+SOUP += ["x", " ", "<", ">", '="', "<!--", "-->", "<a ", "&#"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -135,7 +139,9 @@ def test_any_tag_soup_gives_a_page(html):
     assert isinstance(read(html, "html/body"), str)
 
 
-@pytest.mark.parametrize("piece", ["<b>", "<table><td>", "<table><tr>x", "<b></i>", "<a ", '<a x="', "<script ", "<!--"])
+@pytest.mark.parametrize(
+    "piece", ["<b>", "<table><td>", "<table><tr>x", "<b></i>", "<a ", '<a x="', "<script ", "<!--"]
+)
 def test_hostile_pages_neither_overflow_the_stack_nor_stall(piece):
     started = time.process_time()
     assert isinstance(read(piece * 20_000, "html/body"), str)

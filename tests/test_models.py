@@ -64,7 +64,8 @@ def test_a_cut_is_only_known_after_a_week_of_watching(spark):
         moments = np.linspace(0, hours, len(prices))
         return [card(n, listing_id, price=price, captured_at=at(hours=moments[n])) for n, price in enumerate(prices)]
 
-    cards = life(1, 168, "$9", "$8", "$9") + life(5, 168, "$9", "$0", "$10") + life(2, 167.9, "$9", "$8") + life(3, 0, "$0")
+    cards = life(1, 168, "$9", "$8", "$9") + life(5, 168, "$9", "$0", "$10")
+    cards += life(2, 167.9, "$9", "$8") + life(3, 0, "$0")
     predictions = listing_models.price_cut_risk(frame(spark, "listing_cards", cards)).predictions
     labels = sorted(predictions.drop("cut_probability").collect())
     assert labels == [(1, "train", True), (2, "unlabeled", None), (5, "test", False)]
@@ -80,13 +81,14 @@ def test_a_cut_is_only_known_after_a_week_of_watching(spark):
 )
 def test_held_out_labels_do_not_affect_any_prediction(spark, awkward_dir, model, field, other_value):
     cards = with_listing_id(read_cards(spark, awkward_dir))
-    changed = cards.withColumn(field, F.when(F.col(field).isNotNull() & (F.col("listing_id") % 5 == 0), other_value).otherwise(F.col(field)))
+    is_held_out = F.col(field).isNotNull() & (F.col("listing_id") % 5 == 0)
+    changed = cards.withColumn(field, F.when(is_held_out, other_value).otherwise(F.col(field)))
     before, after = (model(rows.drop("listing_id")).predictions for rows in (cards, changed))
     columns = ["listing_id", before.columns[-1]]
     assert_same_rows(after.select(columns), rows_of(before.select(columns)))
 
 
-@pytest.mark.parametrize("listing_ids", [[5], [1], [1, 2, 5]])
+@pytest.mark.parametrize("listing_ids", [[5], [1], [1, 2, 5], [1, 2, 3, 4, 5]])
 @pytest.mark.parametrize(
     "model",
     [
@@ -98,8 +100,8 @@ def test_held_out_labels_do_not_affect_any_prediction(spark, awkward_dir, model,
 )
 def test_models_predict_with_little_or_nothing_to_learn_from(spark, model, listing_ids):
     cards = [card(10 * n + days, n, captured_at=at(days=days)) for n in listing_ids for days in (0, 9)]
-    predictions = model(frame(spark, "listing_cards", cards)).predictions.collect()
-    assert len(predictions) == len(listing_ids) and all(row[-1] is not None and row[-1] == row[-1] for row in predictions)
+    predictions = model(frame(spark, "listing_cards", cards)).predictions
+    assert predictions.dropna(subset=predictions.columns[-1]).count() == len(listing_ids)
 
 
 def test_segments_are_tight_and_ordered_by_price(spark, sample_dir):

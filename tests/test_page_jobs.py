@@ -6,8 +6,6 @@ from html import unescape
 from pathlib import Path
 from urllib.parse import urljoin
 
-import pytest
-
 from lotline.incremental.jobs import resumable_page_load
 from lotline.operators import extract
 from lotline.operators.layout import Field
@@ -99,6 +97,16 @@ def test_scrape_to_clean_csv_and_a_rerun_replaces_the_files(strained_spark, awkw
         assert_same_rows(saved, as_text)
 
 
+def test_a_crawl_is_saved_in_reading_order(strained_spark, tmp_path):
+    def shown(page_no: int) -> list[dict]:
+        return [card(0, slot=slot, table_no=n, title=f"{page_no}{slot}{n}") for n in (2, 1) for slot in (2, 1)]
+
+    data_dir = write_data_folder(tmp_path, result_pages=[capture(-n, 1, n, shown(n)) for n in (3, 5, 1, 4, 2)])
+    scrape.scrape_to_clean_csv(strained_spark, data_dir, str(tmp_path), max_pages=5)
+    titles = [row["Title"] for row in saved_records(tmp_path / "listings_csv")]
+    assert len(titles) == 20 and titles == sorted(titles)
+
+
 def test_scrape_to_raw_csv(strained_spark, awkward_dir, tmp_path):
     complete = filter(is_complete, cards_on(*pages_read(CAPTURES)))
     expected = [raw_listing(shown) | {"Type": shown["type_1"]} for shown in complete]
@@ -201,6 +209,25 @@ def test_follow_next_links(strained_spark, awkward_dir):
     assert_same_rows(quality.follow_next_links(strained_spark, awkward_dir), expected)
 
 
+def test_capture_usage(strained_spark, awkward_dir):
+    newest_first = [row for row in CAPTURES if row["sort_label"] == NEWEST_FIRST]
+    latest = {(row["crawl_id"], row["page_no"]): row for row in newest_first}.values()
+
+    def usage(row: dict) -> str:
+        reasons = {
+            "beyond_limit": not 1 <= row["page_no"] <= 3,
+            "no_results": row["sort_label"] is None,
+            "wrong_order": row not in newest_first,
+            "superseded": row not in latest,
+            "after_last_page": row not in pages_read(newest_first),
+        }
+        return next((reason for reason, applies in reasons.items() if applies), "used")
+
+    expected = pick((row | {"usage": usage(row)} for row in CAPTURES), "capture_id", "crawl_id", "page_no", "usage")
+    assert len({row["usage"] for row in expected}) == 6
+    assert_same_rows(quality.capture_usage(strained_spark, awkward_dir), expected)
+
+
 def test_resumable_page_load(strained_spark, awkward_dir):
     expected = [
         {
@@ -240,6 +267,13 @@ def test_extract_page_fields_on_the_sample_pages(spark, sample_dir):
     assert_same_rows(pages.extract_page_fields(spark, sample_dir), expected)
 
 
+def test_the_sort_mode_is_the_first_selected_option_or_else_the_first(spark):
+    menus = [f"<option>{NEWEST_FIRST}<option>b", "<option>a<optgroup><option SELECTED>b<option selected>c", ""]
+    table = frame(spark, "pages", [{"html": f"<select id=jumpMenu>{options}</select>"} for options in menus])
+    modes = extract.page_sort_mode(table).select("sort_label", "is_newest_first").collect()
+    assert modes == [(NEWEST_FIRST, True), ("b", False), (None, False)]
+
+
 def test_fields_tell_absent_from_empty(spark):
     htmls = ['<a href="b" title="t">x</a>', "<a title></a>", "<p>", None]
     table = frame(spark, "pages", [{"page_id": n, "url": "http://h/a/", "html": html} for n, html in enumerate(htmls)])

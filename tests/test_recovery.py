@@ -56,7 +56,8 @@ def test_cards_come_back_from_every_kind_of_change(strained_spark, tmp_path):
 
 
 def test_the_sample_pages_give_what_they_would_with_their_change_undone(spark, sample_dir, tmp_path):
-    drifted = [row for row in stored_rows(sample_dir, "result_pages") if re.search("row-v3|<strong>", row["html"] or "")]
+    captures = stored_rows(sample_dir, "result_pages")
+    drifted = [row for row in captures if re.search("row-v3|<strong>", row["html"] or "")]
     undone = [row | {"html": row["html"].replace("row-v3", "row-v2").replace("strong>", "font>")} for row in drifted]
     cards = rows_of(explode_cards(spark, write_data_folder(tmp_path, result_pages=undone)))
     assert drifted

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from lotline.plans import dashboard, loads
+from lotline.quality.jobs import export_audit
 from lotline.schemas import COUNT_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA, RAW_COLUMNS
 from lotline.sources import csv_folders
 from lotline.sources.csv_exports import fitting_records, read_export_files, split_exports
@@ -113,6 +114,26 @@ def test_city_dashboard_from_csv(strained_spark, data_dir, tmp_path):
     assert_quarantined(strained_spark, tmp_path, in_layout("cleaned", misfits))
 
 
+def test_export_audit(strained_spark, data_dir):
+    exports, expected = stored_rows(data_dir, "csv_exports"), []
+    for export in exports:
+        fitting, misfits = python_records([export])
+        original = min(other["export_id"] for other in exports if other["content"] == export["content"])
+        layout = next((row["layout"] for row in fitting + misfits), None)
+        expected.append(
+            {
+                "export_id": export["export_id"],
+                "crawl_id": export["crawl_id"],
+                "layout": layout,
+                "records": len(fitting),
+                "misfit_records": len(misfits),
+                "invalid_prices": sum(bool(row["Price"]) and amount(row["Price"]) is None for row in fitting),
+                "copy_of": original if layout and original != export["export_id"] else None,
+            }
+        )
+    assert_same_rows(export_audit(strained_spark, data_dir), expected)
+
+
 def test_random_text_is_cut_into_records_as_python_cuts_it(spark):
     random = Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", " ", "\\", "$1", "ñ"]
@@ -148,7 +169,8 @@ def test_clean_records_to_csv(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("reader", [csv_folders.read_saved_listings, csv_folders.read_listings_csv])
 def test_any_text_survives_being_saved_and_read_back(spark, tmp_path, reader):
-    texts = [" a ", " ", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#1", "NA", "null", "ñ" * 99_999]
+    texts = [" a ", " ", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\n"]
+    texts += ["\\", '\\"', "#1", "NA", "null", "ñ" * 99_999]
     listings = [{name: 3 if name in COUNT_COLUMNS else text for name in LISTING_COLUMNS} for text in texts]
     listings.append(dict.fromkeys(LISTING_COLUMNS))
     csv_folders.write_listings_csv(frame(spark, f"card_id bigint, {LISTING_SCHEMA}", listings), f"{tmp_path}/saved")

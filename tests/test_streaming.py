@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from lotline.operators.summary import city_summary
 from lotline.streaming.base import StreamJob
 from lotline.streaming.cities import CitySummary, DailyCityCounts
-from lotline.streaming.listings import NewListings, PagesToListings, PriceDrops
+from lotline.streaming.listings import NewListings, PagesToListings, PriceDrops, stream_listings
 from lotline.streaming.monitoring import CrawlSessions, ProbeMatches
 from tests.site_pages import capture
 from tests.support import ad_link, at, card, rows_of, write_data_folder, write_table
@@ -49,6 +50,14 @@ def test_pages_are_appended_once(feed):
     assert pages.deliver([capture(3, 1, 1, [card(1)])]) == [(1, "Peñón"), (3, "Peñón")]
 
 
+def test_a_stream_of_listings_feeds_the_summary_by_any_column(spark, tmp_path):
+    write_table(tmp_path / "pages" / "1.parquet", "result_pages", [capture(1, 1, 1, [card(1), card(2, slot=2)])])
+    report = city_summary(stream_listings(spark, str(tmp_path / "pages")), by="Neighborhood")
+    writer = report.writeStream.format("memory").queryName("neighborhoods").outputMode("complete")
+    writer.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("neighborhoods").collect() == [("Barrio-Alto", 2, 100_000)]
+
+
 def test_the_whole_city_summary_is_published_after_each_batch(feed):
     summary = feed(CitySummary, "City", "properties_sold", "average_price")
     first = [card(1, price="$10"), card(2, location="a, Loma", price="Llame")]
@@ -83,6 +92,14 @@ def test_daily_counts_drop_copies_across_batches_and_set_very_late_cards_aside(f
     assert [row.card_id for row in daily.job().late_cards().collect()] == [3]
 
 
+def test_daily_counts_warn_when_a_file_lands_weeks_out_of_order(feed, caplog):
+    daily = feed(DailyCityCounts, "cards")
+    for card_id, days in enumerate([30, 31, 0]):
+        assert not caplog.records
+        daily.deliver([card(card_id, captured_at=at(days=days))])
+    assert "1 rows landed too far out of order" in caplog.text
+
+
 def test_a_late_card_joins_two_sessions(feed):
     sessions = feed(CrawlSessions, "session_start", "session_end", "cards")
     assert sessions.deliver([card(0), card(240)]) == [(at(), at(), 1), (at(seconds=240), at(seconds=240), 1)]
