@@ -74,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     follow = commands.add_parser("follow", help="Run a stream on the files that land in a folder.")
     follow.add_argument("stream", choices=STREAMS)
-    follow.add_argument("--input", required=True, help="landing folder, with one subfolder per table")
+    follow.add_argument("--input", required=True, help="data folder whose tables are folders that receive new files")
     follow.add_argument("--output", required=True, help="folder for the stream's tables and saved progress")
     follow.add_argument("--every", help="run on, with a batch this often ('1 minute'); else catch up and stop")
     return parser

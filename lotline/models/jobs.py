@@ -1,4 +1,4 @@
-"""The models as jobs over a data folder. Each per-listing model saves a ``report`` on its held-out rows."""
+"""The models as jobs over a data folder."""
 
 from __future__ import annotations
 
@@ -7,36 +7,56 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.models import forecast, listing_models, segments
-from lotline.models.training import Scored
+from lotline.models.training import SavedModel, Scored
 from lotline.session import output_folder
 from lotline.sources.tables import read_cards, read_crawls, save_table
 
 
-def _train(model: Callable[[DataFrame, str], Scored], cards: DataFrame, output_dir: str | None) -> DataFrame:
+def _score(model: Callable[..., Scored], cards: DataFrame, output_dir: str | None, reuse_model: bool) -> DataFrame:
     folder = output_folder(cards.sparkSession, output_dir, "model")
-    scored = model(cards, f"{folder}/model")
+    scored = model(cards, SavedModel(f"{folder}/model", reuse_model))
     save_table(scored.report, f"{folder}/report")
     return scored.predictions
 
 
-def asking_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn asking prices from place, type, rooms and title, to value every listing, also unpriced ones."""
-    return _train(listing_models.asking_price_model, read_cards(spark, data_dir), output_dir)
+def asking_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
+    """Learn asking prices from place, type, rooms and title, to value every listing, also unpriced ones.
+
+    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    """
+    return _score(listing_models.asking_price_model, read_cards(spark, data_dir), output_dir, reuse_model)
+
+
+def property_type_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
+    """Learn the property type from the rest of a card, to fill in missing types and spot doubtful ones.
+
+    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    """
+    return _score(listing_models.property_type_model, read_cards(spark, data_dir), output_dir, reuse_model)
 
 
-def property_type_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the property type from the rest of a card, to fill in missing types and spot doubtful ones."""
-    return _train(listing_models.property_type_model, read_cards(spark, data_dir), output_dir)
+def bedroom_imputation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
+    """Estimate the bedrooms of homes whose rooms text does not give them.
 
+    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    """
+    return _score(listing_models.bedroom_imputation, read_cards(spark, data_dir), output_dir, reuse_model)
 
-def bedroom_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the bedrooms of homes whose rooms text does not give them."""
-    return _train(listing_models.bedroom_imputation, read_cards(spark, data_dir), output_dir)
 
+def price_cut_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
+    """Predict from a listing's first sighting whether its price will be cut.
 
-def price_cut_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict from a listing's first sighting whether its price will be cut."""
-    return _train(listing_models.price_cut_risk, read_cards(spark, data_dir), output_dir)
+    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    """
+    return _score(listing_models.price_cut_risk, read_cards(spark, data_dir), output_dir, reuse_model)
 
 
 def neighborhood_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

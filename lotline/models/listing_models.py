@@ -12,7 +12,7 @@ from lotline.functions.prices import HIGHEST_REAL_PRICE, LOWEST_REAL_PRICE, is_r
 from lotline.functions.property_types import is_repossessed
 from lotline.functions.text import first_match, strip_text
 from lotline.functions.times import SECONDS_PER_HOUR, seconds_between
-from lotline.models.training import TEST, Learner, Scored, band_of, error_report, split_by, tokens_of
+from lotline.models.training import TEST, Learner, SavedModel, Scored, band_of, error_report, split_by, tokens_of
 from lotline.operators.sightings import fact, latest_cards, sightings
 from lotline.schemas import CARD_ORDER, HOME_TYPES, PROPERTY_TYPES
 from lotline.session import materialize
@@ -31,7 +31,7 @@ def _clamped(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
 
 
-def asking_price_model(cards: DataFrame, model_dir: str | None = None) -> Scored:
+def asking_price_model(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
     """Value every listing with a hedonic regression of log price on place, type, rooms, lot size and title."""
     base_type, area = F.col("base_type"), F.col("area_m2")
     facts = ("amount", "title", "city", "neighborhood", "base_type", "type_2", "bedrooms", "bathrooms", "area_m2")
@@ -51,7 +51,7 @@ def asking_price_model(cards: DataFrame, model_dir: str | None = None) -> Scored
         ),
     )
     examples = materialize(examples)
-    model = Learner(LinearRegression(solver="l-bfgs"), rarest_share=1e-4, shrinkage=3).fit(examples, model_dir)
+    model = Learner(LinearRegression(solver="l-bfgs"), rarest_share=1e-4, shrinkage=3).model_for(examples, saved)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     price = _clamped(TYPICAL_PRICE * F.exp("prediction"), LOWEST_REAL_PRICE, HIGHEST_REAL_PRICE)
     return Scored(
@@ -60,7 +60,7 @@ def asking_price_model(cards: DataFrame, model_dir: str | None = None) -> Scored
     )
 
 
-def property_type_model(cards: DataFrame, model_dir: str | None = None) -> Scored:
+def property_type_model(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
     """Predict every listing's type from title, rooms, price and location. The report gives accuracy per type."""
     types = F.lit(list(PROPERTY_TYPES))
     label = F.when(F.col("base_type").isin(*PROPERTY_TYPES), F.col("base_type"))
@@ -79,7 +79,7 @@ def property_type_model(cards: DataFrame, model_dir: str | None = None) -> Score
     )
     examples = materialize(examples)
     classifier = LogisticRegression(family="multinomial")
-    model = Learner(classifier, rarest_share=0.002, shrinkage=3).fit(examples, model_dir)
+    model = Learner(classifier, rarest_share=0.002, shrinkage=3).model_for(examples, saved)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     predicted = types[F.col("prediction").cast("int")]
     predictions = scored.select("listing_id", "split", "label", predicted.alias("predicted_type"))
@@ -89,7 +89,7 @@ def property_type_model(cards: DataFrame, model_dir: str | None = None) -> Score
     return Scored(predictions, held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")))
 
 
-def bedroom_imputation(cards: DataFrame, model_dir: str | None = None) -> Scored:
+def bedroom_imputation(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
     """Estimate the bedrooms of every home from its title, type, price and city, never from its rooms text."""
     homes = latest_cards(cards, "base_type", "bedrooms", "title", "type_2", "amount", "city")
     stated = first_match(F.col("title"), BEDROOMS_IN_TITLE)
@@ -109,7 +109,7 @@ def bedroom_imputation(cards: DataFrame, model_dir: str | None = None) -> Scored
     )
     examples = materialize(examples)
     learner = Learner(LinearRegression(solver="l-bfgs"), rarest_share=0.002, shrinkage=10)
-    model = learner.fit(examples, model_dir)
+    model = learner.model_for(examples, saved)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(TYPICAL_BEDROOMS))
     bedrooms = _clamped(F.col("prediction"), *BEDROOM_RANGE)
     return Scored(
@@ -133,7 +133,7 @@ def _first_sightings(cards: DataFrame) -> DataFrame:
     )
 
 
-def price_cut_risk(cards: DataFrame, model_dir: str | None = None) -> Scored:
+def price_cut_risk(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
     """Predict from a listing's first card whether its price will be cut.
 
     The report sets predicted against observed shares of cuts, per tenth of the probability scale.
@@ -154,7 +154,7 @@ def price_cut_risk(cards: DataFrame, model_dir: str | None = None) -> Scored:
     )
     examples = materialize(examples)
     learner = Learner(LogisticRegression(family="binomial"), rarest_share=0.005, shrinkage=20)
-    model = learner.fit(examples, model_dir)
+    model = learner.model_for(examples, saved)
     scored = model.transform(examples) if model else examples
     probability = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
     predictions = scored.select("listing_id", "split", "was_cut", probability.alias("cut_probability"))

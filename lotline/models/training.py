@@ -31,6 +31,13 @@ class Scored(NamedTuple):
     report: DataFrame
 
 
+class SavedModel(NamedTuple):
+    """Where a model is kept. With ``reuse`` the one that is there scores the listings, and none is trained."""
+
+    path: str
+    reuse: bool = False
+
+
 def split_by(is_labeled: Column) -> Column:
     """``train`` or ``test`` for listings with a label, else ``unlabeled``."""
     side = F.when(F.col("listing_id") % TEST_EVERY == 0, TEST).otherwise(TRAIN)
@@ -59,12 +66,21 @@ class Learner(NamedTuple):
     rarest_share: float
     shrinkage: float
 
-    def fit(self, examples: DataFrame, model_dir: str | None = None) -> PipelineModel | None:
-        """Learn from the train rows alone; ``None`` if they are too few to share any token.
+    def model_for(self, examples: DataFrame, saved: SavedModel | None) -> PipelineModel | None:
+        """The model to score with; ``None`` if the train rows are too few to share any token.
 
-        With ``model_dir`` the model is saved there and the reloaded one returned, so that what scores
-        the listings is exactly what a later run would load.
+        A model that is saved is also reloaded, so what scores the listings is what a later run would load.
         """
+        if saved is None:
+            return self._fit(examples)
+        if not saved.reuse:
+            model = self._fit(examples)
+            if model is None:
+                return None
+            model.write().overwrite().save(saved.path)
+        return PipelineModel.load(saved.path)
+
+    def _fit(self, examples: DataFrame) -> PipelineModel | None:
         train = examples.where(F.col("split") == TRAIN)
         size = train.count()
         fewest = max(FEWEST_TOKEN_ROWS, self.rarest_share * size)
@@ -76,11 +92,7 @@ class Learner(NamedTuple):
         estimator = self.estimator.copy().setParams(
             labelCol="target", regParam=self.shrinkage / size, standardization=False, maxIter=OPTIMIZER_STEPS, tol=1e-3
         )
-        model = PipelineModel([vocabulary, estimator.fit(encoded)])
-        if model_dir is None:
-            return model
-        model.write().overwrite().save(model_dir)
-        return PipelineModel.load(model_dir)
+        return PipelineModel([vocabulary, estimator.fit(encoded)])
 
 
 def error_report(scored: DataFrame, predicted: Column) -> DataFrame:

@@ -64,4 +64,5 @@ def latest_listings(listings: DataFrame, published: str, tie_breakers: Sequence[
     """The ``count`` most recently published listings with their ``position``; undated ones come last."""
     order = [F.desc_nulls_last(published), *tie_breakers]
     newest = listings.orderBy(*order).limit(count)
+    # This window has no keys, but it only sees the rows that passed the limit.
     return newest.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")

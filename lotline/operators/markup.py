@@ -12,15 +12,18 @@ from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
 
-_RAW_TEXT = ("script", "style", "title", "textarea")
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# Splitting at this leaves text and tags in turn. A tag like script takes its raw text along;
-# comments, declarations and a tag that is cut off give None.
 _MARKUP = re.compile(
-    r"<(?:("
-    + "".join(rf"(?i:{tag})(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/(?i:{tag})[\s/>]))*+|" for tag in _RAW_TEXT)
-    + rf"/?[A-Za-z][^\s/>]*+(?:>|{_ATTRIBUTES}>))|!--(?:-?>|.*?(?:--!?>|\Z))|/?[A-Za-z].*|[!?/][^>]*>?)",
-    re.DOTALL | re.ASCII,
+    rf"""<(?:
+        (   # A tag. Those whose content is no markup take it along.
+            (?i:(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/\2[\s/>]))*+)
+          | /?[A-Za-z][^\s/>]*+(?:>|{_ATTRIBUTES}>)
+        )
+      | !--(?:-?>|.*?(?:--!?>|\Z))  # A comment.
+      | /?[A-Za-z].*                # A tag that is cut off.
+      | [!?/][^>]*>?                # A declaration.
+    )""",
+    re.DOTALL | re.ASCII | re.VERBOSE,
 )
 _TAG = re.compile(rf"(/?)([^\s/>]++)({_ATTRIBUTES})>(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -33,7 +36,7 @@ _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.
 
 # Groups of tags from the tree construction rules of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEAD = set("base link meta script style title".split())
+_HEAD = set("base link meta noscript script style title".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
@@ -117,7 +120,7 @@ class Page:
     def _read(self, tokens: list[str | None]) -> None:
         stack, seen = self._open, {}
         self._text(tokens[0])
-        for token, text in zip(tokens[1::2], tokens[2::2]):
+        for token, text in zip(tokens[1::3], tokens[3::3]):
             if token:
                 is_end, tag, attributes, raw_text, plain_in = seen.get(token) or seen.setdefault(token, _parts(token))
                 parent = stack[-1]

@@ -36,9 +36,12 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-        """Count the rows of each key. A known ``row_count`` that is too low for any hot key saves the pass."""
-        limit = hot_row_limit(rows)
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None, row_cost: int = 1) -> HotKeys:
+        """Count the rows of each key. A known ``row_count`` that is too low for any hot key saves the pass.
+
+        ``row_cost`` is how many ordinary rows one of these is worth in work, as a whole page is.
+        """
+        limit = hot_row_limit(rows) // row_cost
         if row_count is not None and row_count <= limit:
             return cls(tuple(keys))
         sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))

@@ -13,11 +13,14 @@ from lotline.operators.sightings import cities_and_prices
 from lotline.operators.skew import HotKeys, join_lookup, latest_per
 from lotline.plans.scrape import scrape_listings
 from lotline.schemas import CRAWL_ORDER, LISTING_COLUMNS, POSITION
-from lotline.session import materialize, output_folder
+from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_exports import CLEANED, fitting_records, misfit_records, split_exports
 from lotline.sources.csv_folders import read_saved_listings, write_csv
 from lotline.sources.tables import read_captures, read_cards, read_crawls, read_exports, save_table
 
+# Parsing one page takes about as long as handling this many cards.
+CARDS_PER_PARSED_PAGE = 200
+
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report listing count and mean price per city straight from the cards, numbered in city order."""
@@ -35,7 +38,10 @@ def average_price_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_dashboard_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the prices in saved files of cleaned listings, and report count and mean price per city."""
+    """Check the prices in saved files of cleaned listings, and report count and mean price per city.
+
+    Writes ``city_summary``, ``refused_files`` (those with a price in words) and ``quarantine``.
+    """
     return report_exports(read_exports(spark, data_dir), output_folder(spark, output_dir, "dashboard"))
 
 
@@ -70,6 +76,7 @@ def pages_to_city_dashboard(
 ) -> DataFrame:
     """Save each search's latest listings as CSV, and report count and mean price per search and city.
 
+    Writes ``searches_csv`` with one subfolder per search, then ``search_summary`` and ``invalid_prices``.
     ``report_only`` resumes a stopped run from the CSV in ``output_dir`` and reads no pages.
     """
     if report_only and output_dir is None:
@@ -88,23 +95,24 @@ def latest_search_listings(captures: DataFrame, crawls: DataFrame, max_pages: in
     """The listings, with ``search_id``, of each search's latest crawl that yields any.
 
     Parsing is the main cost and most crawls are superseded. So each search's latest captured crawl is
-    parsed first, and earlier ones only for the searches in which that gave nothing.
+    parsed first, and earlier ones only for the searches in which that gave nothing. The lists of crawls are
+    stored, so that Spark knows when they are small enough to spare the pages a shuffle.
     """
-    hot_crawls = HotKeys.find(captures, ["crawl_id"])
+    hot_crawls = HotKeys.find(captures, ["crawl_id"], row_cost=CARDS_PER_PARSED_PAGE)
     captured = crawls.select("search_id", *CRAWL_ORDER).join(captures.select("crawl_id").distinct(), "crawl_id")
 
     def scrape(chosen: DataFrame) -> DataFrame:
         pages = hot_crawls.join(captures, chosen.select("crawl_id"), "left_semi")
         return materialize(scrape_listings(pages, max_pages, site_name).join(chosen, "crawl_id"))
 
-    newest = materialize(latest_per(captured, ["search_id"], CRAWL_ORDER, CRAWL_ORDER))
+    newest = materialize_as_table(latest_per(captured, ["search_id"], CRAWL_ORDER, CRAWL_ORDER))
     from_newest = scrape(newest)
     failed = newest.join(from_newest, "search_id", "left_anti").select("search_id", F.col("crawl_id").alias("tried"))
     if failed.isEmpty():
         return from_newest
 
     earlier = join_lookup(captured, failed, ["search_id"]).where(F.col("crawl_id") != F.col("tried"))
-    from_earlier = scrape(materialize(earlier.drop("tried")))
+    from_earlier = scrape(materialize_as_table(earlier.drop("tried")))
     best = latest_per(from_earlier, ["search_id"], CRAWL_ORDER, ["crawl_id"])
     return from_newest.unionByName(from_earlier.join(best, "crawl_id", "left_semi"))
 

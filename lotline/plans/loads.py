@@ -13,7 +13,7 @@ from lotline.sources.csv_exports import INDEXED, conform_legacy, fitting_records
 from lotline.sources.csv_folders import write_listings_csv
 from lotline.sources.json_records import parse_records
 from lotline.sources.page_files import read_html_folder
-from lotline.sources.tables import read_exports, read_table, save_table
+from lotline.sources.tables import read_exports, read_table, save_table, table_path
 
 
 def clean_records_to_csv(
@@ -68,7 +68,7 @@ def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output
     folder = output_folder(spark, output_dir, "html")
     # Spark reckons every file at 4 MB or more, which would give one task and one Parquet file per 32 pages.
     with session_setting(spark, "spark.sql.files.openCostInBytes", "32k"):
-        pages = save_table(read_html_folder(spark, data_dir, base_url), f"{folder}/result_pages.parquet")
+        pages = save_table(read_html_folder(spark, data_dir, base_url), table_path(folder, "result_pages"))
     receipts = pages.select(
         "crawl_id",
         "page_no",

@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.schemas import TABLE_SCHEMAS
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a crawl table lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A crawl table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""What all streaming jobs share: the landing folder, saved progress, and backfilling from stored tables."""
+"""What all streaming jobs share: arriving files, saved progress, and backfilling from stored tables."""
 
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -12,26 +13,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lotline.schemas import TABLE_SCHEMAS
 from lotline.session import is_local, session_setting
 from lotline.sources.batch_tables import DEFAULT_BATCHES, BatchLog, time_slices
-from lotline.sources.tables import read_table, spread
+from lotline.sources.tables import read_table, spread, table_path
 
 # The time by which the rows of each table arrive.
 ARRIVAL_TIME = {"listing_cards": "received_at", "result_pages": "captured_at", "detail_probes": "requested_at"}
 # A backlog is worked off in micro-batches of about this size, each of which saves its progress.
 BYTES_PER_BATCH = 256 * 2**30
+FILES_PER_BATCH = 2_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_arrivals(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that land anywhere under ``path``, as a stream with the schema of a crawl table."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(path)
+    batch_size = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(recursiveFileLookup=True, **batch_size).parquet(path)
 
 
 class StreamJob(ABC):
-    """A job that reads Parquet files as they land in ``<landing_dir>/<table>/`` and keeps tables in ``folder``."""
+    """A job that reads files as they land in the table folders of a data folder, and keeps tables in ``folder``."""
 
     inputs: tuple[str, ...] = ("listing_cards",)
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -45,20 +48,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, landing_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, data_dir: str, max_files: int | None = None, **trigger: str | bool) -> list[StreamingQuery]:
         """Go on from the saved progress, under a trigger such as ``processingTime="1 minute"``."""
-        streams = [read_arrivals(self.spark, f"{landing_dir}/{table}", table) for table in self.inputs]
+        streams = [read_arrivals(self.spark, table_path(data_dir, name), name, max_files) for name in self.inputs]
         with session_setting(self.spark, _PARTITIONS, _state_partitions(self.spark)):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, writer in self.sinks(*streams).items()
             ]
 
-    def catch_up(self, landing_dir: str) -> None:
-        """Process the files that have landed since the last run, then stop."""
+    def catch_up(self, data_dir: str, max_files: int | None = None) -> None:
+        """Process the files that have landed since the last run, ``max_files`` at a time, then stop."""
         # No output waits for a watermark, so a batch without data would only expire state a little sooner.
         with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            queries = self.start(landing_dir, availableNow=True)
+            queries = self.start(data_dir, max_files, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -68,22 +71,28 @@ class StreamJob(ABC):
                 query.stop()
 
     def backfill(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Send stored tables through the job in order of arrival, and return the result.
+        """Send stored tables through the job in several batches, and return the result.
 
-        The rows land unchanged in ``<folder>/landing``, where live files can follow them. A stopped
-        backfill resumes when it is run again with the same tables and number of batches.
+        Tables of many files are read where they are. A file stream can neither split a file nor sort,
+        so tables of few files, and those of a job that needs arrival order, are first cut by arrival time
+        into the data folder ``<folder>/landing``. A stopped backfill resumes when it is run again.
         """
-        landing_dir = f"{self.folder}/landing"
-        deliveries = {
-            table: time_slices(spread(read_table(self.spark, data_dir, table)), ARRIVAL_TIME[table], batches)
-            for table in self.inputs
-        }
-        for batch in range(batches):
-            for table, slices in deliveries.items():
-                BatchLog(self.spark, f"{landing_dir}/{table}", TABLE_SCHEMAS[table]).append(slices[batch], batch)
-            self.catch_up(landing_dir)
+        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
+        file_counts = [len(table.inputFiles()) for table in tables.values()]
+        if min(file_counts) > batches and not self.needs_arrival_order:
+            self.catch_up(data_dir, min(math.ceil(max(file_counts) / batches), FILES_PER_BATCH))
+        else:
+            self._replay(tables, batches)
         return self.result()
 
+    def _replay(self, tables: dict[str, DataFrame], batches: int) -> None:
+        landing = f"{self.folder}/landing"
+        slices = {name: time_slices(spread(table), ARRIVAL_TIME[name], batches) for name, table in tables.items()}
+        for batch in range(batches):
+            for name in tables:
+                BatchLog(self.spark, table_path(landing, name), TABLE_SCHEMAS[name]).append(slices[name][batch], batch)
+            self.catch_up(landing)
+
 
 def _state_partitions(spark: SparkSession) -> str:
     """Spark never merges state partitions, so on one machine its default of 200 gives way to one per core."""

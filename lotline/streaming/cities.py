@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,11 +41,13 @@ class CitySummary(StreamJob):
 class DailyCityCounts(StreamJob):
     """Counts cards and their mean price per capture day and city; very late cards go to ``late_cards``.
 
-    Lateness is judged card by card and not by a watermark, so it does not depend on batch borders.
+    Lateness is decided card by card and not by a watermark, so it does not depend on batch borders.
     The watermark only expires the ids that repeated deliveries are recognized by. It runs on
     ``received_at``, which copies share and by which files land.
     """
 
+    needs_arrival_order = True
+
     @cached_property
     def daily(self) -> KeyedTable:
         schema = "capture_date date, city string, cards bigint, average_price double"
@@ -51,9 +55,9 @@ class DailyCityCounts(StreamJob):
 
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
         is_too_late = F.col("received_at") > plus_seconds(F.col("captured_at"), TOO_LATE_AFTER_HOURS * SECONDS_PER_HOUR)
+        in_time = complete_cards(cards.where(~is_too_late), "card_id", "received_at", "capture_date", "city", "amount")
         counts = (
-            complete_cards(cards.where(~is_too_late), "card_id", "received_at", "capture_date", "city", "amount")
-            .dropna(subset="city")
+            _without_nearby_copies(in_time.dropna(subset="city"))
             .withWatermark("received_at", DELIVERY_SLACK)
             .dropDuplicates(["card_id", "received_at"])
             .groupBy("capture_date", "city")
@@ -70,3 +74,13 @@ class DailyCityCounts(StreamJob):
     def late_cards(self) -> DataFrame:
         """The rows that were set aside."""
         return self.spark.read.schema(TABLE_SCHEMAS["listing_cards"]).parquet(f"{self.folder}/late_cards")
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle all of them to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)

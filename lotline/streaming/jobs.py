@@ -1,12 +1,13 @@
 """Backfills: each job sends the stored tables through one stream and returns what that has published.
 
-To go on with live files, start the same stream on the same folder (``python -m lotline follow``).
+To go on with live files, ``python -m lotline follow`` the folder that the backfill has read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.operators.layout import SITE_NAME
 from lotline.session import output_folder
 from lotline.streaming.cities import CitySummary, DailyCityCounts
 from lotline.streaming.listings import NewListings, PagesToListings, PriceDrops
@@ -23,9 +24,11 @@ STREAMS = {
 }
 
 
-def stream_pages_to_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pages_to_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site_name: str = SITE_NAME
+) -> DataFrame:
     """Extract and clean result pages as they arrive, and append the listings to a table."""
-    return PagesToListings(spark, output_folder(spark, output_dir, "stream")).backfill(data_dir)
+    return PagesToListings(spark, output_folder(spark, output_dir, "stream"), site_name).backfill(data_dir)
 
 
 def stream_city_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotline.functions.prices import ratio
+from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import pages_to_listings
 from lotline.operators.sightings import sightings
 from lotline.schemas import CAPTURED_PAGE, CARD_ORDER, LISTING_SCHEMA, POSITION_SCHEMA
@@ -19,9 +20,9 @@ from lotline.streaming.base import StreamJob, batch_sink, parquet_sink, read_arr
 WATCHED_SHARE_OF_PEAK = Decimal("0.95")
 
 
-def stream_listings(spark: SparkSession, path: str) -> DataFrame:
+def stream_listings(spark: SparkSession, path: str, site_name: str = SITE_NAME) -> DataFrame:
     """The cleaned listings on the result pages that land under ``path``, as a stream for any sink."""
-    return pages_to_listings(read_arrivals(spark, path, "result_pages").select(*CAPTURED_PAGE))
+    return pages_to_listings(read_arrivals(spark, path, "result_pages").select(*CAPTURED_PAGE), site_name=site_name)
 
 
 class PagesToListings(StreamJob):
@@ -29,8 +30,12 @@ class PagesToListings(StreamJob):
 
     inputs = ("result_pages",)
 
+    def __init__(self, spark: SparkSession, folder: str, site_name: str = SITE_NAME):
+        super().__init__(spark, folder)
+        self.site_name = site_name
+
     def sinks(self, captures: DataFrame) -> dict[str, DataStreamWriter]:
-        listings = pages_to_listings(captures.select(*CAPTURED_PAGE))
+        listings = pages_to_listings(captures.select(*CAPTURED_PAGE), site_name=self.site_name)
         return {"listings": parquet_sink(listings, f"{self.folder}/listings")}
 
     def result(self) -> DataFrame:
@@ -45,6 +50,8 @@ class NewListings(StreamJob):
     ``dropDuplicates`` would announce an arbitrary card, and send all cards of a sponsored ad to one task.
     """
 
+    needs_arrival_order = True
+
     @cached_property
     def announcements(self) -> BatchLog:
         schema = "listing_id bigint, card_id bigint, captured_at timestamp, title string, price string, location string"

@@ -56,6 +56,6 @@ def test_counts_must_be_positive(capsys):
 
 
 def test_a_stream_can_follow_a_landing_folder(spark, tmp_path):
-    write_table(tmp_path / "landing" / "listing_cards" / "a.parquet", "listing_cards", [card(1)])
+    write_table(tmp_path / "landing" / "listing_cards.parquet" / "a.parquet", "listing_cards", [card(1)])
     cli.main(["follow", "city_summary", f"--input={tmp_path}/landing", f"--output={tmp_path}/out"])
     assert cli.STREAMS["city_summary"](spark, f"{tmp_path}/out").result().first().properties_sold == 1

@@ -69,7 +69,7 @@ def test_attributes():
 
 
 def test_head_and_body_are_implied():
-    html = "<!DOCTYPE html>\n<title>a &amp; <b></title>\n<p>b<html lang=es>"
+    html = "<!DOCTYPE html>\n<noscript><img></noscript><title>a &amp; <b></title>\n<p>b<html lang=es>"
     assert read(html, "html/head/title") == "a & <b>"
     assert read(html, "html/body/p") == "b"
     assert read(html, "html", "lang") == "es"

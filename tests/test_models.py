@@ -1,18 +1,17 @@
-"""Models are judged on held-out listings, and must not learn from those."""
+"""Models are scored on held-out listings, and must not learn from those."""
 
 from datetime import timedelta
 from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lotline.models import forecast, jobs, listing_models, segments
 from lotline.operators.sightings import with_listing_id
 from lotline.schemas import PROPERTY_TYPES
 from lotline.sources.tables import read_cards
-from tests.support import assert_same_rows, at, card, frame, rows_of
+from tests.support import assert_same_rows, at, card, frame, rows_of, write_data_folder
 
 
 def splits_of(predictions):
@@ -27,14 +26,18 @@ def root_mean_square(errors) -> float:
     return float(np.sqrt(np.mean(errors**2)))
 
 
-def test_asking_prices_beat_the_mean(spark, sample_dir, tmp_path):
+def test_asking_prices_beat_the_mean_and_the_saved_model_values_new_ads(spark, sample_dir, tmp_path):
     table, train, test = splits_of(jobs.asking_price_model(spark, sample_dir, str(tmp_path)))
     actual = np.log(test.amount.astype(float))
     error = root_mean_square(actual - np.log(test.predicted_price))
     baseline = root_mean_square(actual - np.log(train.amount.astype(float)).mean())
     assert error <= 0.7 * baseline and table.predicted_price.between(10_000, 20_000_000).all()
     assert tuple(spark.read.parquet(f"{tmp_path}/report").first()) == pytest.approx((len(test), error, baseline))
-    assert PipelineModel.load(f"{tmp_path}/model").stages
+
+    offers = [card(1, 1, title="Casa de lujo", price=""), card(2, 2, title="Casa para reparar", price="")]
+    new_dir = write_data_folder(tmp_path / "new", listing_cards=offers)
+    dear, cheap = sorted(jobs.asking_price_model(spark, new_dir, str(tmp_path), reuse_model=True).collect())
+    assert dear.predicted_price > 1.5 * cheap.predicted_price
 
 
 def test_property_types_are_mostly_right(spark, sample_dir, tmp_path):

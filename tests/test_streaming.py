@@ -26,7 +26,7 @@ class Feed:
     def deliver(self, *tables: list[dict]) -> list[tuple]:
         self.deliveries += 1
         for name, rows in zip(self.stream.inputs, tables):
-            write_table(self.folder / "landing" / name / f"{self.deliveries}.parquet", name, rows)
+            write_table(self.folder / "landing" / f"{name}.parquet" / f"{self.deliveries}.parquet", name, rows)
         self.job().catch_up(str(self.folder / "landing"))
         return sorted(tuple(row.values()) for row in rows_of(self.job().result().select(*self.columns)))
 
@@ -84,7 +84,7 @@ def test_the_watch_list_gains_updates_and_loses_rows(feed):
 
 def test_daily_counts_drop_copies_across_batches_and_set_very_late_cards_aside(feed):
     daily = feed(DailyCityCounts, "capture_date", "cards")
-    assert daily.deliver([card(1)]) == [(at().date(), 1)]
+    assert daily.deliver([card(1)] * 25_000) == [(at().date(), 1)]
     daily.lose_last_commit()
     in_time = card(2, received_at=at(hours=48, seconds=2))
     too_late = card(3, received_at=at(hours=48, seconds=3.000001))
@@ -123,3 +123,11 @@ def test_running_a_backfill_again_adds_nothing(spark, tmp_path):
     data_dir = write_data_folder(tmp_path / "data", listing_cards=[card(n) for n in range(6)])
     for _ in range(2):
         assert CitySummary(spark, str(tmp_path / "out")).backfill(data_dir, batches=2).first().properties_sold == 6
+
+
+def test_a_table_of_many_files_is_backfilled_in_place(spark, tmp_path):
+    for n in range(6):
+        write_table(tmp_path / "listing_cards.parquet" / f"{n}.parquet", "listing_cards", [card(n)])
+    summary = CitySummary(spark, str(tmp_path / "out"))
+    assert summary.backfill(str(tmp_path)).first().properties_sold == 6
+    assert len(summary.editions.batches()) == 3 and not (tmp_path / "out" / "landing").exists()
