@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.text import first_match, strip_text, without
+from lotline.functions.text import first_match, without
 
 AMOUNT_TYPE = "decimal(18,2)"
-PLAIN_NUMBER = r"\A[0-9]{1,15}(?:\.[0-9]+)?\z"
+PLAIN_NUMBER = r"(?U)\A\s*+([0-9]{1,15}(?:\.[0-9]+)?)\s*+\z"
 
 # Amounts outside this range are placeholders such as $1 or $99,999,999, not asking prices.
 LOWEST_REAL_PRICE = 10_000
@@ -14,7 +14,7 @@ HIGHEST_REAL_PRICE = 20_000_000
 
 
 def _bare_number(price: Column) -> Column:
-    return strip_text(without(price, "$", ","))
+    return without(price, "$", ",")
 
 
 def parse_price(price: Column, strict: bool = False) -> Column:
@@ -23,7 +23,7 @@ def parse_price(price: Column, strict: bool = False) -> Column:
     An absent or empty price has no amount. Other text that is not a plain number (``Llame``,
     ``$150K``, a range) has none either, or fails the job with the text in its message if ``strict``.
     """
-    amount = first_match(_bare_number(price), PLAIN_NUMBER, 0).cast(AMOUNT_TYPE)
+    amount = first_match(_bare_number(price), PLAIN_NUMBER).cast(AMOUNT_TYPE)
     if not strict:
         return amount
     failure = F.raise_error(F.format_string("Price is not a number: '%s'", price))

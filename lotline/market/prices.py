@@ -9,7 +9,7 @@ from lotline.functions.prices import LOWEST_REAL_PRICE, mean_amount, ratio
 from lotline.functions.property_types import is_repossessed
 from lotline.functions.text import distinct_words
 from lotline.operators.quantiles import exact_quantiles
-from lotline.operators.sightings import latest_cards
+from lotline.operators.sightings import latest_cards, select_facts
 from lotline.operators.skew import join_lookup
 from lotline.schemas import LAND_TYPES
 from lotline.session import materialize
@@ -76,11 +76,9 @@ def repossession_discount(cards: DataFrame) -> DataFrame:
 def land_price_per_area(cards: DataFrame) -> DataFrame:
     """The price per square metre of each piece of land whose title mentions its size."""
     amount, area = F.col("amount"), F.col("area_m2")
-    return (
-        latest_cards(cards, "city", "base_type", "amount", "area_m2")
-        .where(F.col("base_type").isin(*LAND_TYPES) & (amount > 0) & (area > 0))
-        .select("listing_id", "city", "amount", "area_m2", ratio(amount, area).alias("price_per_m2"))
-    )
+    land = latest_cards(cards, "base_type", "location", "price", "title").where(F.col("base_type").isin(*LAND_TYPES))
+    sized = select_facts(land, "listing_id", "city", "amount", "area_m2").where((amount > 0) & (area > 0))
+    return sized.withColumn("price_per_m2", ratio(amount, area))
 
 
 def title_word_premiums(cards: DataFrame, fewest_listings: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from lotline.plans.scrape import scrape_listings
 from lotline.schemas import CRAWL_ORDER, LISTING_COLUMNS, POSITION
 from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_exports import CLEANED, fitting_records, misfit_records, split_exports
-from lotline.sources.csv_folders import read_saved_listings, write_csv
+from lotline.sources.csv_folders import read_listings_csv, read_saved_listings, write_csv
 from lotline.sources.tables import read_captures, read_cards, read_crawls, read_exports, save_table
 
 # Parsing one page takes about as long as handling this many cards.
@@ -37,6 +37,14 @@ def average_price_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.sort_by_city(summary.average_price_per_city(cities_and_prices(read_cards(spark, data_dir))))
 
 
+def csv_folder_city_summary(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Report count and mean price per city from a CSV file of cleaned listings, or a folder of them.
+
+    In strict mode a price in words stops the report; otherwise it counts as no price.
+    """
+    return summary.sort_by_city(summary.city_summary(read_listings_csv(spark, data_dir), strict=strict))
+
+
 def city_dashboard_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the prices in saved files of cleaned listings, and report count and mean price per city.
 

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from lotline.operators.extract import next_page_link
 from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import clean_listings
-from lotline.session import materialize, output_folder, session_setting
-from lotline.sources.csv_exports import INDEXED, conform_legacy, fitting_records, misfit_records, split_exports
+from lotline.session import materialize, output_folder
+from lotline.sources.csv_exports import (
+    INDEXED,
+    conform_legacy,
+    fitting_records,
+    misfit_records,
+    read_export_files,
+    split_exports,
+)
 from lotline.sources.csv_folders import write_listings_csv
 from lotline.sources.json_records import parse_records
 from lotline.sources.page_files import read_html_folder
+from lotline.sources.small_files import pack_into_table
 from lotline.sources.tables import read_exports, read_table, save_table, table_path
 
 
@@ -66,9 +74,7 @@ def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output
     Returns a receipt per file: its length, its checksum and its next link.
     """
     folder = output_folder(spark, output_dir, "html")
-    # Spark reckons every file at 4 MB or more, which would give one task and one Parquet file per 32 pages.
-    with session_setting(spark, "spark.sql.files.openCostInBytes", "32k"):
-        pages = save_table(read_html_folder(spark, data_dir, base_url), table_path(folder, "result_pages"))
+    pages = pack_into_table(read_html_folder(spark, data_dir, base_url), table_path(folder, "result_pages"))
     receipts = pages.select(
         "crawl_id",
         "page_no",
@@ -78,3 +84,16 @@ def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output
         F.sha2("html", 256).alias("html_sha256"),
     )
     return next_page_link(receipts)
+
+
+def csv_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of the small CSV files that crawls saved, in any mix of layouts, as exports.
+
+    ``output_dir`` receives ``csv_exports.parquet`` and can then be the data folder of any export job.
+    Returns a receipt per file: its length and its checksum.
+    """
+    folder = output_folder(spark, output_dir, "csv")
+    exports = pack_into_table(read_export_files(spark, data_dir), table_path(folder, "csv_exports"))
+    return exports.select(
+        "crawl_id", "file_name", F.char_length("content").alias("chars"), F.sha2("content", 256).alias("sha256")
+    )

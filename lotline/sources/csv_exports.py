@@ -16,6 +16,7 @@ from lotline.functions.rooms import fill_room_counts
 from lotline.functions.text import empty_to_null, first_match, strip_text
 from lotline.operators.columns import with_parsed
 from lotline.schemas import COUNT_COLUMNS, LISTING_COLUMNS
+from lotline.sources.small_files import read_whole_files
 
 INDEXED, CLEANED, RAW = "indexed", "cleaned", "raw"
 
@@ -28,9 +29,18 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of small CSV files as a table of exports, each identified by a hash of its path."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files.select(F.xxhash64("_metadata.file_path").alias("export_id"), F.col("value").alias("content"))
+    """One ``csv_exports`` row per small CSV file under ``path``, and the ``file_name``.
+
+    A file is identified by a hash of its path. Its crawl is null unless it lies under ``crawl_id=<id>/``.
+    """
+    files = read_whole_files(spark, path, "*.csv")
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("export_id"),
+        first_match(F.col("_metadata.file_path"), "/crawl_id=(-?[0-9]+)/").cast("bigint").alias("crawl_id"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("value").alias("content"),
+        "_metadata.file_name",
+    )
 
 
 def _fields(record: Column) -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.schemas import HEADERS, TABLE_SCHEMAS
-from lotline.session import session_setting
+from lotline.sources.small_files import read_whole_files
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PAGE_FOLDER = "/crawl_id=(-?[0-9]+)/page_no=(-?[0-9]+)/[^/]+$"
 
 
@@ -18,9 +17,7 @@ def read_html_folder(spark: SparkSession, path: str, base_url: str) -> DataFrame
     A bare file has no address or response, so ``url`` is ``base_url`` and the headers are null.
     The capture is dated by the file's modification time and identified by a hash of that and its path.
     """
-    # Spark would otherwise start one listing task per crawl folder.
-    with session_setting(spark, _LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism)):
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = read_whole_files(spark, path)
     crawl_id, page_no = (F.regexp_extract("_metadata.file_path", _PAGE_FOLDER, group) for group in (1, 2))
     return files.where(F.col("_metadata.file_path").rlike(_PAGE_FOLDER)).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("capture_id"),

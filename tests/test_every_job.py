@@ -7,7 +7,7 @@ from lotline.catalog import all_jobs
 from tests.site_pages import capture
 from tests.support import card, write_data_folder, write_table
 
-TABLE_JOBS = {name: job for name, job in all_jobs().items() if name != "html_folder_ingest"}
+TABLE_JOBS = {name: job for name, job in all_jobs().items() if "_folder_" not in name}
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,16 @@ def test_options_reach_the_job(spark, tmp_path):
     assert list((output / "listings_csv").glob("*.csv"))
 
 
+def test_the_report_runs_on_a_single_csv_file(spark, tmp_path):
+    (tmp_path / "listings.csv").write_text('Price,City\n"$1,000",Loma\n,Loma\nLlame,Loma\n$5,\n')
+    command = ["csv_folder_city_summary", f"--input={tmp_path}/listings.csv", f"--output={tmp_path}", "--format=csv"]
+    cli.main(command)
+    [report] = (tmp_path / "result").glob("*.csv")
+    assert report.read_text() == "City,properties_sold,average_price\nLoma,3,1000.0\n"
+    with pytest.raises(SystemExit, match="'Llame'"):
+        cli.main([*command, "--strict"])
+
+
 def test_fields_can_be_given_on_the_command_line(spark, tmp_path, capsys):
     data_dir = write_data_folder(tmp_path, pages=[{"page_id": 1, "url": "http://h/", "html": "<a href=x>hola</a>"}])
     cli.main(["extract_page_fields", "--input", data_dir, "--field=word=html/body/a", "--field=to=html/body/a@href"])
