@@ -16,6 +16,7 @@ JOB_MODULES = (
     "plans.loads",
     "plans.pages",
     "plans.cards",
+    "plans.deliveries",
     "incremental.jobs",
     "streaming.jobs",
     "quality.jobs",

@@ -1,19 +1,30 @@
-"""Distinct counts, percentiles and frequent values, each from one pass with Spark's built-in sketches."""
+"""Distinct counts, percentiles and frequent values, each from one pass with Spark's built-in sketches.
+
+Every task leaves one sketch per group. With a million tasks those would be too many for one reducer,
+so sketches of large groups are merged in two steps: per lane of tasks, and then across the lanes.
+"""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotline.functions.prices import AMOUNT_TYPE
 from lotline.operators.sightings import complete_cards, sightings
+from lotline.operators.skew import join_short_list
+
+MERGE_LANES = 512
 
 # 2^14 HyperLogLog buckets: at most 16 kB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
 WINDOW_DAYS = 28
 
 PERCENTS = (5, 25, 50, 75, 95)
-# A percentile's rank is off by at most one row in this many.
-PERCENTILE_ACCURACY = 1_000
+# A KLL sketch of this size is off by under 0.4% in rank, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 800
+CENT = Decimal("0.01")
 
 # Locations with 0.5% of the rows must be found and those under 0.4% must not, so the line is drawn
 # halfway. With this many counters a count is off by under 0.03% of the rows.
@@ -21,6 +32,10 @@ FREQUENT_SHARE = 0.0045
 FREQUENT_COUNTERS = 10_000
 
 
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
 def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, SKETCH_BITS)
 
@@ -35,19 +50,20 @@ def approx_city_listings(cards: DataFrame) -> DataFrame:
     return (
         sightings(cards, "city", "firm")
         .dropna(subset="city")
+        .groupBy("city", _lane())
+        .agg(F.count("*").alias("cards"), _sketch("listing_id").alias("listings"), _sketch("firm").alias("firms"))
         .groupBy("city")
         .agg(
-            F.count("*").alias("cards"),
-            _estimate(_sketch("listing_id")).alias("listings"),
-            _estimate(_sketch("firm")).alias("firms"),
+            F.sum("cards").alias("cards"),
+            _estimate(F.hll_union_agg("listings")).alias("listings"),
+            _estimate(F.hll_union_agg("firms")).alias("firms"),
         )
     )
 
 
 def daily_listing_sketches(cards: DataFrame, areas: DataFrame) -> DataFrame:
     """One ``sketch`` of the listings seen per region and day."""
-    # The search form is a fixed list of under a hundred cities, so Spark joins it without a shuffle.
-    placed = sightings(cards, "city", "capture_date").join(areas, "city")
+    placed = join_short_list(sightings(cards, "city", "capture_date"), areas, ["city"])
     return placed.groupBy("region", "capture_date").agg(_sketch("listing_id").alias("sketch"))
 
 
@@ -60,25 +76,33 @@ def rolling_listings(daily_sketches: DataFrame, days: int = WINDOW_DAYS) -> Data
 
 def approx_price_percentiles(cards: DataFrame) -> DataFrame:
     """Percentiles of the amounts on all cards per city, and over all cities under the empty name."""
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in PERCENTS], PERCENTILE_ACCURACY)
+    cents = (F.col("amount") * 100).cast("bigint")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in PERCENTS]))
     return (
         complete_cards(cards, "city", "amount")
         .dropna()
+        .groupBy("city", _lane())
+        .agg(F.count("*").alias("cards"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
         .rollup("city")
-        .agg(F.count("*").alias("cards"), F.map_from_arrays(F.lit(list(PERCENTS)), estimates).alias("estimates"))
-        .select("*", F.explode("estimates").alias("percent", "estimate"))
+        .agg(F.sum("cards").alias("cards"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .fillna("", "city")
-        .select("city", "percent", "cards", "estimate")
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), quantiles)).alias("percent", "cents"))
+        .select("city", "percent", "cards", (F.col("cents") * F.lit(CENT)).cast(AMOUNT_TYPE).alias("estimate"))
     )
 
 
 def approx_frequent_locations(cards: DataFrame) -> DataFrame:
     """The locations on about half a percent of all cards or more, with estimated counts."""
+    sketch = F.expr(f"approx_top_k_accumulate(location, {FREQUENT_COUNTERS})")
     # No more than 1 / FREQUENT_SHARE values can be that frequent; twice as many leaves room for errors.
-    top = F.call_function("approx_top_k", F.col("location"), F.lit(int(2 / FREQUENT_SHARE)), F.lit(FREQUENT_COUNTERS))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {FREQUENT_COUNTERS}), {int(2 / FREQUENT_SHARE)})")
     return (
         cards.where(F.col("location") != "")
-        .agg(F.count("*").alias("rows"), top.alias("top"))
+        .groupBy(_lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Without a key, Spark would also combine for empty partitions, and fail there.
+        .groupBy(F.lit(True).alias("all_lanes"))
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("rows", F.inline("top").alias("location", "cards"))
         .where(F.col("cards") >= FREQUENT_SHARE * F.col("rows"))
         .drop("rows")

@@ -83,6 +83,13 @@ def join_lookup(
     return HotKeys.find(rows, keys, row_count).join(rows, lookup, how)
 
 
+def join_short_list(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a table that should be short. If it is, it is broadcast and ``rows`` are not counted."""
+    if lookup.count() <= MAX_HOT_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_lookup(rows, lookup, keys, how)
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each key's last row by ``order``. A task shuffles one row per key."""
     row = F.max_by(F.struct(*columns), F.struct(*order))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.sightings import complete_cards
+from lotline.operators.skew import join_short_list
 from lotline.session import materialize
 
 MAX_DISTANCE = 2
@@ -44,9 +45,8 @@ def match_unknown_cities(cards: DataFrame, areas: DataFrame) -> DataFrame:
     Names within two edits of each other share a form with up to two characters left out. Joining on
     those forms finds every near name without comparing all pairs; the distance then decides.
     """
-    counts = complete_cards(cards, "city", "card_id").where(F.col("city").isNotNull())
-    # The search form is a fixed list of under a hundred cities, so Spark joins it without a shuffle.
-    unknown = counts.join(areas, "city", "left_anti").groupBy("city").agg(F.count_distinct("card_id").alias("cards"))
+    strays = join_short_list(complete_cards(cards, "city", "card_id").dropna(), areas, ["city"], "left_anti")
+    unknown = strays.groupBy("city").agg(F.count_distinct("card_id").alias("cards"))
     known = materialize(areas.select(F.col("city").alias("matched_city"), _fold(F.col("city")).alias("known")))
 
     longest = known.agg(F.max(F.char_length("known"))).scalar()

@@ -1,9 +1,12 @@
 """What holds for all jobs: they cope with empty tables, and can be run from the command line."""
 
+from pathlib import Path
+
 import pytest
 
+import lotline
 from lotline import cli
-from lotline.catalog import all_jobs
+from lotline.catalog import JOB_MODULES, all_jobs
 from tests.site_pages import capture
 from tests.support import card, write_data_folder, write_table
 
@@ -20,6 +23,12 @@ def test_empty_tables_are_no_error(spark, empty_dir, name):
     assert len(TABLE_JOBS[name](spark, empty_dir).collect()) == (8 if name == "card_field_profile" else 0)
 
 
+def test_no_job_module_is_missing_from_the_catalog():
+    package = Path(lotline.__file__).parent
+    modules = [*package.glob("plans/[a-z]*.py"), *package.glob("*/jobs.py")]
+    assert {f"{path.parent.name}.{path.stem}" for path in modules} == set(JOB_MODULES)
+
+
 def test_the_help_names_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in all_jobs())

@@ -73,6 +73,16 @@ def test_lookup_join_equals_a_plain_join(strained_spark, rows, how):
     assert_same_rows(skew.join_lookup(rows, lookup, ["value"], how), rows_of(rows.join(lookup, "value", how)))
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(3, False), (2, True)])
+def test_a_list_is_only_broadcast_whole_if_it_is_short(strained_spark, rows, monkeypatch, capsys, limit, shuffles):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", limit)
+    lookup = strained_spark.range(3).toDF("key")
+    joined = skew.join_short_list(rows, lookup, ["key"])
+    joined.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffles
+    assert_same_rows(joined, rows_of(rows.join(lookup, "key")))
+
+
 def test_quantiles_equal_those_of_numpy(strained_spark):
     random = Random(0)
     data = [{"key": int(random.paretovariate(0.6)), "amount": Decimal(random.randrange(300)) / 100} for _ in range(900)]
