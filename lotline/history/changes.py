@@ -9,9 +9,9 @@ from lotline.functions.prices import ratio
 from lotline.functions.times import seconds_between
 from lotline.operators.ordering import OrderedGroups, previous
 from lotline.operators.sightings import fact, hot_listings, sightings
-from lotline.operators.skew import join_lookup, latest_per
+from lotline.operators.skew import join_large, join_lookup, latest_per
 from lotline.schemas import CARD_ORDER, CRAWL_ORDER
-from lotline.session import materialize
+from lotline.session import materialize, materialize_as_table
 
 
 def price_changes(cards: DataFrame) -> DataFrame:
@@ -78,12 +78,12 @@ def crawl_to_crawl_changes(cards: DataFrame, crawls: DataFrame) -> DataFrame:
     seen = sightings(cards, "crawl_id", *CARD_ORDER, "price")
     shown = latest_per(seen, ["crawl_id", "listing_id"], CARD_ORDER, ["price"])
     shown = materialize(shown.select("crawl_id", "listing_id", fact("amount")))
-    pairs = materialize(_consecutive_crawls(shown, crawls))
+    pairs = materialize_as_table(_consecutive_crawls(shown, crawls))
 
     shown_before = shown.toDF("previous_crawl_id", "listing_id", "previous_amount")
+    shown_now = join_lookup(shown, pairs.select("crawl_id", "previous_crawl_id"), ["crawl_id"])
     overlap = (
-        join_lookup(shown, pairs.select("crawl_id", "previous_crawl_id"), ["crawl_id"])
-        .join(shown_before, ["previous_crawl_id", "listing_id"])
+        join_large(shown_now, shown_before, ["previous_crawl_id", "listing_id"])
         .groupBy("crawl_id")
         .agg(F.count("*").alias("kept"), F.count_if(F.col("amount") != F.col("previous_amount")).alias("repriced"))
     )

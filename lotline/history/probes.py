@@ -11,7 +11,7 @@ from lotline.operators.ordering import OrderedGroups, previous
 from lotline.operators.sightings import hot_listings, sightings, with_listing_id
 from lotline.operators.skew import join_lookup
 from lotline.schemas import CARD_ORDER, PROBE_ORDER
-from lotline.session import materialize
+from lotline.session import materialize_as_table
 
 
 def card_freshness(cards: DataFrame, probes: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def dead_links_still_shown(cards: DataFrame, probes: DataFrame) -> DataFrame:
     """Dead listings that result pages went on showing, with how often and until when."""
     return (
         hot_listings(cards)
-        .join(sightings(cards, *CARD_ORDER), materialize(dead_listings(probes)))
+        .join(sightings(cards, *CARD_ORDER), materialize_as_table(dead_listings(probes)))
         .where(F.col("captured_at") > F.col("dead_since"))
         .groupBy("listing_id", "dead_since")
         .agg(F.count_distinct("card_id").alias("cards_after"), F.max("captured_at").alias("last_shown"))

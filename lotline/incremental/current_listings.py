@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.times import utc_month
 from lotline.operators.sightings import fact, sightings
+from lotline.operators.skew import join_large
 from lotline.schemas import CARD_ORDER
 from lotline.sources.batch_tables import KeyedTable
 
@@ -76,4 +77,4 @@ def _merged_with(changes: DataFrame, stored: DataFrame, name: str) -> DataFrame:
     merged["first_seen"] = F.least(old["first_seen"], "first_seen")
     merged["sightings_by_batch"] = F.coalesce(F.map_concat(other_batches, "sightings_by_batch"), "sightings_by_batch")
     known = stored.select("listing_id", F.struct("*").alias("old"))
-    return changes.join(known, "listing_id", "left").withColumns(merged)
+    return join_large(changes, known, ["listing_id"], "left").withColumns(merged)

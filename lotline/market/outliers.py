@@ -12,7 +12,7 @@ from lotline.functions.prices import ratio
 from lotline.market.prices import PEER_GROUP, with_peer_median
 from lotline.operators.sightings import latest_cards
 from lotline.operators.skew import HotKeys
-from lotline.session import materialize
+from lotline.session import materialize, materialize_as_table
 
 FEWEST_PEERS = 5
 OUTLIER_FACTOR = 5
@@ -50,7 +50,7 @@ def clipped_city_average(cards: DataFrame) -> DataFrame:
     )
     settled = []
     for clips in count():
-        cities = materialize(_clip_once(hot_cities.join(amounts, unsettled)))
+        cities = materialize_as_table(_clip_once(hot_cities.join(amounts, unsettled)))
         done = cities.where("is_settled").withColumn("rounds", F.lit(clips))
         settled.append(done.select("city", "listings", "kept", "rounds", "average_price"))
         unsettled = cities.where(~F.col("is_settled"))

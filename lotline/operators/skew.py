@@ -90,6 +90,11 @@ def join_short_list(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return join_lookup(rows, lookup, keys, how)
 
 
+def join_large(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data and have no hot key. Neither is ever broadcast."""
+    return rows.join(others.hint("merge"), list(keys), how)
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each key's last row by ``order``. A task shuffles one row per key."""
     row = F.max_by(F.struct(*columns), F.struct(*order))

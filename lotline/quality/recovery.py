@@ -24,7 +24,7 @@ from lotline.operators.extract import cards_reader, map_pages
 from lotline.operators.layout import SITE_LAYOUT, Field, PageLayout
 from lotline.operators.listings import keep_complete_cards
 from lotline.operators.sightings import latest_cards
-from lotline.operators.skew import join_lookup, latest_per
+from lotline.operators.skew import join_large, join_lookup, latest_per
 from lotline.schemas import CARD_FIELDS, REQUIRED_FIELDS
 from lotline.session import materialize
 
@@ -48,7 +48,7 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
     A field without enough evidence is looked for where ``layout`` has it, whatever the classes now are.
     """
     slots = materialize(_slots(_barren_page_values(captures, layout)).where(F.col("slot") <= layout.slots))
-    slots = materialize(slots.join(_templates(slots), "capture_id"))
+    slots = materialize(join_large(slots, _templates(slots), ["capture_id"]))
     learned = materialize(_learn_paths(slots, known_cards))
 
     paths = learned.groupBy("template").agg(_map_of("field", "path").alias("paths"))
@@ -92,7 +92,7 @@ def _slots(values: DataFrame) -> DataFrame:
     steps = F.zip_with("tags", "places", lambda tag, place: F.concat(tag, F.lit("["), place, F.lit("]")))
     path = F.concat_ws("@", F.array_join(F.slice(steps, depth + 1, F.size("tags")), "/"), "attribute")
     slots = (
-        values.join(frames, "capture_id")
+        join_large(values, frames, ["capture_id"])
         .where(F.slice("tags", 1, depth) == F.col("frame"))
         .groupBy(*_CAPTURE, F.slice("places", 1, depth - 1).alias("table"), F.element_at("places", depth).alias("slot"))
         .agg(
@@ -132,7 +132,7 @@ def _learn_paths(slots: DataFrame, known_cards: DataFrame) -> DataFrame:
     samples = latest_per(slots, ["template", "listing_id"], ["capture_id", "slot", "table_no"], ["values"])
     agreeing = F.map_keys(F.map_filter("values", lambda path, value: strip_text(value) == F.col("known")))
     ballots = (
-        samples.join(known, "listing_id")
+        join_large(samples, known, ["listing_id"])
         .unpivot(["template", "values"], list(CARD_FIELDS), "field", "known")
         .withColumn("known", strip_text(F.col("known")))
         .where(F.col("known") != "")

@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Crawl tables compress about tenfold, and Spark decides by file size what it may broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Per-listing stream state outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -85,10 +87,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that Spark knows the true size.
 
-    A checkpoint keeps the estimated size of its plan. In a loop of self-joins that estimate is squared
-    in every pass, until computing it takes longer than the join.
+    A checkpoint keeps the estimated size of its plan, which a join inflates. Spark may then broadcast
+    the wrong side of the next join, and in a loop of self-joins the estimate is squared in every pass,
+    until computing it takes longer than the join.
     """
     spark = rows.sparkSession
-    path = _new_folder(spark, "pass")
+    path = _new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

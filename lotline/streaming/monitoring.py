@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotline.functions.http import GONE
 from lotline.functions.times import SECONDS_PER_HOUR, period_number, plus_seconds
 from lotline.operators.sightings import sightings, with_listing_id
+from lotline.operators.skew import join_large
 from lotline.schemas import CARD_ORDER, PROBE_ORDER
 from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable, time_span
 from lotline.streaming.base import StreamJob, batch_sink
@@ -127,7 +128,7 @@ def _pairs(card_side: DataFrame, probe_side: DataFrame) -> DataFrame:
     probes = probe_side.where(~F.col("is_card")).withColumn("hour", F.explode(F.array(hour - 1, hour)))
     is_broken = F.coalesce(F.col("status").isin(*GONE), F.lit(False))
     return (
-        cards.join(probes, ["listing_id", "hour"])
+        join_large(cards, probes, ["listing_id", "hour"])
         .where(F.col("moment").between(F.col("captured_at"), plus_seconds(F.col("captured_at"), MATCH_SECONDS)))
         .select("card_id", F.col("id").alias("probe_id"), "listing_id", "status", is_broken.alias("is_broken"))
     )

@@ -8,7 +8,7 @@ import pytest
 from lotline.catalog import all_jobs
 from lotline.operators.crawls import crawled_pages
 from lotline.operators.listings import pages_to_listings
-from lotline.operators.skew import top_per
+from lotline.operators.skew import join_large, top_per
 from lotline.sources.batch_tables import BatchLog, time_span
 from lotline.sources.csv_exports import split_exports
 from lotline.sources.tables import read_cards, read_table
@@ -74,6 +74,10 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir, plan_of):
     assert used.index("WindowGroupLimit") < used.index("Exchange")
 
 
+def test_large_tables_are_not_broadcast_however_small_they_look(spark, plan_of):
+    assert "BroadcastExchange" not in steps(plan_of(join_large(spark.range(3), spark.range(5), ["id"])))
+
+
 def test_a_stretch_of_time_reaches_the_scan_of_a_log(spark, sample_dir, tmp_path, plan_of):
     cards, log = read_cards(spark, sample_dir), BatchLog(spark, str(tmp_path), "received_at timestamp")
     log.append(cards, 0)
