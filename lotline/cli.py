@@ -18,6 +18,7 @@ from lotline.sources.tables import save_table
 from lotline.streaming.jobs import STREAMS
 
 RESULT_WRITERS = {"parquet": save_table, "csv": write_csv}
+RESUMING_OPTIONS = ("report_only", "reuse_model")
 INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
 
 
@@ -102,7 +103,10 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A missing table or a refused value ends it with one line instead of a stack trace."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if arguments.output is None and any(getattr(arguments, name, False) for name in RESUMING_OPTIONS):
+        parser.error("going on from an earlier run needs its --output")
     run = _follow if arguments.command == "follow" else _run_job
     try:
         run(build_session(f"lotline {arguments.command}"), arguments)

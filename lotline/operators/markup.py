@@ -8,6 +8,7 @@ which a browser would clone, are left as they are written.
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from html import unescape
 from html.entities import html5
 from xml.etree.ElementTree import Element, SubElement
@@ -16,7 +17,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         (   # A tag. Those whose content is no markup take it along.
-            (?i:(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/\2[\s/>]))*+)
+            /[a-z]++>
+          | (?i:(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|<(?!/\2[\s/>]))*+)
           | /?[A-Za-z][^\s/>]*+(?:>|{_ATTRIBUTES}>)
         )
       | !--(?:-?>|.*?(?:--!?>|\Z))  # A comment.
@@ -30,7 +32,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
 _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _SPACES = " \t\n\r\f"
-_SPACE_RUN = re.compile(f"[{_SPACES}]+")
+# Any run of white space but a lone space, which is already collapsed.
+_SPACE_RUN = re.compile(f"[\t\n\r\f][{_SPACES}]*| [{_SPACES}]+")
 _STEP = re.compile(r"([a-z][a-z0-9-]*)((?:\.[\w-]+)*)(?:\[([1-9]\d*)\]|\{([1-9]\d*)\})?")
 _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
@@ -92,8 +95,8 @@ def _parts(token: str) -> tuple:
     """Of a tag: whether it is an end tag, its name, attributes and raw text, and where it needs no checks."""
     slash, name, written, raw_text = _TAG.match(token).groups()
     tag, attributes = name.lower(), {}
-    for key, *forms in _ATTRIBUTE.findall(written):
-        value = "".join(forms)
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(written):
+        value = double_quoted or single_quoted or bare
         attributes.setdefault(key.lower(), _ENTITY.sub(_decode_whole_entity, value) if "&" in value else value)
     shown = _decode(raw_text) if tag in ("title", "textarea") else ""
     return bool(slash), tag, attributes, shown, () if "id" in attributes else _PLAIN_PARENTS.get(tag, ())
@@ -191,7 +194,7 @@ class Page:
             self._open.append(element)
         return element
 
-    def _depth(self, tags, limits=()) -> int:
+    def _depth(self, tags: Container[str], limits: Container[str] = ()) -> int:
         """How deep the innermost open element with one of ``tags`` is; 0 if one of ``limits`` comes first."""
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self._open[depth].tag
@@ -201,7 +204,7 @@ class Page:
                 break
         return 0
 
-    def _close(self, tags, limits) -> bool:
+    def _close(self, tags: Container[str], limits: Container[str]) -> bool:
         depth = self._depth(tags, limits)
         if depth:
             del self._open[depth:]

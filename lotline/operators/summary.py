@@ -29,7 +29,7 @@ def city_summary(listings: DataFrame, by: str = "City", within: Sequence[str] =
 
 
 def listings_per_city(listings: DataFrame) -> DataFrame:
-    """The data of the listing count chart. Prices are not read."""
+    """The data of the listing count chart. Prices are not parsed."""
     return city_summary(listings).select("City", "properties_sold")
 
 

@@ -68,10 +68,14 @@ def test_bad_input_ends_the_command_with_a_message(spark, tmp_path, command, mes
         cli.main(command.format(data_dir).split())
 
 
-def test_counts_must_be_positive(capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [("comparable_listings --count=0", "invalid positive_number"), ("price_cut_risk --reuse-model", "its --output")],
+)
+def test_senseless_options_are_refused(capsys, command, message):
     with pytest.raises(SystemExit):
-        cli.main(["comparable_listings", "--input=anywhere", "--count=0"])
-    assert "--count: invalid positive_number value" in capsys.readouterr().err
+        cli.main([*command.split(), "--input=anywhere"])
+    assert message in capsys.readouterr().err
 
 
 def test_a_stream_can_follow_a_landing_folder(spark, tmp_path):
