@@ -73,14 +73,10 @@ def _daily_changes(cards: DataFrame) -> DataFrame:
     )
 
 
-def weekly_counts(cards: DataFrame) -> DataFrame:
-    """``new_listings`` per city and ``week_start``, for every week from the first with any to the last."""
-    counts = materialize(
-        earliest_cards(cards, "city", "captured_at")
-        .dropna()
-        .groupBy("city", utc_week(F.col("captured_at")).alias("week_start"))
-        .agg(F.count("*").alias("new_listings"))
-    )
+def weekly_counts(first_cards: DataFrame, is_new: Column) -> DataFrame:
+    """Per city and ``week_start``, the ``new_listings`` among first cards, with 0 for the quiet weeks between."""
+    week = utc_week(F.col("captured_at")).alias("week_start")
+    counts = materialize(first_cards.groupBy("city", week).agg(F.count_if(is_new).alias("new_listings")))
     weeks = counts.agg(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))).scalar()
     cities = counts.select("city").distinct().withColumn("weeks", weeks)
     calendar = cities.select("city", F.explode("weeks").alias("week_start"))
@@ -90,7 +86,8 @@ def weekly_counts(cards: DataFrame) -> DataFrame:
 def weekly_new_listings(cards: DataFrame) -> DataFrame:
     """Weekly counts of newly seen listings, with the change on the week before and a four-week mean."""
     by_week = Window.partitionBy("city").orderBy("week_start")
-    return weekly_counts(cards).withColumns(
+    first_cards = earliest_cards(cards, "city", "captured_at").dropna()
+    return weekly_counts(first_cards, is_new=F.lit(True)).withColumns(
         {
             "weekly_change": F.col("new_listings") - F.lag("new_listings").over(by_week),
             "moving_average": F.avg("new_listings").over(by_week.rowsBetween(1 - MOVING_AVERAGE_WEEKS, 0)),

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from lotline.functions.times import utc_date, utc_week
 from lotline.history.supply import weekly_counts
-from lotline.session import materialize
+from lotline.operators.sightings import earliest_cards
+from lotline.operators.skew import HotKeys, join_lookup
+from lotline.session import materialize, materialize_as_table
 
 HORIZON_WEEKS = 4
 HALF_LIFE_WEEKS = 8
 CONFIDENCE = 0.9
-# The first crawls find every ad that was already there, which says nothing about arrivals.
+# The first crawls of a search find every ad that was already there, which says nothing about arrivals.
 WARM_UP_WEEKS = 2
 
 _WEEKLY_DECAY = 0.5 ** (1 / HALF_LIFE_WEEKS)
+# Without any card there is no last day, and no row that it could date.
+_ANY_DAY = date(1970, 1, 1)
 
 
 def new_listing_forecast(
@@ -61,28 +65,41 @@ def forecast_backtest(cards: DataFrame, crawls: DataFrame, weeks: int = HORIZON_
     )
 
 
-def _weekly_history(cards: DataFrame, crawls: DataFrame) -> tuple[DataFrame, date]:
-    """New listings and crawls per city and week, and the Monday of the last week with a card.
+def _delivered_crawls(cards: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Each crawl that has cards, with its week and whether its search ``is_warm``: past its warm-up.
 
-    Weeks without a crawl are left out. So are the warm-up and an unfinished last week, if others remain.
+    Crawls that the log lacks count as one search.
     """
-    delivered = cards.groupBy("crawl_id").agg(F.min("captured_at").alias("first"), F.max("captured_at").alias("last"))
-    # Failed runs are in the log only and unlogged ones in the cards only: what counts is having delivered.
-    effort = (
-        delivered.join(crawls, "crawl_id", "left")
-        .groupBy(utc_week(F.coalesce("started_at", "first")).alias("week_start"))
-        .agg(F.count("*").alias("crawls"), F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = cards.groupBy("crawl_id").agg(F.min("captured_at").alias("began"), F.max("captured_at").alias("ended"))
+    delivered = materialize(spans.join(crawls, "crawl_id", "left").withColumn("search", F.struct("search_id")))
+    searches = delivered.groupBy("search").agg(utc_week(F.min("began")).alias("first_week"))
+    return (
+        join_lookup(delivered, searches, ["search"])
+        .withColumn("week_start", utc_week(F.col("began")))
+        .withColumn("is_warm", F.datediff("week_start", "first_week") >= 7 * WARM_UP_WEEKS)
+        .select("crawl_id", "week_start", "ended", "is_warm")
     )
-    effort = materialize(effort)
-    history = weekly_counts(cards).join(effort.select("week_start", "crawls"), "week_start")
 
-    first_week, last_day = effort.agg(utc_week(F.min("first")), utc_date(F.max("last"))).first()
-    if last_day is None:
-        return history, date.today()
-    last_week = last_day - timedelta(days=last_day.weekday())
-    start = first_week + timedelta(weeks=WARM_UP_WEEKS)
-    end = last_week if last_day.isoweekday() == 7 else last_week - timedelta(weeks=1)
-    return (history.where(F.col("week_start").between(start, end)) if start <= end else history), last_week
+
+def _weekly_history(cards: DataFrame, crawls: DataFrame) -> tuple[DataFrame, date]:
+    """Per city and week, ``crawls``, the ``counted_crawls`` and their new listings; and the last week's Monday.
+
+    Crawls in a warm-up or in an unfinished last week are not counted, unless no others exist.
+    Weeks without a counted crawl are left out.
+    """
+    delivered = materialize_as_table(_delivered_crawls(cards, crawls))
+    week, is_warm = F.col("week_start"), F.col("is_warm")
+    last_day, first_warm_week = delivered.agg(utc_date(F.max("ended")), F.min(F.when(is_warm, week))).first()
+    last_day = last_day or _ANY_DAY
+    last_full_start = last_day - timedelta(days=6)
+    has_better = first_warm_week is not None and first_warm_week <= last_full_start
+    delivered = delivered.withColumn("is_counted", is_warm & (week <= last_full_start) if has_better else F.lit(True))
+
+    first_cards = earliest_cards(cards, "city", "captured_at", "crawl_id").dropna()
+    first_cards = HotKeys.find(cards, ["crawl_id"]).join(first_cards, delivered.select("crawl_id", "is_counted"))
+    effort = delivered.groupBy(week).agg(F.count("*").alias("crawls"), F.count_if("is_counted").alias("counted_crawls"))
+    history = weekly_counts(first_cards, F.col("is_counted")).join(effort, "week_start")
+    return history.where(F.col("counted_crawls") > 0), last_day - timedelta(days=last_day.weekday())
 
 
 def _forecast(history: DataFrame, last_week: date, weeks: int, crawls_per_week: float | None = None) -> DataFrame:
@@ -93,7 +110,7 @@ def _forecast(history: DataFrame, last_week: date, weeks: int, crawls_per_week:
 
     planned_crawls = mean(F.col("crawls")) if crawls_per_week is None else F.lit(crawls_per_week)
     cities = history.groupBy("city").agg(
-        (mean(count) / mean(F.col("crawls")) * planned_crawls).alias("expected"),
+        (mean(count) / mean(F.col("counted_crawls")) * planned_crawls).alias("expected"),
         F.greatest(F.try_divide(mean(count**2) - mean(count) ** 2, mean(count)), F.lit(1.0)).alias("dispersion"),
         F.try_divide(mean(weight), F.sum(weight)).alias("rate_uncertainty"),
     )

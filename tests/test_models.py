@@ -125,15 +125,30 @@ def test_a_lone_neighborhood_gets_its_profile_and_a_segment(strained_spark):
     assert row == ("Peñón", "Barrio-Alto", pytest.approx(np.log(30)), 0.5, 0.25, 0)
 
 
-def test_the_forecast_finds_the_rate_behind_backlog_outage_and_an_unfinished_week(spark):
-    """Two crawls a week find about ten listings each."""
+def crawl_history(spark, days_by_search: dict[int, list[int]]):
+    """Cards and a crawl log in which a search's first crawl finds 500 listings and each later one about ten."""
     random, cards, crawls = Random(0), [], []
+    for search_id, days in days_by_search.items():
+        for day in days:
+            crawl_id = len(crawls)
+            crawls.append({"crawl_id": crawl_id, "search_id": search_id, "started_at": at(days=day)})
+            for _ in range(500 if day == days[0] else random.randint(8, 12)):
+                cards.append(card(len(cards), len(cards), crawl_id=crawl_id, captured_at=at(days=day)))
+    return frame(spark, "listing_cards", cards), frame(spark, "crawls", crawls[1:])
+
+
+def test_the_backlog_of_a_search_that_starts_late_is_no_arrival(strained_spark):
+    tables = crawl_history(strained_spark, {1: list(range(6, 105, 7)), 2: list(range(76, 105, 7))})
+    assert forecast.new_listing_forecast(*tables, crawls_per_week=2).first().expected == pytest.approx(20, abs=2)
+
+
+def test_a_history_shorter_than_the_warm_up_still_gives_a_forecast(spark):
+    assert forecast.new_listing_forecast(*crawl_history(spark, {1: [0, 1]})).count() == 4
+
+
+def test_the_forecast_finds_the_rate_behind_backlog_outage_and_an_unfinished_week(spark):
     days = [7 * week + weekday for week in range(15) if week != 11 for weekday in (0, 6)][:-1]
-    for day in days:
-        crawls.append({"crawl_id": day, "search_id": 1, "started_at": at(days=day), "delivers": "cards"})
-        for _ in range(500 if day == 0 else random.randint(8, 12)):
-            cards.append(card(len(cards), len(cards), crawl_id=day, captured_at=at(days=day)))
-    tables = frame(spark, "listing_cards", cards), frame(spark, "crawls", crawls[1:])
+    tables = crawl_history(spark, {1: days})
 
     weeks = forecast.new_listing_forecast(*tables).orderBy("week_start").collect()
     assert [row.week_start for row in weeks] == [at().date() + timedelta(weeks=week) for week in range(15, 19)]
