@@ -19,7 +19,7 @@ from lotline.streaming.jobs import STREAMS
 
 RESULT_WRITERS = {"parquet": save_table, "csv": write_csv}
 RESUMING_OPTIONS = ("report_only", "reuse_model")
-INPUT_ERRORS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+INPUT_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "USER_RAISED_EXCEPTION")
 
 
 class _AddField(argparse.Action):
@@ -102,7 +102,7 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing table or a refused value ends it with one line instead of a stack trace."""
+    """Run one command. A wrong path or a refused value ends it with one line instead of a stack trace."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.output is None and any(getattr(arguments, name, False) for name in RESUMING_OPTIONS):
@@ -110,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = _follow if arguments.command == "follow" else _run_job
     try:
         run(build_session(f"lotline {arguments.command}"), arguments)
-    except (AnalysisException, SparkRuntimeException) as error:
-        if error.getCondition() not in INPUT_ERRORS:
+    except (AnalysisException, SparkRuntimeException, FileExistsError) as error:
+        if not isinstance(error, FileExistsError) and error.getCondition() not in INPUT_ERRORS:
             raise
         raise SystemExit(f"lotline {arguments.command}: {error}") from None

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.text import distinct_words
+from lotline.sources.folders import check_replaceable
 
 TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 # Every fifth listing id is held out, so a listing stays on its side of the split from run to run.
@@ -74,6 +75,7 @@ class Learner(NamedTuple):
         if saved is None:
             return self._fit(examples)
         if not saved.reuse:
+            check_replaceable(examples.sparkSession, saved.path, marked_in="metadata")
             model = self._fit(examples)
             if model is None:
                 return None

@@ -70,6 +70,7 @@ class HotKeys:
         keys = list(self.keys)
         ordinary, hot = self.split(rows)
         if hot is not None:
+            # Equal numbers of different types have different hashes.
             same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
             _, partners = self.split(same_types)
             hot = hot.join(F.broadcast(partners), keys, how)

@@ -70,7 +70,7 @@ def _usable_records(exports: DataFrame, folder: str, *layouts: str) -> DataFrame
 def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of bare HTML files, laid out as ``crawl_id=<id>/page_no=<n>/``, as result pages.
 
-    ``output_dir`` receives ``result_pages.parquet`` and can then be the data folder of any page job.
+    ``output_dir`` receives a new ``result_pages.parquet`` and can then be the data folder of any page job.
     Returns a receipt per file: its length, its checksum and its next link.
     """
     folder = output_folder(spark, output_dir, "html")
@@ -89,7 +89,7 @@ def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output
 def csv_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of the small CSV files that crawls saved, in any mix of layouts, as exports.
 
-    ``output_dir`` receives ``csv_exports.parquet`` and can then be the data folder of any export job.
+    ``output_dir`` receives a new ``csv_exports.parquet`` and can then be the data folder of any export job.
     Returns a receipt per file: its length and its checksum.
     """
     folder = output_folder(spark, output_dir, "csv")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from lotline.functions.times import MICROS_PER_SECOND
 from lotline.operators.skew import join_lookup, latest_per
 from lotline.session import session_setting
+from lotline.sources.folders import FINISHED_MARK, matching_paths
 
 BATCH = "batch_no"
 DELETED = "is_deleted"
@@ -33,9 +34,8 @@ class BatchLog:
 
     def batches(self) -> dict[int, str]:
         """The label of each finished batch, by batch number."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        names = [marker.getPath().getParent().getName().removeprefix("batch-").partition("-") for marker in markers]
+        marks = matching_paths(self.spark, f"{self.path}/batch-*/{FINISHED_MARK}")
+        names = [mark.split("/")[-2].removeprefix("batch-").partition("-") for mark in marks]
         return {int(number): label for number, _, label in names}
 
     def next_batch(self) -> int:

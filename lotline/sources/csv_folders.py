@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.schemas import LISTING_COLUMNS, LISTING_SCHEMA
 from lotline.sources.csv_exports import conform_legacy, typed_listing_columns
+from lotline.sources.folders import replacing_writer
 
 # RFC 4180. Spark's defaults would escape with a backslash and trim every value.
 _DIALECT = {
@@ -25,10 +26,11 @@ def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> Non
     With ``folder_per``, each value of those columns gets its own subfolder, and only the
     subfolders that receive rows are replaced.
     """
-    writer = rows.write.mode("overwrite").options(**_DIALECT, emptyValue="")
     if folder_per:
-        writer = writer.partitionBy(*folder_per).option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+        writer = rows.write.mode("overwrite").partitionBy(*folder_per).option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = replacing_writer(rows, path)
+    writer.options(**_DIALECT, emptyValue="").csv(path)
 
 
 def write_listings_csv(listings: DataFrame, path: str) -> None:

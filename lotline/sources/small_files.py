@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.session import session_setting
-from lotline.sources.tables import save_table
 
 
 def read_whole_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
@@ -14,6 +13,9 @@ def read_whole_files(spark: SparkSession, path: str, names: str = "*") -> DataFr
 
 
 def pack_into_table(files: DataFrame, path: str) -> DataFrame:
-    """Save such rows as Parquet. Spark reckons a file at 4 MB or more, which would put only 32 in each task."""
-    with session_setting(files.sparkSession, "spark.sql.files.openCostInBytes", "32k"):
-        return save_table(files, path)
+    """Save such rows as a new Parquet table and return it. Crawl data cannot be made again, so none is replaced."""
+    spark = files.sparkSession
+    # Spark reckons a file at 4 MB or more, which would put only 32 into each task.
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "32k"):
+        files.write.parquet(path)
+    return spark.read.schema(files.schema).parquet(path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.schemas import TABLE_SCHEMAS
+from lotline.sources.folders import replacing_writer
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,5 +54,5 @@ def read_search_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored, so that nothing is computed twice."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

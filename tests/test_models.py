@@ -40,6 +40,14 @@ def test_asking_prices_beat_the_mean_and_the_saved_model_values_new_ads(spark, s
     assert dear.predicted_price > 1.5 * cheap.predicted_price
 
 
+def test_training_again_replaces_the_saved_model(spark, awkward_dir, tmp_path):
+    def train() -> set[str]:
+        jobs.bedroom_imputation(spark, awkward_dir, str(tmp_path))
+        return {path.name for path in (tmp_path / "model" / "stages").iterdir()}
+
+    assert train().isdisjoint(train())
+
+
 def test_property_types_are_mostly_right(spark, sample_dir, tmp_path):
     table, _, test = splits_of(jobs.property_type_model(spark, sample_dir, str(tmp_path)))
     is_right = test.label == test.predicted_type

@@ -6,6 +6,7 @@ import json
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lotline.plans import dashboard, loads
 from lotline.quality.jobs import export_audit
@@ -13,6 +14,7 @@ from lotline.schemas import COUNT_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA, RAW_
 from lotline.sources import csv_folders
 from lotline.sources.csv_exports import fitting_records, read_export_files, split_exports
 from lotline.sources.json_records import read_records
+from lotline.sources.tables import save_table
 from tests.plain_rules import amount, city_report, cleaned_listing, pick
 from tests.support import assert_same_rows, frame, rows_of, stored_rows, write_data_folder
 
@@ -188,3 +190,26 @@ def test_files_on_disk_are_read_by_column_name(spark, tmp_path):
     first = csv_folders.read_legacy_csv(spark, str(tmp_path / "old.csv")).first()
     assert (first.Title, first.Bedrooms, first.Neighborhood, first.City) == (None, 0, "", "Peñón")
     assert rows_of(read_records(spark, str(tmp_path / "lines.json"))) == [dict.fromkeys(RAW_COLUMNS) | {"Price": "$1"}]
+
+
+@pytest.mark.parametrize("write", [csv_folders.write_csv, save_table])
+def test_only_earlier_output_is_replaced(spark, tmp_path, write):
+    (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
+    (tmp_path / "empty").mkdir()
+    for name in ("new", "new", "stopped", "empty"):
+        write(spark.range(1), str(tmp_path / name))
+
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_an_ingest_never_replaces_a_crawl_table(spark, tmp_path):
+    (tmp_path / "crawl_id=7").mkdir()
+    (tmp_path / "crawl_id=7" / "a.csv").write_text(CLEANED_FILE)
+    assert loads.csv_folder_ingest(spark, str(tmp_path), str(tmp_path)).first()[:2] == (7, "a.csv")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        loads.csv_folder_ingest(spark, str(tmp_path), str(tmp_path))
+    assert loads.append_csv_exports(spark, str(tmp_path)).count() == 3
