@@ -48,13 +48,18 @@ class HotKeys:
         largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
         return cls(tuple(keys), tuple(row.hash for row in largest.collect()))
 
+    def contains(self) -> Column:
+        """Whether a row's key is hot."""
+        if not self.hashes:
+            return F.lit(False)
+        names = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys and those of hot keys; ``None`` for the latter if no key is hot."""
         if not self.hashes:
             return rows, None
-        names = ", ".join(f"`{key}`" for key in self.keys)
-        is_hot = F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
-        return rows.where(~is_hot), rows.where(is_hot)
+        return rows.where(~self.contains()), rows.where(self.contains())
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table of any size that has one row per key.

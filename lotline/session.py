@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -90,8 +91,11 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the estimated size of its plan, which a join inflates. Spark may then broadcast
     the wrong side of the next join, and in a loop of self-joins the estimate is squared in every pass,
     until computing it takes longer than the join.
+
+    Once the table is written, Spark releases the shuffle files that led to it.
     """
     spark = rows.sparkSession
     path = _new_folder(spark, "step")
-    rows.write.parquet(path)
+    with session_setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
