@@ -13,6 +13,12 @@ def _located(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume for it."""
+    file_system, location = _located(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _located(spark, pattern)
