@@ -12,15 +12,13 @@ the smaller id. An empty table gives an empty result, and other columns are igno
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import mix, owners
-from lotline.llm.texts import from_text, small_batches, split_words, struct_array, whole_text
+from lotline.llm.texts import count_buckets, from_text, split_words, struct_array
 from lotline.operators.ordering import sort_and_number
 from lotline.session import materialize_as_table
 
@@ -38,29 +36,13 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate([hashes, pairs]) % buckets).astype(np.int64), np.concatenate([text, text[1:][is_pair]])
 
 
-def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """How often each bucket occurs in all of ``docs``. Each task sends one row per bucket at most."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in small_batches(batches):
-            counts += np.bincount(_features(batch["text"], buckets)[0], minlength=buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial = docs.select(whole_text()).mapInArrow(count, "bucket bigint, count bigint")
-    totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-    return counts
-
-
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log of its probability in target text over that in raw text.
 
     The raw model adds one to every count. The target model is smoothed towards the raw one with the same total
     weight, so a bucket that a small target says nothing about counts neither for nor against a document.
     """
-    in_raw, in_target = bucket_counts(raw, buckets), bucket_counts(target, buckets)
+    in_raw, in_target = (count_buckets(docs, lambda texts: _features(texts, buckets)[0], buckets) for docs in (raw, target))
     raw_model = (in_raw + 1) / (in_raw.sum() + buckets)
     target_model = (in_target + buckets * raw_model) / (in_target.sum() + buckets)
     return np.log(target_model / raw_model)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import exact_dedup, importance, packing, piece_bpe, vector_search
+from lotline.llm import exact_dedup, importance, near_dedup, packing, piece_bpe, pii, toxicity, vector_search
 from lotline.llm.corpus import (
     BYTE_TOKENIZER,
     PIECE_TOKENIZER,
+    fold_of,
     read_documents,
     read_embeddings,
     read_labels,
     tokenizer_file,
 )
 from lotline.llm.joins import join_ids
+from lotline.llm.language_model import fit_language_model, score_documents
+from lotline.llm.pii_patterns import PATTERN_KINDS
+from lotline.llm.revisits import resolve_revisits
+from lotline.llm.warc import parse_records, read_warc
 
 
 def packed_pieces(
@@ -38,6 +43,11 @@ def quality_sample(spark: SparkSession, data_dir: str, share: float | None = Non
     return importance.resample(docs, join_ids(docs, good, "left_semi"), share)
 
 
+def archive_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each not-modified revisit in a folder of WARC files the headers and payload that it stands for."""
+    return resolve_revisits(parse_records(read_warc(spark, data_dir)))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """Find the embeddings with the highest inner product, for every embedding whose id is a multiple of a step."""
     vectors = vector_search.quantize(read_embeddings(spark, data_dir))
@@ -59,3 +69,51 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a trigram model from six sevenths of the documents, and score them all, beside a single-word baseline."""
+    docs, is_held_out = read_documents(spark, data_dir), fold_of(7) == 2
+    model = fit_language_model(docs.where(~is_held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing three quarters of their five-word shingles."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir))
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in every document: counts and a digest of what patterns find, and a list of all spans."""
+    docs = read_documents(spark, data_dir)
+    found = docs.select("doc_id", pii.personal_data(pii.fit_pii(docs)).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.certain", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    digest = F.sha2(_listed("found.certain"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, _listed("found.spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and give every document a score and its offending spans."""
+    docs, is_held_out = read_documents(spark, data_dir), fold_of(5) == 0
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir).where(~is_held_out))
+    return docs.select("doc_id", toxicity.toxicity(model).alias("judged")).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "judged.score",
+        (F.col("judged.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "judged.toxic_tokens",
+        F.array_join(F.transform("judged.spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+    )

@@ -45,6 +45,22 @@ def from_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     return F.arrow_udf(compute_slices, result_type)(whole_text())
 
 
+def count_buckets(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray], buckets: int) -> np.ndarray:
+    """How often each of a fixed number of buckets occurs in all texts. A task sends one row per bucket at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in small_batches(batches):
+            counts += np.bincount(buckets_of(batch["text"]), minlength=buckets)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = docs.select(whole_text()).mapInArrow(count, "bucket bigint, count bigint")
+    totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(buckets, np.int64)
+    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
+    return counts
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Several results per row as one Arrow column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
@@ -54,6 +55,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
 
 
+def fold(doc_id: int, folds: int) -> int:
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
 def _documents(rows: list[tuple]) -> list[dict]:
     return [{"doc_id": doc_id, "text": text, "n_chars": None if text is None else len(text)} for doc_id, text in rows]
 
