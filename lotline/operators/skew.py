@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ HOT_ROWS_SETTING = "spark.lotline.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 # A key that is not among this many largest holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+MAX_FILTER_BYTES = 1 << 22
 
 
 def hot_row_limit(rows: DataFrame) -> int:
@@ -101,6 +103,39 @@ def join_large(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(others.hint("merge"), list(keys), how)
 
 
+def join_salted(
+    rows: DataFrame, partners: DataFrame, hot: HotKeys, scatter: Column, how: str = "inner", drop_copies: bool = False
+) -> DataFrame:
+    """Join ``rows`` to ``partners`` that are too many or too large to broadcast, even for a few keys.
+
+    The rows of each hot key are dealt over as many salts as there are partitions, by the hash of ``scatter``,
+    and their partners are repeated for each salt. ``drop_copies`` keeps one partner per key, in the same shuffle.
+    """
+    keys = list(hot.keys)
+    if hot.hashes:
+        salts = F.when(hot.contains(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(scatter), salts))
+        partners = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    return join_large(rows, partners.dropDuplicates(keys) if drop_copies else partners, keys, how).drop("_salt")
+
+
+def may_be_among(keys: DataFrame) -> Column:
+    """A filter that passes every row whose like-named columns are among ``keys``, and few others.
+
+    It is a bitmap of their hashes, of ``MAX_FILTER_BYTES`` at most however many they are. Rows that it stops are
+    never shuffled; an exact join must follow for the rest.
+    """
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))
+    byte, bit = F.shiftrightunsigned(hashed, 3), F.pmod(hashed, F.lit(8)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1), bit))
+    filled = keys.groupBy(byte % MAX_FILTER_BYTES).agg(bits).toArrow()
+    bitmap = np.zeros(min(MAX_FILTER_BYTES, 16 << filled.num_rows.bit_length()), np.uint8)
+    np.bitwise_or.at(bitmap, filled[0].to_numpy() % len(bitmap), filled[1].to_numpy().astype(np.uint8))
+    own_byte = F.substr(F.lit(bitmap.tobytes()), (byte % len(bitmap) + 1).cast("int"), F.lit(1))
+    return F.getbit(F.conv(F.hex(own_byte), 16, 10).cast("int"), bit) == 1
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each key's last row by ``order``. A task shuffles one row per key."""
     row = F.max_by(F.struct(*columns), F.struct(*order))

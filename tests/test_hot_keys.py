@@ -83,6 +83,21 @@ def test_a_list_is_only_broadcast_whole_if_it_is_short(strained_spark, rows, mon
     assert_same_rows(joined, rows_of(rows.join(lookup, "key")))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_a_plain_join(strained_spark, rows, how):
+    partners = strained_spark.range(40).select((F.col("id") % 20).alias("key"), "id")
+    joined = skew.join_salted(rows, partners, skew.HotKeys.find(rows, ["key"]), F.col("step"), how)
+    assert_same_rows(joined, rows_of(rows.join(partners, "key", how)))
+
+
+@pytest.mark.parametrize(("most_bytes", "most_passed"), [(skew.MAX_FILTER_BYTES, 400), (64, 6000)])
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark, monkeypatch, most_bytes, most_passed):
+    monkeypatch.setattr(skew, "MAX_FILTER_BYTES", most_bytes)
+    rows = spark.range(10_000).select(F.col("id").cast("int"))
+    passed = {row.id for row in rows.where(skew.may_be_among(spark.range(0, 900, 3))).collect()}
+    assert passed >= set(range(0, 900, 3)) and len(passed) < most_passed
+
+
 def test_quantiles_equal_those_of_numpy(strained_spark):
     random = Random(0)
     data = [{"key": int(random.paretovariate(0.6)), "amount": Decimal(random.randrange(300)) / 100} for _ in range(900)]
