@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARK = "_SUCCESS"
@@ -25,6 +27,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Save a new small text file, which appears whole or not at all."""
+    file_system, location = _located(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft)) as file:
+        file.write(bytearray(text.encode()))
+    if not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} could not be written.")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _located(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def check_replaceable(spark: SparkSession, path: str, marked_in: str = ".") -> None:
     """Fail unless ``path`` is absent, empty, or the output of an earlier Spark write, finished or not."""
     file_system, location = _located(spark, path)

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-import logging
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lotline.schemas import TABLE_SCHEMAS
+from lotline.operators.listings import keep_complete_cards
+from lotline.schemas import REQUIRED_FIELDS, TABLE_SCHEMAS
 from lotline.session import is_local, session_setting
-from lotline.sources.batch_tables import DEFAULT_BATCHES, BatchLog, time_slices
-from lotline.sources.tables import read_table, spread, table_path
+from lotline.sources.batch_tables import DEFAULT_BATCHES
+from lotline.sources.folders import matching_paths
+from lotline.sources.tables import table_path
+from lotline.streaming.landing import Landing
 
-# The time by which the rows of each table arrive.
-ARRIVAL_TIME = {"listing_cards": "received_at", "result_pages": "captured_at", "detail_probes": "requested_at"}
 # A backlog is worked off in micro-batches of about this size, each of which saves its progress.
 BYTES_PER_BATCH = 256 * 2**30
-FILES_PER_BATCH = 2_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_arrivals(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, path: str, table: str, max_bytes: int | None = BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files that land anywhere under ``path``, as a stream with the schema of a crawl table."""
-    batch_size = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(recursiveFileLookup=True, **batch_size).parquet(path)
+    # By default Spark would pass over a file that is a week older than the newest.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
+
+
+def complete_cards_with(cards: DataFrame, *names: str) -> DataFrame:
+    """The complete cards with id, arrival time and the named columns. Their other required fields are left empty."""
+    blanks = [F.lit("").alias(name) for name in REQUIRED_FIELDS if name not in names]
+    return keep_complete_cards(cards).select("card_id", "received_at", *names, *blanks)
 
 
 class StreamJob(ABC):
@@ -48,50 +55,54 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def start(self, data_dir: str, max_files: int | None = None, **trigger: str | bool) -> list[StreamingQuery]:
+    def needed(self, table: DataFrame) -> DataFrame:
+        """What a backfill copies of an input table: all that ``sinks`` needs, and each row's id and arrival time."""
+        return table
+
+    def start(self, data_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
         """Go on from the saved progress, under a trigger such as ``processingTime="1 minute"``."""
-        streams = [read_arrivals(self.spark, table_path(data_dir, name), name, max_files) for name in self.inputs]
+        is_backfill = data_dir == self._landing
+        if not is_backfill and matching_paths(self.spark, self._landing):
+            raise FileExistsError(f"{self.folder} belongs to a backfill. Run that again to add the new files.")
+        # A limit cuts batches between files, which would tear apart a stretch of arrival time.
+        max_bytes = None if is_backfill or self.needs_arrival_order else BYTES_PER_BATCH
+        streams = [read_arrivals(self.spark, table_path(data_dir, name), name, max_bytes) for name in self.inputs]
         with session_setting(self.spark, _PARTITIONS, _state_partitions(self.spark)):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, writer in self.sinks(*streams).items()
             ]
 
-    def catch_up(self, data_dir: str, max_files: int | None = None) -> None:
-        """Process the files that have landed since the last run, ``max_files`` at a time, then stop."""
-        # No output waits for a watermark, so a batch without data would only expire state a little sooner.
-        with session_setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            queries = self.start(data_dir, max_files, availableNow=True)
+    def catch_up(self, data_dir: str) -> None:
+        """Process the files that have landed since the last run, then stop."""
+        queries = self.start(data_dir, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
-                _warn_of_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()
 
-    def backfill(self, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Send stored tables through the job in several batches, and return the result.
+    def backfill(self, data_dir: str, batches: int = DEFAULT_BATCHES, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+        """Send the stored rows that no earlier backfill has sent through the job, and return the result.
 
-        Tables of many files are read where they are. A file stream can neither split a file nor sort,
-        so tables of few files, and those of a job that needs arrival order, are first cut by arrival time
-        into the data folder ``<folder>/landing``. A stopped backfill resumes when it is run again.
+        Each micro-batch is a whole stretch of arrival time. There are at least ``batches``, and more if that keeps
+        them near ``batch_bytes``; neither changes the result. A stopped backfill resumes when it is run again.
         """
-        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        file_counts = [len(table.inputFiles()) for table in tables.values()]
-        if min(file_counts) > batches and not self.needs_arrival_order:
-            self.catch_up(data_dir, min(math.ceil(max(file_counts) / batches), FILES_PER_BATCH))
-        else:
-            self._replay(tables, batches)
+        if matching_paths(self.spark, f"{self.folder}/progress") and not matching_paths(self.spark, self._landing):
+            raise FileExistsError(f"{self.folder} belongs to a live stream. Follow its input to add the new files.")
+        landings = [Landing(self.spark, self._landing, name, self.needed) for name in self.inputs]
+        is_current = False
+        for _ in zip_longest(*(landing.slices(data_dir, batches, batch_bytes) for landing in landings)):
+            self.catch_up(self._landing)
+            is_current = True
+        if not is_current:
+            self.catch_up(self._landing)
         return self.result()
 
-    def _replay(self, tables: dict[str, DataFrame], batches: int) -> None:
-        landing = f"{self.folder}/landing"
-        slices = {name: time_slices(spread(table), ARRIVAL_TIME[name], batches) for name, table in tables.items()}
-        for batch in range(batches):
-            for name in tables:
-                BatchLog(self.spark, table_path(landing, name), TABLE_SCHEMAS[name]).append(slices[name][batch], batch)
-            self.catch_up(landing)
+    @property
+    def _landing(self) -> str:
+        return f"{self.folder}/landing"
 
 
 def _state_partitions(spark: SparkSession) -> str:
@@ -101,12 +112,6 @@ def _state_partitions(spark: SparkSession) -> str:
     return spark.conf.get(_PARTITIONS)
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
-    if dropped:
-        logging.getLogger(__name__).warning("%d rows landed too far out of order and were not counted.", dropped)
-
-
 def batch_sink(stream: DataFrame, output_mode: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that gives each micro-batch and its number to ``handle``, which must tolerate a repeat.
 

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lotline.functions.prices import mean_amount
+from lotline.functions.prices import ratio
 from lotline.functions.times import SECONDS_PER_HOUR, plus_seconds
+from lotline.operators.listings import is_complete
 from lotline.operators.sightings import cities_and_prices, complete_cards
 from lotline.operators.summary import city_summary
 from lotline.schemas import TABLE_SCHEMAS
 from lotline.sources.batch_tables import BATCH, BatchLog, KeyedTable
-from lotline.streaming.base import StreamJob, batch_sink, parquet_sink
+from lotline.streaming.base import StreamJob, batch_sink, complete_cards_with, parquet_sink
 
 TOO_LATE_AFTER_HOURS = 48
-# How far files may land out of the order of ``received_at``. Card ids are remembered for this long.
-DELIVERY_SLACK = "7 days"
 
 
 class CitySummary(StreamJob):
@@ -31,6 +28,9 @@ class CitySummary(StreamJob):
         schema = "City string, properties_sold bigint, average_price double"
         return BatchLog(self.spark, f"{self.folder}/city_summary", schema)
 
+    def needed(self, cards: DataFrame) -> DataFrame:
+        return complete_cards_with(cards, "location", "price")
+
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
         return {"city_summary": batch_sink(city_summary(cities_and_prices(cards)), "complete", self.editions.append)}
 
@@ -41,46 +41,50 @@ class CitySummary(StreamJob):
 class DailyCityCounts(StreamJob):
     """Counts cards and their mean price per capture day and city; very late cards go to ``late_cards``.
 
-    Lateness is decided card by card and not by a watermark, so it does not depend on batch borders.
-    The watermark only expires the ids that repeated deliveries are recognized by. It runs on
-    ``received_at``, which copies share and by which files land.
+    Lateness is decided card by card, and copies are recognized in a log of the counted cards. There is no
+    watermark, so neither batch borders nor the order in which files land can lose a card.
     """
 
-    needs_arrival_order = True
+    @cached_property
+    def counted(self) -> BatchLog:
+        schema = "card_id bigint, received_at timestamp, capture_date date, city string, amount decimal(18,2)"
+        return BatchLog(self.spark, f"{self.folder}/counted_cards", schema)
 
     @cached_property
     def daily(self) -> KeyedTable:
-        schema = "capture_date date, city string, cards bigint, average_price double"
+        schema = """
+            capture_date date, city string, cards bigint, average_price double,
+            priced_cards bigint, total_amount decimal(38,2)"""
         return KeyedTable(self.spark, f"{self.folder}/daily_counts", schema, ["capture_date", "city"])
 
+    def needed(self, cards: DataFrame) -> DataFrame:
+        unused = ("title", "rooms", "type_1", "type_2", "link", "broker_alt")
+        blanks = {name: F.when(_is_too_late(), F.col(name)).otherwise("") for name in unused}
+        return cards.where(_is_too_late() | is_complete()).withColumns(blanks)
+
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
-        is_too_late = F.col("received_at") > plus_seconds(F.col("captured_at"), TOO_LATE_AFTER_HOURS * SECONDS_PER_HOUR)
-        in_time = complete_cards(cards.where(~is_too_late), "card_id", "received_at", "capture_date", "city", "amount")
-        counts = (
-            _without_nearby_copies(in_time.dropna(subset="city"))
-            .withWatermark("received_at", DELIVERY_SLACK)
-            .dropDuplicates(["card_id", "received_at"])
-            .groupBy("capture_date", "city")
-            .agg(F.count("*").alias("cards"), mean_amount(F.col("amount")).alias("average_price"))
-        )
+        facts = ("card_id", "received_at", "capture_date", "city", "amount")
+        in_time = complete_cards(cards.where(~_is_too_late()), *facts).dropna(subset="city")
         return {
-            "daily_counts": batch_sink(counts, "update", self.daily.merge),
-            "late_cards": parquet_sink(cards.where(is_too_late), f"{self.folder}/late_cards"),
+            "daily_counts": batch_sink(in_time, "append", self._count),
+            "late_cards": parquet_sink(cards.where(_is_too_late()), f"{self.folder}/late_cards"),
         }
 
+    def _count(self, cards: DataFrame, batch: int) -> None:
+        fresh, keys = self.counted.append_unseen(cards, batch, ["card_id"], "received_at"), self.daily.keys
+        totals = {"cards": F.count("*"), "priced_cards": F.count("amount"), "total_amount": F.sum("amount")}
+        added = fresh.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        stored = self.daily.read(among=added.select(*keys)).drop("average_price")
+        days = added.unionByName(stored).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
+        self.daily.merge(days.withColumn("average_price", ratio(F.col("total_amount"), F.col("priced_cards"))), batch)
+
     def result(self) -> DataFrame:
-        return self.daily.read()
+        return self.daily.read().drop("priced_cards", "total_amount")
 
     def late_cards(self) -> DataFrame:
         """The rows that were set aside."""
         return self.spark.read.schema(TABLE_SCHEMAS["listing_cards"]).parquet(f"{self.folder}/late_cards")
 
 
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch. On a stream, ``dropDuplicates`` would shuffle all of them to one task."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)
+def _is_too_late() -> Column:
+    return F.col("received_at") > plus_seconds(F.col("captured_at"), TOO_LATE_AFTER_HOURS * SECONDS_PER_HOUR)

@@ -1,6 +1,6 @@
 """Backfills: each job sends the stored tables through one stream and returns what that has published.
 
-To go on with live files, ``python -m lotline follow`` the folder that the backfill has read.
+Run one again with the same ``output_dir`` to add what the tables have gained since.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from lotline.operators.listings import pages_to_listings
 from lotline.operators.sightings import sightings
 from lotline.schemas import CAPTURED_PAGE, CARD_ORDER, LISTING_SCHEMA, POSITION_SCHEMA
 from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable
-from lotline.streaming.base import StreamJob, batch_sink, parquet_sink, read_arrivals
+from lotline.streaming.base import StreamJob, batch_sink, complete_cards_with, parquet_sink, read_arrivals
 
 WATCHED_SHARE_OF_PEAK = Decimal("0.95")
 
@@ -34,6 +34,9 @@ class PagesToListings(StreamJob):
         super().__init__(spark, folder)
         self.site_name = site_name
 
+    def needed(self, captures: DataFrame) -> DataFrame:
+        return captures.dropna(subset="html").select(*CAPTURED_PAGE, "captured_at")
+
     def sinks(self, captures: DataFrame) -> dict[str, DataStreamWriter]:
         listings = pages_to_listings(captures.select(*CAPTURED_PAGE), site_name=self.site_name)
         return {"listings": parquet_sink(listings, f"{self.folder}/listings")}
@@ -57,6 +60,9 @@ class NewListings(StreamJob):
         schema = "listing_id bigint, card_id bigint, captured_at timestamp, title string, price string, location string"
         return BatchLog(self.spark, f"{self.folder}/announcements", schema)
 
+    def needed(self, cards: DataFrame) -> DataFrame:
+        return complete_cards_with(cards, "link", "captured_at", "title", "price", "location")
+
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
         fields = ("received_at", "card_id", "captured_at", "title", "price", "location")
         seen = sightings(cards, *fields).select("listing_id", F.struct(*fields).alias("card"))
@@ -86,6 +92,9 @@ class PriceDrops(StreamJob):
             last_seen timestamp, price_ratio double"""
         return KeyedTable(self.spark, f"{self.folder}/watch_list", schema, ["listing_id"])
 
+    def needed(self, cards: DataFrame) -> DataFrame:
+        return complete_cards_with(cards, "link", "captured_at", "price")
+
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
         peak, current = F.col("peak_amount"), F.col("current_amount")
         limit = peak * F.lit(WATCHED_SHARE_OF_PEAK)

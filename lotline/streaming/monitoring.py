@@ -16,10 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotline.functions.http import GONE
 from lotline.functions.times import SECONDS_PER_HOUR, period_number, plus_seconds
 from lotline.operators.sightings import sightings, with_listing_id
-from lotline.operators.skew import join_large
+from lotline.operators.skew import HotKeys, join_salted
 from lotline.schemas import CARD_ORDER, PROBE_ORDER
 from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable, time_span
-from lotline.streaming.base import StreamJob, batch_sink
+from lotline.streaming.base import StreamJob, batch_sink, complete_cards_with
 
 SESSION_GAP_SECONDS = 120
 MATCH_SECONDS = SECONDS_PER_HOUR
@@ -40,9 +40,11 @@ class CrawlSessions(StreamJob):
             cards bigint, first_page int, last_page int"""
         return KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["crawl_id", "session_start"])
 
+    def needed(self, cards: DataFrame) -> DataFrame:
+        return cards.select("card_id", "crawl_id", "page_no", "captured_at", "received_at")
+
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
-        moments = cards.select("card_id", "crawl_id", "page_no", "captured_at", "received_at")
-        return {"sessions": batch_sink(moments, "append", self._merge)}
+        return {"sessions": batch_sink(self.needed(cards), "append", self._merge)}
 
     def _merge(self, cards: DataFrame, batch: int) -> None:
         fresh = self.seen.append_unseen(cards, batch, ["card_id"], "received_at")
@@ -98,6 +100,10 @@ class ProbeMatches(StreamJob):
         schema = "card_id bigint, probe_id bigint, listing_id bigint, status int, is_broken boolean"
         return BatchLog(self.spark, f"{self.folder}/matches", schema)
 
+    def needed(self, table: DataFrame) -> DataFrame:
+        is_probes = "probe_id" in table.columns
+        return table.drop("headers") if is_probes else complete_cards_with(table, "link", "captured_at")
+
     def sinks(self, cards: DataFrame, probes: DataFrame) -> dict[str, DataStreamWriter]:
         card_events = sightings(cards, *CARD_ORDER).select(F.lit(True), "listing_id", *CARD_ORDER, F.lit(None))
         probe_events = with_listing_id(probes).select(F.lit(False), "listing_id", *PROBE_ORDER, "status")
@@ -106,29 +112,31 @@ class ProbeMatches(StreamJob):
 
     def _match(self, events: DataFrame, batch: int) -> None:
         """A pair is written by the batch that brings the later of its two sides."""
-        fresh = self.seen.append_unseen(events, batch, ["is_card", "id"], "moment")
-        near = self.seen.read().where(time_span(fresh, "moment", MATCH_SECONDS))
-        pairs = _pairs(fresh, near).unionByName(_pairs(near.where(F.col(BATCH) < batch), fresh))
+        hour = period_number(F.col("moment"), MATCH_SECONDS)
+        fresh = self.seen.append_unseen(events, batch, ["is_card", "id"], "moment").withColumn("hour", hour)
+        near = self.seen.read().where(time_span(fresh, "moment", MATCH_SECONDS)).withColumn("hour", hour)
+        hot = HotKeys.find(near.where("is_card"), ["listing_id", "hour"])
+        pairs = _pairs(fresh, near, hot).unionByName(_pairs(near.where(F.col(BATCH) < batch), fresh, hot))
         self.matches.append(pairs, batch)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(BATCH)
 
 
-def _pairs(card_side: DataFrame, probe_side: DataFrame) -> DataFrame:
+def _pairs(card_side: DataFrame, probe_side: DataFrame, hot: HotKeys) -> DataFrame:
     """Match the cards of one set of events with the probes of another.
 
     The hour is part of the join key. That splits a sponsored listing over many tasks, and a probe
-    only meets the cards of two hours.
+    only meets the cards of two hours. If one hour still holds too many, its cards are salted.
     """
-    hour = period_number(F.col("moment"), MATCH_SECONDS)
+    hour = F.col("hour")
     cards = card_side.where("is_card").select(
-        "listing_id", hour.alias("hour"), F.col("id").alias("card_id"), F.col("moment").alias("captured_at")
+        "listing_id", hour, F.col("id").alias("card_id"), F.col("moment").alias("captured_at")
     )
     probes = probe_side.where(~F.col("is_card")).withColumn("hour", F.explode(F.array(hour - 1, hour)))
     is_broken = F.coalesce(F.col("status").isin(*GONE), F.lit(False))
     return (
-        join_large(cards, probes, ["listing_id", "hour"])
+        join_salted(cards, probes, hot, F.col("card_id"))
         .where(F.col("moment").between(F.col("captured_at"), plus_seconds(F.col("captured_at"), MATCH_SECONDS)))
         .select("card_id", F.col("id").alias("probe_id"), "listing_id", "status", is_broken.alias("is_broken"))
     )

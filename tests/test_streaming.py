@@ -1,16 +1,30 @@
 """Streams under late and repeated rows, restarts, and a stop between writing a batch and recording it."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from lotline.operators.summary import city_summary
+from lotline.sql_twins import sql_twins
 from lotline.streaming.base import StreamJob
 from lotline.streaming.cities import CitySummary, DailyCityCounts
+from lotline.streaming.jobs import STREAMS
 from lotline.streaming.listings import NewListings, PagesToListings, PriceDrops, stream_listings
 from lotline.streaming.monitoring import CrawlSessions, ProbeMatches
+from tests.plain_rules import pick
 from tests.site_pages import capture
-from tests.support import ad_link, at, card, rows_of, write_data_folder, write_table
+from tests.support import (
+    ad_link,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    card,
+    rows_of,
+    stored_rows,
+    write_data_folder,
+    write_table,
+)
 
 
 class Feed:
@@ -92,12 +106,12 @@ def test_daily_counts_drop_copies_across_batches_and_set_very_late_cards_aside(f
     assert [row.card_id for row in daily.job().late_cards().collect()] == [3]
 
 
-def test_daily_counts_warn_when_a_file_lands_weeks_out_of_order(feed, caplog):
-    daily = feed(DailyCityCounts, "cards")
-    for card_id, days in enumerate([30, 31, 0]):
-        assert not caplog.records
-        daily.deliver([card(card_id, captured_at=at(days=days))])
-    assert "1 rows landed too far out of order" in caplog.text
+def test_daily_counts_take_a_file_that_lands_weeks_out_of_order_but_not_its_copy(feed):
+    daily = feed(DailyCityCounts, "capture_date", "cards", "average_price")
+    daily.deliver([card(1, captured_at=at(days=30), price="$10")])
+    daily.deliver([card(2, captured_at=at(days=30), price="$20"), card(3, captured_at=at(days=30), price="Llame")])
+    for _ in range(2):
+        assert daily.deliver([card(4, price="$7")]) == [(at().date(), 1, 7), (at(days=30).date(), 3, 15)]
 
 
 def test_a_late_card_joins_two_sessions(feed):
@@ -119,15 +133,73 @@ def test_probes_and_cards_match_whichever_arrives_first(feed):
     assert result == [(9, 1, True), (9, 3, True), (10, 2, False), (10, 3, True)]
 
 
-def test_running_a_backfill_again_adds_nothing(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path / "data", listing_cards=[card(n) for n in range(6)])
-    for _ in range(2):
-        assert CitySummary(spark, str(tmp_path / "out")).backfill(data_dir, batches=2).first().properties_sold == 6
-
-
-def test_a_table_of_many_files_is_backfilled_in_place(spark, tmp_path):
-    for n in range(6):
-        write_table(tmp_path / "listing_cards.parquet" / f"{n}.parquet", "listing_cards", [card(n)])
-    summary = CitySummary(spark, str(tmp_path / "out"))
-    assert summary.backfill(str(tmp_path)).first().properties_sold == 6
-    assert len(summary.editions.batches()) == 3 and not (tmp_path / "out" / "landing").exists()
+def test_a_crowded_hour_of_one_listing_gives_every_pair_once(strained_spark, tmp_path):
+    probes = [{"probe_id": n, "link": ad_link(1), "requested_at": at(seconds=n), "status": 200} for n in (9, 50)]
+    pairs = Feed(strained_spark, tmp_path, ProbeMatches, "card_id", "probe_id").deliver([*map(card, range(20))], probes)
+    assert pairs == [(card_id, probe_id) for card_id in range(20) for probe_id in (9, 50) if card_id <= probe_id]
+
+
+def add_files(folder: Path, *numbers: int) -> None:
+    """Grow the tables by one file per number. The files of one call arrive interleaved, each out of order."""
+    for number in numbers:
+        ids = [100 * numbers[0] + 10 * step + number for step in (4, 0, 7, 2, 2, 5)]
+        cards = [card(n, n // 30, price=f"${100 - n % 30}", captured_at=at(minutes=n), page_no=n) for n in ids]
+        tables = {
+            "listing_cards": cards,
+            "detail_probes": [{"probe_id": n, "link": ad_link(n // 30), "requested_at": at(minutes=n)} for n in ids],
+            "result_pages": [capture(row["card_id"], 1, 1, [row]) for row in cards],
+        }
+        for name, rows in tables.items():
+            write_table(folder / f"{name}.parquet" / f"{number}.parquet", name, rows)
+
+
+def assert_complete(name: str, result, folder: Path) -> None:
+    tables = {table: stored_rows(str(folder), table) for table in STREAMS[name].inputs}
+    if name == "pages_to_listings":
+        assert_same_rows(result.select("capture_id"), pick(tables["result_pages"], "capture_id"))
+    else:
+        assert assert_matches_sql(result, sql_twins()[f"stream_{name}"], write_data_folder(folder / "all", **tables))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_backfill_follows_a_growing_table_also_across_a_stop(spark, tmp_path, monkeypatch, name):
+    def job() -> StreamJob:
+        return STREAMS[name](spark, str(tmp_path / "out"))
+
+    add_files(tmp_path, 0)
+    assert_complete(name, job().backfill(str(tmp_path), batches=1), tmp_path)
+
+    add_files(tmp_path, 1)
+    stopping = job()
+    monkeypatch.setattr(stopping, "catch_up", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        stopping.backfill(str(tmp_path), batches=2)
+
+    add_files(tmp_path, 2, 3, 4)
+    assert_complete(name, job().backfill(str(tmp_path), batches=1), tmp_path)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_beyond_the_batch_limit_is_cut_into_more_stretches_of_time(spark, tmp_path, name):
+    add_files(tmp_path, 0, 1, 2)
+    job = STREAMS[name](spark, str(tmp_path / "out"))
+    size = sum(path.stat().st_size for path in (tmp_path / f"{job.inputs[0]}.parquet").iterdir())
+    assert_complete(name, job.backfill(str(tmp_path), batches=1, batch_bytes=size - 1), tmp_path)
+    assert {path.name for path in tmp_path.glob("out/progress/*/commits/[0-9]")} == {"0", "1"}
+
+
+def test_a_rerun_adds_only_what_a_rewritten_file_has_gained(spark, tmp_path):
+    for count in (6, 6, 10):
+        data_dir = write_data_folder(tmp_path / "data", listing_cards=[card(n % 8) for n in range(count)])
+        assert CitySummary(spark, str(tmp_path / "out")).backfill(data_dir, batches=1).first().properties_sold == count
+    assert CitySummary(spark, str(tmp_path / "out")).backfill(data_dir).first().properties_sold == 10
+
+
+def test_a_backfill_and_a_live_stream_refuse_each_other_s_folder(spark, tmp_path):
+    add_files(tmp_path, 0)
+    backfilled, live = (CitySummary(spark, str(tmp_path / name)) for name in ("backfilled", "live"))
+    backfilled.backfill(str(tmp_path), batches=1)
+    live.catch_up(str(tmp_path))
+    for run in (backfilled.catch_up, live.backfill):
+        with pytest.raises(FileExistsError):
+            run(str(tmp_path))
