@@ -11,6 +11,7 @@ from lotline.functions.times import utc_month
 from lotline.operators.sightings import fact, sightings
 from lotline.operators.skew import join_large
 from lotline.schemas import CARD_ORDER
+from lotline.session import materialize_as_table
 from lotline.sources.batch_tables import KeyedTable
 
 _SCHEMA = """
@@ -48,7 +49,8 @@ class CurrentListings:
         changes = _summarize(cards, name)
         batch = self.table.log.next_batch()
         if batch:
-            changes = _merged_with(changes, self.table.read(), name)
+            changes = materialize_as_table(changes)
+            changes = _merged_with(changes, self.table.read(among=changes.select("listing_id")), name)
         self.table.merge(changes, batch, label)
 
 
@@ -66,7 +68,7 @@ def _summarize(cards: DataFrame, name: str) -> DataFrame:
         F.max("captured_at").alias("last_seen"),
         F.create_map(F.lit(name), F.count("*")).alias("sightings_by_batch"),
     )
-    return listings.select("*", "card.*").select("*", fact("city"), fact("amount"))
+    return listings.select("*", "card.*").select("*", fact("city"), fact("amount")).drop("card", "location", "price")
 
 
 def _merged_with(changes: DataFrame, stored: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lotline.operators.ordering import OrderedGroups, following, previous, total, total_before
 from lotline.operators.sightings import sightings
 from lotline.schemas import CARD_ORDER
-from lotline.sources.batch_tables import BatchLog, KeyedTable
+from lotline.session import materialize_as_table
+from lotline.sources.batch_tables import BATCH, BatchLog, KeyedTable
 
 TRACKED = ("title", "price", "broker_alt")
 
@@ -21,30 +22,39 @@ _VERSIONS = """
 
 
 def versions_of(seen: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """One row per unbroken run of equal tracked values in the sightings of all listings, or of those ``among``."""
-    values, one = F.struct(*TRACKED), F.lit(1)
-    openers = (
-        OrderedGroups.of(seen.select("listing_id", *CARD_ORDER, *TRACKED), ["listing_id"], CARD_ORDER, among)
-        .with_running(before=previous(values), cards_before=total_before(one), cards=total(one))
-        .where(~values.eqNullSafe(F.col("before")))
-        .with_running(versions_before=total_before(one), next=following(F.struct("captured_at", "cards_before")))
-        .rows()
+    """One row per unbroken run of equal tracked values in the sightings of all listings, or of those ``among``.
+
+    A listing's first row may stand for its stored history. It then has the ``version`` to go on with, and the
+    ``sightings`` from that version on, which include the following rows that are marked ``is_merged``.
+    """
+    values, weight = F.struct(*TRACKED), F.coalesce("sightings", F.lit(1))
+    counted = OrderedGroups.of(seen, ["listing_id"], CARD_ORDER, among).with_running(
+        before=previous(values),
+        cards_before=total_before(weight),
+        cards=total(weight),
+        merged=total(F.col("is_merged").cast("int")),
+    )
+    openers = counted.where(~values.eqNullSafe(F.col("before"))).with_running(
+        versions_before=total_before(F.coalesce("version", F.lit(1))),
+        next=following(F.struct("captured_at", "cards_before")),
     )
-    return openers.select(
+    counted_twice = F.when(F.col("version").isNotNull(), F.col("merged")).otherwise(0)
+    return openers.rows().select(
         "listing_id",
-        (F.col("versions_before") + 1).cast("int").alias("version"),
+        F.coalesce("version", F.col("versions_before") + 1).cast("int").alias("version"),
         *TRACKED,
         F.col("captured_at").alias("valid_from"),
         F.col("next.captured_at").alias("valid_to"),
-        (F.coalesce("next.cards_before", "cards") - F.col("cards_before")).alias("sightings"),
+        (F.coalesce("next.cards_before", "cards") - F.col("cards_before") - counted_twice).alias("sightings"),
     )
 
 
 class VersionHistory:
     """The stored history, and the log of sightings that it is derived from.
 
-    A late card can split a version in two, which only the single sightings can decide. A batch
-    therefore rebuilds the listings that it touches, and leaves the others alone. More cards never
+    A late card can split a version in two, which only the single sightings can decide. A batch therefore
+    takes up the listings that it touches from the moment of its earliest card: from the version that held
+    then, with the sightings logged since. For a batch in order those are just its own. More cards never
     make fewer versions, so rows are replaced but never deleted.
     """
 
@@ -58,8 +68,31 @@ class VersionHistory:
 
     def merge(self, cards: DataFrame) -> None:
         """Merge a batch of cards, together with any that a stopped run logged but did not get to merge."""
-        batch, first_unmerged = self.sightings.next_batch(), self.versions.log.next_batch()
         arrived = sightings(cards, *CARD_ORDER, *TRACKED, "received_at")
-        self.sightings.append(self.sightings.unseen(arrived, ["card_id"], "received_at"), batch)
-        touched = self.sightings.read(since=first_unmerged).select("listing_id").distinct() if first_unmerged else None
-        self.versions.merge(versions_of(self.sightings.read(), touched), batch)
+        unseen = self.sightings.unseen(arrived, ["card_id"], "received_at")
+        if not unseen.isEmpty():
+            self.sightings.append(unseen, self.sightings.next_batch())
+        first_unmerged, last = self.versions.log.next_batch(), self.sightings.next_batch() - 1
+        if first_unmerged <= last:
+            self.versions.merge(self._changed_versions(first_unmerged), last)
+
+    def _changed_versions(self, first_unmerged: int) -> DataFrame:
+        fresh = self.sightings.read(since=first_unmerged)
+        start = F.timestamp_micros(F.lit(fresh.agg(F.unix_micros(F.min("captured_at"))).first()[0]))
+        touched = fresh.select("listing_id").distinct()
+        replayed = self.sightings.read().where(F.col("captured_at") >= start)
+        is_merged = (F.col(BATCH) < first_unmerged).alias("is_merged")
+        replayed = replayed.select("listing_id", *CARD_ORDER, *TRACKED, is_merged)
+
+        held = F.min(F.struct("version", F.col("valid_from").alias("captured_at"), *TRACKED))
+        resumed = (
+            self.versions.read(among=touched)
+            .where(F.col("valid_to").isNull() | (F.col("valid_to") >= start))
+            .groupBy("listing_id")
+            .agg(held.alias("held"), F.sum("sightings").alias("sightings"), F.lit(False).alias("is_merged"))
+            .select("listing_id", "held.*", "sightings", "is_merged")
+            .where(F.col("captured_at") < start)
+        )
+        if first_unmerged:
+            resumed = materialize_as_table(resumed)
+        return versions_of(replayed.unionByName(resumed, allowMissingColumns=True), touched if first_unmerged else None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.functions.times import MICROS_PER_SECOND
-from lotline.operators.skew import join_lookup, latest_per
+from lotline.operators.skew import join_lookup, latest_per, may_be_among
 from lotline.session import session_setting
 from lotline.sources.folders import FINISHED_MARK, matching_paths
 
@@ -95,8 +95,8 @@ class KeyedTable:
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, a table of some key columns, only those that match it."""
         changes = self._changes()
-        if among is not None:
-            changes = changes.join(among, among.columns, "left_semi")
+        if among is not None and self.log.batches():
+            changes = changes.where(may_be_among(among)).join(among, among.columns, "left_semi")
         return self._current(changes).drop(DELETED)
 
     def merge(self, changes: DataFrame, batch: int, label: str = "") -> None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lotline.incremental import page_load
+from lotline.incremental import page_load, version_history
 from lotline.incremental.current_listings import CurrentListings
 from lotline.incremental.version_history import VersionHistory
 from lotline.sources.batch_tables import BatchLog, KeyedTable, time_slices
@@ -94,6 +94,23 @@ def test_a_late_card_splits_a_version_even_across_a_stop(spark, tmp_path, monkey
     assert versions() == [("$1", 1, at(seconds=2)), ("$2", 1, at(seconds=3)), ("$1", 2, None)]
 
 
+def test_a_batch_rereads_only_the_sightings_since_its_earliest_card(spark, tmp_path, monkeypatch):
+    reread, rebuild = [], version_history.versions_of
+
+    def recording_rebuild(seen, among):
+        reread.append(sorted(row.card_id for row in seen.where("is_merged").collect()))
+        return rebuild(seen, among)
+
+    monkeypatch.setattr(version_history, "versions_of", recording_rebuild)
+    history = VersionHistory(spark, str(tmp_path))
+    prices = {10: "$1", 20: "$2", 30: "$2", 40: "$2", 50: "$2", 60: "$3", 45: "$9"}
+    for batch in ([10, 20, 30], [40, 50, 60], [], [40], [45]):
+        history.merge(cards(spark, *(card(card_id, price=prices[card_id]) for card_id in batch)))
+    assert reread == [[], [], [50, 60]] and history.sightings.next_batch() == history.versions.log.next_batch() == 3
+    versions = history.read().select("version", "price", "sightings").orderBy("version").collect()
+    assert versions == [(1, "$1", 1), (2, "$2", 3), (3, "$9", 1), (4, "$2", 1), (5, "$3", 1)]
+
+
 def test_page_loads_replace_recaptured_pages_and_extract_each_capture_once(spark, tmp_path, monkeypatch):
     extracted, extract = [], page_load.pages_to_listings
 
