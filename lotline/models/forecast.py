@@ -1,8 +1,8 @@
 """A forecast of each city's newly seen listings per week.
 
 How many listings are found depends on how much is crawled. The model is therefore a rate per crawl,
-in which recent weeks weigh more, times the crawls expected per week. Counts scatter more than a
-Poisson law allows, so each city's range comes from its own dispersion.
+in which recent weeks weigh more, times the crawls expected per week. Counts can scatter around that
+more than a Poisson law allows, so each city's range comes from its own residuals.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ def new_listing_forecast(
     """Per city and each of the ``weeks`` after the last card: ``expected`` new listings, and a 90% range.
 
     ``crawls_per_week`` is the planned number of card crawls; by default crawling goes on as of late.
+    If the history is too short to hold a full week after a warm-up, there is nothing but the first crawls
+    to go by. The forecast is then too high, and says so in ``includes_backlog``.
     """
     history, last_week = _weekly_history(cards, crawls)
     return _forecast(history, last_week, weeks, crawls_per_week)
@@ -99,7 +101,8 @@ def _weekly_history(cards: DataFrame, crawls: DataFrame) -> tuple[DataFrame, dat
     first_cards = HotKeys.find(cards, ["crawl_id"]).join(first_cards, delivered.select("crawl_id", "is_counted"))
     effort = delivered.groupBy(week).agg(F.count("*").alias("crawls"), F.count_if("is_counted").alias("counted_crawls"))
     history = weekly_counts(first_cards, F.col("is_counted")).join(effort, "week_start")
-    return history.where(F.col("counted_crawls") > 0), last_day - timedelta(days=last_day.weekday())
+    history = history.where(F.col("counted_crawls") > 0).withColumn("includes_backlog", F.lit(not has_better))
+    return history, last_day - timedelta(days=last_day.weekday())
 
 
 def _forecast(history: DataFrame, last_week: date, weeks: int, crawls_per_week: float | None = None) -> DataFrame:
@@ -109,24 +112,30 @@ def _forecast(history: DataFrame, last_week: date, weeks: int, crawls_per_week:
         return F.try_divide(F.sum(weight * value), F.sum(weight))
 
     planned_crawls = mean(F.col("crawls")) if crawls_per_week is None else F.lit(crawls_per_week)
-    cities = history.groupBy("city").agg(
-        (mean(count) / mean(F.col("counted_crawls")) * planned_crawls).alias("expected"),
-        F.greatest(F.try_divide(mean(count**2) - mean(count) ** 2, mean(count)), F.lit(1.0)).alias("dispersion"),
+    effort = F.col("counted_crawls")
+    rate = mean(count) / mean(effort)
+    squared_residual = mean(count**2) - 2 * rate * mean(count * effort) + rate**2 * mean(effort**2)
+    cities = history.groupBy("city", "includes_backlog").agg(
+        (rate * planned_crawls).alias("expected"),
+        F.greatest(F.try_divide(squared_residual, mean(count)), F.lit(1.0)).alias("dispersion"),
         F.try_divide(mean(weight), F.sum(weight)).alias("rate_uncertainty"),
     )
 
     ahead = F.col("weeks_ahead")
     drift = (ahead - 1) * (1 - _WEEKLY_DECAY) ** 2
-    # On Anscombe's square-root scale a count is about normal, with a quarter of its dispersion as variance.
-    root = F.sqrt(F.col("expected") + 3 / 8)
-    deviation = F.sqrt(F.col("dispersion") * (1 + F.col("rate_uncertainty") + drift)) / 2
-    reach = NormalDist().inv_cdf((1 + CONFIDENCE) / 2) * deviation
-    low, high = (F.greatest(edge, F.lit(0.0)) ** 2 - 3 / 8 for edge in (root - reach, root + reach))
+    dispersion = F.col("dispersion") * (1 + F.col("rate_uncertainty") + drift)
+    reach = NormalDist().inv_cdf((1 + CONFIDENCE) / 2)
+    # The Cornish-Fisher term shifts the normal range for the skew of a count, which matters in small cities.
+    middle = F.col("expected") + (reach**2 - 1) * (2 * dispersion - 1) / 6
+    deviation = F.sqrt(dispersion * F.col("expected"))
+    low = F.when(F.col("expected") > dispersion, F.greatest(middle - reach * deviation, F.lit(0.0))).otherwise(0.0)
+    high = middle + reach * deviation
     return cities.withColumn("weeks_ahead", F.explode(F.lit(list(range(1, weeks + 1))))).select(
         "city",
         F.date_add(F.lit(last_week), 7 * ahead).alias("week_start"),
         "weeks_ahead",
         "expected",
-        F.round(low).cast("bigint").alias("low"),
-        F.round(high).cast("bigint").alias("high"),
+        F.ceil(low).alias("low"),
+        F.floor(high).alias("high"),
+        "includes_backlog",
     )

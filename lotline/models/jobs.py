@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.models import forecast, listing_models, segments
 from lotline.models.training import SavedModel, Scored
@@ -16,6 +17,9 @@ def _score(model: Callable[..., Scored], cards: DataFrame, output_dir: str | Non
     folder = output_folder(cards.sparkSession, output_dir, "model")
     scored = model(cards, SavedModel(f"{folder}/model", reuse_model))
     save_table(scored.report, f"{folder}/report")
+    if scored.training:
+        facts = [F.lit(value).alias(name) for name, value in scored.training._asdict().items()]
+        save_table(cards.sparkSession.range(1, numPartitions=1).select(*facts), f"{folder}/training")
     return scored.predictions
 
 
@@ -24,7 +28,7 @@ def asking_price_model(
 ) -> DataFrame:
     """Learn asking prices from place, type, rooms and title, to value every listing, also unpriced ones.
 
-    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    Writes the ``model`` and its ``training``, unless it is reused, and a ``report`` on the held-out listings.
     """
     return _score(listing_models.asking_price_model, read_cards(spark, data_dir), output_dir, reuse_model)
 
@@ -34,7 +38,7 @@ def property_type_model(
 ) -> DataFrame:
     """Learn the property type from the rest of a card, to fill in missing types and spot doubtful ones.
 
-    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    Writes the ``model`` and its ``training``, unless it is reused, and a ``report`` on the held-out listings.
     """
     return _score(listing_models.property_type_model, read_cards(spark, data_dir), output_dir, reuse_model)
 
@@ -44,7 +48,7 @@ def bedroom_imputation(
 ) -> DataFrame:
     """Estimate the bedrooms of homes whose rooms text does not give them.
 
-    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    Writes the ``model`` and its ``training``, unless it is reused, and a ``report`` on the held-out listings.
     """
     return _score(listing_models.bedroom_imputation, read_cards(spark, data_dir), output_dir, reuse_model)
 
@@ -54,7 +58,7 @@ def price_cut_risk(
 ) -> DataFrame:
     """Predict from a listing's first sighting whether its price will be cut.
 
-    Writes the ``model``, unless it is reused, and a ``report`` on the held-out listings.
+    Writes the ``model`` and its ``training``, unless it is reused, and a ``report`` on the held-out listings.
     """
     return _score(listing_models.price_cut_risk, read_cards(spark, data_dir), output_dir, reuse_model)
 

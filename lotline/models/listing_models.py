@@ -51,12 +51,13 @@ def asking_price_model(cards: DataFrame, saved: SavedModel | None = None) -> Sco
         ),
     )
     examples = materialize(examples)
-    model = Learner(LinearRegression(solver="l-bfgs"), rarest_share=1e-4, shrinkage=3).model_for(examples, saved)
+    model, training = Learner(LinearRegression(solver="l-bfgs"), shrinkage=3).model_for(examples, saved)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     price = _clamped(TYPICAL_PRICE * F.exp("prediction"), LOWEST_REAL_PRICE, HIGHEST_REAL_PRICE)
     return Scored(
         scored.select("listing_id", "split", "amount", price.alias("predicted_price")),
         error_report(scored, F.log(price / TYPICAL_PRICE)),
+        training,
     )
 
 
@@ -79,14 +80,15 @@ def property_type_model(cards: DataFrame, saved: SavedModel | None = None) -> Sc
     )
     examples = materialize(examples)
     classifier = LogisticRegression(family="multinomial")
-    model = Learner(classifier, rarest_share=0.002, shrinkage=3).model_for(examples, saved)
+    model, training = Learner(classifier, shrinkage=3, buckets=2**14).model_for(examples, saved)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     predicted = types[F.col("prediction").cast("int")]
     predictions = scored.select("listing_id", "split", "label", predicted.alias("predicted_type"))
 
     is_right = (F.col("predicted_type") == F.col("label")).cast("int")
     held_out = predictions.where(F.col("split") == TEST).groupBy("label")
-    return Scored(predictions, held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")))
+    report = held_out.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))
+    return Scored(predictions, report, training)
 
 
 def bedroom_imputation(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
@@ -108,13 +110,14 @@ def bedroom_imputation(cards: DataFrame, saved: SavedModel | None = None) -> Sco
         F.when(stated.isNull(), guesses).otherwise(F.array(stated)).alias("tokens"),
     )
     examples = materialize(examples)
-    learner = Learner(LinearRegression(solver="l-bfgs"), rarest_share=0.002, shrinkage=10)
-    model = learner.model_for(examples, saved)
+    learner = Learner(LinearRegression(solver="l-bfgs"), shrinkage=10, buckets=2**16)
+    model, training = learner.model_for(examples, saved)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(TYPICAL_BEDROOMS))
     bedrooms = _clamped(F.col("prediction"), *BEDROOM_RANGE)
     return Scored(
         scored.select("listing_id", "split", "bedrooms", bedrooms.alias("predicted_bedrooms")),
         error_report(scored, bedrooms),
+        training,
     )
 
 
@@ -153,8 +156,8 @@ def price_cut_risk(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
         ),
     )
     examples = materialize(examples)
-    learner = Learner(LogisticRegression(family="binomial"), rarest_share=0.005, shrinkage=20)
-    model = learner.model_for(examples, saved)
+    learner = Learner(LogisticRegression(family="binomial"), shrinkage=20, buckets=2**16)
+    model, training = learner.model_for(examples, saved)
     scored = model.transform(examples) if model else examples
     probability = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
     predictions = scored.select("listing_id", "split", "was_cut", probability.alias("cut_probability"))
@@ -168,4 +171,4 @@ def price_cut_risk(cards: DataFrame, saved: SavedModel | None = None) -> Scored:
             F.avg(F.col("was_cut").cast("int")).alias("observed_share"),
         )
     )
-    return Scored(predictions, report)
+    return Scored(predictions, report, training)

@@ -1,15 +1,16 @@
 """What the per-listing models share: the split, the features, and fitting, saving and scoring.
 
-All of them are linear in tokens; numbers enter as bands. Training then only sums gradients of bounded
-size, and a saved model reads as one weight per word, place or band.
+All of them are linear in tokens; numbers enter as bands. Tokens are hashed, so none is left out however
+large the table grows, and training only sums gradients of a fixed size. The ridge penalty holds rare ones back.
 """
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +20,23 @@ from lotline.sources.folders import check_replaceable
 TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 # Every fifth listing id is held out, so a listing stays on its side of the split from run to run.
 TEST_EVERY = 5
-LARGEST_VOCABULARY = 2**17
-FEWEST_TOKEN_ROWS = 3
-# Every step of the optimizer reads all train rows, and later steps gain next to nothing.
-OPTIMIZER_STEPS = 15
+FEWEST_TRAIN_ROWS = 3
+
+
+class Training(NamedTuple):
+    """How a fit went: its train rows, its passes over them, and whether the loss had stopped falling."""
+
+    train_rows: int
+    steps: int
+    converged: bool
 
 
 class Scored(NamedTuple):
-    """A prediction for every listing, and a report on the held-out ones."""
+    """A prediction for every listing, a report on the held-out ones, and the training if there was one."""
 
     predictions: DataFrame
     report: DataFrame
+    training: Training | None
 
 
 class SavedModel(NamedTuple):
@@ -59,42 +66,46 @@ def band_of(number: Column, per_doubling: int = 1) -> Column:
 class Learner(NamedTuple):
     """A linear estimator over the column ``tokens``, which predicts ``target``.
 
-    Tokens in less than ``rarest_share`` of the rows get no weight of their own.
     ``shrinkage`` is the ridge penalty in rows: a token needs about that many before it has much effect.
+    Training ends when the loss changes by less than ``tolerance``. ``max_steps`` only guards against a fit
+    that never settles, which is then reported.
     """
 
     estimator: Estimator
-    rarest_share: float
     shrinkage: float
+    buckets: int = 2**18
+    tolerance: float = 1e-4
+    max_steps: int = 1000
 
-    def model_for(self, examples: DataFrame, saved: SavedModel | None) -> PipelineModel | None:
-        """The model to score with; ``None`` if the train rows are too few to share any token.
+    def model_for(self, examples: DataFrame, saved: SavedModel | None) -> tuple[PipelineModel | None, Training | None]:
+        """The model to score with, which is ``None`` if there are too few train rows, and its training.
 
         A model that is saved is also reloaded, so what scores the listings is what a later run would load.
         """
         if saved is None:
             return self._fit(examples)
+        training = None
         if not saved.reuse:
             check_replaceable(examples.sparkSession, saved.path, marked_in="metadata")
-            model = self._fit(examples)
+            model, training = self._fit(examples)
             if model is None:
-                return None
+                return None, None
             model.write().overwrite().save(saved.path)
-        return PipelineModel.load(saved.path)
+        return PipelineModel.load(saved.path), training
 
-    def _fit(self, examples: DataFrame) -> PipelineModel | None:
+    def _fit(self, examples: DataFrame) -> tuple[PipelineModel | None, Training | None]:
         train = examples.where(F.col("split") == TRAIN)
         size = train.count()
-        fewest = max(FEWEST_TOKEN_ROWS, self.rarest_share * size)
-        counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
-        vocabulary = counter.setVocabSize(LARGEST_VOCABULARY).setMinDF(fewest).fit(train)
-        encoded = vocabulary.transform(train)
-        if not encoded.schema["features"].metadata["ml_attr"].get("num_attrs"):
-            return None
-        estimator = self.estimator.copy().setParams(
-            labelCol="target", regParam=self.shrinkage / size, standardization=False, maxIter=OPTIMIZER_STEPS, tol=1e-3
-        )
-        return PipelineModel([vocabulary, estimator.fit(encoded)])
+        if size < FEWEST_TRAIN_ROWS:
+            return None, None
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.buckets, binary=True)
+        estimator = self.estimator.copy().setParams(labelCol="target", standardization=False)
+        estimator.setParams(regParam=self.shrinkage / size, maxIter=self.max_steps, tol=self.tolerance)
+        fitted = estimator.fit(hashing.transform(train))
+        steps = fitted.summary.totalIterations
+        if steps >= self.max_steps:
+            logging.getLogger(__name__).warning("Training had not converged after %d steps.", steps)
+        return PipelineModel([hashing, fitted]), Training(size, steps, steps < self.max_steps)
 
 
 def error_report(scored: DataFrame, predicted: Column) -> DataFrame:

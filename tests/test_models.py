@@ -5,9 +5,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from lotline.models import forecast, jobs, listing_models, segments
+from lotline.models.training import Learner
 from lotline.operators.sightings import with_listing_id
 from lotline.schemas import PROPERTY_TYPES
 from lotline.sources.tables import read_cards
@@ -33,6 +35,8 @@ def test_asking_prices_beat_the_mean_and_the_saved_model_values_new_ads(spark, s
     baseline = root_mean_square(actual - np.log(train.amount.astype(float)).mean())
     assert error <= 0.7 * baseline and table.predicted_price.between(10_000, 20_000_000).all()
     assert tuple(spark.read.parquet(f"{tmp_path}/report").first()) == pytest.approx((len(test), error, baseline))
+    training = spark.read.parquet(f"{tmp_path}/training").first()
+    assert training.converged and training.train_rows == len(train)
 
     offers = [card(1, 1, title="Casa de lujo", price=""), card(2, 2, title="Casa para reparar", price="")]
     new_dir = write_data_folder(tmp_path / "new", listing_cards=offers)
@@ -40,6 +44,17 @@ def test_asking_prices_beat_the_mean_and_the_saved_model_values_new_ads(spark, s
     assert dear.predicted_price > 1.5 * cheap.predicted_price
 
 
+def test_a_token_that_is_rare_in_a_large_table_is_learned_and_a_cut_short_fit_says_so(spark):
+    is_rare = F.col("id") < 50
+    tokens = F.array(F.when(is_rare, "rare").otherwise("usual"), (F.col("id") % 7).cast("string"))
+    columns = {"split": F.lit("train"), "tokens": tokens, "target": is_rare.cast("double")}
+    examples = spark.range(200_000).withColumns(columns)
+    learner = Learner(LogisticRegression(), shrinkage=1, buckets=1024)
+    model, training = learner.model_for(examples, None)
+    assert training.converged and model.transform(examples.limit(1)).first().prediction == 1
+    assert learner._replace(max_steps=1).model_for(examples, None)[1] == (200_000, 1, False)
+
+
 def test_training_again_replaces_the_saved_model(spark, awkward_dir, tmp_path):
     def train() -> set[str]:
         jobs.bedroom_imputation(spark, awkward_dir, str(tmp_path))
@@ -150,8 +165,9 @@ def test_the_backlog_of_a_search_that_starts_late_is_no_arrival(strained_spark):
     assert forecast.new_listing_forecast(*tables, crawls_per_week=2).first().expected == pytest.approx(20, abs=2)
 
 
-def test_a_history_shorter_than_the_warm_up_still_gives_a_forecast(spark):
-    assert forecast.new_listing_forecast(*crawl_history(spark, {1: [0, 1]})).count() == 4
+def test_a_history_shorter_than_the_warm_up_gives_a_forecast_that_is_marked(spark):
+    weeks = forecast.new_listing_forecast(*crawl_history(spark, {1: [0, 1]})).collect()
+    assert [row.includes_backlog for row in weeks] == [True] * 4
 
 
 def test_the_forecast_finds_the_rate_behind_backlog_outage_and_an_unfinished_week(spark):
@@ -161,6 +177,7 @@ def test_the_forecast_finds_the_rate_behind_backlog_outage_and_an_unfinished_wee
     weeks = forecast.new_listing_forecast(*tables).orderBy("week_start").collect()
     assert [row.week_start for row in weeks] == [at().date() + timedelta(weeks=week) for week in range(15, 19)]
     assert all(row.expected == pytest.approx(20, abs=1) and 10 < row.low < 17 and 23 < row.high < 32 for row in weeks)
+    assert not any(row.includes_backlog for row in weeks)
     doubled = forecast.new_listing_forecast(*tables, crawls_per_week=4).first()
     assert doubled.expected == pytest.approx(2 * weeks[0].expected)
 
@@ -169,3 +186,10 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     scores = jobs.forecast_backtest(spark, sample_dir).toArrow().to_pandas()
     assert sorted(scores.weeks_ahead) == [1, 2, 3, 4]
     assert scores.mean_error.mean() < scores.naive_error.mean() and scores.coverage.min() >= 0.85
+    assert scores.coverage.mean() <= 0.95
+
+
+def test_changes_in_crawl_effort_do_not_widen_the_range(spark):
+    days = [7 * week + weekday for week in range(15) for weekday in (range(7) if week % 2 else [6])]
+    week = forecast.new_listing_forecast(*crawl_history(spark, {1: days}), crawls_per_week=4).first()
+    assert 28 < week.low < week.expected < week.high < 53
