@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,14 +29,17 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job, in the order of ``JOB_MODULES``."""
-    modules = [import_module(f"lotline.{name}") for name in JOB_MODULES]
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module, in the order of their definition."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job, in the order of ``JOB_MODULES``."""
+    return {name: job for module in JOB_MODULES for name, job in jobs_in(import_module(f"lotline.{module}")).items()}

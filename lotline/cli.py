@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException, PySparkException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from lotline.catalog import Job, all_jobs
-from lotline.operators.layout import Field
+from lotline.operators.layout import Field, LayoutError
 from lotline.session import build_session
 from lotline.sources.csv_folders import write_csv
 from lotline.sources.tables import save_table
@@ -27,10 +27,10 @@ class _AddField(argparse.Action):
 
     def __call__(self, parser, namespace, text, option_string=None):
         name, _, target = text.partition("=")
-        path, _, attribute = target.partition("@")
-        if not name or not path:
+        field = Field.parse(target)
+        if not name or not field.path:
             parser.error(f"--field takes NAME=PATH or NAME=PATH@ATTRIBUTE, not {text!r}")
-        namespace.fields = getattr(namespace, "fields", {}) | {name: Field(path, attribute or None)}
+        namespace.fields = getattr(namespace, "fields", {}) | {name: field}
 
 
 def _positive(kind: type) -> Callable[[str], float]:
@@ -44,12 +44,13 @@ def _positive(kind: type) -> Callable[[str], float]:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """One option per parameter of the job, after those that all jobs have."""
+    command.set_defaults(job=job)
     command.add_argument("--input", required=True, help="folder that holds the input")
     command.add_argument("--output", help="folder for the job's files and its result; without it, rows are shown")
     command.add_argument("--format", choices=RESULT_WRITERS, default="parquet", help="format of <output>/result")
     types = typing.get_type_hints(job)
-    for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("spark", "data_dir", "output_dir"):
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if name == "output_dir":
             continue
         flag = "--" + name.replace("_", "-")
         if name == "fields":
@@ -64,14 +65,16 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, and ``follow`` for live streams."""
-    parser = argparse.ArgumentParser(prog="lotline", description="Real-estate listing jobs on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command for each of some ``jobs``; by default for all, and ``follow`` for live streams."""
+    parser = argparse.ArgumentParser(prog="lotline", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_job_options(commands.add_parser(name, help=summary, description=description), job)
+    if jobs:
+        return parser
 
     follow = commands.add_parser("follow", help="Run a stream on the files that land in a folder.")
     follow.add_argument("stream", choices=STREAMS)
@@ -82,8 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.command]
-    offered = vars(arguments) | {"output_dir": arguments.output}
+    job, offered = arguments.job, vars(arguments) | {"output_dir": arguments.output}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(spark, arguments.input, **options)
     if arguments.output is None:
@@ -101,16 +103,16 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one command. A wrong path or a refused value ends it with one line instead of a stack trace."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.output is None and any(getattr(arguments, name, False) for name in RESUMING_OPTIONS):
         parser.error("going on from an earlier run needs its --output")
     run = _follow if arguments.command == "follow" else _run_job
     try:
         run(build_session(f"lotline {arguments.command}"), arguments)
-    except (AnalysisException, SparkRuntimeException, FileExistsError) as error:
-        if not isinstance(error, FileExistsError) and error.getCondition() not in INPUT_ERRORS:
+    except (AnalysisException, SparkRuntimeException, FileExistsError, LayoutError) as error:
+        if isinstance(error, PySparkException) and error.getCondition() not in INPUT_ERRORS:
             raise
         raise SystemExit(f"lotline {arguments.command}: {error}") from None

@@ -19,12 +19,15 @@ from pyspark.sql.types import StructType
 
 from lotline.operators import markup
 from lotline.operators.layout import SITE_LAYOUT, Field, PageLayout
+from lotline.schemas import CARD_FIELDS, REQUIRED_FIELDS
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
 PageReader = Callable[[markup.Page, str | None], object]
 
+_CARD = ", ".join(["slot: int", "table_no: int", *(f"{name}: string" for name in CARD_FIELDS)])
+
 
 def map_pages(pages: DataFrame, readers: Mapping[str, PageReader]) -> DataFrame:
     """Add one column per reader, keyed ``"<name> <type>"``. All are null where ``html`` is null."""
@@ -64,22 +67,28 @@ def _sort_label_reader(layout: PageLayout) -> PageReader:
     return read
 
 
-def cards_reader(layout: PageLayout) -> PageReader:
-    """Reads a page's cards as tuples of slot, table number and the layout's fields, in reading order."""
-    tables = [markup.compile_path(f"{table}/tbody") for table in layout.tables]
-    slots = [markup.compile_path(f"tr[{slot}]/{layout.card}") for slot in range(1, layout.slots + 1)]
+def card_finder(layout: PageLayout, complete_only: bool = False) -> PageReader:
+    """Finds a page's cards in reading order: each one's element, and a tuple of its slot, table number and fields."""
+    tables = [markup.compile_path(table) for table in layout.tables]
+    slots = [markup.compile_path(layout.card_path(slot)) for slot in range(1, layout.slots + 1)]
     fields = [(markup.compile_path(field.path), field.attribute) for field in layout.fields.values()]
+    required = [index for index, name in enumerate(layout.fields) if complete_only and name in REQUIRED_FIELDS]
 
-    def read(page: markup.Page, url: str | None) -> list[tuple]:
+    def find(page: markup.Page, url: str | None) -> Iterator[tuple]:
         bodies = [page.select(table) for table in tables]
-        return [
-            (slot, table_no, *(markup.read_first(markup.select(card, path), name, url) for path, name in fields))
-            for slot, card_path in enumerate(slots, 1)
-            for table_no, body in enumerate(bodies, 1)
-            if (card := markup.select(body, card_path))
-        ]
+        for slot, card_path in enumerate(slots, 1):
+            for table_no, body in enumerate(bodies, 1):
+                if card := markup.select(body, card_path):
+                    values = [markup.read_first(markup.select(card, path), name, url) for path, name in fields]
+                    if all(values[index] is not None for index in required):
+                        yield card[0], (slot, table_no, *values)
 
-    return read
+    return find
+
+
+def _cards_reader(layout: PageLayout) -> PageReader:
+    find = card_finder(layout)
+    return lambda page, url: [card for _, card in find(page, url)]
 
 
 def extract_fields(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
@@ -107,11 +116,10 @@ def read_result_pages(pages: DataFrame, *parts: str, layout: PageLayout = SITE_L
 
     With ``sort_label`` comes ``is_newest_first``, which is never null.
     """
-    card = ", ".join(["slot: int", "table_no: int", *(f"{name}: string" for name in layout.fields)])
     available = {
         "next_url": ("string", field_reader(Field(layout.next_link, "href"))),
         "sort_label": ("string", _sort_label_reader(layout)),
-        "cards": (f"array<struct<{card}>>", cards_reader(layout)),
+        "cards": (f"array<struct<{_CARD}>>", _cards_reader(layout)),
     }
     parsed = map_pages(pages, {f"{part} {available[part][0]}": available[part][1] for part in parts})
     if "sort_label" in parts:
@@ -133,3 +141,17 @@ def explode_cards(pages: DataFrame, layout: PageLayout = SITE_LAYOUT) -> DataFra
     """One row per card, complete or not: the page's other columns, ``slot``, ``table_no`` and the fields."""
     kept = pages.drop("url", "html").columns
     return read_result_pages(pages, "cards", layout=layout).select(*kept, F.inline("cards"))
+
+
+def read_with_layouts(pages: DataFrame, layouts: Mapping[str, PageLayout]) -> DataFrame:
+    """Add the array ``cards``: per slot and table, the card of the first ``layout`` under which it is complete."""
+    finders = {name: card_finder(layout, complete_only=True) for name, layout in layouts.items()}
+
+    def read(page: markup.Page, url: str | None) -> list[tuple]:
+        by_place = {}
+        for name, find in finders.items():
+            for _, card in find(page, url):
+                by_place.setdefault(card[:2], (*card, name))
+        return list(by_place.values())
+
+    return map_pages(pages, {f"cards array<struct<{_CARD}, layout: string>>": read})

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from lotline.operators.markup import compile_path
 
 SITE_NAME = "ExampleSite"
 
 
+class LayoutError(ValueError):
+    """A page layout cannot be used as it is written."""
+
+
 @dataclass(frozen=True)
 class Field:
     """The text of the first element at ``path``, or its ``attribute``. An ``href`` is made absolute.
@@ -18,6 +24,12 @@ class Field:
     path: str
     attribute: str | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> Field:
+        """A field written as ``path`` or ``path@attribute``."""
+        path, _, attribute = text.partition("@")
+        return cls(path, attribute or None)
+
 
 # The paths of the site's markup: the cell that holds the results, and the fields inside one card.
 _RESULTS = "#listing/table/tbody/tr/td/table/tbody/tr[2]/td"
@@ -37,11 +49,12 @@ _CARD_FIELDS = {
 class PageLayout:
     """The markup of a result page.
 
-    Each of ``tables`` has ``slots`` rows. ``card`` leads from such a row to the card, and the paths
-    of ``fields`` start there.
+    Each of ``tables`` leads to an element whose first ``slots`` children, of the tag ``row``, hold a card each.
+    ``card`` leads from such a row to the card, and the paths of ``fields`` start there.
     """
 
-    tables: tuple[str, ...] = (f"{_RESULTS}/div/div[2]/table[1]", f"{_RESULTS}/div/div[2]/table[3]")
+    tables: Sequence[str] = (f"{_RESULTS}/div/div[2]/table[1]/tbody", f"{_RESULTS}/div/div[2]/table[3]/tbody")
+    row: str = "tr"
     slots: int = 15
     card: str = "td/div.dv-classified-row.dv-classified-row-v2/table/tbody/tr/td[2]/table/tbody"
     fields: Mapping[str, Field] = field(default_factory=_CARD_FIELDS.copy)
@@ -49,6 +62,22 @@ class PageLayout:
     sort_menu: str = "#jumpMenu"
     newest_first_label: str = "Ultimos Publicados (Más Recientes Primeros)"
 
+    def __post_init__(self) -> None:
+        if type(self.slots) is not int or self.slots < 1:
+            raise LayoutError(f"slots must be a positive whole number, not {self.slots!r}.")
+        if isinstance(self.tables, str) or not self.tables:
+            raise LayoutError("tables must be a list of paths.")
+        if list(self.fields) != list(_CARD_FIELDS):
+            raise LayoutError(f"The fields must be {', '.join(_CARD_FIELDS)}.")
+        for path in (*self.tables, self.next_link, self.sort_menu):
+            compile_path(path)
+        for card_field in self.fields.values():
+            compile_path(f"{self.card_path(1)}/{card_field.path}".removesuffix("/"))
+
+    def card_path(self, slot: int) -> str:
+        """The path from a table to the card in one of its slots."""
+        return "/".join([f"{self.row}[{slot}]", self.card]).removesuffix("/")
+
     @property
     def cards_per_page(self) -> int:
         """How many cards a full page shows."""
@@ -56,3 +85,9 @@ class PageLayout:
 
 
 SITE_LAYOUT = PageLayout()
+# The markup that the site has had, oldest first.
+KNOWN_LAYOUTS = {
+    "original": SITE_LAYOUT,
+    "new_class": replace(SITE_LAYOUT, card=SITE_LAYOUT.card.replace("row-v2", "row-v3")),
+    "new_price": replace(SITE_LAYOUT, fields=_CARD_FIELDS | {"price": Field("tr[2]/td[1]/div[2]/span[2]/strong")}),
+}

@@ -45,6 +45,8 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
     "header hr li main menu nav ol p pre section summary table ul".split()
 )
+# Only in these does a slash at the end of a start tag close its element.
+_FOREIGN = ("svg", "math")
 _SECTIONS = ("tbody", "thead", "tfoot")
 _GRID = {"table", *_SECTIONS, "tr"}
 _SCOPES = {"table", "td", "th", "caption"}
@@ -99,7 +101,8 @@ def _parts(token: str) -> tuple:
         value = double_quoted or single_quoted or bare
         attributes.setdefault(key.lower(), _ENTITY.sub(_decode_whole_entity, value) if "&" in value else value)
     shown = _decode(raw_text) if tag in ("title", "textarea") else ""
-    return bool(slash), tag, attributes, shown, () if "id" in attributes else _PLAIN_PARENTS.get(tag, ())
+    plain_in = () if "id" in attributes else _PLAIN_PARENTS.get(tag, ())
+    return bool(slash), tag, attributes, shown, plain_in
 
 
 class Page:
@@ -135,6 +138,8 @@ class Page:
                     stack.append(SubElement(parent, tag, attributes) if attributes else SubElement(parent, tag))
                 elif (element := self._start(tag, attributes)) is not None and raw_text:
                     element.text = raw_text
+                elif token.endswith("/>") and element is stack[-1] and self._depth(_FOREIGN, _INLINE_SCOPES):
+                    stack.pop()
             if text:
                 self._text(text)
 
@@ -182,7 +187,8 @@ class Page:
 
     def _add(self, tag: str, attributes: dict[str, str]) -> Element:
         element, parent = Element(tag, attributes), self._open[-1]
-        if tag in _ALLOWED_IN_GRID or parent.tag not in _GRID:
+        is_hidden_input = tag == "input" and attributes.get("type", "").lower() == "hidden"
+        if tag in _ALLOWED_IN_GRID or parent.tag not in _GRID or is_hidden_input:
             parent.append(element)
         else:
             self._table_parent().insert(-1, element)
@@ -274,16 +280,20 @@ def read_first(elements: list[Element], attribute: str | None, url: str | None)
     return resolve_url(url, value) if attribute == "href" and value is not None else value
 
 
-def flatten(page: Page, url: str | None) -> list[tuple]:
-    """Every link, image text and run of inline text, with the tags and child positions that lead to it."""
-    found, pending = [], [(page.document, (), ())]
+def flatten(page: Page, url: str | None, links_only: Container[Element] = ()) -> list[tuple]:
+    """Every link, image text and run of inline text, with the tags and child positions that lead to it.
+
+    Of the elements in ``links_only`` there are just the links, and the last item of a row says if it is one of those.
+    """
+    found, pending = [], [(page.document, (), (), False)]
     while pending:
-        element, tags, places = pending.pop()
-        is_inline = not any(child.tag in _INLINE_SCOPES or child.tag in _GRID for child in element)
-        for attribute in ("href", "alt", None) if is_inline and len(tags) > 2 else ("href", "alt"):
+        element, tags, places, is_skipped = pending.pop()
+        is_skipped = is_skipped or element in links_only
+        is_inline = len(tags) > 2 and not any(child.tag in _INLINE_SCOPES or child.tag in _GRID for child in element)
+        for attribute in ("href",) if is_skipped else ("href", "alt", None) if is_inline else ("href", "alt"):
             if (value := read_first([element], attribute, url)) is not None:
-                found.append((tags, places, attribute, value))
-        pending += [(child, (*tags, child.tag), (*places, place)) for place, child in enumerate(element, 1)]
+                found.append((tags, places, attribute, value, is_skipped))
+        pending += [(child, (*tags, child.tag), (*places, place), is_skipped) for place, child in enumerate(element, 1)]
     return found
 
 

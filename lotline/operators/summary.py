@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.prices import mean_amount, parse_price
+from lotline.functions.prices import mean_amount, parse_price, ratio
+from lotline.operators.columns import with_parsed
 from lotline.operators.ordering import sort_and_number
 
 
@@ -28,6 +29,32 @@ def city_summary(listings: DataFrame, by: str = "City", within: Sequence[str] =
     )
 
 
+def city_totals(listings: DataFrame, within: Sequence[str], strict: bool = False) -> DataFrame:
+    """Counts and sums per ``City`` and ``within``, from which several reports can be drawn without the listings.
+
+    Prices in words are counted in ``invalid_prices``, in a row for each such text, which is the ``example``.
+    """
+    parsed = with_parsed(listings, amount=parse_price(F.col("Price"), strict))
+    example = F.when(F.col("amount").isNull() & (F.col("Price") != ""), F.col("Price"))
+    return (
+        parsed.withColumn("example", example)
+        .groupBy(*within, "City", "example")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count("amount").alias("amounts"),
+            F.sum("amount").alias("total"),
+            F.count("example").alias("invalid_prices"),
+        )
+    )
+
+
+def summary_of_totals(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The ``city_summary`` of the listings behind some ``city_totals``."""
+    average = ratio(F.sum("total"), F.sum("amounts")).alias("average_price")
+    cities = totals.where(F.col("City") != "").groupBy(*within, "City")
+    return cities.agg(F.sum("listings").alias("properties_sold"), average)
+
+
 def listings_per_city(listings: DataFrame) -> DataFrame:
     """The data of the listing count chart. Prices are not parsed."""
     return city_summary(listings).select("City", "properties_sold")

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.functions.prices import is_invalid_price
 from lotline.operators import summary
 from lotline.operators.crawls import DEFAULT_PAGE_LIMIT
-from lotline.operators.layout import SITE_NAME
+from lotline.operators.layout import SITE_LAYOUT, SITE_NAME, PageLayout
 from lotline.operators.sightings import cities_and_prices
-from lotline.operators.skew import HotKeys, join_lookup, latest_per
+from lotline.operators.skew import join_lookup, latest_per, may_be_among
 from lotline.plans.scrape import scrape_listings
 from lotline.schemas import CRAWL_ORDER, LISTING_COLUMNS, POSITION
 from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_exports import CLEANED, fitting_records, misfit_records, split_exports
-from lotline.sources.csv_folders import read_listings_csv, read_saved_listings, write_csv
-from lotline.sources.tables import read_captures, read_cards, read_crawls, read_exports, save_table
-
-# Parsing one page takes about as long as handling this many cards.
-CARDS_PER_PARSED_PAGE = 200
+from lotline.sources.csv_folders import read_csv_records, read_saved_listings, write_csv
+from lotline.sources.layout_files import read_layout
+from lotline.sources.tables import read_captures, read_cards, read_crawls, read_exports, read_table, save_table
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +36,20 @@ def average_price_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.sort_by_city(summary.average_price_per_city(cities_and_prices(read_cards(spark, data_dir))))
 
 
-def csv_folder_city_summary(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def csv_folder_city_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Report count and mean price per city from a CSV file of cleaned listings, or a folder of them.
 
+    Each file's columns are found by its own header, and records of another width go to ``quarantine``.
     In strict mode a price in words stops the report; otherwise it counts as no price.
     """
-    return summary.sort_by_city(summary.city_summary(read_listings_csv(spark, data_dir), strict=strict))
+    records = read_csv_records(spark, data_dir)
+    misfit_file = F.when(F.col("misfit").isNotNull(), F.col("file"))
+    totals = materialize(summary.city_totals(records.withColumn("file", misfit_file), ["file", "misfit"], strict))
+    misfits = totals.dropna(subset="misfit").select("file", "misfit", "listings").toDF("file", "record", "copies")
+    save_table(misfits, f"{output_folder(spark, output_dir, 'dashboard')}/quarantine")
+    return summary.sort_by_city(summary.summary_of_totals(totals.where(F.col("misfit").isNull())))
 
 
 def city_dashboard_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,19 +66,19 @@ def report_exports(exports: DataFrame, folder: str) -> DataFrame:
     One price in words refuses its whole file, which is listed in ``refused_files``. Records of the
     wrong width go to ``quarantine`` and do not affect their file.
     """
-    records = split_exports(exports, CLEANED).select("export_id", "record_no", "City", "Price", "misfit")
-    records = materialize(records)
-    save_table(misfit_records(records), f"{folder}/quarantine")
+    records = split_exports(exports, CLEANED)
+    records = records.withColumn("record_no", F.when(F.col("misfit").isNotNull(), F.col("record_no")))
+    # A file is one row of the input, so its window here is no larger than what one task has just parsed.
+    is_refused = F.max("invalid_prices").over(Window.partitionBy("export_id", F.col("misfit").isNull())) > 0
+    totals = summary.city_totals(records, ["export_id", "record_no", "misfit"])
+    totals = materialize(totals.withColumn("is_refused", is_refused))
+    save_table(misfit_records(totals), f"{folder}/quarantine")
 
-    listings = fitting_records(records)
-    refused = (
-        listings.where(is_invalid_price(F.col("Price")))
-        .groupBy("export_id")
-        .agg(F.count("*").alias("invalid_prices"), F.min("Price").alias("example"))
-    )
-    accepted = join_lookup(listings, save_table(refused, f"{folder}/refused_files"), ["export_id"], "left_anti")
-    report = save_table(summary.sort_by_city(summary.city_summary(accepted)), f"{folder}/city_summary")
-    return summary.sort_by_city(report)
+    refused = fitting_records(totals).where("is_refused").groupBy("export_id")
+    reasons = refused.agg(F.sum("invalid_prices").alias("invalid_prices"), F.min("example").alias("example"))
+    save_table(reasons, f"{folder}/refused_files")
+    report = summary.summary_of_totals(fitting_records(totals).where(~F.col("is_refused")))
+    return summary.sort_by_city(save_table(summary.sort_by_city(report), f"{folder}/city_summary"))
 
 
 def pages_to_city_dashboard(
@@ -81,6 +88,7 @@ def pages_to_city_dashboard(
     max_pages: int = DEFAULT_PAGE_LIMIT,
     site_name: str = SITE_NAME,
     report_only: bool = False,
+    layout_file: str | None = None,
 ) -> DataFrame:
     """Save each search's latest listings as CSV, and report count and mean price per search and city.
 
@@ -91,36 +99,48 @@ def pages_to_city_dashboard(
         raise ValueError("report_only needs the output_dir of an earlier run.")
     folder = output_folder(spark, output_dir, "dashboard")
     if not report_only:
-        captures, crawls = read_captures(spark, data_dir), read_crawls(spark, data_dir)
-        listings = latest_search_listings(captures, crawls, max_pages, site_name)
+        layout, captures = read_layout(spark, layout_file), read_captures(spark, data_dir)
+        crawl_ids = read_table(spark, data_dir, "result_pages").select("crawl_id").distinct()
+        captured = read_crawls(spark, data_dir).select("search_id", *CRAWL_ORDER).join(crawl_ids, "crawl_id")
+        listings = latest_search_listings(
+            captured, lambda chosen: scrape_crawls(captures, chosen, max_pages, site_name, layout)
+        )
         # A search keeps the first pages of a single crawl, so its listings make one small file.
         in_order = listings.repartition("search_id").sortWithinPartitions("search_id", *POSITION)
         write_csv(in_order.select(*LISTING_COLUMNS, "crawl_id", "search_id"), f"{folder}/searches_csv", ["search_id"])
     return report_saved_searches(spark, folder)
 
 
-def latest_search_listings(captures: DataFrame, crawls: DataFrame, max_pages: int, site_name: str) -> DataFrame:
-    """The listings, with ``search_id``, of each search's latest crawl that yields any.
+def scrape_crawls(
+    captures: DataFrame,
+    crawls: DataFrame,
+    max_pages: int = DEFAULT_PAGE_LIMIT,
+    site_name: str = SITE_NAME,
+    layout: PageLayout = SITE_LAYOUT,
+) -> DataFrame:
+    """The listings of some ``crawls``, with the columns of those.
 
-    Parsing is the main cost and most crawls are superseded. So each search's latest captured crawl is
-    parsed first, and earlier ones only for the searches in which that gave nothing. The lists of crawls are
-    stored, so that Spark knows when they are small enough to spare the pages a shuffle.
+    A filter of bounded size stops the other crawls' pages in the scan, and the exact join comes after
+    extraction, so no HTML is shuffled however many crawls there are.
     """
-    hot_crawls = HotKeys.find(captures, ["crawl_id"], row_cost=CARDS_PER_PARSED_PAGE)
-    captured = crawls.select("search_id", *CRAWL_ORDER).join(captures.select("crawl_id").distinct(), "crawl_id")
+    pages = captures.where(may_be_among(crawls.select("crawl_id")))
+    return scrape_listings(pages, max_pages, site_name, layout).join(crawls, "crawl_id")
 
-    def scrape(chosen: DataFrame) -> DataFrame:
-        pages = hot_crawls.join(captures, chosen.select("crawl_id"), "left_semi")
-        return materialize(scrape_listings(pages, max_pages, site_name).join(chosen, "crawl_id"))
 
+def latest_search_listings(captured: DataFrame, scrape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The listings of each search's latest crawl that yields any, among the ``captured`` crawls.
+
+    Parsing is the main cost and most crawls are superseded. So each search's latest crawl is parsed first,
+    and earlier ones only for the searches in which that gave nothing.
+    """
     newest = materialize_as_table(latest_per(captured, ["search_id"], CRAWL_ORDER, CRAWL_ORDER))
-    from_newest = scrape(newest)
+    from_newest = materialize(scrape(newest))
     failed = newest.join(from_newest, "search_id", "left_anti").select("search_id", F.col("crawl_id").alias("tried"))
     if failed.isEmpty():
         return from_newest
 
     earlier = join_lookup(captured, failed, ["search_id"]).where(F.col("crawl_id") != F.col("tried"))
-    from_earlier = scrape(materialize_as_table(earlier.drop("tried")))
+    from_earlier = materialize(scrape(materialize_as_table(earlier.drop("tried"))))
     best = latest_per(from_earlier, ["search_id"], CRAWL_ORDER, ["crawl_id"])
     return from_newest.unionByName(from_earlier.join(best, "crawl_id", "left_semi"))
 
@@ -128,9 +148,9 @@ def latest_search_listings(captures: DataFrame, crawls: DataFrame, max_pages: in
 def report_saved_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Summarize ``searches_csv`` into ``search_summary``; ``invalid_prices`` counts the prices in words."""
     listings = read_saved_listings(spark, f"{folder}/searches_csv", ["crawl_id bigint", "search_id bigint"])
-    listings = materialize(listings.select("search_id", "crawl_id", "City", "Price"))
-    invalid = listings.groupBy("search_id").agg(F.count_if(is_invalid_price(F.col("Price"))).alias("invalid_prices"))
+    totals = materialize(summary.city_totals(listings, ["search_id", "crawl_id"]))
+    invalid = totals.groupBy("search_id").agg(F.sum("invalid_prices").alias("invalid_prices"))
     save_table(invalid, f"{folder}/invalid_prices")
-    report = summary.city_summary(listings, within=["search_id", "crawl_id"])
+    report = summary.summary_of_totals(totals, ["search_id", "crawl_id"])
     columns = ["search_id", "City", "crawl_id", "properties_sold", "average_price"]
     return save_table(report.select(columns), f"{folder}/search_summary")

@@ -13,8 +13,9 @@ from lotline.operators.crawls import PAGE, cards_of
 from lotline.operators.extract import read_result_pages
 from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import append_listings, cards_to_listings, clean_listings
-from lotline.operators.skew import latest_per
+from lotline.operators.skew import join_short_list, latest_per
 from lotline.schemas import CAPTURE_ORDER, CARD_FIELDS, LISTING_COLUMNS
+from lotline.session import materialize_as_table
 from lotline.sources.csv_exports import CLEANED, INDEXED, RAW, conform_legacy, fitting_records, split_exports
 from lotline.sources.json_records import parse_records
 from lotline.sources.tables import read_captures, read_cards, read_exports, read_table
@@ -34,7 +35,10 @@ def _from_records(records: DataFrame, site_name: str) -> DataFrame:
 
 
 def _from_exports(exports: DataFrame, site_name: str) -> DataFrame:
-    files = exports.select("crawl_id", "content")
+    digests = exports.select("export_id", "crawl_id", F.sha2("content", 256).alias("digest"))
+    originals = digests.groupBy("crawl_id", "digest").agg(F.min("export_id").alias("export_id"))
+    copies = materialize_as_table(exports.select("export_id").join(originals, "export_id", "left_anti"))
+    files = join_short_list(exports, copies, ["export_id"], "left_anti").select("crawl_id", "content")
     raw, cleaned = (fitting_records(split_exports(files, *layouts)) for layouts in ([RAW], [CLEANED, INDEXED]))
     return append_listings(clean_listings(raw, site_name), conform_legacy(cleaned))
 
@@ -42,8 +46,8 @@ def _from_exports(exports: DataFrame, site_name: str) -> DataFrame:
 def all_delivered_listings(spark: SparkSession, data_dir: str, site_name: str = SITE_NAME) -> DataFrame:
     """Gather the cleaned listings of all crawls in one table, whatever form each delivered in.
 
-    Rows that were delivered twice count once, and of a page only its latest capture. A listing
-    that several crawls saw has a row for each.
+    Rows that were delivered twice count once, as does a file that one crawl saved twice, and of a page only
+    its latest capture. A listing that several crawls saw has a row for each.
     """
     forms = {
         "cards": _from_cards(read_cards(spark, data_dir), site_name),

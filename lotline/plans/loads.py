@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotline.operators.extract import next_page_link
 from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import clean_listings
+from lotline.schemas import RAW_COLUMNS
 from lotline.session import materialize, output_folder
 from lotline.sources.csv_exports import (
     INDEXED,
@@ -18,7 +19,7 @@ from lotline.sources.csv_exports import (
     split_exports,
 )
 from lotline.sources.csv_folders import write_listings_csv
-from lotline.sources.json_records import parse_records
+from lotline.sources.json_records import parse_records, read_record_lines
 from lotline.sources.page_files import read_html_folder
 from lotline.sources.small_files import pack_into_table
 from lotline.sources.tables import read_exports, read_table, save_table, table_path
@@ -97,3 +98,17 @@ def csv_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return exports.select(
         "crawl_id", "file_name", F.char_length("content").alias("chars"), F.sha2("content", 256).alias("sha256")
     )
+
+
+def jsonl_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a file or folder of JSON lines as ``raw_listings``; unreadable lines go whole to ``quarantine``.
+
+    Returns every line that is not blank, with its ``status``. The quarantine also names each line's file.
+    """
+    folder, is_readable = output_folder(spark, output_dir, "lines"), F.col("is_readable")
+    bad = {"file": F.when(~is_readable, F.col("file")), "bad_line": F.when(~is_readable, F.col("payload"))}
+    lines = materialize(read_record_lines(spark, data_dir).withColumns(bad).drop("payload"))
+    save_table(lines.where(is_readable).select("crawl_id", *RAW_COLUMNS), f"{folder}/raw_listings")
+    save_table(lines.where(~is_readable).select("crawl_id", *bad), f"{folder}/quarantine")
+    status = F.when(is_readable, "ok").otherwise("unreadable").alias("status")
+    return lines.select("crawl_id", status, *RAW_COLUMNS, "bad_line")

@@ -15,6 +15,7 @@ from lotline.functions.times import seconds_between
 from lotline.operators import extract
 from lotline.operators.layout import Field
 from lotline.schemas import CAPTURED_PAGE
+from lotline.sources.layout_files import read_layout
 from lotline.sources.tables import read_captures, read_probes, read_table, spread
 
 ARTICLE_FIELDS = {
@@ -25,9 +26,10 @@ ARTICLE_FIELDS = {
 }
 
 
-def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def explode_cards(spark: SparkSession, data_dir: str, layout_file: str | None = None) -> DataFrame:
     """Turn every captured result page into its cards, incomplete ones included."""
-    return extract.explode_cards(read_captures(spark, data_dir).select(*CAPTURED_PAGE)).distinct()
+    layout = read_layout(spark, layout_file)
+    return extract.explode_cards(read_captures(spark, data_dir).select(*CAPTURED_PAGE), layout).distinct()
 
 
 def extract_page_fields(spark: SparkSession, data_dir: str, fields: Mapping[str, Field] = ARTICLE_FIELDS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Turning the first pages of each crawl into saved listings."""
+"""Turning captured pages into saved listings.
+
+A ``layout_file`` describes markup other than the site's original; see ``lotline.sources.layout_files``.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.brokers import NO_BROKER
-from lotline.operators.crawls import DEFAULT_PAGE_LIMIT, cards_of, crawled_pages
-from lotline.operators.layout import SITE_LAYOUT, SITE_NAME
+from lotline.operators.crawls import DEFAULT_PAGE_LIMIT, PAGE, cards_of, crawled_pages
+from lotline.operators.extract import read_with_layouts
+from lotline.operators.layout import KNOWN_LAYOUTS, SITE_LAYOUT, SITE_NAME, PageLayout
 from lotline.operators.listings import as_listing_columns, cards_to_listings, count_complete, to_raw_listings
-from lotline.session import materialize, output_folder
+from lotline.schemas import CAPTURED_PAGE
+from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_folders import write_listings_csv
+from lotline.sources.layout_files import read_layout, read_layouts
 from lotline.sources.tables import read_captures, save_table
 
 SNAPSHOT_COLUMNS = ("Type", "Broker", "Title", "Rooms", "Price", "Location", "Link")
 
 
-def scrape_listings(captures: DataFrame, max_pages: int = DEFAULT_PAGE_LIMIT, site_name: str = SITE_NAME) -> DataFrame:
+def scrape_listings(
+    captures: DataFrame,
+    max_pages: int = DEFAULT_PAGE_LIMIT,
+    site_name: str = SITE_NAME,
+    layout: PageLayout = SITE_LAYOUT,
+) -> DataFrame:
     """The cleaned listings, with their position, on each crawl's first newest-first pages."""
-    return cards_to_listings(cards_of(crawled_pages(captures, max_pages, newest_first_only=True)), site_name)
+    pages = crawled_pages(captures, max_pages, newest_first_only=True, layout=layout)
+    return cards_to_listings(cards_of(pages), site_name)
 
 
 def scrape_to_clean_csv(
@@ -27,29 +39,61 @@ def scrape_to_clean_csv(
     output_dir: str | None = None,
     max_pages: int = DEFAULT_PAGE_LIMIT,
     site_name: str = SITE_NAME,
+    layout_file: str | None = None,
 ) -> DataFrame:
     """Turn each crawl's first newest-first result pages into cleaned listings and save them as CSV.
 
     The files in ``listings_csv`` have the eleven listing columns; the result also has the position.
     """
-    listings = materialize(scrape_listings(read_captures(spark, data_dir), max_pages, site_name))
+    layout = read_layout(spark, layout_file)
+    listings = materialize(scrape_listings(read_captures(spark, data_dir), max_pages, site_name, layout))
     write_listings_csv(listings, f"{output_folder(spark, output_dir, 'scrape')}/listings_csv")
     return listings
 
 
 def scrape_to_raw_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_pages: int = DEFAULT_PAGE_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_pages: int = DEFAULT_PAGE_LIMIT,
+    layout_file: str | None = None,
 ) -> DataFrame:
     """Save the six basic fields of the cards on each crawl's first pages as CSV, uncleaned.
 
     Pages count whatever their sort order. The files go to ``raw_listings_csv``.
     """
-    cards = cards_of(crawled_pages(read_captures(spark, data_dir), max_pages))
+    cards = cards_of(crawled_pages(read_captures(spark, data_dir), max_pages, layout=read_layout(spark, layout_file)))
     listings = materialize(to_raw_listings(cards, basic=True))
     write_listings_csv(listings, f"{output_folder(spark, output_dir, 'scrape')}/raw_listings_csv")
     return listings
 
 
+def scrape_with_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout_file: str | None = None,
+    site_name: str = SITE_NAME,
+) -> DataFrame:
+    """Scrape an archive that spans changes of markup: each card is read by the first layout that finds it complete.
+
+    Without a ``layout_file``, the layouts are those that the site is known to have had. Writes ``listings``,
+    ``listings_per_layout``, and ``unread_captures``: those from which no layout reads a card.
+    """
+    layouts = read_layouts(spark, layout_file) if layout_file else KNOWN_LAYOUTS
+    folder = output_folder(spark, output_dir, "scrape")
+    pages = read_with_layouts(read_captures(spark, data_dir).select(*CAPTURED_PAGE), layouts)
+    pages = materialize_as_table(pages.drop("url").distinct())
+    save_table(pages.where(count_complete(F.col("cards")) == 0).drop("cards"), f"{folder}/unread_captures")
+
+    cards = pages.select("capture_id", *PAGE, F.inline("cards"))
+    listings = save_table(cards_to_listings(cards, site_name), f"{folder}/listings")
+    counts = [F.struct(F.lit(name), F.count_if(F.col("layout") == name)) for name in layouts]
+    report = listings.agg(F.array(*counts).alias("counts")).select(F.inline("counts").alias("layout", "listings"))
+    save_table(report, f"{folder}/listings_per_layout")
+    return listings
+
+
 def first_page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each crawl's first page strictly: all thirty cards, or none.
 

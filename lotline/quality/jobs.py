@@ -8,6 +8,8 @@ from lotline.operators.crawls import DEFAULT_PAGE_LIMIT
 from lotline.quality import cities, crawls, deliveries, drift, fields, recovery
 from lotline.schemas import DELIVERY_TABLES, POSITION
 from lotline.session import output_folder
+from lotline.sources.folders import replacing_writer
+from lotline.sources.layout_files import read_layout
 from lotline.sources.tables import (
     read_captures,
     read_cards,
@@ -71,13 +73,18 @@ def layout_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.layout_drift_by_day(read_captures(spark, data_dir))
 
 
-def recover_drifted_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def recover_drifted_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout_file: str | None = None
+) -> DataFrame:
     """Recover the cards skipped after a markup change, learning the new field paths from known listings.
 
-    The paths and the evidence for them go to ``learned_paths``, ready for an updated page layout.
+    The paths and the evidence for them go to ``learned_paths``, and to ``layouts`` as ``scrape_with_layouts``
+    takes them. ``layout_file`` is the layout in use so far, if that is not the site's original.
     """
-    found = recovery.recover_drifted_cards(read_captures(spark, data_dir), read_cards(spark, data_dir))
-    save_table(found.learned_paths, f"{output_folder(spark, output_dir, 'recovery')}/learned_paths")
+    layout, folder = read_layout(spark, layout_file), output_folder(spark, output_dir, "recovery")
+    found = recovery.recover_drifted_cards(read_captures(spark, data_dir), read_cards(spark, data_dir), layout)
+    save_table(found.learned_paths, f"{folder}/learned_paths")
+    replacing_writer(found.layouts, f"{folder}/layouts").json(f"{folder}/layouts")
     return found.cards
 
 

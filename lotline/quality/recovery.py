@@ -1,31 +1,32 @@
 """Recovering cards from pages whose markup has changed, by learning where the fields went.
 
-Pages that give no complete card are flattened to rows of path and value. From there on all is joins
-and counts:
+Pages that link to an ad for which they give no complete card are flattened to rows of path and value.
+From there on all is joins and counts:
 
 1. Links to ads repeat once per card, so the step of their path that varies most is the slot.
-2. Pages whose cards have the same paths share a template.
+2. Pages whose skipped cards have the same paths share a template, with its own number of slots.
 3. Many of the ads are known from other crawls. Per template, the path that shows the known value
    of a field for the most ads is that field's new path.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.functions.links import listing_id_of
+from lotline.functions.links import LISTING_ID, listing_id_of
 from lotline.functions.text import strip_text
 from lotline.operators import markup
 from lotline.operators.columns import with_parsed
-from lotline.operators.extract import cards_reader, map_pages
+from lotline.operators.extract import card_finder, map_pages
 from lotline.operators.layout import SITE_LAYOUT, Field, PageLayout
 from lotline.operators.listings import keep_complete_cards
 from lotline.operators.sightings import latest_cards
 from lotline.operators.skew import join_large, join_lookup, latest_per
-from lotline.schemas import CARD_FIELDS, REQUIRED_FIELDS
+from lotline.schemas import CARD_FIELDS
 from lotline.session import materialize
 
 # A path is believed once this many different ads confirm it, and at least this share of those compared.
@@ -36,28 +37,54 @@ _CAPTURE = ("capture_id", "crawl_id", "page_no")
 
 
 class Recovery(NamedTuple):
-    """The recovered cards, and the ``learned_paths`` of each template with the evidence for them."""
+    """The recovered cards, the ``learned_paths`` with their evidence, and those as the rows of a ``layouts`` file."""
 
     cards: DataFrame
     learned_paths: DataFrame
+    layouts: DataFrame
 
 
 def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: PageLayout = SITE_LAYOUT) -> Recovery:
-    """The complete cards on captures where ``layout`` finds none, with the columns of extracted cards.
+    """The complete cards that ``layout`` misses, decided card by card, with the columns of extracted cards.
 
     A field without enough evidence is looked for where ``layout`` has it, whatever the classes now are.
     """
-    slots = materialize(_slots(_barren_page_values(captures, layout)).where(F.col("slot") <= layout.slots))
+    every_slot = materialize(_slots(_unread_values(captures, layout)))
+    slots = every_slot.where(~F.col("is_extracted"))
     slots = materialize(join_large(slots, _templates(slots), ["capture_id"]))
     learned = materialize(_learn_paths(slots, known_cards))
 
     paths = learned.groupBy("template").agg(_map_of("field", "path").alias("paths"))
-    fields = [
-        F.col("values")[F.coalesce(F.col("paths")[name], F.lit(_usual_path(layout, field)))].alias(name)
-        for name, field in layout.fields.items()
-    ]
-    cards = join_lookup(slots, paths, ["template"], "left").select(*_CAPTURE, "slot", "table_no", *fields, "template")
-    return Recovery(keep_complete_cards(cards), learned)
+    fields = F.struct(
+        *(
+            F.coalesce(F.col("paths")[name], F.lit(_usual_path(layout, field))).alias(name)
+            for name, field in layout.fields.items()
+        )
+    )
+    templates = _slot_counts(slots, layout).join(paths, "template", "left")
+    templates = materialize(templates.select("template", "slots", fields.alias("fields")))
+    values = [F.col("values")[F.col("fields")[name]].alias(name) for name in layout.fields]
+    placed = join_lookup(slots, templates, ["template"]).where(F.col("slot") <= F.col("slots"))
+    cards = keep_complete_cards(placed.select("*", *values))
+    return Recovery(cards.select(*_CAPTURE, "slot", "table_no", *layout.fields, "template"), learned, _layouts(cards))
+
+
+def _slot_counts(slots: DataFrame, layout: PageLayout) -> DataFrame:
+    """Each template's number of ``slots``: the usual length of its tables that are full by the old count.
+
+    Where only rows below the old tables' last slot were skipped, ``layout`` leaves those out on purpose.
+    """
+    has_changed = F.bool_or((F.col("slot") <= layout.slots) | (F.size("tables") != len(layout.tables)))
+    tables = slots.groupBy("template", "capture_id", "table_no", "last_slot").agg(has_changed.alias("has_changed"))
+    usual = F.ceil(F.median(F.when(F.col("has_changed") & (F.col("last_slot") >= layout.slots), F.col("last_slot"))))
+    return tables.groupBy("template").agg(F.coalesce(usual, F.lit(layout.slots)).alias("slots"))
+
+
+def _layouts(cards: DataFrame) -> DataFrame:
+    """One row per distinct way in which cards were recovered, in the form of ``sources.layout_files``."""
+    entries = ("tables", "row", "slots", "fields")
+    name = F.concat(F.lit("learned_"), F.hex(F.xxhash64(*entries)))
+    return cards.select(name.alias("name"), *entries, F.lit("").alias("card")).distinct()
 
 
 def _map_of(key: Column | str, value: str) -> Column:
@@ -65,16 +92,21 @@ def _map_of(key: Column | str, value: str) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
-def _barren_page_values(captures: DataFrame, layout: PageLayout) -> DataFrame:
-    """One row per value on each capture that gives no complete card; links to ads have a ``listing_id``."""
-    read_cards = cards_reader(layout)
-    required = [2 + list(layout.fields).index(name) for name in REQUIRED_FIELDS]
+def _unread_values(captures: DataFrame, layout: PageLayout) -> DataFrame:
+    """One row per value on each capture that has room for more cards and links to an ad outside its complete ones.
+
+    Of the complete cards there are only the links, marked ``is_extracted``. Links to ads have a ``listing_id``.
+    """
+    find_cards, full, ad_number = card_finder(layout, complete_only=True), layout.cards_per_page, re.compile(LISTING_ID)
 
     def read(page: markup.Page, url: str | None) -> list[tuple] | None:
-        is_fine = any(all(card[index] is not None for index in required) for card in read_cards(page, url))
-        return None if is_fine else markup.flatten(page, url)
+        extracted = {element for element, _ in find_cards(page, url)}
+        other_links = set(page.document.iter("a")).difference(*(element.iter("a") for element in extracted))
+        has_unread_ad = any(any(ad_number.findall(link.get("href", ""))[:1]) for link in other_links)
+        return markup.flatten(page, url, extracted) if has_unread_ad and len(extracted) < full else None
 
-    column = "values array<struct<tags: array<string>, places: array<int>, attribute: string, value: string>>"
+    column = """values array<struct<
+        tags: array<string>, places: array<int>, attribute: string, value: string, is_extracted: boolean>>"""
     pages = map_pages(captures.select(*_CAPTURE, "url", "html"), {column: read}).dropna(subset="values").distinct()
     values = materialize(pages).select(*_CAPTURE, F.inline("values"))
     return with_parsed(values, listing_id=F.when(F.col("attribute") == "href", listing_id_of(F.col("value"))))
@@ -91,20 +123,29 @@ def _slots(values: DataFrame) -> DataFrame:
 
     steps = F.zip_with("tags", "places", lambda tag, place: F.concat(tag, F.lit("["), place, F.lit("]")))
     path = F.concat_ws("@", F.array_join(F.slice(steps, depth + 1, F.size("tags")), "/"), "attribute")
+    table = F.struct(F.slice("places", 1, depth - 1), F.array_join(F.slice(steps, 1, depth - 1), "/").alias("path"))
     slots = (
         join_large(values, frames, ["capture_id"])
         .where(F.slice("tags", 1, depth) == F.col("frame"))
-        .groupBy(*_CAPTURE, F.slice("places", 1, depth - 1).alias("table"), F.element_at("places", depth).alias("slot"))
+        .groupBy(
+            *_CAPTURE,
+            table.alias("table"),
+            F.element_at("frame", -1).alias("row"),
+            F.element_at("places", depth).alias("slot"),
+        )
         .agg(
             F.min("listing_id").alias("listing_id"),
+            F.max("is_extracted").alias("is_extracted"),
             _map_of(path, "value").alias("values"),
         )
     )
+    page, slot_of_ad = Window.partitionBy("capture_id"), F.when(F.col("listing_id").isNotNull(), F.col("slot"))
     return (
-        slots.withColumn("ads", F.count("listing_id").over(Window.partitionBy("capture_id", "table")))
-        .where(F.col("ads") > 0)
-        .withColumn("table_no", F.dense_rank().over(Window.partitionBy("capture_id").orderBy("table")))
-        .drop("table", "ads")
+        slots.withColumn("last_slot", F.max(slot_of_ad).over(Window.partitionBy("capture_id", "table")))
+        .dropna(subset="last_slot")
+        .withColumn("table_no", F.dense_rank().over(page.orderBy("table")))
+        .withColumn("tables", F.sort_array(F.collect_set("table").over(page))["path"])
+        .drop("table")
     )
 
 

@@ -16,7 +16,7 @@ from lotline.functions.rooms import fill_room_counts
 from lotline.functions.text import empty_to_null, first_match, strip_text
 from lotline.operators.columns import with_parsed
 from lotline.schemas import COUNT_COLUMNS, LISTING_COLUMNS
-from lotline.sources.small_files import read_whole_files
+from lotline.sources.small_files import crawl_of_file, read_whole_files
 
 INDEXED, CLEANED, RAW = "indexed", "cleaned", "raw"
 
@@ -36,7 +36,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     files = read_whole_files(spark, path, "*.csv")
     return files.select(
         F.xxhash64("_metadata.file_path").alias("export_id"),
-        first_match(F.col("_metadata.file_path"), "/crawl_id=(-?[0-9]+)/").cast("bigint").alias("crawl_id"),
+        crawl_of_file(F.col("_metadata.file_path")),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("content"),
         "_metadata.file_name",
@@ -53,6 +53,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(unescaped, trailing)).otherwise(field)
 
 
+def header_names(text: Column) -> Column:
+    """The fields of the first record in a text."""
+    return F.transform(_fields(F.regexp_extract(text, _RECORD, 0)), _unquote)
+
+
 def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
     """One row per record of every file, or of the files in the given ``layouts``.
 
@@ -61,8 +66,7 @@ def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
     Only an empty field is null, and a column that the file lacks.
     """
     content = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
-    header = F.transform(_fields(F.regexp_extract("content", _RECORD, 0)), _unquote)
-    files = with_parsed(exports.withColumn("content", content), header=header)
+    files = with_parsed(exports.withColumn("content", content), header=header_names(F.col("content")))
     files = files.withColumn("layout", _layout_of(F.col("header")))
     if layouts:
         files = files.where(F.col("layout").isin(*layouts))

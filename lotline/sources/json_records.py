@@ -2,33 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.columns import with_parsed
 from lotline.schemas import RAW_COLUMNS
+from lotline.sources.small_files import crawl_of_file, read_text_files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
+_FRACTION = "-?[0-9]+[.eE][0-9eE+-]+"
+
+
+def _as_written(value: Column, key: str) -> Column:
+    """Spark prints a number with a fraction anew, 12345678.90 as 1.23456789E7. This finds it in the line again."""
+    written = F.regexp_extract_all("payload", F.lit(rf'"{key}"\s*:\s*({_FRACTION})'), 1)
+    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.when(value.rlike(rf"\A{_FRACTION}\z"), F.try_element_at(same, F.lit(-1))), value)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the raw listing columns from ``payload``, and ``is_readable``: whether it is one whole JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. The line is therefore parsed
-    as the first of two array items, and is whole only if the parser arrives at the second.
+    Spark's parser stops after the first value and ignores what follows. The line is therefore parsed as the first
+    of two array items, and is whole only if the second follows it: the line's own hash, which it cannot hold.
+    The columns of an unreadable line are null.
     """
     item = ", ".join(f"{name}: string" for name in (*RAW_COLUMNS, _END_MARK))
-    pair = F.concat(F.lit("["), "payload", F.lit(f', {{"{_END_MARK}": ""}}]'))
+    mark = F.xxhash64("payload").cast("string")
+    pair = F.concat(F.lit("["), "payload", F.lit(f', {{"{_END_MARK}": "'), mark, F.lit('"}]'))
     parsed = with_parsed(records, _pair=F.from_json(pair, f"array<struct<{item}>>", _STRICT_JSON))
-    record, end = F.get("_pair", 0), F.get("_pair", 1)
-    readable = record.isNotNull() & end[_END_MARK].isNotNull()
-    return parsed.select(
-        *records.columns, *(record[name].alias(name) for name in RAW_COLUMNS), readable.alias("is_readable")
-    )
+    parsed = with_parsed(parsed, _record=F.when(F.get("_pair", 1)[_END_MARK] == mark, F.get("_pair", 0)))
+    values = [_as_written(F.col("_record")[name], name).alias(name) for name in RAW_COLUMNS]
+    return parsed.select(*records.columns, *values, F.col("_record").isNotNull().alias("is_readable"))
+
+
+def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of a file or folder that is not blank, as ``payload`` and parsed, with its ``file``.
+
+    Its ``crawl_id`` is null unless the file lies under ``crawl_id=<id>/``.
+    """
+    lines = read_text_files(spark, path).where(F.btrim("value", F.lit(" \t")) != "")
+    file = F.col("_metadata.file_path")
+    return parse_records(lines.select(crawl_of_file(file), file.alias("file"), F.col("value").alias("payload")))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The raw listings in files of JSON lines. A missing key is null, and unreadable lines are left out."""
-    lines = spark.read.text(path).select(F.col("value").alias("payload"))
-    return parse_records(lines).where("is_readable").select(*RAW_COLUMNS)
+    """The raw listings on the readable ones of ``read_record_lines``. A missing key is null."""
+    return read_record_lines(spark, path).where("is_readable").select(*RAW_COLUMNS)

@@ -1,15 +1,26 @@
 """Folders of many small files, each of which is one row. Spark's defaults expect far fewer and larger files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from lotline.functions.text import first_match
 from lotline.session import session_setting
 
 
+def crawl_of_file(path: Column) -> Column:
+    """The ``crawl_id`` of a file that lies under ``crawl_id=<id>/``, else null."""
+    return first_match(path, "/crawl_id=(-?[0-9]+)/").cast("bigint").alias("crawl_id")
+
+
 def read_whole_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """The text of each file under ``path`` as ``value``, listed by a few tasks per core and not one per folder."""
+    """The text of each file under ``path`` as ``value``."""
+    return read_text_files(spark, path, wholetext=True, pathGlobFilter=names)
+
+
+def read_text_files(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+    """The text under ``path`` as ``value``, with the files listed by a few tasks per core and not one per folder."""
     tasks = 4 * spark.sparkContext.defaultParallelism
     with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks)):
-        return spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
+        return spark.read.text(path, recursiveFileLookup=True, **options)
 
 
 def pack_into_table(files: DataFrame, path: str) -> DataFrame:

@@ -11,12 +11,13 @@ from tests.support import card, frame, write_data_folder
 def test_every_form_of_delivery_gives_cleaned_listings_once(spark, tmp_path):
     record = {"record_id": 1, "crawl_id": 3, "payload": json.dumps({"Price": "$3", "Location": "a , Peñón"})}
     files = ['Price,Location\n$4,"a , Peñón"\n', "City,Price\nPeñón,$5\nshort\n", ",Price,City\n0,$6, Peñón\n", None]
+    exports = [{"export_id": n, "crawl_id": n, "content": content} for n, content in enumerate(files, 4)]
     data_dir = write_data_folder(
         tmp_path,
         listing_cards=[card(1, price="$1")] * 2 + [card(2, link=None)],
         result_pages=[capture(1, 2, 1, [card(1, price="$99")]), *[capture(2, 2, 1, [card(1, price="$2")])] * 2],
         card_records=[record, record, {"record_id": 2, "crawl_id": 3, "payload": "{"}],
-        csv_exports=[{"export_id": n, "crawl_id": n, "content": content} for n, content in enumerate(files, 4)],
+        csv_exports=[*exports, exports[1] | {"export_id": 99}],
     )
     listings = deliveries.all_delivered_listings(spark, data_dir).orderBy("crawl_id")
     assert listings.select("delivered_as", "crawl_id", "Price", "Bedrooms").collect() == [

@@ -29,6 +29,8 @@ def read(html: str, path: str, attribute: str | None = None) -> str | None:
         ("<table><tr><table><tr>", "table(tbody(tr)) table(tbody(tr))"),
         ("<table><tr></tr><div><b>ad</b></div><tr></table>", "div(b) table(tbody(tr tr))"),
         ("<div><table><td></div><span></table></div><hr>", "div(table(tbody(tr(td(span))))) hr"),
+        ("<table><input type=Hidden><tr><input type=hidden><input><td>", "input table(input tbody(tr(input td)))"),
+        ("<svg/><i></i><svg><path/><g><path d='a'/></g></svg><b/><u>", "svg i svg(path g(path)) b(u)"),
         ("<td><tr><span>", "span"),
         ("<ul><li>a<ul><li>b<li>c</ul><li><p>d<li>e</ul>", "ul(li(ul(li li)) li(p) li)"),
         ("<p>a<p>b<div>c</div></p>", "p p div p"),

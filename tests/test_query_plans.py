@@ -9,6 +9,7 @@ from lotline.catalog import all_jobs
 from lotline.operators.crawls import crawled_pages
 from lotline.operators.listings import pages_to_listings
 from lotline.operators.skew import join_large, top_per
+from lotline.plans.dashboard import scrape_crawls
 from lotline.sources.batch_tables import BatchLog, time_span
 from lotline.sources.csv_exports import split_exports
 from lotline.sources.tables import read_cards, read_table
@@ -53,6 +54,13 @@ def test_the_page_limit_reaches_the_scan_and_no_html_is_shuffled(spark, sample_d
     assert shuffled and not any("html" in columns for columns in shuffled)
 
 
+def test_pages_of_other_crawls_are_stopped_before_any_shuffle(strained_spark, sample_dir, plan_of):
+    captures = read_table(strained_spark, sample_dir, "result_pages")
+    plan = plan_of(scrape_crawls(captures, strained_spark.range(50).toDF("crawl_id")))
+    assert not any("html" in columns for columns in re.findall(r"\) Exchange\nInput.*", plan))
+    assert "xxhash64(crawl_id" in plan[: re.search(r"(?m)^\(\d+\) MapInArrow", plan).start()]
+
+
 def test_modification_times_do_not_read_the_html(spark, sample_dir, plan_of):
     assert "html" not in columns_read(plan_of(JOBS["page_last_modified"](spark, sample_dir)))
 

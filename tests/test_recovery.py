@@ -3,6 +3,7 @@
 import re
 
 from lotline.plans.pages import explode_cards
+from lotline.plans.scrape import scrape_with_layouts
 from lotline.quality import jobs
 from lotline.schemas import CARD_FIELDS
 from tests.plain_rules import is_complete, pick
@@ -44,7 +45,7 @@ def test_cards_come_back_from_every_kind_of_change(strained_spark, tmp_path):
         row = capture(page, 1, page, shown)
         captures += [row | {"html": change(row["html"])}] * 2
         known += [ad | {"price": "$1"} if ad["slot"] % 3 == 0 else ad for ad in shown[:16]]
-        expected += [ad | {"capture_id": page} for ad in shown if is_complete(ad) and ad["slot"] <= 15]
+        expected += [ad | {"capture_id": page} for ad in shown if is_complete(ad)]
     captures += [capture(8, 1, 8, known[:4]), capture(9, 1, 9, [], html=ERROR_PAGE), capture(10, 1, 9, [], html=None)]
 
     data_dir = write_data_folder(tmp_path / "data", result_pages=captures, listing_cards=known)
@@ -55,6 +56,23 @@ def test_cards_come_back_from_every_kind_of_change(strained_spark, tmp_path):
     assert {row.path.split("/")[-1] for row in prices} == {"font[1]", "strong[1]"}
 
 
+def test_a_partly_changed_page_and_one_long_list_give_their_skipped_cards_and_layouts(spark, tmp_path):
+    two_tables = [offer(100 + index, index) for index in range(30)]
+    one_list = [offer(200 + index, index) | {"slot": index + 1, "table_no": 1, "price": "$9"} for index in range(30)]
+    partly, redesigned = capture(1, 1, 1, two_tables), capture(2, 1, 2, one_list)
+    partly["html"] = partly["html"].replace("row-v2", "row-v9").replace("row-v9", "row-v2", 1)
+    redesigned["html"] = redesigned["html"].replace("font>", "b>")
+    data_dir = write_data_folder(tmp_path / "data", result_pages=[partly, redesigned], listing_cards=one_list)
+
+    skipped = [ad for ad in two_tables[1:] + one_list if is_complete(ad)]
+    recovered = jobs.recover_drifted_cards(spark, data_dir, f"{tmp_path}/out")
+    columns = ("slot", "table_no", *CARD_FIELDS)
+    assert_same_rows(recovered.select(*columns), pick(skipped, *columns))
+    scraped = scrape_with_layouts(spark, data_dir, layout_file=f"{tmp_path}/out/layouts")
+    every_ad = [(ad["link"], ad["price"]) for ad in two_tables[:1] + skipped]
+    assert sorted(scraped.select("Link", "Price").collect()) == every_ad
+
+
 def test_the_sample_pages_give_what_they_would_with_their_change_undone(spark, sample_dir, tmp_path):
     captures = stored_rows(sample_dir, "result_pages")
     drifted = [row for row in captures if re.search("row-v3|<strong>", row["html"] or "")]

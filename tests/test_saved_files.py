@@ -41,6 +41,8 @@ ODD_LINES = [
     '{"Title": "a"}{"Title": "b"}',
     '{"Title": "a"}, {"Title": "b"}',
     '{"Title": "a"}]',
+    '{"Title": "a"}, {"_end_of_line": ""}',
+    '{"Title": "a"}, {"_end_of_line": ""}]',
     '{"Title": "a"},',
     '{"Title": "a", "Debug": [{}',
     '{"Title": "a",}',
@@ -192,6 +194,47 @@ def test_files_on_disk_are_read_by_column_name(spark, tmp_path):
     assert rows_of(read_records(spark, str(tmp_path / "lines.json"))) == [dict.fromkeys(RAW_COLUMNS) | {"Price": "$1"}]
 
 
+def test_the_folder_report_reads_each_file_by_its_own_header(strained_spark, tmp_path):
+    files = {
+        "a.csv": "\ufeffTitle,Price,City\nCasa,$10,Loma\nCasa,$1,000,Loma\nCasa,$5\nCity,,Loma\n",
+        "b [copy].csv": 'City,Price,Title\r\nLoma,$30,"two\r\nlines"\r\nRío,Llame,Casa\r\n',
+        "old/c.csv": ",Title,Rooms,Price,City\n0,Casa,,$7,Río\n",
+        "raw.csv": "Title,Price,Link\nCasa,$99,Loma\n",
+        "no header.csv": "Casa,$99,Loma\nTitle,Price,City\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "in" / "old").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    report = dashboard.csv_folder_city_summary(strained_spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert report.collect() == [("Loma", 3, 20), ("Río", 2, 7)]
+    quarantined = strained_spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert {(row.file[-5:], row.record) for row in quarantined} == {("a.csv", "Casa,$1,000,Loma"), ("a.csv", "Casa,$5")}
+
+
+def test_a_folder_of_json_lines_is_loaded_and_its_bad_lines_are_kept_whole(spark, tmp_path):
+    lines = [line.strip("\n") for line in ODD_LINES if line is not None] * 2
+    (tmp_path / "in" / "crawl_id=7").mkdir(parents=True)
+    (tmp_path / "in" / "crawl_id=7" / "a.jsonl").write_text("\n".join([*lines, " \t"]))
+    blank = {"crawl_id": 7, "status": "unreadable", **dict.fromkeys(RAW_COLUMNS)}
+    expected = [
+        blank | ({"status": "ok", "bad_line": None, **raw} if (raw := python_listing(line)) else {"bad_line": line})
+        for line in lines
+        if line.strip()
+    ]
+    for _ in range(2):
+        assert_same_rows(loads.jsonl_folder_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
+    good, bad = ([row for row in expected if row["status"] == status] for status in ("ok", "unreadable"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/raw_listings"), pick(good, "crawl_id", *RAW_COLUMNS))
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").where("endswith(file, '/a.jsonl')")
+    assert_same_rows(quarantine.drop("file"), pick(bad, "crawl_id", "bad_line"))
+
+
+def test_json_numbers_keep_their_written_form(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"Price": 12345678.90, "Rooms":1e2, "Title": "1.0E7", "Debug": {"Price": 1.50}}')
+    assert read_records(spark, str(tmp_path)).first()[:3] == ("1.0E7", "1e2", "12345678.90")
+
+
 @pytest.mark.parametrize("write", [csv_folders.write_csv, save_table])
 def test_only_earlier_output_is_replaced(spark, tmp_path, write):
     (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
