@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.history import changes, price_trends, probes, supply
-from lotline.sources.tables import read_cards, read_crawls, read_probes
+from lotline.session import output_folder
+from lotline.sources.tables import read_cards, read_crawls, read_probes, save_table
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,9 @@ def card_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_links_still_shown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ads that result pages went on showing after their own page had gone."""
     return probes.dead_links_still_shown(read_cards(spark, data_dir), read_probes(spark, data_dir))
+
+
+def detail_fetch_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the ``fetch_queue`` of ad pages to request next: ads never checked, and ads changed since their check."""
+    queue = probes.detail_fetch_queue(read_cards(spark, data_dir), read_probes(spark, data_dir))
+    return save_table(queue, f"{output_folder(spark, output_dir, 'queue')}/fetch_queue")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.http import CONCLUSIVE, GONE, OK, http_last_modified
+from lotline.functions.http import CONCLUSIVE, GONE, OK, header_value, http_last_modified, parse_http_date
 from lotline.functions.times import seconds_between
+from lotline.incremental.version_history import TRACKED
 from lotline.operators.ordering import OrderedGroups, previous
 from lotline.operators.sightings import hot_listings, sightings, with_listing_id
-from lotline.operators.skew import join_lookup
+from lotline.operators.skew import join_lookup, latest_per
 from lotline.schemas import CARD_ORDER, PROBE_ORDER
 from lotline.session import materialize_as_table
 
@@ -38,6 +39,37 @@ def card_freshness(cards: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
+def detail_fetch_queue(cards: DataFrame, probes: DataFrame) -> DataFrame:
+    """The listings that were never checked, or whose title, price or broker changed after their last check.
+
+    A check is a probe with a conclusive status. ``due_since`` is the first change that no check has seen. Each
+    listing's check goes first on its timeline, so one ordered pass finds the changes and compares them with it.
+    """
+    conclusive = with_listing_id(probes.where(F.col("status").isin(*CONCLUSIVE)))
+    conclusive = conclusive.withColumn("modified", header_value(F.col("headers"), "Last-Modified"))
+    last_modified = F.when(F.col("status") == OK, parse_http_date(F.col("modified"))).alias("last_modified")
+    checks = latest_per(conclusive, ["listing_id"], PROBE_ORDER, ["requested_at", "status", "modified"]).select(
+        "listing_id", F.struct(F.col("requested_at").alias("checked_at"), last_modified).alias("check")
+    )
+    timeline = sightings(cards, *CARD_ORDER, *TRACKED, "link").unionByName(checks, allowMissingColumns=True)
+    values, checked_at = F.when(F.col("check").isNull(), F.struct(*TRACKED)), F.col("known.checked_at")
+    is_pending = ~values.eqNullSafe(F.col("before")) & (checked_at.isNull() | (F.col("captured_at") > checked_at))
+    return (
+        OrderedGroups.of(timeline, hot_listings(cards), CARD_ORDER)
+        .with_running(before=previous(values), known=previous(F.col("check")))
+        .rows()
+        .where(F.col("check").isNull())
+        .groupBy("listing_id", "known")
+        .agg(
+            F.max_by("link", F.struct(*CARD_ORDER)).alias("link"),
+            F.min(F.when(is_pending, F.col("captured_at"))).alias("due_since"),
+        )
+        .dropna(subset="due_since")
+        .withColumn("reason", F.when(checked_at.isNull(), "unchecked").otherwise("changed"))
+        .select("listing_id", "link", "reason", "due_since", "known.*")
+    )
+
+
 def dead_listings(probes: DataFrame) -> DataFrame:
     """Listings whose own page was gone when last checked, and since which request (``dead_since``)."""
     checks = with_listing_id(probes.where(F.col("status").isin(*CONCLUSIVE)))
