@@ -22,6 +22,8 @@ SITE = "https://listings.example.com"
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample crawl tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
