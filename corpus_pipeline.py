@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline import cli
 from lotline.llm import exact_dedup, near_dedup, packing, pii, toxicity
 from lotline.llm.corpus import BYTE_TOKENIZER, read_documents, read_labels, tokenizer_file
 from lotline.session import materialize_as_table
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

@@ -69,7 +69,8 @@ def heavy_groups(rows: DataFrame, key: str, counters: int = COUNTERS, **totals:
         .groupBy(key)
         .agg(F.count("*").alias("group_size"), *(total.alias(name) for name, total in totals.items()))
     )
-    return materialize_as_table(groups.where(F.col("group_size") > max(1, row_count // (counters + 1))).coalesce(1))
+    heavy = groups.where(F.col("group_size") > max(1, row_count // (counters + 1)))
+    return materialize_as_table(heavy.repartition(1))
 
 
 def with_group_totals(rows: DataFrame, key: str, counters: int = COUNTERS, **totals: Column) -> DataFrame:

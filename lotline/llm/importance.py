@@ -42,7 +42,11 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
     The raw model adds one to every count. The target model is smoothed towards the raw one with the same total
     weight, so a bucket that a small target says nothing about counts neither for nor against a document.
     """
-    in_raw, in_target = (count_buckets(docs, lambda texts: _features(texts, buckets)[0], buckets) for docs in (raw, target))
+
+    def counts_in(docs: DataFrame) -> np.ndarray:
+        return count_buckets(docs, lambda texts: _features(texts, buckets)[0], buckets)
+
+    in_raw, in_target = counts_in(raw), counts_in(target)
     raw_model = (in_raw + 1) / (in_raw.sum() + buckets)
     target_model = (in_target + buckets * raw_model) / (in_target.sum() + buckets)
     return np.log(target_model / raw_model)

@@ -91,12 +91,13 @@ def _span_features(text: str, tokens: list[tuple[int, int]], places: list[tuple[
         first, last = start + 2, end + 1
         pattern, digit_count = "".join(fine[first:last]) + units[last], digits[last + 1] - digits[first]
         cue = words[first - 1] + gaps[first - 1]
+        is_card = 13 <= digit_count <= 19 and is_card_number(text[tokens[first][0] : tokens[last][1]])
         yield (
             pattern,
             (end - start, all(word.isdigit() and word.zfill(4) <= "0255" for word in exact[first : last + 1])),
             "".join(loose[first:last]),
             (end - start, sum(gap.isspace() for gap in gaps[first:last])),
-            (min(digit_count, 23), 13 <= digit_count <= 19 and is_card_number(text[tokens[first][0] : tokens[last][1]])),
+            (min(digit_count, 23), is_card),
             words[first],
             words[last],
             cue,
@@ -174,7 +175,8 @@ def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
         for lattice, tokens in _lattices(text):
             starts, ends = ({edge: token for token, edge in enumerate(edges)} for edges in zip(*tokens))
             inside = [span for span in spans if span[1] in starts and span[2] in ends]
-            labelled.append((lattice, [(starts[start], ends[end] + 1, kinds.index(kind)) for kind, start, end in inside]))
+            entities = [(starts[start], ends[end] + 1, kinds.index(kind)) for kind, start, end in inside]
+            labelled.append((lattice, entities))
     return PiiModel(fit_semi_markov(labelled, len(kinds)), kinds)
 
 

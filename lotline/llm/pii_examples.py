@@ -36,7 +36,7 @@ FORMS = {
         "<account|Account no.|acct|account number:|Konto|cuenta> «########<|##|####|########>»",
     ),
     "secret": (
-        '<token|api_key|secret|password|TOKEN|apiKey>< = |=|: >"«<' + "%" * 40 + "|" + "%" * 32 + "|" + "*" * 23 + '#>»"',
+        f'<token|api_key|secret|password|TOKEN|apiKey>< = |=|: >"«<{"%" * 40}|{"%" * 32}|{"*" * 23}#>»"',
         "«AKIA" + "<^|^|#>" * 15 + "#»",
         "<token=|Bearer |password=|password: |API key: >«#" + "*" * 15 + "<|********|************************>»",
     ),
@@ -85,7 +85,7 @@ def _planted(kind: str, words: Sequence[str], rng: random.Random) -> list[str]:
 def made_up_examples(contexts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     """``count`` short texts with their spans. Each sets one or two values or look-alikes among words of a context."""
     rng = random.Random(seed)
-    prose = [word for text in (*contexts, _FALLBACK_CONTEXT) for word in text.split(" ") if not re.search(r"[\d@]", word)]
+    prose = [word for word in " ".join([*contexts, _FALLBACK_CONTEXT]).split(" ") if not re.search(r"[\d@]", word)]
     words = [word.lower() for word in prose if word.isalpha() and 2 < len(word) < 20]
     examples = []
     while len(examples) < count:

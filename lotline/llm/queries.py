@@ -89,8 +89,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_documents(spark, data_dir))
 
 
-def _listed(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+def _listed(spans: str, fields: tuple[str, ...] = ("kind", "start", "end")) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +115,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "judged.score",
         (F.col("judged.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
         "judged.toxic_tokens",
-        F.array_join(F.transform("judged.spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+        _listed("judged.spans", ("start", "end")).alias("spans"),
     )

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import bounds_of, mix, owners, row_sums, run_bounds, slices, sorted_distinct
 from lotline.llm.chain_crf import MAX_SCORE, Marginals, forward_backward
 from lotline.llm.optimize import fit_logistic, minimize, sigmoid
-from lotline.llm.texts import Words, from_text, hash_strings, ids_and_texts, split_words, struct_array
-from lotline.operators.skew import top_per
+from lotline.llm.texts import Words, from_text, hash_strings, split_words, struct_array, whole_text
 from lotline.session import materialize_as_table
 
 # The bounds of the training sample: documents of each label, bytes of text in all, and tokens for the field.
@@ -208,8 +207,10 @@ def fit_to_documents(texts: pa.Array, is_toxic: np.ndarray, max_tokens: int = SA
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
     """Whole texts with their label, chosen by the hash of their id."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    chosen = top_per(known, ["toxic"], [F.xxhash64("doc_id")], max_docs).drop("position")
-    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic")
+    clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (False, True))
+    chosen = F.broadcast(clean.limit(max_docs).union(toxic.limit(max_docs)))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("text", whole_text())
+    texts = texts.where(F.octet_length("text") <= max_bytes // 20).groupBy("doc_id", "toxic")
     sample = materialize_as_table(texts.agg(F.min("text").alias("text")).withColumn("lot", F.hash("doc_id")))
     sizes = sample.select("lot", F.octet_length("text").alias("bytes")).toArrow().sort_by("lot")
     left_out = sizes["lot"].to_numpy()[bounds_of(sizes["bytes"].to_numpy())[1:] > max_bytes]
@@ -229,8 +230,7 @@ def fit_toxicity(
     The sample has at most ``max_docs`` documents of each label and ``max_bytes`` of text, no single one taking
     over a twentieth of that. The field itself is fitted on at most ``max_tokens`` of its tokens.
     """
-    fitting = ids_and_texts(docs).where(F.octet_length("text") <= max_bytes // 20)
-    sample = _labelled_sample(fitting, labels, max_docs, max_bytes)
+    sample = _labelled_sample(docs, labels, max_docs, max_bytes)
     return fit_to_documents(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), max_tokens)
 
 

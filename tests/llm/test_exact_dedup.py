@@ -13,7 +13,8 @@ from lotline.llm.queries import exact_duplicate_groups
 from lotline.llm.statements import EXACT_DUPLICATE_GROUPS
 from tests.llm.corpora import assert_matches_statement, documents, with_clashing_columns
 
-AWKWARD = [(1, "Same"), (2, "sAME"), (2, "sAME"), (None, "same"), (None, "alone"), (3, None), (4, ""), (5, "É"), (6, "é")]
+AWKWARD = [(1, "Same"), (2, "sAME"), (2, "sAME"), (None, "same"), (None, "alone")]
+AWKWARD += [(3, None), (4, ""), (5, "É"), (6, "é")]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])

@@ -39,7 +39,8 @@ def test_any_text(texts):
 
 
 def test_words_that_outlast_the_rounds():
-    assert_like_the_library(["a" * 5001, " " * 3000 + "x", "short " + prose(3, 9000).replace(" ", "") + " words", "=-" * 900])
+    run_together = prose(3, 9000).replace(" ", "")
+    assert_like_the_library(["a" * 5001, " " * 3000 + "x", f"short {run_together} words", "=-" * 900])
 
 
 def test_special_ids_and_stray_bytes_decode_like_the_library():

@@ -64,7 +64,8 @@ def test_validators_and_the_choice_of_the_original(spark):
     ]
     records, expected, url = [None, b"", b"\xff\xfe no record"], {}, "http://h/"
     for number, (stored, fresh, outcome) in enumerate(validators):
-        records += [full(f"f{number}", f"{url}{number}", 1, *stored), revisit(f"r{number}", f"{url}{number}", 2, *fresh)]
+        records += [full(f"f{number}", f"{url}{number}", 1, *stored)]
+        records += [revisit(f"r{number}", f"{url}{number}", 2, *fresh)]
         expected[f"r{number}"] = (outcome, f"f{number}")
     records += [
         *[full("old", url, 2, tag), revisit("same time", url, 2, tag), revisit("twice", "HTTP://H:80#x", 3, tag)] * 2,
@@ -90,8 +91,8 @@ def test_validators_and_the_choice_of_the_original(spark):
 
 
 def test_a_much_visited_url_against_looking_back_record_by_record(strained_spark):
-    rng = random.Random(0)
-    visits = [(rng.randint(1, 28), f"{n:03}", f"http://h/{rng.choice('aaaabc')}", rng.random() < 0.1) for n in range(400)]
+    rng, urls = random.Random(0), [f"http://h/{path}" for path in "aaaabc"]
+    visits = [(rng.randint(1, 28), f"{n:03}", rng.choice(urls), rng.random() < 0.1) for n in range(400)]
     records = [
         full(name, url, day, body=name.encode()) if is_full else revisit(name, url, day)
         for day, name, url, is_full in visits
@@ -108,9 +109,11 @@ def test_files_give_whole_payloads_and_only_permitted_headers_are_merged(spark,
     body = bytes(range(256)) * 40_000 + b"\r\n\r\nWARC/1.1\r\n\r\n"
     stored = ["Content-Type: image/png", "Content-Length: 7", "Vary: a", "vary: b", "X-Long: one\r\n\ttwo"]
     fresh = ["VARY: c", "Content-Length: 0", "Connection: close, X-Hop", "X-Hop: 1", "Set-Cookie: a", "Set-Cookie: b"]
-    originals = [full("f", "http://h/", 1, *stored, body=body), record("g", "http://e/", 1, "response", b"HTTP/1.0 200\n\n")]
+    originals = [full("f", "http://h/", 1, *stored, body=body)]
+    originals += [record("g", "http://e/", 1, "response", b"HTTP/1.0 200\n\n")]
     (tmp_path / "first crawl.warc.gz").write_bytes(b"".join(gzip.compress(data + b"\r\n\r\n") for data in originals))
-    (tmp_path / "second.warc").write_bytes(revisit("r", "http://h/", 2, *fresh) + b"\r\n\r\n" + revisit("s", "http://e", 2))
+    revisits = [revisit("r", "http://h/", 2, *fresh), revisit("s", "http://e", 2)]
+    (tmp_path / "second.warc").write_bytes(b"\r\n\r\n".join(revisits))
     found, empty = archive_revisits(spark, str(tmp_path)).orderBy("record_id").collect()
     assert (found.payload, empty.payload) == (body, b"")
     merged = [*stored[:2], "X-Long: one two", "VARY: c", *fresh[-2:]]
