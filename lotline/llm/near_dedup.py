@@ -25,6 +25,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from lotline.llm.arrays import binary_array, bounds_of, flat_binary, list_array, ranges, run_bounds
 from lotline.llm.heavy_hitters import with_group_totals
@@ -37,6 +39,7 @@ from lotline.session import materialize_as_table
 
 # In the size of a tile of sets, this many shingles count as one more document.
 _SHINGLES_PER_DOCUMENT = 500
+_MEETINGS = "block bigint, other bigint, ids array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -120,13 +123,14 @@ def _into_tiles(rows: DataFrame, own: str, other: str, *keys: str) -> DataFrame:
     return rows.withColumns({"tile": tile, "left": F.col(own) <= F.col(other), "right": F.col(own) >= F.col(other)})
 
 
-def _visit_tiles(rows: DataFrame, visit: Callable[[pa.RecordBatch], Iterator[tuple]], *names: str) -> DataFrame:
-    """Call ``visit`` on each tile, in order of ``block``. It yields columns of integers, which get the ``names``."""
+def _visit_tiles(rows: DataFrame, visit: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``visit`` yields for each tile, which it gets in order of ``block``."""
+    row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def visit_all(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bounds = run_bounds(tiles["tile"].to_numpy())
-        if found := [columns for start, end in pairwise(bounds) for columns in visit(tiles[start:end])]:
-            yield pa.record_batch([np.concatenate(parts) for parts in zip(*found)], list(names))
+        if found := [row for start, end in pairwise(bounds) for row in visit(tiles[start:end])]:
+            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -138,8 +142,7 @@ def _visit_tiles(rows: DataFrame, visit: Callable[[pa.RecordBatch], Iterator[tup
         for batch in unfinished:
             yield from visit_all(batch)
 
-    ordered = rows.repartition("tile").sortWithinPartitions("tile", "block")
-    return ordered.mapInArrow(run, ", ".join(f"{name} bigint" for name in names))
+    return rows.repartition("tile").sortWithinPartitions("tile", "block").mapInArrow(run, schema)
 
 
 def _close_pairs(tile: pa.RecordBatch, index: MultiIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,15 +175,18 @@ def _open_bucket_tiles(members: DataFrame, labels: DataFrame, tile_docs: int) ->
     return tiles.select("tile", "left", "right", *labels.columns)
 
 
-def _wanted_blocks(tile: pa.RecordBatch, index: MultiIndex) -> Iterator[tuple]:
-    """Each document with the blocks in which it has a close signature."""
+def _block_visitors(tile: pa.RecordBatch, index: MultiIndex) -> Iterator[tuple]:
+    """For a block and another or the same, the documents of the first that have a close signature in the second."""
     left, right, close = _close_pairs(tile, index)
     if close.any():
         ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-        for ours, theirs, matrix in ((left, right, close), (right, left, close.T)):
-            starts = run_bounds(blocks[theirs])[:-1]
-            row, run = np.nonzero(np.logical_or.reduceat(matrix, starts, axis=1))
-            yield ids[ours[row]], blocks[theirs[starts[run]]]
+        directions = [(left, right, close), (right, left, close.T)]
+        for ours, theirs, matrix in directions[:1] if np.array_equal(left, right) else directions:
+            own, other = run_bounds(blocks[ours]), run_bounds(blocks[theirs])[:-1]
+            visits = np.logical_or.reduceat(matrix, other, axis=1)
+            for row, column in np.argwhere(np.logical_or.reduceat(visits, own[:-1])):
+                members = slice(own[row], own[row + 1])
+                yield blocks[ours[own[row]]], blocks[theirs[other[column]]], ids[ours[members][visits[members, column]]]
 
 
 def _confirmed_links(tile: pa.RecordBatch, rule: NearDuplicateRule) -> Iterator[tuple]:
@@ -201,7 +207,7 @@ def _confirmed_links(tile: pa.RecordBatch, rule: NearDuplicateRule) -> Iterator[
             shared = np.add.reduceat(is_shared, bounds_of(sizes[others])[:-1], dtype=np.int64)
             linked = groups[np.append(row, others[rule.is_met(shared, sizes[row], sizes[others])])]
             groups[np.isin(groups, linked)] = linked.min()
-    yield labels[labels != groups], groups[labels != groups]
+    yield from set(zip(labels[labels != groups].tolist(), groups[labels != groups].tolist()))
 
 
 def _links(docs: DataFrame, representatives: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -210,11 +216,12 @@ def _links(docs: DataFrame, representatives: DataFrame, rule: NearDuplicateRule)
     labels = _compare_with_anchors(sets, rule)
 
     tiles = _open_bucket_tiles(members, labels, rule.tile_docs)
-    wanted = _visit_tiles(tiles, lambda tile: _wanted_blocks(tile, rule.index), "doc_id", "other")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("other").alias("others"))
+    meetings = _visit_tiles(tiles, lambda tile: _block_visitors(tile, rule.index), _MEETINGS).groupBy("block", "other")
+    wanted = meetings.agg(F.explode(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("doc_id"))
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list("other").alias("others"))
     visitors = join_large(join_large(wanted, labels, ["doc_id"]), sets.select("doc_id", "shingles"), ["doc_id"])
     tiles = _into_tiles(visitors.withColumn("other", F.explode("others")).drop("others"), "block", "other")
-    confirmed = _visit_tiles(tiles, lambda tile: _confirmed_links(tile, rule), "node", "other")
+    confirmed = _visit_tiles(tiles, lambda tile: _confirmed_links(tile, rule), "node bigint, other bigint")
     return confirmed.union(labels.select("doc_id", "label"))
 
 
