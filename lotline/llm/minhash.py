@@ -12,6 +12,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotline.llm.arrays import bounds_of, mix, sorted_distinct
 from lotline.llm.texts import split_words
@@ -71,12 +73,14 @@ class MultiIndex:
             row[filled] = np.minimum.reduceat(values * factor, starts)
         return (mix(least.T) >> 64 - self.bits).astype(np.uint16, order="C")
 
-    def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """One row of keys per signature."""
-        terms = mix(signatures + (np.arange(1, self.length + 1, dtype=np.uint64) << 32))
-        terms = terms.reshape(len(signatures), self.chunks, self.chunk_symbols)
-        kept = combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)
-        return np.concatenate([sum(terms[:, :, symbol] for symbol in symbols) for symbols in kept], 1).view(np.int64)
+    def keys(self, signatures: DataFrame) -> DataFrame:
+        """One row of ``key`` and ``doc_id`` for each chunk of each ``signature``, and each choice of allowed errors."""
+        chunks = signatures.select("doc_id", "signature", F.explode(F.lit(list(range(self.chunks)))).alias("chunk"))
+        names, start = [f"symbol_{place}" for place in range(self.chunk_symbols)], F.col("chunk") * self.chunk_symbols
+        symbols = {name: F.substr("signature", 2 * (start + place) + 1, F.lit(2)) for place, name in enumerate(names)}
+        choices = enumerate(combinations(names, self.chunk_symbols - self.chunk_errors))
+        keys = F.array(*(F.xxhash64("chunk", F.lit(number), *kept) for number, kept in choices))
+        return chunks.withColumns(symbols).select(F.explode(keys).alias("key"), "doc_id")
 
     def may_be_close(self, signatures: np.ndarray) -> np.ndarray:
         """Which signatures could be close to another. Those with too many symbols that no other has cannot."""

@@ -30,11 +30,11 @@ from pyspark.sql.types import StructType
 
 from lotline.llm.arrays import binary_array, bounds_of, flat_binary, list_array, ranges, run_bounds
 from lotline.llm.heavy_hitters import with_group_totals
-from lotline.llm.joins import join_ids, join_salted
+from lotline.llm.joins import join_ids
 from lotline.llm.minhash import MultiIndex, shingle_sets
 from lotline.llm.texts import from_text, ids_and_texts, struct_array
 from lotline.operators.graphs import connected_components
-from lotline.operators.skew import HotKeys, join_large, join_lookup
+from lotline.operators.skew import HotKeys, join_large, join_lookup, join_salted
 from lotline.session import materialize_as_table
 
 # In the size of a tile of sets, this many shingles count as one more document.
@@ -83,15 +83,8 @@ def _signatures(rows: pa.RecordBatch) -> np.ndarray:
 
 def _bucket_members(representatives: DataFrame, index: MultiIndex) -> DataFrame:
     """``key``, ``doc_id`` and the bucket's least id ``head``, for every key that several documents have."""
-
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = index.keys(_signatures(batch))
-            yield pa.record_batch({"key": keys.ravel(), "doc_id": np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])})
-
-    keys = representatives.select("doc_id", "signature").mapInArrow(list_keys, "key bigint, doc_id bigint")
-    members = with_group_totals(keys, "key", head=F.min("doc_id")).where(F.col("group_size") > 1)
-    return materialize_as_table(members.drop("group_size"))
+    members = with_group_totals(index.keys(representatives), "key", head=F.min("doc_id"))
+    return materialize_as_table(members.where(F.col("group_size") > 1).drop("group_size"))
 
 
 def _anchored_sets(docs: DataFrame, members: DataFrame, rule: NearDuplicateRule) -> DataFrame:

@@ -19,12 +19,14 @@ def numbered(name: str, start: int, end: int) -> str:
 
 
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(7, 6, 2, 4), MultiIndex(9, 3, 0, 1)])
-def test_signatures_share_a_key_up_to_the_threshold_even_if_errors_are_spread_worst(index):
+def test_signatures_share_a_key_up_to_the_threshold_even_if_errors_are_spread_worst(spark, index):
     signatures = np.zeros((3, index.chunks, index.chunk_symbols), np.uint16)
     signatures[1:, :, : index.chunk_errors + 1] = 1
     signatures[1, 4, 0] = 0
     signatures = signatures.reshape(3, -1)
-    origin, just_within, just_beyond = map(set, index.keys(signatures))
+    table = spark.createDataFrame(enumerate(map(bytes, signatures)), "doc_id int, signature binary")
+    keys = index.keys(table).collect()
+    origin, just_within, just_beyond = ({row.key for row in keys if row.doc_id == doc_id} for doc_id in range(3))
     assert origin & just_within and not origin & just_beyond
     assert index.are_close(signatures[:1], signatures).tolist() == [[True, True, False]]
 
