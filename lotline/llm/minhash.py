@@ -82,12 +82,6 @@ class MultiIndex:
         keys = F.array(*(F.xxhash64("chunk", F.lit(number), *kept) for number, kept in choices))
         return chunks.withColumns(symbols).select(F.explode(keys).alias("key"), "doc_id")
 
-    def may_be_close(self, signatures: np.ndarray) -> np.ndarray:
-        """Which signatures could be close to another. Those with too many symbols that no other has cannot."""
-        symbols = signatures + (np.arange(self.length, dtype=np.uint32) << 16)
-        _, inverse, counts = np.unique(symbols, return_inverse=True, return_counts=True)
-        return (counts[inverse] == 1).sum(axis=1) <= self.max_distance
-
     def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For each left and each right signature, whether they are within ``max_distance``."""
         if len(left) * len(right) < 5000:

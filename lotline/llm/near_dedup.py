@@ -2,14 +2,15 @@
 
 1. Documents with equal sets become one representative.
 2. Representatives meet in the buckets of their ``MultiIndex`` keys, as all pairs under the distance threshold must.
-3. Each is compared with one anchor, the document that heads most of its buckets. That settles a huge group of near
-   copies in linear time, and closes every bucket whose members it has all linked.
-4. In the open buckets, the members that are not linked yet compare signatures, and close ones then their sets.
+3. Those with too many shingles that no other has drop out. That empties the huge buckets of a common passage.
+4. The rest are compared with one anchor each, the document that heads most of their buckets. That settles a huge
+   group of near copies, and closes every bucket whose members it has all linked. Both steps take linear time.
+5. In the open buckets, the members that are not linked yet compare signatures, and close ones then their sets.
    Both happen in tiles of bounded size, and a tile returns a spanning forest instead of its pairs.
-5. The links are joined into connected components.
+6. The links are joined into connected components.
 
-No bucket is capped, and no pairs are listed. A large bucket of documents that are not alike still costs time
-quadratic in its size, spread evenly over tiles.
+No bucket is capped, and no pairs are listed. Only a large family of texts that are almost, but not quite, near
+copies of each other costs time quadratic in its size, spread evenly over tiles.
 
 A null text, or one without words, has an empty set and is linked with nothing. Texts of any length count whole.
 Rows that share an id are one document, with the same one of their sets in every run. Rows without an id take no
@@ -95,6 +96,17 @@ def _anchored_sets(docs: DataFrame, members: DataFrame, rule: NearDuplicateRule)
     return materialize_as_table(once.select("doc_id", "anchor", "sketch.*").drop("digest"))
 
 
+def _without_loners(sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Leave out the documents that have too many shingles of their own to be linked with any other."""
+    owner = ("doc_id", "n_shingles")
+    shingles = sets.select(*owner, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = shingles.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
+    own = holders.where(F.col("holders") == 1).groupBy(*owner).count()
+    shared = F.col("n_shingles") - F.col("count")
+    loners = materialize_as_table(own.where(~rule.is_met(shared, F.col("n_shingles"), shared)).select("doc_id"))
+    return join_ids(sets, loners, "left_anti")
+
+
 def _compare_with_anchors(sets: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Each document's ``label``, which is its anchor if the two are linked and else itself, and its ``block``.
 
@@ -103,7 +115,8 @@ def _compare_with_anchors(sets: DataFrame, rule: NearDuplicateRule) -> DataFrame
     weight = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_DOCUMENT)
     sizes = sets.groupBy(F.col("anchor").alias("doc_id")).agg(F.ceil(weight / rule.tile_docs).alias("blocks"))
     anchors = join_ids(sets.select("doc_id", "shingles"), sizes, "inner").toDF("anchor", "theirs", "blocks")
-    paired = join_salted(sets, anchors, HotKeys.find(sets, ["anchor"], row_cost=20), F.col("doc_id"))
+    hot = HotKeys.find(sets, ["anchor"], row_cost=20)
+    paired = join_salted(_without_loners(sets, rule), anchors, hot, F.col("doc_id"))
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     label = F.when(rule.is_met(shared, F.col("n_shingles"), F.size("theirs")), F.col("anchor"))
     block = F.xxhash64("anchor", F.pmod(F.hash("doc_id"), "blocks")).alias("block")
@@ -141,8 +154,7 @@ def _visit_tiles(rows: DataFrame, visit: Callable[[pa.RecordBatch], Iterator[tup
 def _close_pairs(tile: pa.RecordBatch, index: MultiIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Left rows, right rows, and which of them have close signatures and are not linked yet."""
     signatures, labels = _signatures(tile), tile["label"].to_numpy()
-    is_hopeful = index.may_be_close(signatures) if len(tile) > 300 else True
-    left, right = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False) & is_hopeful) for side in ("left", "right"))
+    left, right = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("left", "right"))
     return left, right, index.are_close(signatures[left], signatures[right]) & (labels[left, None] != labels[right])
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lotline.llm import near_dedup
 from lotline.llm.corpus import read_documents
 from lotline.llm.minhash import MultiIndex, shingle_sets
 from lotline.llm.near_dedup import NearDuplicateRule, drop_near_duplicates, near_duplicates
@@ -41,12 +42,17 @@ def test_signature_distances_follow_the_binomial_law_behind_the_miss_chance():
     assert index.miss_chance(0.75) < 2e-4 and index.miss_chance(0.8) < 1e-6
 
 
-def test_pruning_keeps_every_signature_that_has_a_close_one():
-    index = MultiIndex()
-    texts = [f"{prose(0, 100)} {prose(seed, seed)}" for seed in range(1, 200)]
-    signatures = index.signatures(*shingle_sets(pa.array(texts), 5))
-    has_close, kept = index.are_close(signatures, signatures).sum(axis=1) > 1, index.may_be_close(signatures)
-    assert has_close.any() and kept[has_close].all() and kept.mean() < 0.6
+def test_documents_that_only_share_a_passage_never_reach_a_tile(spark, monkeypatch):
+    tiled, make_tiles = [], near_dedup._open_bucket_tiles
+
+    def recording_tiles(members, labels, tile_docs):
+        tiled.extend(row.doc_id for row in labels.collect())
+        return make_tiles(members, labels, tile_docs)
+
+    monkeypatch.setattr(near_dedup, "_open_bucket_tiles", recording_tiles)
+    texts = [f"{prose(0, 100)} {numbered(f'own{n}w', 0, 5 if n < 2 else 40)}" for n in range(200)]
+    assert near_duplicates(documents(spark, list(enumerate(texts)))).where("NOT kept").first().doc_id == 1
+    assert sorted(tiled) == [0, 1]
 
 
 def test_the_job_matches_its_statement(spark, sample_dir):
