@@ -14,13 +14,12 @@ from lotline import cli
 from lotline.llm import exact_dedup, near_dedup, packing, pii, toxicity
 from lotline.llm.corpus import BYTE_TOKENIZER, read_documents, read_labels, tokenizer_file
 from lotline.session import materialize_as_table
-from lotline.sources.tables import spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled ones rejects. Repeated rows stay or go together."""
     model = toxicity.fit_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
-    return spread(docs).where(toxicity.toxicity(model)["score"] < toxicity.THRESHOLD)
+    return docs.where(toxicity.toxicity(model)["score"] < toxicity.THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
