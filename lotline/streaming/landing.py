@@ -24,12 +24,18 @@ from lotline.sources.tables import save_table, spread, table_path
 # The time by which the rows of each table arrive.
 ARRIVAL_TIME = {"listing_cards": "received_at", "result_pages": "captured_at", "detail_probes": "requested_at"}
 
+_FILE = "_metadata.file_path"
+
 
 class Plan(NamedTuple):
-    """The rows of ``sources`` land between the ``cuts``, from ``first_batch`` on. Then all ``covered`` files have."""
+    """What one run lands: the rows under ``path``, or those of its ``files``, between the ``cuts``.
+
+    The slices are numbered from ``first_batch``. After the last, all the ``covered`` files have landed.
+    """
 
     covered: dict[str, list[int]]
-    sources: list[str]
+    path: str
+    files: list[str] | None
     cuts: list[int]
     first_batch: int
 
@@ -40,7 +46,8 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str, table: str, trim: Callable[[DataFrame], DataFrame]):
         self.spark, self.table, self.trim = spark, table, trim
         self.plans = f"{folder}/{table}_plans"
-        self.log = BatchLog(spark, table_path(folder, table), self._read([]).schema.toDDL())
+        trimmed = trim(spark.createDataFrame([], TABLE_SCHEMAS[table]))
+        self.log = BatchLog(spark, table_path(folder, table), trimmed.schema.toNullable().toDDL())
 
     def slices(self, data_dir: str, fewest: int, slice_bytes: int) -> Iterator[int]:
         """Land what has not landed yet, pausing after each slice with its batch number.
@@ -48,44 +55,44 @@ class Landing:
         New rows are cut into ``fewest`` slices, or as many as it takes to stay near ``slice_bytes``. If files were
         rewritten or removed since the last plan, the new rows are found by subtracting all that have landed.
         """
-        files, notes = self._files(data_dir), sorted(matching_paths(self.spark, f"{self.plans}/*.json"))
-        last = Plan(**json.loads(read_note(self.spark, notes[-1]))) if notes else Plan({}, [], [], 0)
-        name = f"{self.plans}/{len(notes):08d}"
-        sources = [path for path in files if files[path] != last.covered.get(path)]
-        count = max(fewest, math.ceil(sum(files[path][0] for path in sources) / slice_bytes))
-        if all(files.get(path) == stamp for path, stamp in last.covered.items()):
+        path, notes = table_path(data_dir, self.table), sorted(matching_paths(self.spark, f"{self.plans}/*.json"))
+        last = Plan(**json.loads(read_note(self.spark, notes[-1]))) if notes else Plan({}, path, [], [], 0)
+        name, stamps = f"{self.plans}/{len(notes):08d}", self._stamps(path)
+        files = [file for file in stamps if stamps[file] != last.covered.get(file)]
+        count = max(fewest, math.ceil(sum(stamps[file][0] for file in files) / slice_bytes))
+        if all(stamps.get(file) == stamp for file, stamp in last.covered.items()):
             yield from self._land(last)
+            if notes and not files:
+                return
         else:
-            save_table(self._read(list(files)).exceptAll(self.log.read().drop(BATCH)), f"{name}-rows")
-            sources = [f"{name}-rows"]
-        if sources:
-            plan = Plan(files, sources, self._cuts(sources, count), self.log.next_batch())
-            write_note(self.spark, f"{name}.json", json.dumps(plan._asdict()))
-            yield from self._land(plan)
-
-    def _files(self, data_dir: str) -> dict[str, list[int]]:
-        """The size and modification time of each file of the table."""
-        files = self.spark.read.load(table_path(data_dir, self.table), "binaryFile", recursiveFileLookup=True)
-        stamps = files.select("path", "length", F.unix_millis("modificationTime")).collect()
-        return {path: stamp for path, *stamp in stamps}
+            save_table(self.trim(self._read(path)).exceptAll(self.log.read().drop(BATCH)), f"{name}-rows")
+            path, files = f"{name}-rows", None
+        plan = Plan(stamps, path, files, self._cuts(self._read(path, files), count), self.log.next_batch())
+        write_note(self.spark, f"{name}.json", json.dumps(plan._asdict()))
+        yield from self._land(plan)
 
-    def _stored(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(*paths)
+    def _stamps(self, path: str) -> dict[str, list[int]]:
+        """The size and modification time of each file of the table."""
+        files = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        stamps = files.select(_FILE, "length", F.unix_millis("modificationTime")).collect()
+        return {file: stamp for file, *stamp in stamps}
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.trim(self._stored(paths))
+    def _read(self, path: str, files: list[str] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(path)
+        return rows if files is None else rows.where(F.col(_FILE).isin(files))
 
-    def _cuts(self, paths: list[str], count: int) -> list[int]:
+    def _cuts(self, rows: DataFrame, count: int) -> list[int]:
         """Times in microseconds between which about equally many rows arrive."""
         time = F.unix_micros(ARRIVAL_TIME[self.table])
-        inner = F.percentile_approx(time, [step / count for step in range(count)], 100 * count)
-        first, cuts, last = self._stored(paths).agg(F.min(time), inner, F.max(time)).first()
-        return [0, 0] if first is None else [first, *cuts[1:], last + 1]
+        starts = F.percentile_approx(time, [step / count for step in range(count)], 100 * count)
+        first, starts, last = rows.agg(F.min(time), starts, F.max(time)).first()
+        return [0, 0] if first is None else [first, *starts[1:], last + 1]
 
     def _land(self, plan: Plan) -> Iterator[int]:
-        time, finished = F.col(ARRIVAL_TIME[self.table]), self.log.next_batch()
-        for batch, ends in enumerate(pairwise(plan.cuts), plan.first_batch):
-            if batch >= finished:
-                start, end = (F.timestamp_micros(F.lit(cut)) for cut in ends)
-                self.log.append(spread(self._read(plan.sources).where((time >= start) & (time < end))), batch)
+        finished, time = self.log.next_batch(), F.col(ARRIVAL_TIME[self.table])
+        cuts = [F.timestamp_micros(F.lit(cut)) for cut in plan.cuts[finished - plan.first_batch :]]
+        if len(cuts) > 1:
+            rows = self.trim(self._read(plan.path, plan.files))
+            for batch, (start, end) in enumerate(pairwise(cuts), finished):
+                self.log.append(spread(rows.where((time >= start) & (time < end))), batch)
                 yield batch
