@@ -23,6 +23,11 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python call site of every column takes longer than planning a job with many of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches run the same plans again. With these two, their generated code is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
