@@ -72,12 +72,12 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
 def _slot_counts(slots: DataFrame, layout: PageLayout) -> DataFrame:
     """Each template's number of ``slots``: the usual length of its tables that are full by the old count.
 
-    Where only rows below the old tables' last slot were skipped, ``layout`` leaves those out on purpose.
+    A table that ``layout`` still reads, among as many as it expects, says nothing: it leaves later rows out on purpose.
     """
-    has_changed = F.bool_or((F.col("slot") <= layout.slots) | (F.size("tables") != len(layout.tables)))
-    tables = slots.groupBy("template", "capture_id", "table_no", "last_slot").agg(has_changed.alias("has_changed"))
-    usual = F.ceil(F.median(F.when(F.col("has_changed") & (F.col("last_slot") >= layout.slots), F.col("last_slot"))))
-    return tables.groupBy("template").agg(F.coalesce(usual, F.lit(layout.slots)).alias("slots"))
+    has_changed = ~F.col("table_is_read") | (F.size("tables") != len(layout.tables))
+    length = F.when(has_changed & (F.col("last_slot") >= layout.slots), F.col("last_slot")).alias("length")
+    tables = slots.select("template", "capture_id", "table_no", length).distinct()
+    return tables.groupBy("template").agg(F.coalesce(F.ceil(F.median("length")), F.lit(layout.slots)).alias("slots"))
 
 
 def _layouts(cards: DataFrame) -> DataFrame:
@@ -139,9 +139,11 @@ def _slots(values: DataFrame) -> DataFrame:
             _map_of(path, "value").alias("values"),
         )
     )
-    page, slot_of_ad = Window.partitionBy("capture_id"), F.when(F.col("listing_id").isNotNull(), F.col("slot"))
+    page, same_table = Window.partitionBy("capture_id"), Window.partitionBy("capture_id", "table")
+    slot_of_ad = F.when(F.col("listing_id").isNotNull(), F.col("slot"))
     return (
-        slots.withColumn("last_slot", F.max(slot_of_ad).over(Window.partitionBy("capture_id", "table")))
+        slots.withColumn("last_slot", F.max(slot_of_ad).over(same_table))
+        .withColumn("table_is_read", F.max("is_extracted").over(same_table))
         .dropna(subset="last_slot")
         .withColumn("table_no", F.dense_rank().over(page.orderBy("table")))
         .withColumn("tables", F.sort_array(F.collect_set("table").over(page))["path"])
