@@ -17,6 +17,9 @@ from lotline.llm.arrays import bounds_of
 
 def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray, bit: int) -> np.ndarray:
     """The position of each ``ranks``-th ``bit``, given how many of them come ``before`` each word."""
+    if len(ranks) > len(words):
+        # With more queries than words, one sweep over the bits is cheaper than a search for each.
+        return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little") == bit)[ranks]
     index = np.searchsorted(before, ranks, "right") - 1
     word, rest = words[index] if bit else ~words[index], (ranks - before[index]).astype(np.uint8)
     place = np.zeros(len(ranks), np.uint8)
@@ -70,16 +73,15 @@ class EliasFano:
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first element that is not below each value, and whether it equals the value."""
         high = np.minimum(values >> self._width, (int(self.words[1]) >> self._width) + 1)
-        start, end = (_select(self._highs, self._zeros_before, rank, 0) - rank for rank in (high, high + 1))
-        wanted, is_equal = values & (1 << self._width) - 1, np.zeros(len(values), bool)
-        active = np.flatnonzero(start < end)
-        first, last, wanted = start[active], end[active], wanted[active]
-        while len(active):
-            middle = (first + last) >> 1
-            low = self._lows(middle)
-            is_equal[active[low == wanted]] = True
-            first, last = np.where(low < wanted, middle + 1, first), np.where(low < wanted, last, middle)
-            start[active] = first
-            unsettled = np.flatnonzero(first < last)
-            active, first, last, wanted = active[unsettled], first[unsettled], last[unsettled], wanted[unsettled]
-        return start, is_equal
+        ranks = np.concatenate([high, high + 1])
+        start, end = np.split(_select(self._highs, self._zeros_before, ranks, 0) - ranks, 2)
+        wanted = values & (1 << self._width) - 1
+        # A binary search among the elements with these high bits. Most queries have few and only take the last steps.
+        steps = np.frexp(end - start)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        below, last, sought = start[order] - 1, end[order] - 1, wanted[order]
+        for step, skipped in reversed(list(enumerate(np.cumsum(np.bincount(steps))[:-1]))):
+            probe = np.minimum(below[skipped:] + (1 << step), last[skipped:])
+            np.copyto(below[skipped:], probe, where=self._lows(probe) < sought[skipped:])
+        start[order] = below + 1
+        return start, (start < end) & (self._lows(start) == wanted)

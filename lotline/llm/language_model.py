@@ -36,6 +36,7 @@ SHARDS_PER_TASK = 16
 
 _CLASSES = (1 << SYMBOL_BITS - 1) - 2
 _BLOCK_BYTES = 5 << 20
+_LOOKUP_TOKENS = 1_000_000
 _NO_ID = np.iinfo(np.int64).min
 # A word's key is its class, this bit, which no trigram has, and the low bits of its hash.
 _WORD_FLAG = 1 << 2 * SYMBOL_BITS - 1
@@ -211,6 +212,28 @@ def fit_language_model(
     return model
 
 
+def _unpacked_together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The records of neighboring packets. The more of them ask a shard at once, the more lookups they share."""
+    waiting, size = [], 0
+    for packet in (packet for batch in batches for packet in batch["packet"]):
+        waiting.append(from_packet(packet.as_py(), 3))
+        if (size := size + waiting[-1].shape[1]) >= _LOOKUP_TOKENS:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def _partial_sums(model: LanguageModel, packets: list[np.ndarray]) -> pa.RecordBatch:
+    """What some packets of questions add to the sums of each of their documents."""
+    trigrams, fingerprints, ids = np.concatenate(packets, axis=1)
+    order, docs = np.argsort(trigrams, kind="stable"), pa.array(ids).dictionary_encode()
+    counts, probabilities = model.look_up(trigrams[order], fingerprints[order])
+    doc, terms = docs.indices.to_numpy()[order], (None, counts > 0, np.log10(counts + 1), np.log10(probabilities))
+    tokens, known, *logs = (np.bincount(doc, term) for term in terms)
+    return pa.record_batch([docs.dictionary, tokens, known.astype(np.int64), *logs], ["doc_id", *_SUMS])
+
+
 def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int = SHARDS_PER_TASK) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities, and the model's ``perplexity``.
 
@@ -225,13 +248,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int
             yield to_packets(model.shard_of(trigrams, 3) // shards_per_task, trigrams, fingerprints[order], ids[order])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packet in (packet for batch in batches for packet in batch["packet"]):
-            trigrams, fingerprints, ids = from_packet(packet.as_py(), 3)
-            counts, probabilities = model.look_up(trigrams, fingerprints)
-            docs = pa.array(ids).dictionary_encode()
-            terms = None, counts > 0, np.log10(counts + 1), np.log10(probabilities)
-            sums = [np.bincount(docs.indices.to_numpy(), term) for term in terms]
-            yield pa.record_batch([docs.dictionary, sums[0], sums[1].astype(np.int64), *sums[2:]], ["doc_id", *_SUMS])
+        return (_partial_sums(model, packets) for packets in _unpacked_together(batches))
 
     questions = ids_and_texts(docs).mapInArrow(ask, PACKETS).hint("rebalance", "part").sortWithinPartitions("part")
     answers = questions.mapInArrow(answer, ", ".join(["doc_id bigint", *map(" ".join, _SUMS.items())]))

@@ -46,7 +46,8 @@ class Level:
     def find(self, parents: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The child of each parent that has the given symbol, or -1. Equal neighboring parents are looked up once."""
         runs = run_bounds(parents)
-        start, end = self.pointers[parents[runs[:-1]]], self.pointers[parents[runs[:-1]] + 1]
+        parents = parents[runs[:-1]]
+        start, end = np.split(self.pointers[np.concatenate([parents, parents + 1])], 2)
         index, is_equal = self.symbols.successor(np.repeat(self.symbols[start], np.diff(runs)) + symbols)
         return np.where(is_equal & (index <= np.repeat(end, np.diff(runs))), index - 1, -1)
 
