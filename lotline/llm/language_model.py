@@ -40,7 +40,8 @@ _LOOKUP_TOKENS = 1_000_000
 _NO_ID = np.iinfo(np.int64).min
 # A word's key is its class, this bit, which no trigram has, and the low bits of its hash.
 _WORD_FLAG = 1 << 2 * SYMBOL_BITS - 1
-_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "log_counts": "double", "score": "double"}
+_SUMS = ("n_tokens", "n_known", "log_counts", "score")
+_SUMS_PER_TASK = 500_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,7 +87,7 @@ class LanguageModel:
 
     @cached_property
     def _classes(self) -> list[np.ndarray]:
-        """Each class's symbol, the tokens of all lower symbols, and the shard size. The last symbol is for unseen ones."""
+        """Each class's symbol, the tokens of all lower symbols, and the shard size. Unseen classes come last."""
         return map_arrays(f"{self.folder}/classes")
 
     @property
@@ -224,14 +225,20 @@ def _unpacked_together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.nd
         yield waiting
 
 
-def _partial_sums(model: LanguageModel, packets: list[np.ndarray]) -> pa.RecordBatch:
-    """What some packets of questions add to the sums of each of their documents."""
+def _partial_sums(model: LanguageModel, packets: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """What some questions add to the ``_SUMS`` of each of their documents, as packets by the hash of the id."""
     trigrams, fingerprints, ids = np.concatenate(packets, axis=1)
     order, docs = np.argsort(trigrams, kind="stable"), pa.array(ids).dictionary_encode()
     counts, probabilities = model.look_up(trigrams[order], fingerprints[order])
     doc, terms = docs.indices.to_numpy()[order], (None, counts > 0, np.log10(counts + 1), np.log10(probabilities))
-    tokens, known, *logs = (np.bincount(doc, term) for term in terms)
-    return pa.record_batch([docs.dictionary, tokens, known.astype(np.int64), *logs], ["doc_id", *_SUMS])
+    ids, sums = docs.dictionary.to_numpy(), [np.bincount(doc, term).astype(np.float64) for term in terms]
+    return to_packets(mix(ids.view(np.uint64)) % parts, ids, *(column.view(np.int64) for column in sums))
+
+
+def _total_sums(packets: pa.Table) -> pa.Table:
+    ids, *columns = np.hstack([from_packet(packet.as_py(), 1 + len(_SUMS)) for packet in packets["packet"]])
+    ids, doc = np.unique(ids, return_inverse=True)
+    return pa.table([ids, *(np.bincount(doc, column.view(np.float64)) for column in columns)], ["doc_id", *_SUMS])
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int = SHARDS_PER_TASK) -> DataFrame:
@@ -248,16 +255,20 @@ def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int
             yield to_packets(model.shard_of(trigrams, 3) // shards_per_task, trigrams, fingerprints[order], ids[order])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_partial_sums(model, packets) for packets in _unpacked_together(batches))
-
-    questions = ids_and_texts(docs).mapInArrow(ask, PACKETS).hint("rebalance", "part").sortWithinPartitions("part")
-    answers = questions.mapInArrow(answer, ", ".join(["doc_id bigint", *map(" ".join, _SUMS.items())]))
-    sums = answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        return (_partial_sums(model, packets, parts) for packets in _unpacked_together(batches))
+
+    docs = ids_and_texts(docs)
+    # A document gets a partial sum from each group of shards, but from no more groups than it has tokens.
+    most_sums = F.least(F.lit(model.shards // shards_per_task + 1), F.octet_length("text") / 2 + 2)
+    parts = int(docs.agg(F.sum(most_sums)).first()[0] or 0) // _SUMS_PER_TASK + 1
+    questions = docs.mapInArrow(ask, PACKETS).hint("rebalance", "part").sortWithinPartitions("part")
+    answers = questions.mapInArrow(answer, PACKETS).groupBy("part")
+    sums = answers.applyInArrow(_total_sums, ", ".join(["doc_id bigint", *(f"{name} double" for name in _SUMS)]))
+    tokens, total = F.col("n_tokens"), F.lit(model.tokens + model.vocabulary + 1)
     return sums.select(
         F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
-        "n_tokens",
-        "n_known",
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(model.tokens + model.vocabulary + 1))).alias("base_score"),
+        *(F.col(name).cast("bigint") for name in ("n_tokens", "n_known")),
+        (F.col("log_counts") - tokens * F.log10(total)).alias("base_score"),
         "score",
-        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        F.pow(10, -F.col("score") / tokens).alias("perplexity"),
     )
