@@ -1,12 +1,10 @@
-"""Joins that keep texts and other wide values from moving, or from gathering in one task."""
+"""Joining without moving texts and other wide values, where that can be done."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.skew import HotKeys
-
 # A hash table of this many ids takes about 40 MB.
 BROADCAST_IDS = 1_000_000
 
@@ -20,18 +18,3 @@ def join_ids(rows: DataFrame, ids: DataFrame, how: str, broadcast_ids: int = BRO
     ids = ids.hint("broadcast" if ids.count() <= broadcast_ids else "merge")
     joined = rows.alias("rows").join(ids.alias("ids"), F.col("rows.doc_id") == F.col("ids.doc_id"), how)
     return joined.drop(F.col("ids.doc_id"))
-
-
-def join_salted(rows: DataFrame, lookup: DataFrame, hot: HotKeys, scatter: Column, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` whose values are too large to broadcast, even for a few keys.
-
-    The rows of each hot key are dealt over as many salts as there are partitions, by the hash of ``scatter``,
-    and their partners are repeated for each salt.
-    """
-    if not hot.hashes:
-        return rows.join(lookup.hint("merge"), list(hot.keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hot.contains(), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(scatter), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*hot.keys, "_salt"], how).drop("_salt")

@@ -4,8 +4,8 @@ When a server answers "304 Not Modified", a crawler stores a record without a pa
 latest earlier full response for the same canonical URL, provided that the validators of the two agree. Its headers
 are that response's, updated with the 304's. Both rules are those of RFC 9111, sections 4.3.4 and 3.2.
 
-The as-of join is one ordered pass over headers alone, in which a much-visited URL is cut into ranges. Payloads are
-shuffled once, afterwards, and one that very many revisits need is salted.
+The as-of join is one ordered pass over headers alone, in which a much-visited URL is cut into ranges. The payloads
+that are needed are shuffled once, afterwards, and one that very many revisits need is salted.
 
 A revisit without a URL or date is ``unplaced``, and such a response is never an original. Earlier means strictly
 earlier; of originals with one date, the greatest record id counts. A repeated record counts once. Payloads may be
@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.http import OK
-from lotline.llm.joins import join_salted
+from lotline.functions.text import empty_to_null
 from lotline.llm.warc import field_value
 from lotline.operators.columns import with_parsed
 from lotline.operators.ordering import OrderedGroups, previous
-from lotline.operators.skew import HotKeys
+from lotline.operators.skew import HotKeys, join_salted, may_be_among
 from lotline.session import materialize_as_table
 
 NOT_MODIFIED = 304
@@ -48,7 +48,7 @@ def canonical_url(url: Column) -> Column:
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"\A(?:(http:.*):80|(https:.*):443)\z", "$1$2")
     parameters = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(TRACKING_PARAMETER))
     resource = F.concat(origin, F.when(path == "", "/").otherwise(path))
-    return F.when(host != "", F.concat_ws("?", resource, F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))))
+    return F.when(host != "", F.concat_ws("?", resource, empty_to_null(F.array_join(F.sort_array(parameters), "&"))))
 
 
 def _validation(stored: Column, fresh: Column) -> Column:
@@ -85,9 +85,11 @@ def _visits(records: DataFrame) -> DataFrame:
     is_response = F.col("record_type") == "response"
     is_full = is_response & (F.col("status") == OK) & F.col("is_whole") & F.col("payload").isNotNull()
     by_profile = (F.col("record_type") == "revisit") & F.col("profile").endswith(NOT_MODIFIED_PROFILE)
-    identity = ("record_id", "target_uri", "date", "headers")
+    identity = ("record_id", "target_uri", "date")
     return records.where(is_full | by_profile | (is_response & (F.col("status") == NOT_MODIFIED))).select(
         *identity,
+        "headers",
+        F.xxhash64("headers").alias("variant"),
         canonical_url(F.col("target_uri")).alias("url"),
         F.xxhash64(*identity, "payload").alias("key"),
         is_full.eqNullSafe(True).alias("is_full"),
@@ -99,7 +101,7 @@ def _with_originals(visits: DataFrame) -> DataFrame:
     """The as-of join: each revisit with the latest earlier full response of its URL as ``original``."""
     is_placed = F.col("url").isNotNull() & F.col("date").isNotNull()
     response = F.when(F.col("is_full"), F.struct("key", "record_id", "date", "headers"))
-    history = OrderedGroups.of(visits.where(is_placed), ["url"], ["date", "is_full", "record_id", "key"])
+    history = OrderedGroups.of(visits.where(is_placed), ["url"], ["date", "is_full", "record_id", "key", "variant"])
     placed = history.with_running(original=previous(response)).rows()
     revisits = placed.unionByName(visits.where(~is_placed).distinct(), allowMissingColumns=True).where("NOT is_full")
     outcome = F.when(~is_placed, "unplaced").when(F.col("original").isNull(), "no_earlier_response")
@@ -126,7 +128,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
     resolved = revisits.where(is_resolved)
-    payloads = visits.where("is_full").select("url", "key", "payload").dropDuplicates(["url", "key"])
-    hot = HotKeys.find(resolved, ["url", "key"], row_cost=20)
-    filled = join_salted(resolved, payloads, hot, F.struct("record_id", "date"))
+    payloads = visits.where("is_full").select(F.col("date").alias("original_date"), "key", "payload")
+    payloads = payloads.where(may_be_among(resolved.select("key")))
+    hot = HotKeys.find(resolved, ["original_date", "key"], row_cost=20)
+    filled = join_salted(resolved, payloads, hot, F.struct("record_id", "date"), drop_copies=True)
     return revisits.where(~is_resolved).unionByName(filled, allowMissingColumns=True).drop("key")
