@@ -70,12 +70,9 @@ def _with_message(rows: DataFrame, message: str, name: str) -> DataFrame:
     unfolded = F.regexp_replace(F.replace(F.make_valid_utf8("head"), F.lit("\r")), r"\n[ \t]+", " ")
     body_start = size + F.when(F.substring(message, size + 2, F.lit(1)) == F.lit(b"\r"), 4).otherwise(3)
     lines = F.filter(F.split(unfolded, "\n"), lambda line, number: (number > 0) & line.contains(":"))
-    parts = {
-        f"{name}_line": F.make_valid_utf8(F.substring_index("head", "\n", 1)),
-        f"{name}_headers": F.transform(lines, field),
-        f"{name}_body": F.substr(message, body_start),
-    }
-    return with_parsed(rows, **parts).drop("head", message)
+    line = F.make_valid_utf8(F.substring_index("head", "\n", 1))
+    rows = with_parsed(rows, **{f"{name}_line": line, f"{name}_body": F.substr(message, body_start)})
+    return rows.withColumn(f"{name}_headers", F.transform(lines, field)).drop("head", message)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -84,19 +81,23 @@ def parse_records(records: DataFrame) -> DataFrame:
     Returns ``record_id``, ``record_type``, ``target_uri``, ``date``, ``profile``, whether the block ``is_whole``,
     and of an HTTP response its ``status``, ``headers`` and ``payload``. Other columns are dropped.
     """
-    parts = _with_message(records.select("record"), "record", "warc")
-    parts = _with_message(parts.withColumn("size", F.octet_length("warc_body")), "warc_body", "http")
-    declared = field_value("warc_headers", "content-length").try_cast("bigint")
-    is_whole = declared.eqNullSafe(F.col("size")) & field_value("warc_headers", "warc-truncated").isNull()
-    status = first_match(F.col("http_line"), r"\AHTTP/[0-9.]+ +([0-9]{3})\b").cast("int")
-    return parts.select(
-        field_value("warc_headers", "warc-record-id").alias("record_id"),
-        F.lower(field_value("warc_headers", "warc-type")).alias("record_type"),
-        F.btrim(field_value("warc_headers", "warc-target-uri"), F.lit("<>")).alias("target_uri"),
-        F.try_to_timestamp(field_value("warc_headers", "warc-date")).alias("date"),
-        F.btrim(field_value("warc_headers", "warc-profile"), F.lit("<>")).alias("profile"),
-        is_whole.alias("is_whole"),
-        status.alias("status"),
-        F.when(status.isNotNull(), F.col("http_headers")).alias("headers"),
-        F.when(status.isNotNull(), F.col("http_body")).alias("payload"),
-    )
+
+    def warc_field(name: str) -> Column:
+        return F.get("values", (F.array_position("names", name) - 1).cast("int"))
+
+    parts = with_parsed(_with_message(records.select("record"), "record", "warc"), fields=F.col("warc_headers"))
+    names = F.transform("fields.name", lambda name: F.lower(name))
+    parts = with_parsed(parts, names=names, values=F.col("fields.value"))
+    is_whole = warc_field("content-length").try_cast("bigint").eqNullSafe(F.octet_length("warc_body"))
+    described = {
+        "record_id": warc_field("warc-record-id"),
+        "record_type": F.lower(warc_field("warc-type")),
+        "target_uri": F.btrim(warc_field("warc-target-uri"), F.lit("<>")),
+        "date": F.try_to_timestamp(warc_field("warc-date")),
+        "profile": F.btrim(warc_field("warc-profile"), F.lit("<>")),
+        "is_whole": is_whole & warc_field("warc-truncated").isNull(),
+    }
+    parts = _with_message(with_parsed(parts, **described), "warc_body", "http")
+    parts = with_parsed(parts, status=first_match(F.col("http_line"), r"\AHTTP/[0-9.]+ +([0-9]{3})\b").cast("int"))
+    headers, payload = (F.when(F.col("status").isNotNull(), F.col(name)) for name in ("http_headers", "http_body"))
+    return parts.select(*described, "status", headers.alias("headers"), payload.alias("payload"))
