@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import bounds_of, mix, owners, row_sums, run_bounds, slices, sorted_distinct
 from lotline.llm.chain_crf import MAX_SCORE, Marginals, forward_backward
 from lotline.llm.optimize import fit_logistic, minimize, sigmoid
-from lotline.llm.texts import Words, from_text, hash_strings, split_words, struct_array, whole_text
+from lotline.llm.texts import Words, from_text, hash_strings, split_words, struct_array, text_slices, whole_text
 from lotline.session import materialize_as_table
 
 # The bounds of the training sample: documents of each label, bytes of text in all, and tokens for the field.
@@ -44,6 +44,7 @@ _TOKEN = re.compile(r"\S+", re.ASCII)
 _RIDGE = 0.1
 _BLAMED_PER_DOC = 3
 _WINDOW = 4
+_WORDS_AT_ONCE = 30_000
 
 
 def _letters_only(texts: pa.Array) -> pa.Array:
@@ -52,12 +53,19 @@ def _letters_only(texts: pa.Array) -> pa.Array:
 
 
 def tokenize(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case."""
-    return split_words(_letters_only(texts))
+    """The runs of letters and digits, in lower case. Going slice by slice takes a fraction of the memory."""
+    parts = [split_words(_letters_only(texts[rows])) for rows in [*text_slices(texts), slice(0)]]
+    merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    renumbered = np.split(merged.indices.to_numpy(), bounds_of([len(part.vocabulary) for part in parts])[1:-1])
+    codes = np.concatenate([numbers[part.codes] for numbers, part in zip(renumbered, parts)])
+    return Words(merged.dictionary, codes, bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])))
 
 
 def _features(vocabulary: pa.Array) -> np.ndarray:
     """Per word, the buckets of its ever longer beginnings and then of itself. A short word is padded with nulls."""
+    if len(vocabulary) > _WORDS_AT_ONCE:
+        starts = range(0, len(vocabulary), _WORDS_AT_ONCE)
+        return np.concatenate([_features(vocabulary.slice(start, _WORDS_AT_ONCE)) for start in starts])
     longest = PREFIX_LETTERS[-1]
     letters = vocabulary.to_numpy(zero_copy_only=False).astype(f"U{longest}").view(np.uint32).reshape(-1, longest)
     prefixes = np.cumsum((letters + 1) * mix(np.arange(1, longest + 1, dtype=np.uint64)), axis=1)
@@ -123,9 +131,10 @@ def _suspicion(features: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray)
 
 def _copy_counts(words: Words) -> np.ndarray:
     """Roughly how many near copies each text has, itself included: the texts with the same least word triple."""
-    hashes = words.hashes()
-    triples = mix(mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:])
-    least = [triples[start : max(start, end - 2)].min(initial=2**64 - 1) for start, end in pairwise(words.bounds)]
+    vocabulary, least = hash_strings(words.vocabulary), []
+    for start, end in pairwise(words.bounds):
+        hashes = vocabulary[words.codes[start:end]]
+        least.append(mix(mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:]).min(initial=2**64 - 1))
     _, group, sizes = np.unique(least, return_inverse=True, return_counts=True)
     return sizes[group]
 
@@ -137,7 +146,9 @@ def label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     most suspect ones, so the harmless words of a much-copied toxic text stay harmless. Tokens are toxic if their
     document is and they have a feature that several documents blame.
     """
-    features = np.unique(_features(words.vocabulary), return_inverse=True)[1]
+    buckets, is_used = _features(words.vocabulary), np.zeros(BUCKETS, bool)
+    is_used[buckets] = True
+    features = np.cumsum(is_used, dtype=np.int32)[buckets] - 1
     uses = np.zeros((2, len(features)))
     distinct = [sorted_distinct(words.codes[start:end]) for start, end in pairwise(words.bounds)]
     for codes, toxic, copies in zip(distinct, is_toxic, _copy_counts(words)):
