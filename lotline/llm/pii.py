@@ -183,7 +183,9 @@ def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
 def fit_pii(docs: DataFrame, examples: int = EXAMPLES, context_docs: int = CONTEXT_DOCS) -> PiiModel:
     """Fit the field to this many made-up ``examples``, set in passages of ``context_docs`` of the documents."""
     passages = ids_and_texts(docs).select("doc_id", F.substring("text", 1, CONTEXT_CHARACTERS).alias("passage"))
-    sample = passages.orderBy(F.xxhash64("doc_id"), "passage").limit(context_docs).collect()
+    # Without the filter, every task would send in a whole sample of its own.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() + 1))
+    sample = passages.where(lot < 2 * context_docs).orderBy(lot, "passage").limit(context_docs).collect()
     return fit_to_examples(made_up_examples([row.passage for row in sample], examples))
 
 
