@@ -106,14 +106,14 @@ def expectations(
 def fit_semi_markov(examples: Sequence[tuple[Lattice, list[Segment]]], kinds: int) -> SemiMarkovModel:
     """Fit by maximum likelihood to lattices and their true entities. Features that occur once are left out."""
     index: dict[tuple, int] = {}
-    rows = [values for lattice, _ in examples for values in lattice.features]
-    features = np.array([[index.setdefault(feature, len(index)) for feature in enumerate(row)] for row in rows])
+    places = [(number, *place) for number, (lattice, _) in enumerate(examples) for place in lattice.places]
+    named = (feature for lattice, _ in examples for values in lattice.features for feature in enumerate(values))
+    features = np.fromiter((index.setdefault(feature, len(index)) for feature in named), int).reshape(len(places), -1)
     uses = np.bincount(features.ravel())
     renumbered = np.where(uses > 1, np.cumsum(uses > 1) - 1, np.count_nonzero(uses > 1))
     index = {feature: int(renumbered[number]) for feature, number in index.items() if uses[number] > 1}
     features = renumbered[features].T.copy()
 
-    places = [(number, *place) for number, (lattice, _) in enumerate(examples) for place in lattice.places]
     row_of = {place: row for row, place in enumerate(places)}
     truth, true_transitions = np.zeros((len(places), kinds)), np.zeros((kinds, kinds))
     for number, (_, entities) in enumerate(examples):
