@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import mix, owners
-from lotline.llm.texts import count_buckets, from_text, split_words, struct_array
+from lotline.llm.texts import count_buckets, from_text, hash_words, struct_array
 from lotline.operators.ordering import sort_and_number
 from lotline.session import materialize_as_table
 
@@ -29,8 +29,8 @@ PASSAGE_FEATURES = 256
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every word and of every pair of neighboring words, and the text that each comes from."""
-    words = split_words(texts)
-    hashes, text = words.hashes(), owners(words.bounds)
+    hashes, bounds = hash_words(texts)
+    text = owners(bounds)
     is_pair = text[:-1] == text[1:]
     pairs = mix(mix(hashes[:-1]) + hashes[1:])[is_pair]
     return (np.concatenate([hashes, pairs]) % buckets).astype(np.int64), np.concatenate([text, text[1:][is_pair]])

@@ -26,7 +26,7 @@ from lotline.llm.elias_fano import EliasFano
 from lotline.llm.ngram_trie import SYMBOL_BITS, SYMBOL_MASK, NgramTrie
 from lotline.llm.packets import PACKETS, from_packet, to_packets
 from lotline.llm.shared_files import map_arrays, write_arrays
-from lotline.llm.texts import count_buckets, ids_and_texts, small_batches, split_words
+from lotline.llm.texts import count_buckets, hash_words, ids_and_texts, small_batches
 from lotline.session import materialize_as_table, output_folder
 from lotline.sources.folders import full_uri, matching_paths
 
@@ -46,11 +46,9 @@ _SUMS_PER_TASK = 500_000
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The class and hash of all tokens, and how many each text has. Class 0 opens a text and ends the one before."""
-    words = split_words(texts)
-    hashes = words.hashes()
+    hashes, bounds = hash_words(texts)
     classes = 1 + (hashes // _WORD_FLAG).astype(np.int32) % (_CLASSES - 1)
-    starts = words.bounds[:-1]
-    return np.insert(classes, starts, 0), np.insert(hashes.view(np.int64), starts, 0), np.diff(words.bounds) + 1
+    return np.insert(classes, bounds[:-1], 0), np.insert(hashes.view(np.int64), bounds[:-1], 0), np.diff(bounds) + 1
 
 
 def _bigrams(trigrams: np.ndarray) -> np.ndarray:

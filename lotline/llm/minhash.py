@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import bounds_of, mix, sorted_distinct
-from lotline.llm.texts import split_words
+from lotline.llm.texts import hash_words
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,15 +24,15 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer words has one shingle, which is all of it, and a text without words has none.
     """
-    words = split_words(texts)
+    words, bounds = hash_words(texts)
     # Padding after each text lets short ones fill a shingle, and keeps all from reaching into the next.
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], size), 0)
+    padded = np.insert(words, np.repeat(bounds[1:], size), 0)
     hashes = np.zeros(len(padded) - size, np.uint64)
     for shift in range(size):
         hashes = mix(hashes + padded[shift : shift + len(hashes)])
     sets = [
         sorted_distinct(hashes[start + size * row :][: max(end - start - size + 1, end > start)])
-        for row, (start, end) in enumerate(pairwise(words.bounds.tolist()))
+        for row, (start, end) in enumerate(pairwise(bounds.tolist()))
     ]
     return np.concatenate(sets), bounds_of([len(shingles) for shingles in sets])
 

@@ -10,10 +10,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import bounds_of, slices
+from lotline.llm.arrays import bounds_of, flat_binary, mix, ranges, slices
 
 # Working arrays are some twenty times the size of their text, so this bounds the memory of a Python worker.
 SLICE_BYTES = 2 << 20
+# The step of SplitMix64, whose multiples lie far apart.
+_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def whole_text() -> Column:
@@ -80,10 +82,6 @@ class Words:
     codes: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """The 64-bit hash of every word in turn."""
-        return hash_strings(self.vocabulary)[self.codes]
-
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z, and cut at ASCII white space."""
@@ -91,3 +89,26 @@ def split_words(texts: pa.Array) -> Words:
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     words = parts.values.filter(is_word).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), bounds_of(is_word)[parts.offsets.to_numpy()])
+
+
+def _hash_blocks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash up to eight bytes from each start, together with their distance from the end of their word."""
+    at_any_byte, left = np.ndarray(len(data) - 7, "<u8", data, strides=1), (ends - starts).view(np.uint64)
+    return mix((at_any_byte[starts] << 64 - 8 * np.minimum(left, 8)) + left * _GOLDEN_STEP)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that ``split_words`` would give, and the bounds of each text.
+
+    It works on the bytes as they lie, and builds no strings. A word's hash is the sum over its blocks of eight bytes.
+    """
+    # Eight spaces after each text end its last word, and leave room to read a whole block there.
+    spaces, nothing = pa.scalar(" " * 8, texts.type), pa.scalar("", texts.type)
+    data, text_bounds = flat_binary(pc.ascii_lower(pc.binary_join_element_wise(texts, nothing, spaces)))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+    hashes, long = _hash_blocks(data, starts, ends), np.flatnonzero(ends - starts > 8)
+    further_blocks = (ends[long] - starts[long] - 1) // 8
+    word = np.repeat(long, further_blocks)
+    np.add.at(hashes, word, _hash_blocks(data, starts[word] + 8 * ranges(1, further_blocks), ends[word]))
+    return hashes, np.searchsorted(starts, text_bounds)
