@@ -7,8 +7,8 @@ It is cut into shards of equally many training tokens; a frequent word's context
 Training counts inside each task, sums by the hash of the whole n-gram, which no frequent word can skew, and only
 then gathers each context in its shard. Scoring sends the n-grams to the shards, so a task maps just a few of them.
 
-A null or empty text is one end token. Texts of any length count whole. Rows that share an id, or have none, are
-scored together as one document of several texts. A model of no text knows no word, and no documents give no rows.
+A null or empty text is one end token. Texts of any length count whole. Every row is learned from and scored by
+itself, also a repeated one or one without an id. A model of no text knows no word, and no documents give no rows.
 Other columns are ignored. The shard sizes and the partitioning never change a score beyond rounding.
 """
 
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import bounds_of, mix, run_bounds
 from lotline.llm.elias_fano import EliasFano
+from lotline.llm.joins import join_ids
 from lotline.llm.ngram_trie import SYMBOL_BITS, SYMBOL_MASK, NgramTrie
 from lotline.llm.packets import PACKETS, from_packet, to_packets
 from lotline.llm.shared_files import map_arrays, write_arrays
 from lotline.llm.texts import count_buckets, hash_words, ids_and_texts, small_batches
+from lotline.operators.skew import join_large, join_lookup
 from lotline.session import materialize_as_table, output_folder
 from lotline.sources.folders import full_uri, matching_paths
 
@@ -37,7 +39,6 @@ SHARDS_PER_TASK = 16
 _CLASSES = (1 << SYMBOL_BITS - 1) - 2
 _BLOCK_BYTES = 5 << 20
 _LOOKUP_TOKENS = 1_000_000
-_NO_ID = np.iinfo(np.int64).min
 # A word's key is its class, this bit, which no trigram has, and the low bits of its hash.
 _WORD_FLAG = 1 << 2 * SYMBOL_BITS - 1
 _SUMS = ("n_tokens", "n_known", "log_counts", "score")
@@ -236,35 +237,51 @@ def _partial_sums(model: LanguageModel, packets: list[np.ndarray], parts: int) -
 def _total_sums(packets: pa.Table) -> pa.Table:
     ids, *columns = np.hstack([from_packet(packet.as_py(), 1 + len(_SUMS)) for packet in packets["packet"]])
     ids, doc = np.unique(ids, return_inverse=True)
-    return pa.table([ids, *(np.bincount(doc, column.view(np.float64)) for column in columns)], ["doc_id", *_SUMS])
+    return pa.table([ids, *(np.bincount(doc, column.view(np.float64)) for column in columns)], ["text_id", *_SUMS])
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int = SHARDS_PER_TASK) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities, and the model's ``perplexity``.
+def _with_text_ids(docs: DataFrame) -> DataFrame:
+    """Add a ``text_id`` that only repeated rows share. Where it can, it is the ``doc_id``, which packs best."""
+    shared_ids = materialize_as_table(docs.groupBy("doc_id").count().where(F.col("count") > 1))
+    text_id = F.coalesce(F.when(F.col("count").isNull(), F.col("doc_id")), F.xxhash64("doc_id", "text"))
+    return join_ids(docs, shared_ids, "left").select("doc_id", "text", text_id.alias("text_id"))
 
-    ``score`` is that of the model, and ``base_score`` that of single words with add-one smoothing, as a yardstick.
-    """
+
+def _sums_by_text(texts: DataFrame, model: LanguageModel, shards_per_task: int, parts: int) -> DataFrame:
+    """Send every token to its shard, and add up the ``_SUMS`` of each ``text_id`` in one of ``parts`` groups."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BLOCK_BYTES):
             trigrams, fingerprints, sizes = model.encode(batch["text"])
-            ids, order = np.repeat(batch["doc_id"].fill_null(_NO_ID).to_numpy(), sizes), np.argsort(trigrams)
+            ids, order = np.repeat(batch["text_id"].to_numpy(), sizes), np.argsort(trigrams)
             trigrams = trigrams[order]
             yield to_packets(model.shard_of(trigrams, 3) // shards_per_task, trigrams, fingerprints[order], ids[order])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_partial_sums(model, packets, parts) for packets in _unpacked_together(batches))
 
-    docs = ids_and_texts(docs)
-    # A document gets a partial sum from each group of shards, but from no more groups than it has tokens.
-    most_sums = F.least(F.lit(model.shards // shards_per_task + 1), F.octet_length("text") / 2 + 2)
-    parts = int(docs.agg(F.sum(most_sums)).first()[0] or 0) // _SUMS_PER_TASK + 1
-    questions = docs.mapInArrow(ask, PACKETS).hint("rebalance", "part").sortWithinPartitions("part")
+    questions = texts.mapInArrow(ask, PACKETS).hint("rebalance", "part").sortWithinPartitions("part")
     answers = questions.mapInArrow(answer, PACKETS).groupBy("part")
-    sums = answers.applyInArrow(_total_sums, ", ".join(["doc_id bigint", *(f"{name} double" for name in _SUMS)]))
+    return answers.applyInArrow(_total_sums, ", ".join(["text_id bigint", *(f"{name} double" for name in _SUMS)]))
+
+
+def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int = SHARDS_PER_TASK) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities, and the model's ``perplexity``.
+
+    ``score`` is that of the model, and ``base_score`` that of single words with add-one smoothing, as a yardstick.
+    """
+    docs = _with_text_ids(ids_and_texts(docs))
+    # A text gets a partial sum from each group of shards, but from no more groups than it has tokens.
+    most_sums = F.least(F.lit(model.shards // shards_per_task + 1), F.octet_length("text") / 2 + 2)
+    rows = materialize_as_table(docs.select("doc_id", "text_id", most_sums.alias("most_sums")))
+    parts = int(rows.agg(F.sum("most_sums")).first()[0] or 0) // _SUMS_PER_TASK + 1
+    sums = _sums_by_text(docs.drop("doc_id"), model, shards_per_task, parts)
+
+    repeats = rows.groupBy("text_id").agg(F.count("*").alias("repeats"))
+    sums = join_large(sums, repeats, ["text_id"]).withColumns({name: F.col(name) / F.col("repeats") for name in _SUMS})
     tokens, total = F.col("n_tokens"), F.lit(model.tokens + model.vocabulary + 1)
-    return sums.select(
-        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+    return join_lookup(rows, sums, ["text_id"]).select(
+        "doc_id",
         *(F.col(name).cast("bigint") for name in ("n_tokens", "n_known")),
         (F.col("log_counts") - tokens * F.log10(total)).alias("base_score"),
         "score",

@@ -112,9 +112,11 @@ def test_the_job_counts_words_exactly_and_beats_them_on_held_out_text(spark, req
         assert np.median([row["score"] - row["base_score"] for row in rows if row["held_out"]]) > 0
 
 
-def test_rows_with_one_id_are_one_document_and_gibberish_is_unlikely(spark):
-    training = [(1, "a b c"), (1, "a b c"), (None, "a b"), (2, None)]
-    docs = with_clashing_columns(documents(spark, [*training, (3, "c b a"), (4, "x y z")]))
-    rows = {row.doc_id: row for row in score_documents(docs, fit_language_model(documents(spark, training))).collect()}
-    assert {key: row[1:3] for key, row in rows.items()} == {1: (8, 8), None: (3, 3), 2: (1, 1), 3: (4, 4), 4: (4, 1)}
-    assert rows[1].perplexity < rows[3].perplexity < rows[4].perplexity
+def test_every_row_is_scored_by_itself_and_gibberish_is_unlikely(strained_spark):
+    training = [*[(1, "a b c")] * 5, (1, "a"), (None, "a b"), (None, "b"), (2, None)]
+    docs = with_clashing_columns(documents(strained_spark, [*training, (3, "a b c"), (4, "c b a"), (5, "x y z")]))
+    rows = score_documents(docs, fit_language_model(documents(strained_spark, training))).collect()
+    once = [(1, 2, 2), (None, 3, 3), (None, 2, 2), (2, 1, 1), (3, 4, 4), (4, 4, 4), (5, 4, 1)]
+    assert Counter(row[:3] for row in rows) == Counter([(1, 4, 4)] * 5 + once)
+    perplexity = {row.doc_id: row.perplexity for row in rows if row.n_tokens == 4}
+    assert pytest.approx(perplexity[1]) == perplexity[3] < perplexity[4] < perplexity[5]
