@@ -180,9 +180,18 @@ def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
     return PiiModel(fit_semi_markov(labelled, len(kinds)), kinds)
 
 
-def fit_pii(docs: DataFrame, examples: int = EXAMPLES, context_docs: int = CONTEXT_DOCS) -> PiiModel:
-    """Fit the field to this many made-up ``examples``, set in passages of ``context_docs`` of the documents."""
-    passages = ids_and_texts(docs).select("doc_id", F.substring("text", 1, CONTEXT_CHARACTERS).alias("passage"))
+def fit_pii(
+    docs: DataFrame,
+    examples: int = EXAMPLES,
+    context_docs: int = CONTEXT_DOCS,
+    context_characters: int = CONTEXT_CHARACTERS,
+) -> PiiModel:
+    """Fit the field to this many made-up ``examples``, set among ordinary words of the corpus.
+
+    Those come from at most ``context_docs`` documents, which each lend their first ``context_characters``.
+    The three bound training alone; the fitted model reads every text whole.
+    """
+    passages = ids_and_texts(docs).select("doc_id", F.substring("text", 1, context_characters).alias("passage"))
     # Without the filter, every task would send in a whole sample of its own.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() + 1))
     sample = passages.where(lot < 2 * context_docs).orderBy(lot, "passage").limit(context_docs).collect()
