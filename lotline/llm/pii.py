@@ -2,8 +2,8 @@
 
 Patterns find what is certain. The field adds what only shape and context give away: disguised e-mail addresses,
 national phone numbers, IPv6, identity and account numbers, secrets, names and street addresses. An entity has at
-most ``MAX_TOKENS`` tokens, of which one must be marked: by a digit, an at sign, the word "dot", or as one of two
-capitalized words in a row. Every such segment of the whole text is a candidate. Nothing is shuffled.
+most ``MAX_TOKENS`` tokens, and every such segment of every text is a candidate. One is set aside only where a bound
+on the field's own score proves that it cannot be chosen. Nothing is shuffled.
 
 A null text has no spans and stays null when masked. Texts of any length are read whole, each row by itself, and an
 empty table gives an empty result. ``personal_data`` and ``masked`` are columns, so no other column can clash.
@@ -11,115 +11,73 @@ empty table gives an empty result. ``personal_data`` and ``masked`` are columns,
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.pii_examples import FORMS, Example, made_up_examples
-from lotline.llm.pii_patterns import Span, digits_of, is_card_number, pattern_spans
-from lotline.llm.semi_markov import Lattice, SemiMarkovModel, fit_semi_markov
+from lotline.llm.pii_patterns import Span, pattern_spans
+from lotline.llm.pii_segments import MAX_TOKENS, Segments
+from lotline.llm.semi_markov import Contender, Lattice, SemiMarkovModel, fit_semi_markov
 from lotline.llm.texts import from_text, ids_and_texts, struct_array
 
 KINDS = tuple(FORMS)
-MAX_TOKENS = 8
 # The bounds of training: the made-up examples, and the documents that each lend them one passage of ordinary words.
 EXAMPLES = 2_000
 CONTEXT_DOCS = 300
 CONTEXT_CHARACTERS = 500
 
-_TOKEN = re.compile(r"(?:[+(](?=[0-9]))?[^\W_]+")
-_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
-_MARK = re.compile(rf"[0-9]+|@|dot\b|{_CAPITAL}{_SMALL}{{2,}} {_CAPITAL}{_SMALL}")
-# Only tokens with a digit or an at sign make up long entities.
-_MAX_PLAIN_TOKENS = 3
-
-# Words that the field treats as one: those that announce a name, and those that make a street.
-_WORD_CLASSES = {
-    **dict.fromkeys("mr mrs ms dr prof herr frau mme sra dear signed name".split(), "<title>"),
-    **dict.fromkeys("street avenue road lane drive boulevard straße weg calle rue".split(), "<street>"),
-}
+# The segments that start at this many tokens are scored together, which bounds the memory that scores take.
+_BLOCK_TOKENS = 65_536
 
 _SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
-def _shape(token: str) -> str:
-    """A letter for the kind of token, and for numbers and codes also how long it is."""
-    if token.isalpha():
-        return "a" if token.islower() else "U" if token.isupper() else "C"
-    if token.lstrip("+(").isdigit():
-        return f"{'9' if token.isdigit() else token[0]}{min(len(token), 20)}"
-    return f"{'X' if token[:4].isalpha() and token.isupper() else 'x'}{min(len(token), 32).bit_length()}"
-
-
-def _marked_places(text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[tuple[int, int]]]:
-    """The segments that hold a marked token, as token ranges, in groups that cannot affect each other."""
-    group, last = set(), -1
-    for mark in _MARK.finditer(text):
-        token = min(int(np.searchsorted(ends, mark.start(), "right")), len(ends) - 1)
-        if mark[0] == "dot" and ends[token] - starts[token] != 3:
-            continue
-        if token - last > 2 * MAX_TOKENS and group:
-            yield sorted(group, key=lambda place: place[::-1])
-            group = set()
-        longest, last = _MAX_PLAIN_TOKENS if mark[0][0].isupper() else MAX_TOKENS, token
-        for start in range(max(0, token - longest + 1), token + 1):
-            group.update((start, end) for end in range(token + 1, min(start + longest, len(ends)) + 1))
-    if group:
-        yield sorted(group, key=lambda place: place[::-1])
-
-
-def _span_features(text: str, tokens: list[tuple[int, int]], places: list[tuple[int, int]]) -> Iterator[tuple]:
-    """Describe each segment as a whole. ``tokens`` has two more on either side than ``places`` counts."""
-    exact = [text[start:end] for start, end in tokens]
-    shapes = [_shape(word) if word else "$" for word in exact]
-    words = [word.lower() if word.isalpha() and len(word) < 20 else shape for word, shape in zip(exact, shapes)]
-    words = [_WORD_CLASSES.get(word, word) for word in words]
-    gaps = [text[end : min(start, end + 4)] for (_, end), (start, _) in pairwise(tokens)]
-    units = [word if word in ("at", "dot") else shape for word, shape in zip(words, shapes)]
-    fine = [unit + gap for unit, gap in zip(units, gaps)]
-    loose = [(unit if unit in ("at", "dot") else "w") + gap for unit, gap in zip(units, gaps)]
-    digits = list(accumulate((len(digits_of(word)) for word in exact), initial=0))
-    for start, end in places:
-        first, last = start + 2, end + 1
-        pattern, digit_count = "".join(fine[first:last]) + units[last], digits[last + 1] - digits[first]
-        cue = words[first - 1] + gaps[first - 1]
-        is_card = 13 <= digit_count <= 19 and is_card_number(text[tokens[first][0] : tokens[last][1]])
-        yield (
-            pattern,
-            (end - start, all(word.isdigit() and word.zfill(4) <= "0255" for word in exact[first : last + 1])),
-            "".join(loose[first:last]),
-            (end - start, sum(gap.isspace() for gap in gaps[first:last])),
-            (min(digit_count, 23), is_card),
-            words[first],
-            words[last],
-            cue,
-            (words[first - 1], shapes[first][0], shapes[last][0], min(end - start, 4)),
-            (shapes[first - 1][0], gaps[first - 1], shapes[first][0]),
-            (shapes[last][0], gaps[last], units[last + 1][0]),
-            words[first - 2] + " " + words[first - 1],
-            None,
-        )
-
-
-def _lattices(text: str) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
-    """The stretches of a text that have candidates, each with the character ranges of its tokens."""
-    tokens = [token.span() for token in _TOKEN.finditer(text)]
-    if not tokens:
-        return
-    padded = [(0, 0), (0, 0), *tokens, (len(text), len(text)), (len(text), len(text))]
-    for places in _marked_places(text, *np.array(tokens).T.copy()):
-        first, size = min(places)[0], places[-1][1] - min(places)[0]
-        places = [(start - first, end - first) for start, end in places]
-        features = _span_features(text, padded[first : first + size + 4], places)
-        yield Lattice(size, places, features), tokens[first : first + size]
+def _contenders(field: SemiMarkovModel, segments: Segments) -> Iterator[Contender]:
+    """Of all segments as all kinds, those that score enough to be part of a best segmentation."""
+    tokens = segments.tokens()
+    for block in range(0, len(tokens), _BLOCK_TOKENS):
+        stretch = tokens[block : block + _BLOCK_TOKENS + MAX_TOKENS - 1]
+        opening, closing = segments.opening(stretch), segments.closing(stretch)
+        by_first, by_last = field.scores(opening), field.scores(closing, len(opening))
+        best_first, best_last = (reduce(np.maximum, scores.T) for scores in (by_first, by_last))
+        for length, is_whole, keys in segments.by_length(stretch):
+            which, distinct = pd.factorize(keys)
+            one_of_each = np.empty(len(distinct), int)
+            one_of_each[which] = stretch[: len(keys)]
+            form = segments.form(one_of_each, length)
+            by_form, setting_column = field.scores(form, len(opening + closing)), len(opening + closing + form)
+
+            # No kind scores more than the sum of what each group of features gives at best.
+            most = best_first[: len(keys)] + best_last[length - 1 :] + by_form.max(axis=1)[which]
+            rows = np.flatnonzero((is_whole & (most >= field.floor - field.highest(setting_column)))[:_BLOCK_TOKENS])
+            scores = field.scores(segments.setting(stretch[rows], length), setting_column)
+            for group, row in ((by_first, rows), (by_last, rows + length - 1), (by_form, which[rows])):
+                scores += group.take(row, axis=0)
+            yield from field.contenders(stretch[rows], stretch[rows] + length, scores)
+
+
+def _lattices(segments: Segments) -> Iterator[Lattice]:
+    """Per text, all its segments with their features."""
+    tokens, places, described = segments.tokens(), [], []
+    for length, is_whole, _ in segments.by_length(tokens):
+        first = tokens[np.flatnonzero(is_whole)]
+        edges = segments.opening(first) + segments.closing(first + length - 1)
+        places.append(np.column_stack([first, first + length]))
+        described.append(np.column_stack(edges + segments.form(first, length) + segments.setting(first, length)))
+    order = np.argsort(np.concatenate(places)[:, 0], kind="stable")
+    places, described = np.concatenate(places)[order], np.concatenate(described)[order]
+    for first, end in pairwise(segments.token_bounds.tolist()):
+        rows = slice(*np.searchsorted(places[:, 0], [first, end]))
+        yield Lattice(end - first - 2, places[rows] - first, described[rows])
 
 
 @dataclass(frozen=True)
@@ -129,22 +87,28 @@ class PiiModel:
     field: SemiMarkovModel
     kinds: tuple[str, ...]
 
+    def _tag_all(self, texts: pa.Array) -> Iterator[list[Span]]:
+        segments = Segments(texts)
+        contenders = sorted(_contenders(self.field, segments))
+        bounds = np.searchsorted([start for start, *_ in contenders], segments.token_bounds)
+        for origin, (first, stop) in zip(segments.text_bounds, pairwise(bounds.tolist())):
+            yield [
+                (self.kinds[kind], int(segments.starts[start] - origin), int(segments.ends[end - 1] - origin))
+                for start, end, kind in self.field.best_entities(contenders[first:stop])
+            ]
+
     def tag(self, text: str) -> list[Span]:
         """The entities that the field alone finds, in order."""
-        return [
-            (self.kinds[kind], tokens[start][0], tokens[end - 1][1])
-            for lattice, tokens in _lattices(text)
-            for start, end, kind in self.field.decode(lattice)
-        ]
+        return next(self._tag_all(pa.array([text], pa.string())))
 
     def _spans(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
-        """Row, text, pattern spans and added spans, of the texts that have a mark. Any pattern match holds one."""
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _MARK.pattern)).to_pylist():
-            text = texts[row].as_py()
+        """Row, text, pattern spans and added spans, of every text."""
+        for row, tagged in enumerate(self._tag_all(texts)):
+            text = texts[row].as_py() or ""
             certain, covered = pattern_spans(text), np.zeros(len(text), bool)
             for _, start, end in certain:
                 covered[start:end] = True
-            yield row, text, certain, [span for span in self.tag(text) if not covered[span[1] : span[2]].any()]
+            yield row, text, certain, [span for span in tagged if not covered[span[1] : span[2]].any()]
 
     def find(self, texts: pa.Array) -> pa.StructArray:
         """Per text the ``certain`` spans, and all ``spans`` by kind and then by start."""
@@ -168,15 +132,22 @@ class PiiModel:
 
 
 def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
-    """Fit the field to short texts with labelled spans, which may bring kinds of their own."""
+    """Fit the field to short texts with labelled spans, which may bring kinds of their own.
+
+    A span that is not made of one to ``MAX_TOKENS`` whole tokens could never be found, and raises a ``ValueError``.
+    """
     kinds = tuple(dict.fromkeys([*KINDS, *(kind for _, spans in examples for kind, _, _ in spans)]))
-    labelled = []
-    for text, spans in examples:
-        for lattice, tokens in _lattices(text):
-            starts, ends = ({edge: token for token, edge in enumerate(edges)} for edges in zip(*tokens))
-            inside = [span for span in spans if span[1] in starts and span[2] in ends]
-            entities = [(starts[start], ends[end] + 1, kinds.index(kind)) for kind, start, end in inside]
-            labelled.append((lattice, entities))
+    segments, labelled = Segments(pa.array([text for text, _ in examples], pa.string())), []
+    for number, ((_, spans), lattice) in enumerate(zip(examples, _lattices(segments))):
+        tokens, origin = segments.token_bounds[number] + np.arange(lattice.size), segments.text_bounds[number]
+        starts, ends = (
+            {edge: token for token, edge in enumerate((edges[tokens] - origin).tolist())}
+            for edges in (segments.starts, segments.ends)
+        )
+        for _, start, end in spans:
+            if start not in starts or end not in ends or not 0 <= ends[end] - starts[start] < MAX_TOKENS:
+                raise ValueError(f"Span {start}:{end} of example {number} is not 1 to {MAX_TOKENS} whole tokens.")
+        labelled.append((lattice, [(starts[start], ends[end] + 1, kinds.index(kind)) for kind, start, end in spans]))
     return PiiModel(fit_semi_markov(labelled, len(kinds)), kinds)
 
 

@@ -40,7 +40,10 @@ FORMS = {
         "«AKIA" + "<^|^|#>" * 15 + "#»",
         "<token=|Bearer |password=|password: |API key: >«#" + "*" * 15 + "<|********|************************>»",
     ),
-    "name": ("<Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Sra.|My name is|Signed:|Dear|Name:> «<W> <|||<W> ><W>»",),
+    "name": (
+        "<Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Sra.|My name is|Signed:|Dear|Name:> «<W> <|||<W> |^. ><W>»",
+        "<Mr.|Mrs.|Ms.|Dr.|Prof.|Herr|Frau|Mme|Sra.> «<||<W> |<W> ^. ><W>»",
+    ),
     "address": (
         "«<n> <W> <||<W> ><Street|Avenue|Road|Lane|Drive|Boulevard>»",
         "«<Calle <W> <n>|<n> <rue|avenue> <W>|<W> <Straße|Weg> <n>>»",
@@ -87,6 +90,8 @@ def made_up_examples(contexts: Sequence[str], count: int, seed: int = 0) -> list
     rng = random.Random(seed)
     prose = [word for word in " ".join([*contexts, _FALLBACK_CONTEXT]).split(" ") if not re.search(r"[\d@]", word)]
     words = [word.lower() for word in prose if word.isalpha() and 2 < len(word) < 20]
+    # A change of case can split off an accent, as in İ, which would cut a word into several tokens.
+    words = [word for word in words if (word + word.capitalize()).isalpha()]
     examples = []
     while len(examples) < count:
         middle = rng.randrange(len(prose))

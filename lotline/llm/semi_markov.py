@@ -7,25 +7,31 @@ Training sums over all segmentations and decoding finds the best, so boundaries
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 
+from lotline.llm.arrays import bounds_of
 from lotline.llm.optimize import minimize
 
 Segment = tuple[int, int, int]
+Contender = tuple[int, int, int, float]
 
 _RIDGE = 0.2
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
 class Lattice:
-    """The candidate segments of ``size`` tokens, as ranges. All have equally many ``features``, which are read once."""
+    """The candidate segments of ``size`` tokens, as ranges. Each has a row of unsigned 64-bit ``features``."""
 
     size: int
-    places: list[tuple[int, int]]
-    features: Iterable[tuple]
+    places: np.ndarray | Sequence[tuple[int, int]]
+    features: np.ndarray | Sequence[tuple[int, ...]]
 
 
 @dataclass(frozen=True)
@@ -36,33 +42,60 @@ class SemiMarkovModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, lattice: Lattice) -> np.ndarray:
-        """The score of each candidate as each type."""
-        known = (self.index.get(feature, -1) for values in lattice.features for feature in enumerate(values))
-        return sum(self.weights[column] for column in np.fromiter(known, np.int32).reshape(len(lattice.places), -1).T)
-
-    def decode(self, lattice: Lattice) -> list[Segment]:
-        """The entities of the best segmentation, as start, end and type."""
-        if not lattice.places:
-            return []
-        scores = self.scores(lattice)
-        # Leaving out an entity loses its score and two transitions at most, so one below that is never chosen.
-        ending: list[list[tuple[int, int, float]]] = [[] for _ in range(lattice.size + 1)]
-        for candidate, kind in np.argwhere(scores + 2 * self.transitions.max(initial=0) > 0).tolist():
-            start, end = lattice.places[candidate]
-            ending[end].append((start, kind, scores[candidate, kind]))
+    @cached_property
+    def _columns(self) -> dict[int, tuple[pd.Index, np.ndarray]]:
+        """Per column of features its known values, and their weights followed by zeros."""
+        rows: dict[int, dict[int, int]] = {}
+        for (column, value), row in self.index.items():
+            rows.setdefault(column, {})[value] = row
+        zeros = np.zeros_like(self.weights[:1])
+        return {
+            column: (pd.Index(np.fromiter(known, np.uint64)), np.vstack([self.weights[list(known.values())], zeros]))
+            for column, known in rows.items()
+        }
+
+    def scores(self, features: Sequence[np.ndarray], first_column: int = 0) -> np.ndarray:
+        """What some neighboring columns of features add to the score of each candidate as each type."""
+        scores = np.zeros((len(features[0]), len(self.transitions)))
+        for column, values in enumerate(features, first_column):
+            if column in self._columns:
+                known, weights = self._columns[column]
+                scores += weights.take(known.get_indexer(values), axis=0)
+        return scores
+
+    def highest(self, column: int) -> float:
+        """The most that a column of features can add to any score."""
+        return self._columns[column][1].max() if column in self._columns else 0.0
+
+    @property
+    def floor(self) -> float:
+        """Leaving out an entity loses its score and two transitions at most, so one below this is never chosen."""
+        return -2 * self.transitions.max(initial=0)
+
+    def contenders(self, starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> Iterator[Contender]:
+        """Start, end, type and score of the candidates that can be part of the best segmentation."""
+        rows, kinds = np.divmod(np.flatnonzero(scores > self.floor), scores.shape[1])
+        return zip(starts[rows].tolist(), ends[rows].tolist(), kinds.tolist(), scores[rows, kinds].tolist())
+
+    def best_entities(self, contenders: Iterable[Contender]) -> list[Segment]:
+        """The entities of the best segmentation that these contenders allow, as start, end and type."""
+        ending: dict[int, list[tuple[int, int, float]]] = {0: []}
+        for start, end, kind, score in contenders:
+            ending.setdefault(start, [])
+            ending.setdefault(end, []).append((start, kind, score))
 
         # Per position and type of the last segment (None if outside): the best score, and that segment's origin.
-        best: list[dict] = [{None: (0.0, 0, None)}]
-        for end in range(1, lattice.size + 1):
-            best.append(states := {})
-            for start, kind, score in [(end - 1, None, 0.0), *ending[end]]:
+        best: dict[int, dict] = {0: {None: (0.0, 0, None)}}
+        for previous, end in pairwise(sorted(ending)):
+            best[end] = states = {}
+            for start, kind, score in [(previous, None, 0.0), *ending[end]]:
                 for before, (total, _, _) in best[start].items():
                     total += score + (0 if None in (before, kind) else self.transitions[before, kind])
                     if kind not in states or total > states[kind][0]:
                         states[kind] = (total, start, before)
 
-        entities, end, kind = [], lattice.size, max(best[-1], key=lambda state: best[-1][state][0])
+        entities, end = [], max(best)
+        kind = max(best[end], key=lambda state: best[end][state][0])
         while end:
             _, start, before = best[end][kind]
             if kind is not None:
@@ -70,6 +103,13 @@ class SemiMarkovModel:
             end, kind = start, before
         return entities[::-1]
 
+    def decode(self, lattice: Lattice) -> list[Segment]:
+        """The entities of the best segmentation, as start, end and type."""
+        if not len(lattice.places):
+            return []
+        scores = self.scores(np.asarray(lattice.features, np.uint64).T)
+        return self.best_entities(self.contenders(*np.asarray(lattice.places).T, scores))
+
 
 def expectations(
     places: np.ndarray, odds: np.ndarray, transitions: np.ndarray
@@ -79,61 +119,85 @@ def expectations(
     Returns the log of the partition function, each candidate's probability by type, and the expected transitions.
     Outside tokens are free, so all lattices can be padded to one size.
     """
-    lattice, starts, ends = places.T
-    size, links = ends.max(), np.exp(transitions)
-    shape = (lattice.max() + 1, size + 1, odds.shape[1])
-    closed, opened, after_outside, onward = np.zeros(shape), np.zeros(shape), np.ones(shape[:2]), np.ones(shape[:2])
-    reached = np.empty_like(odds)
+    lattice, starts, ends = places.T.copy()
+    size, count, kinds, links = ends.max(), lattice.max() + 1, odds.shape[1], np.exp(transitions)
+    origins, targets, shape = starts * count + lattice, ends * count + lattice, (size + 1, count, kinds)
+    closed, opened, entering, leaving = np.zeros(shape), np.zeros(shape), np.ones(shape), np.ones(shape)
+
+    def per_lattice(rows: np.ndarray, around: np.ndarray, at: np.ndarray) -> np.ndarray:
+        paths = odds.take(rows, axis=0) * around.reshape(-1, kinds).take(at[rows], axis=0)
+        cells = lattice[rows, None] * kinds + np.arange(kinds)
+        return np.bincount(cells.ravel(), paths.ravel(), count * kinds).reshape(count, kinds)
+
+    outside = np.ones((count, 1))
     for end in range(1, size + 1):
-        after_outside[:, end] = after_outside[:, end - 1] + closed[:, end - 1].sum(axis=1)
-        rows = np.flatnonzero(ends == end)
-        origin = lattice[rows], starts[rows]
-        reached[rows] = odds[rows] * (after_outside[origin][:, None] + closed[origin] @ links)
-        np.add.at(closed[:, end], lattice[rows], reached[rows])
-    partition = after_outside[:, size] + closed[:, size].sum(axis=1)
+        closed[end] = per_lattice(np.flatnonzero(ends == end), entering, origins)
+        entering[end] = outside + closed[end] @ links
+        outside += closed[end].sum(axis=1, keepdims=True)
 
+    # Starting from one over the partition function makes all products below probabilities.
+    leaving[size] = onward = 1 / outside
     for start in range(size - 1, -1, -1):
-        onward[:, start] = onward[:, start + 1] + opened[:, start + 1].sum(axis=1)
-        rows = np.flatnonzero(starts == start)
-        target = lattice[rows], ends[rows]
-        rest = onward[target][:, None] + opened[target] @ links.T
-        np.add.at(opened[:, start], lattice[rows], odds[rows] * rest)
-        reached[rows] *= rest
-    followed = links * np.tensordot(closed / partition[:, None, None], opened, ([0, 1], [0, 1]))
-    return np.log(partition).sum(), reached / partition[lattice, None], followed
+        opened[start] = per_lattice(np.flatnonzero(starts == start), leaving, targets)
+        leaving[start] = onward + opened[start] @ links.T
+        onward += opened[start].sum(axis=1, keepdims=True)
+    likely = entering.reshape(-1, kinds).take(origins, axis=0)
+    for first in range(0, len(places), _BLOCK_ROWS):
+        rows = slice(first, first + _BLOCK_ROWS)
+        likely[rows] *= odds[rows] * leaving.reshape(-1, kinds).take(targets[rows], axis=0)
+    return np.log(outside).sum(), likely, links * (closed.reshape(-1, kinds).T @ opened.reshape(-1, kinds))
+
+
+def _number_features(lattices: Sequence[Lattice]) -> tuple[dict[tuple, int], np.ndarray, np.ndarray]:
+    """The number and the uses of each repeated feature, and by column all candidates' numbers. The rest comes last."""
+    index, uses, numbers = {}, [], []
+    for column, values in enumerate(np.concatenate([np.asarray(each.features, np.uint64) for each in lattices]).T):
+        distinct, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+        numbers.append(np.where(counts > 1, len(index) + np.cumsum(counts > 1) - 1, -1)[which])
+        index |= {(column, value): row for row, value in enumerate(distinct[counts > 1].tolist(), len(index))}
+        uses.append(counts[counts > 1])
+    features = np.stack(numbers)
+    features[features < 0] = len(index)
+    return index, np.concatenate(uses), features
 
 
 def fit_semi_markov(examples: Sequence[tuple[Lattice, list[Segment]]], kinds: int) -> SemiMarkovModel:
-    """Fit by maximum likelihood to lattices and their true entities. Features that occur once are left out."""
-    index: dict[tuple, int] = {}
-    places = [(number, *place) for number, (lattice, _) in enumerate(examples) for place in lattice.places]
-    named = (feature for lattice, _ in examples for values in lattice.features for feature in enumerate(values))
-    features = np.fromiter((index.setdefault(feature, len(index)) for feature in named), int).reshape(len(places), -1)
-    uses = np.bincount(features.ravel())
-    renumbered = np.where(uses > 1, np.cumsum(uses > 1) - 1, np.count_nonzero(uses > 1))
-    index = {feature: int(renumbered[number]) for feature, number in index.items() if uses[number] > 1}
-    features = renumbered[features].T.copy()
-
-    row_of = {place: row for row, place in enumerate(places)}
-    truth, true_transitions = np.zeros((len(places), kinds)), np.zeros((kinds, kinds))
-    for number, (_, entities) in enumerate(examples):
+    """Fit by maximum likelihood to lattices and their true entities. Features that occur once are left out.
+
+    An entity that is no candidate of its lattice raises a ``ValueError``, as it would be learned as outside text.
+    """
+    index, uses, features = _number_features([lattice for lattice, _ in examples])
+    sizes = [len(lattice.places) for lattice, _ in examples]
+    ranges = np.concatenate([lattice.places for lattice, _ in examples])
+    places = np.column_stack([np.repeat(np.arange(len(examples)), sizes), ranges])
+
+    true_cells, true_transitions = set(), np.zeros((kinds, kinds))
+    for number, (first, stop) in enumerate(pairwise(bounds_of(sizes))):
         kind_ending_at = {}
-        for start, end, kind in sorted(entity for entity in entities if (number, *entity[:2]) in row_of):
-            truth[row_of[number, start, end], kind], kind_ending_at[end] = 1, kind
+        for start, end, kind in sorted(examples[number][1]):
+            rows = first + np.flatnonzero((ranges[first:stop] == (start, end)).all(axis=1))
+            if not len(rows):
+                raise ValueError(f"Tokens {start}:{end} of example {number} are no candidate segment.")
+            true_cells.add(rows[0] * kinds + kind)
+            kind_ending_at[end] = kind
             if start in kind_ending_at:
                 true_transitions[kind_ending_at[start], kind] += 1
-    places = np.array(places)
+    truth, scores = np.array(sorted(true_cells), int), np.empty((len(places), kinds))
 
     def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = np.split(flat.reshape(-1, kinds), [-kinds])
-        scores = sum(weights.take(column, axis=0) for column in features)
-        log_partition, likely, followed = expectations(places, np.exp(scores), transitions)
-        loss = log_partition - np.vdot(scores, truth) - np.vdot(transitions, true_transitions)
-        errors = (np.tile(by_kind, len(features)) for by_kind in (likely - truth).T)
-        gradient = np.column_stack([np.bincount(features.ravel(), error, len(weights)) for error in errors])
+        for first in range(0, len(places), _BLOCK_ROWS):
+            rows = slice(first, first + _BLOCK_ROWS)
+            weights.take(features[:, rows], axis=0).sum(axis=0, out=scores[rows])
+        true_score = scores.flat[truth].sum() + np.vdot(transitions, true_transitions)
+        log_partition, errors, followed = expectations(places, np.exp(scores, out=scores), transitions)
+        loss = log_partition - true_score
+        errors.flat[truth] -= 1
+        by_kind = map(np.ascontiguousarray, errors.T)
+        gradient = np.column_stack([sum(np.bincount(ids, row, len(weights)) for ids in features) for row in by_kind])
         gradient[-1] = 0
         return loss + _RIDGE * (flat @ flat) / 2, np.append(gradient, followed - true_transitions) + _RIDGE * flat
 
-    scales = np.append(1 / np.sqrt(uses[uses > 1] + 10), np.full(kinds + 1, 0.1))
+    scales = np.append(1 / np.sqrt(uses + 10), np.full(kinds + 1, 0.1))
     weights, transitions = np.split(minimize(objective, np.repeat(scales, kinds), 3e-3).reshape(-1, kinds), [-kinds])
     return SemiMarkovModel(index, weights, transitions)

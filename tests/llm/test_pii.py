@@ -7,13 +7,16 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lotline.llm import pii
 from lotline.llm.pii import fit_to_examples, masked, personal_data
 from lotline.llm.pii_examples import made_up_examples
 from lotline.llm.pii_patterns import pattern_spans
+from lotline.llm.pii_segments import MAX_TOKENS, Segments
 from lotline.llm.queries import personal_data_spans
 from lotline.llm.semi_markov import Lattice, SemiMarkovModel, expectations
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -92,6 +95,55 @@ def test_held_out_examples_are_tagged(model):
     assert len(truth & found) > 0.95 * max(len(truth), len(found))
 
 
+@pytest.mark.parametrize(
+    "cue, name",
+    [
+        ("Dear", "John Smith"),
+        ("Herr", "Hans Meier"),
+        ("Frau", "Anna Schmidt"),
+        ("Mme", "Marie Curie"),
+        ("Dr.", "Smith"),
+        ("Mr.", "Li Wei"),
+        ("Mr.", "John F. Kennet"),
+        ("Prof.", "Łucja Żak"),
+    ],
+)
+def test_a_name_after_a_cue_is_masked(model, cue, name):
+    assert model.mask(pa.array([f"{cue} {name}, thank you."])).to_pylist() == [f"{cue} <NAME>, thank you."]
+
+
+def test_a_kind_of_plain_words_is_learned_up_to_the_longest_segment():
+    phrase = "one two three four five six seven eight"
+    examples = [(f"say {phrase} {prose(seed, 6)}", [("phrase", 4, 4 + len(phrase))]) for seed in range(30)]
+    assert fit_to_examples(examples).mask(pa.array([f"say {phrase} now"])).to_pylist() == ["say <PHRASE> now"]
+
+
+@pytest.mark.parametrize("start, end", [(6, 15), (5, 14), (0, 29)])
+def test_training_refuses_a_span_that_could_never_be_found(start, end):
+    with pytest.raises(ValueError, match="whole tokens"):
+        fit_to_examples([("Dear John Smith 1 2 3 4 5 6 7", [("name", start, end)])] * 2)
+
+
+@pytest.mark.parametrize("noise", [0, 1])
+def test_tagging_equals_decoding_every_segment_in_full(model, noise):
+    weights = model.field.weights + np.random.default_rng(0).normal(0, noise, model.field.weights.shape)
+    field = SemiMarkovModel(model.field.index, weights, model.field.transitions)
+    text = " é😀 ".join(text for text, _ in made_up_examples([prose(7, 80)], 200, seed=3))
+    tokens = [token.span() for token in re.finditer(r"(?:[+(](?=[0-9]))?[^\W_]+", text)]
+    (lattice,) = pii._lattices(Segments(pa.array([text])))
+    assert len(np.unique(lattice.places, axis=0)) == sum(len(tokens) - more for more in range(MAX_TOKENS))
+    best = [(model.kinds[kind], tokens[start][0], tokens[end - 1][1]) for start, end, kind in field.decode(lattice)]
+    assert best and pii.PiiModel(field, model.kinds).tag(text) == best
+
+
+def test_spans_depend_neither_on_other_rows_nor_on_blocks(model, monkeypatch):
+    examples = made_up_examples([prose(7, 80)], 60, seed=2)
+    texts = [*(text for text, _ in examples), "Dear", "", "Dr. John", "Smith 😀 +", "1 (212) 555-0188", "..."]
+    alone = [model.find(pa.array([text])).to_pylist()[0] for text in texts]
+    monkeypatch.setattr(pii, "_BLOCK_TOKENS", 5)
+    assert model.find(pa.array(["left out", *texts])[1:]).to_pylist() == alone
+
+
 def test_masking_hand_written_texts(spark, model):
     cases = {
         "😀 Write to ana.r@mail.example.org or ana at example dot org today.": "😀 Write to <EMAIL> or <EMAIL> today.",
