@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from lotline.llm.arrays import run_bounds
+from lotline.llm.arrays import flat_binary, run_bounds
 
 PACKETS = "part bigint, packet binary"
 
@@ -40,3 +40,24 @@ def from_packet(packet: bytes, columns: int) -> np.ndarray:
     records = records.view(np.int64)[:, :, 0]
     np.cumsum(records[0], out=records[0])
     return records
+
+
+def compress_rows(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each row of a flat array as one compressed value. A row takes a single call, so tiny ones stay cheap."""
+    compress, data = zstandard.ZstdCompressor(level=1).compress, memoryview(values.view(np.uint8))
+    rows = [compress(data[start:end]) for start, end in pairwise((bounds * values.itemsize).tolist())]
+    return pa.array(rows, pa.binary())
+
+
+def decompress_rows(column: pa.ChunkedArray, dtype: np.dtype = np.uint8) -> np.ndarray:
+    """The values of all such rows, one row after the other."""
+    frames = flat_binary(column.combine_chunks())[0]
+    return np.frombuffer(zstandard.ZstdDecompressor().stream_reader(frames, read_across_frames=True).read(), dtype)
+
+
+def record_packets(parts: np.ndarray, records: np.ndarray) -> pa.Table:
+    """One row for each part, with its records of any fixed layout. ``decompress_rows`` gives them back."""
+    order = np.argsort(parts, kind="stable")
+    bounds = run_bounds(parts[order])
+    packets = compress_rows(records.take(order), bounds)
+    return pa.table({"part": parts[order[bounds[:-1]]].astype(np.int64), "packet": packets})

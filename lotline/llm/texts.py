@@ -28,6 +28,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text())
 
 
+def part_count(docs: DataFrame, part_bytes: int) -> int:
+    """Into how many parts the texts go if each is to hold about ``part_bytes``; at least one per core."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(-(-size // part_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows with about ``limit`` bytes of text."""
     return slices(pc.binary_length(texts).to_numpy(), limit)
@@ -83,9 +89,9 @@ class Words:
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z, and cut at ASCII white space."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
+    """Lower-case A to Z unless told to ``keep_case``, and cut at ASCII white space."""
+    parts = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     words = parts.values.filter(is_word).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), bounds_of(is_word)[parts.offsets.to_numpy()])
