@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm import exact_dedup, importance, near_dedup, packing, piece_bpe, pii, toxicity, vector_search
+from lotline.llm.collocations import PER_LANGUAGE, collocations
 from lotline.llm.corpus import (
     BYTE_TOKENIZER,
     PIECE_TOKENIZER,
@@ -17,6 +18,9 @@ from lotline.llm.corpus import (
 )
 from lotline.llm.joins import join_ids
 from lotline.llm.language_model import fit_language_model, score_documents
+from lotline.llm.passage_dedup import MIN_BYTES, remove_repeated_passages
+from lotline.llm.periodic_runs import periodic_runs, strongest_run
+from lotline.llm.phrase_counts import MAX_WORDS, MIN_COUNT
 from lotline.llm.pii_patterns import PATTERN_KINDS
 from lotline.llm.revisits import resolve_revisits
 from lotline.llm.warc import parse_records, read_warc
@@ -117,3 +121,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "judged.toxic_tokens",
         _listed("judged.spans", ("start", "end")).alias("spans"),
     )
+
+
+def top_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    per_language: int = PER_LANGUAGE,
+    min_count: int = MIN_COUNT,
+    max_words: int = MAX_WORDS,
+) -> DataFrame:
+    """List each language's frequent phrases whose words belong together most."""
+    return collocations(read_documents(spark, data_dir), per_language, min_count, max_words)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Remove from every document the passages that have occurred before, and say how much went and what is left."""
+    return remove_repeated_passages(read_documents(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def report_loops(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the strongest, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs().alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find in every document the stretches that repeat the same words over and over, and collapse them."""
+    return report_loops(read_documents(spark, data_dir))

@@ -50,3 +50,55 @@ WITH RECURSIVE words AS (
 SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, words, count(*) AS uses
+    FROM (SELECT lang, unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS words
+          FROM pieces, range(1, 5) AS sizes(size))
+    GROUP BY ALL HAVING uses >= 30
+), cuts AS (
+    SELECT whole.lang, whole.words, whole.uses AS a, head.uses AS l, rest.uses AS r,
+           (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.words = whole.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, cut) = 1
+), inside AS (
+    SELECT lang, words[low:high] AS words, max(uses) AS longer
+    FROM counts, range(1, 5) AS lows(low), range(1, 5) AS highs(high)
+    WHERE low < high AND high <= len(counts.words) AND high - low + 1 < len(counts.words)
+    GROUP BY ALL
+), phrases AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, a, l, r, score
+    FROM cuts LEFT JOIN inside USING (lang, words) WHERE 100 * coalesce(longer, 0) < 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM phrases JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+REPEATED_PASSAGES = """
+WITH texts AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents
+), windows AS (
+    SELECT doc_id, place, bytes[place + 1:place + 100] AS ahead
+    FROM (SELECT *, unnest(range(octet_length(bytes))) AS place FROM texts)
+), copies AS (
+    SELECT doc_id, place, hex(ahead[1:1]) AS byte,
+           octet_length(ahead) = 100 AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS is_copy
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS goes FROM copies
+), marked AS (
+    SELECT *, goes AND NOT lag(goes, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (goes) AS n_removed, count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), ''))) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
