@@ -19,6 +19,8 @@ DEFAULT_HOT_ROWS = 20_000
 # A key that is not among this many largest holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_FILTER_BYTES = 1 << 22
+# So many rows of a dozen numbers make a broadcast table of under 100 MB.
+MAX_NARROW_ROWS = 500_000
 
 
 def hot_row_limit(rows: DataFrame) -> int:
@@ -103,6 +105,13 @@ def join_large(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(others.hint("merge"), list(keys), how)
 
 
+def join_narrow(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a few numbers per key, which are counted: broadcast up to ``MAX_NARROW_ROWS``, else ``join_large``."""
+    if lookup.count() <= MAX_NARROW_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_large(rows, lookup, keys, how)
+
+
 def join_salted(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, scatter: Column, how: str = "inner", drop_copies: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from lotline.operators.crawls import DEFAULT_PAGE_LIMIT
 from lotline.quality import cities, crawls, deliveries, drift, fields, recovery
 from lotline.schemas import DELIVERY_TABLES, POSITION
 from lotline.session import output_folder
-from lotline.sources.folders import replacing_writer
+from lotline.sources.folders import publish
 from lotline.sources.layout_files import read_layout
 from lotline.sources.tables import (
     read_captures,
@@ -84,7 +84,7 @@ def recover_drifted_cards(
     layout, folder = read_layout(spark, layout_file), output_folder(spark, output_dir, "recovery")
     found = recovery.recover_drifted_cards(read_captures(spark, data_dir), read_cards(spark, data_dir), layout)
     save_table(found.learned_paths, f"{folder}/learned_paths")
-    replacing_writer(found.layouts, f"{folder}/layouts").json(f"{folder}/layouts")
+    publish(found.layouts, f"{folder}/layouts", "json")
     return found.cards
 
 

@@ -44,6 +44,9 @@ COUNT_COLUMNS = ("Bedrooms", "Bathrooms")
 LISTING_COLUMNS = (*RAW_COLUMNS, *COUNT_COLUMNS, "Neighborhood", "City")
 LISTING_SCHEMA = ", ".join(f"{name} {'int' if name in COUNT_COLUMNS else 'string'}" for name in LISTING_COLUMNS)
 
+# What the city report needs of a listing.
+REPORT_COLUMNS = ("Price", "City")
+
 # The property types that the site offers.
 APARTMENT_TYPES = ("Apartamento", "Apt/WalkUp")
 HOME_TYPES = ("Casa", *APARTMENT_TYPES, "MultiFamiliar")

@@ -1,15 +1,23 @@
-"""Looking at folders on whatever file system Spark is set up for."""
+"""Looking at folders, and publishing them, on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARK = "_SUCCESS"
+# Beside an output, the folder that keeps what reruns have replaced. Spark's readers pass over such names.
+REPLACED_FOLDER = "_replaced"
 _UNFINISHED_MARK = "_temporary"
 
 
+class RefusedInput(ValueError):
+    """A file that cannot be read without losing data. The message names it."""
+
+
 def _located(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -21,20 +29,61 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder. Nothing is listed."""
+    file_system, location = _located(spark, path)
+    return file_system.exists(location)
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder that is not empty."""
+    file_system, location = _located(spark, path)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _located(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _located(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Save a new small text file, which appears whole or not at all."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it is there."""
     file_system, location = _located(spark, path)
-    draft = location.suffix(".draft")
-    with closing(file_system.create(draft)) as file:
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (file_system, location), (_, new_location) = _located(spark, path), _located(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise FileExistsError(f"{path} could not be moved to {new_path}.")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made in this run. Nothing else is ever passed here."""
+    file_system, location = _located(spark, path)
+    file_system.delete(location, True)
+
+
+def overwrite_note(spark: SparkSession, path: str, text: str) -> None:
+    """Save a small text file in place. A reader may meet it half written."""
+    file_system, location = _located(spark, path)
+    with closing(file_system.create(location)) as file:
         file.write(bytearray(text.encode()))
-    if not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} could not be written.")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Save a new small text file, which appears whole or not at all."""
+    overwrite_note(spark, f"{path}.draft", text)
+    move(spark, f"{path}.draft", path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -46,14 +95,35 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def check_replaceable(spark: SparkSession, path: str, marked_in: str = ".") -> None:
     """Fail unless ``path`` is absent, empty, or the output of an earlier Spark write, finished or not."""
-    file_system, location = _located(spark, path)
-    if not file_system.exists(location) or not file_system.listStatusIterator(location).hasNext():
-        return
-    if not any(matching_paths(spark, f"{path}/{marked_in}/{mark}") for mark in (FINISHED_MARK, _UNFINISHED_MARK)):
+    marks = (f"{path}/{marked_in}/{mark}" for mark in (FINISHED_MARK, _UNFINISHED_MARK))
+    if has_content(spark, path) and not any(exists(spark, mark) for mark in marks):
         raise FileExistsError(f"{path} holds files that Spark did not write. Name another output folder.")
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at ``path``, but nothing else, and marks its own when finished."""
-    check_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+def publish(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
+    """Make ``rows`` the output at ``path``, in place of earlier output but of nothing else.
+
+    A rerun writes beside the earlier output, which stays readable meanwhile and may even be the source of ``rows``.
+    Only a finished write takes its place, by two renames, and the earlier output is kept in ``REPLACED_FOLDER``.
+    """
+    spark = rows.sparkSession
+    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if not has_content(spark, path):
+        writer.save(path, file_format, **options)
+        return
+
+    check_replaceable(spark, path)
+    file_system, location = _located(spark, path)
+    parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
+    stamped = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, replaced = f"{parent}/_draft-{stamped}", f"{parent}/{REPLACED_FOLDER}/{stamped}"
+    try:
+        writer.save(draft, file_format, **options)
+        move(spark, path, replaced)
+        move(spark, draft, path)
+    except BaseException:
+        if not exists(spark, path):
+            move(spark, replaced, path)
+        remove_own(spark, draft)
+        raise
+    spark.catalog.refreshByPath(path)

@@ -1,14 +1,21 @@
 """Folders of many small files, each of which is one row. Spark's defaults expect far fewer and larger files."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lotline.functions.text import first_match
 from lotline.session import session_setting
 
 
+def folder_number(path: Column, name: str) -> Column:
+    """The number of a file that lies under ``<name>=<number>/``, else null."""
+    return first_match(path, f"/{name}=(-?[0-9]+)/").cast("bigint")
+
+
 def crawl_of_file(path: Column) -> Column:
     """The ``crawl_id`` of a file that lies under ``crawl_id=<id>/``, else null."""
-    return first_match(path, "/crawl_id=(-?[0-9]+)/").cast("bigint").alias("crawl_id")
+    return folder_number(path, "crawl_id").alias("crawl_id")
 
 
 def read_whole_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
@@ -17,16 +24,30 @@ def read_whole_files(spark: SparkSession, path: str, names: str = "*") -> DataFr
 
 
 def read_text_files(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    """The text under ``path`` as ``value``, with the files listed by a few tasks per core and not one per folder."""
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks)):
+    """The text under ``path`` as ``value``."""
+    with _listed_by_few_tasks(spark):
         return spark.read.text(path, recursiveFileLookup=True, **options)
 
 
+def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path``. A file is only opened if its ``content`` is asked for."""
+    with _listed_by_few_tasks(spark):
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _listed_by_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Spark would list each folder in a task of its own."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager:
+    """Spark reckons a file at 4 MB or more, which outside this block would put only 32 into each task."""
+    return session_setting(spark, "spark.sql.files.openCostInBytes", "32k")
+
+
 def pack_into_table(files: DataFrame, path: str) -> DataFrame:
     """Save such rows as a new Parquet table and return it. Crawl data cannot be made again, so none is replaced."""
-    spark = files.sparkSession
-    # Spark reckons a file at 4 MB or more, which would put only 32 into each task.
-    with session_setting(spark, "spark.sql.files.openCostInBytes", "32k"):
+    with many_files_per_task(files.sparkSession):
         files.write.parquet(path)
-    return spark.read.schema(files.schema).parquet(path)
+    return files.sparkSession.read.schema(files.schema).parquet(path)

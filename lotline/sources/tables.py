@@ -1,9 +1,15 @@
 """The crawl tables: one ``<name>.parquet`` file or folder each, inside a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotline.schemas import TABLE_SCHEMAS
-from lotline.sources.folders import replacing_writer
+from lotline.sources.folders import publish
+from lotline.sources.small_files import folder_number
+
+# The columns that a table's files may leave to the names of their folders, as in ``crawl_id=7/``.
+FOLDER_COLUMNS = ("crawl_id", "page_no")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,6 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_nested(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """A crawl table, or a stream of it, from the Parquet files at any depth under ``path``."""
+    rows = reader.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
+    file = F.col("_metadata.file_path")
+    named = {column: folder_number(file, column).cast(kind) for column, kind in rows.dtypes if column in FOLDER_COLUMNS}
+    return rows.withColumns({column: F.coalesce(column, number) for column, number in named.items()})
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal out costly rows if their few file splits would leave most cores idle. Large tables stay put."""
     cores = table.sparkSession.sparkContext.defaultParallelism
@@ -54,5 +68,5 @@ def read_search_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored, so that nothing is computed twice."""
-    replacing_writer(rows, path).parquet(path)
+    publish(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
