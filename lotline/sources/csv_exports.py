@@ -7,8 +7,6 @@ files are cut into records and fields with regular expressions, in the JVM and w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from lotline.sources.small_files import crawl_of_file, read_whole_files
 INDEXED, CLEANED, RAW = "indexed", "cleaned", "raw"
 
 # RFC 4180. The quantifiers are possessive so that long values need no backtracking stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_QUOTED_PART = r'(?:"(?:[^"]++|"")*+"?)?+'
+_FIELD = rf"{_QUOTED_PART}[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 _WHOLE_NUMBER = r"(?U)\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
@@ -43,19 +42,38 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def split_fields(record: Column) -> Column:
+    """The fields of one record, still in their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED_PART}[^,]*+)"), 1)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value that such a field stands for."""
     inside, trailing = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(unescaped, trailing)).otherwise(field)
 
 
-def header_names(text: Column) -> Column:
-    """The fields of the first record in a text."""
-    return F.transform(_fields(F.regexp_extract(text, _RECORD, 0)), _unquote)
+def _header_names(text: Column) -> Column:
+    return F.transform(split_fields(F.regexp_extract(text, _RECORD, 0)), unquote)
+
+
+def column_places(header: Column) -> dict[str, Column]:
+    """The ``width`` of a header, and the ``places`` of the listing columns in it from 1, or 0."""
+    places = F.struct(*(F.array_position(header, name).cast("int").alias(name) for name in LISTING_COLUMNS))
+    return {"width": F.size(header), "places": places}
+
+
+def record_values(records: DataFrame) -> DataFrame:
+    """Replace the text ``record`` and its ``column_places`` by the eleven listing columns and ``misfit``.
+
+    Empty fields, missing columns and unreadable counts are null.
+    """
+    values = {name: empty_to_null(unquote(F.get("fields", F.col("places")[name] - 1))) for name in LISTING_COLUMNS}
+    values |= {name: first_match(values[name], _WHOLE_NUMBER).try_cast("int") for name in COUNT_COLUMNS}
+    values["misfit"] = F.when(F.size("fields") != F.col("width"), F.col("record"))
+    kept = records.drop("record", "width", "places").columns
+    return with_parsed(records, fields=split_fields(F.col("record"))).withColumns(values).select(*kept, *values)
 
 
 def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
@@ -66,35 +84,20 @@ def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
     Only an empty field is null, and a column that the file lacks.
     """
     content = F.ltrim(F.col("content"), F.lit(_BYTE_ORDER_MARK))
-    files = with_parsed(exports.withColumn("content", content), header=header_names(F.col("content")))
+    files = with_parsed(exports.withColumn("content", content), header=_header_names(F.col("content")))
     files = files.withColumn("layout", _layout_of(F.col("header")))
     if layouts:
         files = files.where(F.col("layout").isin(*layouts))
 
-    places = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in LISTING_COLUMNS))
-    records = (
-        files.withColumns({"width": F.size("header"), "places": places})
-        .select("*", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-    )
-    records = with_parsed(records, fields=_fields(F.col("record")))
-    values = {name: empty_to_null(_unquote(F.get("fields", F.col("places")[name] - 1))) for name in LISTING_COLUMNS}
-    misfit = F.when(F.size("fields") != F.col("width"), F.col("record"))
-    kept = exports.drop("content").columns
-    return records.select(*kept, "layout", "record_no", *typed_listing_columns(values), misfit.alias("misfit"))
+    texts = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
+    records = files.withColumns(column_places(F.col("header"))).select("*", texts)
+    return record_values(records.where(F.col("record_no") > 0).drop("content", "header"))
 
 
 def _layout_of(header: Column) -> Column:
     return F.when(F.get(header, 0) == "", INDEXED).when(F.array_contains(header, "City"), CLEANED).otherwise(RAW)
 
 
-def typed_listing_columns(values: Mapping[str, Column]) -> list[Column]:
-    """The eleven listing columns from CSV text. Missing ones and unreadable counts are null."""
-    columns = {name: values.get(name, F.lit(None).cast("string")) for name in LISTING_COLUMNS}
-    columns |= {name: first_match(columns[name], _WHOLE_NUMBER).try_cast("int") for name in COUNT_COLUMNS}
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def fitting_records(records: DataFrame) -> DataFrame:
     """The records that are as wide as their header."""
     return records.where(F.col("misfit").isNull()).drop("record_no", "misfit")

@@ -1,24 +1,17 @@
-"""Folders of listing CSV files, written and read with Spark's own CSV source."""
+"""Files and folders of listings as CSV."""
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.skew import earliest_per, join_short_list
 from lotline.schemas import LISTING_COLUMNS, LISTING_SCHEMA
-from lotline.session import materialize_as_table
-from lotline.sources.csv_exports import conform_legacy, header_names, typed_listing_columns
-from lotline.sources.folders import replacing_writer
-from lotline.sources.small_files import read_text_files
+from lotline.sources.csv_exports import conform_legacy
+from lotline.sources.csv_records import read_csv_files
+from lotline.sources.folders import publish
 
-_NAMES_A_COLUMN = f'(?:^|,)"?(?:{"|".join(LISTING_COLUMNS)})"?(?:,|$)'
 # RFC 4180. Spark's defaults would escape with a backslash and trim every value.
 _DIALECT = {
     "header": True,
@@ -30,16 +23,16 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
-    """Replace the CSV folder at ``path``. Outer spaces, quotes and line feeds survive.
+    """Replace the CSV folder at ``path``, once all rows are written. Outer spaces, quotes and line feeds survive.
 
     With ``folder_per``, each value of those columns gets its own subfolder, and only the
     subfolders that receive rows are replaced.
     """
     if folder_per:
         writer = rows.write.mode("overwrite").partitionBy(*folder_per).option("partitionOverwriteMode", "dynamic")
+        writer.options(**_DIALECT, emptyValue="").csv(path)
     else:
-        writer = replacing_writer(rows, path)
-    writer.options(**_DIALECT, emptyValue="").csv(path)
+        publish(rows, path, "csv", **_DIALECT, emptyValue="")
 
 
 def write_listings_csv(listings: DataFrame, path: str) -> None:
@@ -56,47 +49,13 @@ def read_saved_listings(spark: SparkSession, path: str, more_columns: Sequence[s
     return reader.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False).csv(path)
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` whose first line names a listing column, with the names in that ``header``."""
-    lines = read_text_files(spark, path).where("_metadata.file_block_start = 0 AND value != ''")
-    header = F.when(F.col("value").rlike(_NAMES_A_COLUMN), F.col("value"))
-    numbered = lines.select("_metadata.file_path", header, F.monotonically_increasing_id()).toDF("file", "header", "n")
-    first = earliest_per(numbered.groupBy("file", "header").agg(F.min("n").alias("n")), ["file"], ["n"], ["header"])
-    return first.dropna().withColumn("header", header_names(F.col("header")))
+def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The eleven listing columns of CSV files of any size and layout, from the records that fit their header.
 
-
-def _fields_by_position(spark: SparkSession, files: list[str], width: int, multi_line: bool) -> DataFrame:
-    names = [f"field_{place}" for place in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in (*names, "misfit")))
-    reader = reader.options(**_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="misfit", columnPruning=False)
-    records = reader.csv([re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file in files])
-    fields = F.when(F.col("misfit").isNull(), F.array(*names)).alias("fields")
-    return records.select(F.col("_metadata.file_path").alias("file"), fields, "misfit")
-
-
-def read_csv_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Every record of CSV files of any size, layout and column order, with its ``file``.
-
-    The eleven listing columns are found by each file's own header, and are null where it lacks them. A record
-    with more or fewer fields than its header has only its text, in ``misfit``. Without ``multi_line`` Spark can
-    split large files, but values must not hold line feeds.
+    A file whose header names none of them is refused. ``read_csv_files`` also gives what is left out here.
     """
-    headers = materialize_as_table(_headers(spark, path))
-    by_width = defaultdict(list)
-    for file, width in headers.select("file", F.size("header")).collect():
-        by_width[width].append(file)
-    if not by_width:
-        return spark.createDataFrame([], f"file string, {LISTING_SCHEMA}, misfit string")
-    parts = [_fields_by_position(spark, files, width, multi_line) for width, files in by_width.items()]
-    places = headers.select("file", *(F.array_position("header", name).alias(name) for name in LISTING_COLUMNS))
-    values = {name: F.get("fields", (F.col(name) - 1).cast("int")) for name in LISTING_COLUMNS}
-    records = join_short_list(reduce(DataFrame.union, parts), places, ["file"])
-    return records.select("file", *typed_listing_columns(values), "misfit")
-
-
-def read_listings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The eleven listing columns of those ``read_csv_records`` that fit their header."""
-    return read_csv_records(spark, path, multi_line).where(F.col("misfit").isNull()).select(*LISTING_COLUMNS)
+    records = read_csv_files(spark, path).refuse_problems().records
+    return records.where(F.col("misfit").isNull()).select(*LISTING_COLUMNS)
 
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
