@@ -11,24 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotline.operators.listings import keep_complete_cards
-from lotline.schemas import REQUIRED_FIELDS, TABLE_SCHEMAS
+from lotline.schemas import REQUIRED_FIELDS
 from lotline.session import is_local, session_setting
 from lotline.sources.batch_tables import DEFAULT_BATCHES
-from lotline.sources.folders import matching_paths
-from lotline.sources.tables import table_path
+from lotline.sources.folders import exists
+from lotline.sources.tables import read_nested, table_path
 from lotline.streaming.landing import Landing
 
 # A backlog is worked off in micro-batches of about this size, each of which saves its progress.
 BYTES_PER_BATCH = 256 * 2**30
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_NOTE_EVERY_SECONDS = 10
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, max_bytes: int | None = BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files that land anywhere under ``path``, as a stream with the schema of a crawl table."""
     # By default Spark would pass over a file that is a week older than the newest.
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return read_nested(reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader, path, table)
 
 
 def complete_cards_with(cards: DataFrame, *names: str) -> DataFrame:
@@ -59,10 +60,13 @@ class StreamJob(ABC):
         """What a backfill copies of an input table: all that ``sinks`` needs, and each row's id and arrival time."""
         return table
 
+    def note_progress(self, query: StreamingQuery) -> None:
+        """Save what a query has observed in its recent batches, if the job observes anything."""
+
     def start(self, data_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
         """Go on from the saved progress, under a trigger such as ``processingTime="1 minute"``."""
         is_backfill = data_dir == self._landing
-        if not is_backfill and matching_paths(self.spark, self._landing):
+        if not is_backfill and exists(self.spark, self._landing):
             raise FileExistsError(f"{self.folder} belongs to a backfill. Run that again to add the new files.")
         # A limit cuts batches between files, which would tear apart a stretch of arrival time.
         max_bytes = None if is_backfill or self.needs_arrival_order else BYTES_PER_BATCH
@@ -73,15 +77,23 @@ class StreamJob(ABC):
                 for name, writer in self.sinks(*streams).items()
             ]
 
-    def catch_up(self, data_dir: str) -> None:
-        """Process the files that have landed since the last run, then stop."""
-        queries = self.start(data_dir, availableNow=True)
+    def run(self, data_dir: str, **trigger: str | bool) -> None:
+        """``start``, and wait until all queries have ended or one has failed."""
+        queries = running = self.start(data_dir, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_NOTE_EVERY_SECONDS)]
+                for query in running:
+                    self.note_progress(query)
         finally:
             for query in queries:
                 query.stop()
+            for query in queries:
+                self.note_progress(query)
+
+    def catch_up(self, data_dir: str) -> None:
+        """Process the files that have landed since the last run, then stop."""
+        self.run(data_dir, availableNow=True)
 
     def backfill(self, data_dir: str, batches: int = DEFAULT_BATCHES, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
         """Send the stored rows that no earlier backfill has sent through the job, and return the result.
@@ -89,7 +101,7 @@ class StreamJob(ABC):
         Each micro-batch is a whole stretch of arrival time. There are at least ``batches``, and more if that keeps
         them near ``batch_bytes``; neither changes the result. A stopped backfill resumes when it is run again.
         """
-        if matching_paths(self.spark, f"{self.folder}/progress") and not matching_paths(self.spark, self._landing):
+        if exists(self.spark, f"{self.folder}/progress") and not exists(self.spark, self._landing):
             raise FileExistsError(f"{self.folder} belongs to a live stream. Follow its input to add the new files.")
         landings = [Landing(self.spark, self._landing, name, self.needed) for name in self.inputs]
         is_current = False

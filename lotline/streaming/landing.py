@@ -1,43 +1,36 @@
 """Feeding a stored table to a file stream in order of arrival, however many files it has and however it grows.
 
-A file stream can neither split a file nor sort. So the rows are copied into a landing folder, one whole stretch of
-arrival time after the other. A plan is saved before the first of them: which files it covers, and where it cuts
-them. A stopped run therefore goes on with the same slices, and the next plan covers only the files that are new.
+A file stream can neither split a file nor sort. So each run copies the new rows into slices, one per stretch of
+arrival time, and moves these into a landing folder one after the other. It reads the new files twice, whatever the
+number of slices: their arrival times to find the cuts, and their rows for a single partitioned write.
+
+Each run keeps a manifest, a table of the source's files. The next run finds what is new by joining its own manifest
+to that, so no list of files is ever collected. A run counts once a note names its folder. One that stops before has
+changed nothing, and one that stops after goes on from its slices, even if the source has changed meanwhile.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lotline.operators.skew import join_narrow, may_be_among
 from lotline.schemas import TABLE_SCHEMAS
-from lotline.sources.batch_tables import BATCH, BatchLog
-from lotline.sources.folders import matching_paths, read_note, write_note
-from lotline.sources.tables import save_table, spread, table_path
+from lotline.session import materialize_as_table
+from lotline.sources.folders import RefusedInput, has_content, make_folder, matching_paths, move, read_note, write_note
+from lotline.sources.small_files import read_binary_files
+from lotline.sources.tables import FOLDER_COLUMNS, read_nested, save_table, table_path
 
 # The time by which the rows of each table arrive.
 ARRIVAL_TIME = {"listing_cards": "received_at", "result_pages": "captured_at", "detail_probes": "requested_at"}
 
-_FILE = "_metadata.file_path"
-
-
-class Plan(NamedTuple):
-    """What one run lands: the rows under ``path``, or those of its ``files``, between the ``cuts``.
-
-    The slices are numbered from ``first_batch``. After the last, all the ``covered`` files have landed.
-    """
-
-    covered: dict[str, list[int]]
-    path: str
-    files: list[str] | None
-    cuts: list[int]
-    first_batch: int
+_MANIFEST = "file string, bytes bigint, modified_at timestamp, file_key bigint"
+_STAMP = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 class Landing:
@@ -45,54 +38,96 @@ class Landing:
 
     def __init__(self, spark: SparkSession, folder: str, table: str, trim: Callable[[DataFrame], DataFrame]):
         self.spark, self.table, self.trim = spark, table, trim
-        self.plans = f"{folder}/{table}_plans"
-        trimmed = trim(spark.createDataFrame([], TABLE_SCHEMAS[table]))
-        self.log = BatchLog(spark, table_path(folder, table), trimmed.schema.toNullable().toDDL())
+        self.landed, self.runs = table_path(folder, table), f"{folder}/{table}_runs"
 
-    def slices(self, data_dir: str, fewest: int, slice_bytes: int) -> Iterator[int]:
-        """Land what has not landed yet, pausing after each slice with its batch number.
+    def slices(self, data_dir: str, fewest: int, slice_bytes: int) -> Iterator[str]:
+        """Land what has not landed yet, pausing after each slice with its folder.
 
-        New rows are cut into ``fewest`` slices, or as many as it takes to stay near ``slice_bytes``. If files were
-        rewritten or removed since the last plan, the new rows are found by subtracting all that have landed.
+        New rows are cut into ``fewest`` slices, or as many as it takes to stay near ``slice_bytes``. Rows that
+        arrive at the same moment are never parted, and those without a time come last.
         """
-        path, notes = table_path(data_dir, self.table), sorted(matching_paths(self.spark, f"{self.plans}/*.json"))
-        last = Plan(**json.loads(read_note(self.spark, notes[-1]))) if notes else Plan({}, path, [], [], 0)
-        name, stamps = f"{self.plans}/{len(notes):08d}", self._stamps(path)
-        files = [file for file in stamps if stamps[file] != last.covered.get(file)]
-        count = max(fewest, math.ceil(sum(stamps[file][0] for file in files) / slice_bytes))
-        if all(stamps.get(file) == stamp for file, stamp in last.covered.items()):
-            yield from self._land(last)
-            if notes and not files:
-                return
+        make_folder(self.spark, self.landed)
+        yield from self._release()
+        if self._prepare(table_path(data_dir, self.table), fewest, slice_bytes):
+            yield from self._release()
+
+    def manifest(self) -> DataFrame:
+        """The source's files as the last run found them: ``file``, ``bytes``, ``modified_at`` and a ``file_key``."""
+        folders = [f"{self.runs}/{run}/manifest" for run in self._last_run()]
+        files = self.spark.read.schema(_MANIFEST).parquet(*folders)
+        return files if folders else files.limit(0)
+
+    def _notes(self) -> list[str]:
+        return sorted(matching_paths(self.spark, f"{self.runs}/*.txt"))
+
+    def _last_run(self) -> list[str]:
+        return [read_note(self.spark, note) for note in self._notes()[-1:]]
+
+    def _release(self) -> Iterator[str]:
+        """Move the slices that the last run still holds to the landing folder, earliest first."""
+        for run in self._last_run():
+            waiting = matching_paths(self.spark, f"{self.runs}/{run}/slices/slice=*")
+            for number, folder in sorted((int(folder.rpartition("=")[2]), folder) for folder in waiting):
+                move(self.spark, folder, landed := f"{self.landed}/{run}-{number:06d}")
+                yield landed
+
+    def _prepare(self, source: str, fewest: int, slice_bytes: int) -> bool:
+        """Write the manifest and the slices of a new run, unless no file is new."""
+        files = read_binary_files(self.spark, source).select(*_STAMP, F.xxhash64(*_STAMP))
+        files = files.toDF(*StructType.fromDDL(_MANIFEST).names)
+        known = self.manifest().select("file_key", F.lit(True).alias("is_known"))
+        compared, is_new = files.join(known, "file_key", "full"), F.col("is_known").isNull()
+        new_bytes, known_files, missing_files, misplaced = compared.agg(
+            F.sum(F.when(is_new, F.col("bytes"))),
+            F.count("is_known"),
+            F.count_if(F.col("file").isNull()),
+            F.min(F.when(self._hides_a_column(), F.col("file"))),
+        ).first()
+        if misplaced:
+            raise RefusedInput(f"Only {' and '.join(FOLDER_COLUMNS)} can be read from folder names: {misplaced}")
+        if not new_bytes:
+            return False
+
+        number = len(self._notes())
+        run = f"{number:08d}-{uuid.uuid4().hex}"
+        listed = save_table(files, f"{self.runs}/{run}/manifest").select("file_key")
+        if missing_files or (not known_files and has_content(self.spark, self.landed)):
+            # Files were rewritten or compacted, so only the rows themselves can say which are new.
+            rows = self._rows_of(source, listed)
+            landed = self.spark.read.schema(rows.schema).parquet(self.landed, recursiveFileLookup=True)
+            rows = materialize_as_table(rows.exceptAll(landed))
         else:
-            save_table(self.trim(self._read(path)).exceptAll(self.log.read().drop(BATCH)), f"{name}-rows")
-            path, files = f"{name}-rows", None
-        plan = Plan(stamps, path, files, self._cuts(self._read(path, files), count), self.log.next_batch())
-        write_note(self.spark, f"{name}.json", json.dumps(plan._asdict()))
-        yield from self._land(plan)
-
-    def _stamps(self, path: str) -> dict[str, list[int]]:
-        """The size and modification time of each file of the table."""
-        files = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        stamps = files.select(_FILE, "length", F.unix_millis("modificationTime")).collect()
-        return {file: stamp for file, *stamp in stamps}
-
-    def _read(self, path: str, files: list[str] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(TABLE_SCHEMAS[self.table]).parquet(path)
-        return rows if files is None else rows.where(F.col(_FILE).isin(files))
-
-    def _cuts(self, rows: DataFrame, count: int) -> list[int]:
-        """Times in microseconds between which about equally many rows arrive."""
+            rows = self._rows_of(source, listed.join(known, "file_key", "left_anti"), skip_others=known_files > 0)
+        self._write_slices(rows, max(fewest, math.ceil(new_bytes / slice_bytes)), f"{self.runs}/{run}/slices")
+        write_note(self.spark, f"{self.runs}/{number:08d}.txt", run)
+        return True
+
+    def _hides_a_column(self) -> Column:
+        """Whether a file lies under ``<column>=<value>/`` for a column whose value would then be lost."""
+        names = [name for name in StructType.fromDDL(TABLE_SCHEMAS[self.table]).names if name not in FOLDER_COLUMNS]
+        return F.col("file").rlike(rf"/{self.table}\.parquet/(.*/)?({'|'.join(names)})=[^/]*/")
+
+    def _rows_of(self, source: str, files: DataFrame, skip_others: bool = False) -> DataFrame:
+        """The rows of some listed files. A file that has come or changed since is left to the next run."""
+        rows = read_nested(self.spark.read, source, self.table).withColumn("file_key", F.xxhash64(*_STAMP))
+        if skip_others:
+            # Spark applies a filter on file metadata to its listing, so the other files are not even opened.
+            rows = rows.where(may_be_among(files))
+        return self.trim(join_narrow(rows, files, ["file_key"], "left_semi").drop("file_key"))
+
+    def _write_slices(self, rows: DataFrame, count: int, path: str) -> None:
+        """Cut the rows where about equally many have arrived, and write each slice as files for all cores."""
         time = F.unix_micros(ARRIVAL_TIME[self.table])
-        starts = F.percentile_approx(time, [step / count for step in range(count)], 100 * count)
-        first, starts, last = rows.agg(F.min(time), starts, F.max(time)).first()
-        return [0, 0] if first is None else [first, *starts[1:], last + 1]
-
-    def _land(self, plan: Plan) -> Iterator[int]:
-        finished, time = self.log.next_batch(), F.col(ARRIVAL_TIME[self.table])
-        cuts = [F.timestamp_micros(F.lit(cut)) for cut in plan.cuts[finished - plan.first_batch :]]
-        if len(cuts) > 1:
-            rows = self.trim(self._read(plan.path, plan.files))
-            for batch, (start, end) in enumerate(pairwise(cuts), finished):
-                self.log.append(spread(rows.where((time >= start) & (time < end))), batch)
-                yield batch
+        starts = rows.agg(F.percentile_approx(time, [step / count for step in range(count)], 100 * count)).first()[0]
+        lot = F.pmod(F.hash(time), F.lit(self.spark.sparkContext.defaultParallelism))
+        sliced = rows.withColumns({"slice": _stretch_of(time, sorted(set(starts or []))[1:]), "lot": lot})
+        sliced.hint("rebalance", "slice", "lot").drop("lot").write.partitionBy("slice").parquet(path)
+
+
+def _stretch_of(time: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the sorted ``cuts`` a time has reached, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = _stretch_of(time, cuts[middle + 1 :], first + middle + 1)
+    return F.when(time < cuts[middle], _stretch_of(time, cuts[:middle], first)).otherwise(later)

@@ -1,8 +1,12 @@
-"""Building small tables, and comparing results regardless of row order."""
+"""Building small tables, comparing results regardless of row order, and measuring work."""
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotline.schemas import TABLE_SCHEMAS
+from lotline.session import session_setting
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 SITE = "https://listings.example.com"
@@ -118,3 +123,39 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())
     return expected.num_rows
+
+
+@dataclass
+class Work:
+    """What the stages of some Spark jobs have done."""
+
+    jobs: int = 0
+    rows_read: int = 0
+    bytes_read: int = 0
+    bytes_shuffled: int = 0
+    first_stage_tasks: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """The work of the jobs that this thread starts within the block, filled in when the block ends."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Work()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        # Vectored reads are not counted.
+        with session_setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+            yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
+    work.jobs = len(jobs)
+    for stage_id in sorted({stage_id for job in jobs for stage_id in job.stageIds}):
+        # In a long session Spark soon forgets the stages that it skipped.
+        if context.statusTracker().getStageInfo(stage_id) is None:
+            continue
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        work.rows_read += stage.inputRecords()
+        work.bytes_read += stage.inputBytes()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
+        work.first_stage_tasks = work.first_stage_tasks or stage.numCompleteTasks()
