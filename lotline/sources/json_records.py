@@ -11,14 +11,54 @@ from lotline.sources.small_files import crawl_of_file, read_text_files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
-_FRACTION = "-?[0-9]+[.eE][0-9eE+-]+"
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:\s]++'
+# A line without a match has only strings and nulls.
+_OTHER_VALUE = r'"\s*+:\s*+[^"n]'
 
 
-def _as_written(value: Column, key: str) -> Column:
-    """Spark prints a number with a fraction anew, 12345678.90 as 1.23456789E7. This finds it in the line again."""
-    written = F.regexp_extract_all("payload", F.lit(rf'"{key}"\s*:\s*({_FRACTION})'), 1)
-    same = F.filter(written, lambda number: number.try_cast("double") == value.try_cast("double"))
-    return F.coalesce(F.when(value.rlike(rf"\A{_FRACTION}\z"), F.try_element_at(same, F.lit(-1))), value)
+def _top_level_members(tokens: Column) -> Column:
+    """The ``name`` of each raw column among an object's own keys, and the ``first`` and ``count`` of its tokens.
+
+    It walks the tokens counting their depth. A member ends at a comma or closing brace of depth 1.
+    """
+
+    def walked(depth: Column, seen: Column, key: Column, members: Column) -> Column:
+        return F.struct(depth.alias("depth"), seen.alias("seen"), key.alias("key"), members.alias("members"))
+
+    def step(walk: Column, token: Column) -> Column:
+        depth, seen, key, members = (walk[field] for field in ("depth", "seen", "key", "members"))
+        ends_member = (depth == 1) & token.isin(",", "}")
+        name = F.try_parse_json(F.get(tokens, key)).cast("string")
+        member = F.struct(name.alias("name"), (key + 3).alias("first"), (seen - key - 2).alias("count"))
+        return walked(
+            depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0),
+            seen + 1,
+            F.when(ends_member, seen + 1).otherwise(key),
+            F.when(ends_member & name.isin(*RAW_COLUMNS), F.concat(members, F.array(member))).otherwise(members),
+        )
+
+    no_members = F.array().cast("array<struct<name: string, first: int, count: int>>")
+    return F.aggregate(tokens, walked(F.lit(0), F.lit(0), F.lit(1), no_members), step)["members"]
+
+
+def _as_written(tokens: Column, members: Column, name: str) -> Column:
+    """The last value of a key as the line has it, without white space between tokens; null for a string or null."""
+    member = F.try_element_at(F.filter(members, lambda member: member["name"] == name), F.lit(-1))
+    text = F.array_join(F.slice(tokens, member["first"], member["count"]), "")
+    return F.when(~F.left(F.element_at(tokens, member["first"]), F.lit(1)).isin('"', "n"), text).alias(name)
+
+
+def _with_written_values(records: DataFrame) -> DataFrame:
+    """Add ``_written``, with each raw column that is no string. Spark would print 12345678.90 as 1.23456789E7."""
+    is_mixed = F.col("_record").isNotNull() & F.col("payload").rlike(_OTHER_VALUE)
+    records = with_parsed(records, _tokens=F.when(is_mixed, F.regexp_extract_all("payload", F.lit(_TOKEN), 0)))
+    tokens = F.col("_tokens")
+
+    def values(members: Column) -> Column:
+        return F.struct(*(_as_written(tokens, members, name) for name in RAW_COLUMNS))
+
+    written = F.get(F.transform(F.array(_top_level_members(tokens)), values), 0)
+    return with_parsed(records, _written=F.when(tokens.isNotNull(), written))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -26,15 +66,17 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. The line is therefore parsed as the first
     of two array items, and is whole only if the second follows it: the line's own hash, which it cannot hold.
-    The columns of an unreadable line are null.
+    The columns of an unreadable line are null. Only the object's own keys count, the last of equal ones. A string is
+    never changed, and any other value comes as its JSON text.
     """
     item = ", ".join(f"{name}: string" for name in (*RAW_COLUMNS, _END_MARK))
     mark = F.xxhash64("payload").cast("string")
     pair = F.concat(F.lit("["), "payload", F.lit(f', {{"{_END_MARK}": "'), mark, F.lit('"}]'))
     parsed = with_parsed(records, _pair=F.from_json(pair, f"array<struct<{item}>>", _STRICT_JSON))
     parsed = with_parsed(parsed, _record=F.when(F.get("_pair", 1)[_END_MARK] == mark, F.get("_pair", 0)))
-    values = [_as_written(F.col("_record")[name], name).alias(name) for name in RAW_COLUMNS]
-    return parsed.select(*records.columns, *values, F.col("_record").isNotNull().alias("is_readable"))
+    values = [F.coalesce(f"_written.{name}", f"_record.{name}").alias(name) for name in RAW_COLUMNS]
+    is_readable = F.col("_record").isNotNull().alias("is_readable")
+    return _with_written_values(parsed).select(*records.columns, *values, is_readable)
 
 
 def read_record_lines(spark: SparkSession, path: str) -> DataFrame:

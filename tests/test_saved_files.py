@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from random import Random
 
 import pytest
@@ -13,7 +14,7 @@ from lotline.quality.jobs import export_audit
 from lotline.schemas import COUNT_COLUMNS, LISTING_COLUMNS, LISTING_SCHEMA, RAW_COLUMNS
 from lotline.sources import csv_folders
 from lotline.sources.csv_exports import fitting_records, read_export_files, split_exports
-from lotline.sources.json_records import read_records
+from lotline.sources.json_records import parse_records, read_records
 from lotline.sources.tables import save_table
 from tests.plain_rules import amount, city_report, cleaned_listing, pick
 from tests.support import assert_same_rows, frame, rows_of, stored_rows, write_data_folder
@@ -235,6 +236,51 @@ def test_json_numbers_keep_their_written_form(spark, tmp_path):
     assert read_records(spark, str(tmp_path)).first()[:3] == ("1.0E7", "1e2", "12345678.90")
 
 
+def test_only_top_level_values_count_and_only_strings_are_decoded(spark, capsys):
+    prices = {
+        '{"Price":"1.50","x":{"Price":1.5}}': "1.50",
+        '{"x":[{"Price":2.5}],"Price":2.50,"y":{"Price":2.500}}': "2.50",
+        '{"x":{"Price":1}}': None,
+        r'{"Title":"\\\",\"Price\":9,{[","Price":1e400}': "1e400",
+        '{"Price":-0}': "-0",
+        '{"Price":123456789012345678901234567890.10}': "123456789012345678901234567890.10",
+        r'{ "Price" : {"v": 12345678.90, "w": [ -0, "a ,\u00f1", {} ]} }': r'{"v":12345678.90,"w":[-0,"a ,\u00f1",{}]}',
+        r'{"\u0050rice":1.10,"price":2}': "1.10",
+        '{"Price":1.0,"Price":"last"}': "last",
+        '{"Price":"first","Price":1.0E+2}': "1.0E+2",
+        '{"Price":1.0,"Price":null}': None,
+        '{"Price":[],"Rooms":false}': "[]",
+        '{"Price":[' + "0.10," * 20_000 + "0]}": "[" + "0.10," * 20_000 + "0]",
+    }
+    parsed = parse_records(frame(spark, "payload string", [{"payload": line} for line in prices]))
+    assert dict(parsed.where("is_readable").select("payload", "Price").collect()) == prices
+    parsed.explain()
+    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_random_objects_give_their_values_as_written(spark):
+    random = Random(0)
+
+    def value(depth: int) -> str:
+        kind = random.randrange(3) if depth else 0
+        if kind == 0:
+            return random.choice(["1.50", "-0.0", "2E3", "true", "null", '"1.5"', r'"}\",\\"', '""', '"Price"'])
+        return "[" + ",".join(value(depth - 1) for _ in range(kind)) + "]" if kind == 1 else text(members(depth - 1))
+
+    def members(depth: int) -> list[tuple[str, str]]:
+        return [(random.choice(["Price", "Title", "x"]), value(depth)) for _ in range(random.randrange(4))]
+
+    def text(pairs: list[tuple[str, str]]) -> str:
+        return "{" + ",".join(f'"{key}":{written}' for key, written in pairs) + "}"
+
+    expected = []
+    for pairs in (members(3) for _ in range(1000)):
+        written = {name: dict(pairs).get(name, "null") for name in ("Price", "Title")}
+        values = {name: json.loads(form) if form[0] in '"n' else form for name, form in written.items()}
+        expected.append({"payload": text(pairs), **values})
+    assert_same_rows(parse_records(frame(spark, "payload string", expected)).select(*expected[0]), expected)
+
+
 @pytest.mark.parametrize("write", [csv_folders.write_csv, save_table])
 def test_only_earlier_output_is_replaced(spark, tmp_path, write):
     (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
