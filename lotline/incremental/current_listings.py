@@ -28,7 +28,7 @@ class CurrentListings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current_listings", _SCHEMA, ["listing_id"])
+        self.table = KeyedTable(spark, f"{folder}/current_listings", _SCHEMA, ["listing_id"], by_range=True)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

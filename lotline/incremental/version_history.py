@@ -60,7 +60,7 @@ class VersionHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.sightings = BatchLog(spark, f"{folder}/sightings", _SIGHTINGS)
-        self.versions = KeyedTable(spark, f"{folder}/versions", _VERSIONS, ["listing_id", "version"])
+        self.versions = KeyedTable(spark, f"{folder}/versions", _VERSIONS, ["listing_id", "version"], by_range=True)
 
     def read(self) -> DataFrame:
         """The history as of the last finished batch."""

@@ -3,21 +3,29 @@
 A batch counts once Spark has put its ``_SUCCESS`` marker into the folder. A job that stops halfway
 therefore leaves the table as it was, a finished batch is never written twice, and the cost of a
 write follows the batch and not the table. One job writes to a table at a time.
+
+A small pointer file names the latest batches, so that work on those never lists the folders of all the earlier
+ones. It is written before the batch that it adds, whose marker still decides. Without it, the folders are listed.
 """
 
 from __future__ import annotations
 
+import json
+from collections import deque
 from collections.abc import Sequence
+from contextlib import suppress
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.functions.times import MICROS_PER_SECOND
+from lotline.operators.ranges import may_be_within
 from lotline.operators.skew import join_lookup, latest_per, may_be_among
 from lotline.session import session_setting
-from lotline.sources.folders import FINISHED_MARK, matching_paths
+from lotline.sources.folders import FINISHED_MARK, exists, matching_paths, overwrite_note, read_note, remove_own
 
 BATCH = "batch_no"
 DELETED = "is_deleted"
@@ -27,36 +35,52 @@ DEFAULT_BATCHES = 3
 class BatchLog:
     """An append-only table. Each row carries the number of its batch in ``batch_no``."""
 
+    # The pointer names this many finished batches.
+    RECENT = 32
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = f"{schema}, {BATCH} bigint"
-
-    def batches(self) -> dict[int, str]:
-        """The label of each finished batch, by batch number."""
-        marks = matching_paths(self.spark, f"{self.path}/batch-*/{FINISHED_MARK}")
-        names = [mark.split("/")[-2].removeprefix("batch-").partition("-") for mark in marks]
-        return {int(number): label for number, _, label in names}
+        self._pointer = f"{path}/_recent.json"
+
+    def recent(self) -> dict[int, str]:
+        """The labels of at least the last ``RECENT`` finished batches, by batch number."""
+        if exists(self.spark, self._pointer):
+            # A pointer that is being written, or was when its job was killed, is as good as none.
+            with suppress(ValueError, Py4JJavaError):
+                *finished, begun = json.loads(read_note(self.spark, self._pointer))
+                return dict(finished + [begun] * exists(self.spark, f"{self.folder(*begun)}/{FINISHED_MARK}"))
+        return self._listed()
+
+    def batches(self, since: int = 0) -> dict[int, str]:
+        """The label of each finished batch from number ``since`` on, by batch number."""
+        known = self.recent()
+        if len(known) >= self.RECENT and since < min(known):
+            known = self._listed()
+        return {number: label for number, label in known.items() if number >= since}
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+        return max(self.recent(), default=-1) + 1
 
     def read(self, since: int = 0) -> DataFrame:
         """The rows of the finished batches from number ``since`` on."""
-        folders = [self._folder(number, label) for number, label in self.batches().items() if number >= since]
+        folders = [self.folder(number, label) for number, label in self.batches(since).items()]
         rows = self.spark.read.schema(self.schema).parquet(*folders)
         return rows if folders else rows.limit(0)
 
     def append(self, rows: DataFrame, batch: int, label: str = "") -> None:
         """Write a batch unless it is finished. What a stopped attempt left behind is replaced."""
-        if batch in self.batches():
+        if batch in self.batches(since=batch):
             return
+        latest = sorted(self.recent().items())[-self.RECENT :]
+        overwrite_note(self.spark, self._pointer, json.dumps([*latest, (batch, label)]))
         numbered = rows.withColumn(BATCH, F.lit(batch).cast("bigint")).to(StructType.fromDDL(self.schema))
         writer = numbered.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         # Spark's default timestamp encoding has no statistics, so time filters could not skip files.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            writer.parquet(self._folder(batch, label))
+            writer.parquet(self.folder(batch, label))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         """The rows whose keys are not in the log yet.
@@ -65,7 +89,7 @@ class BatchLog:
         span is therefore searched, and a copy is still recognized however late it comes. Usually that
         stretch is empty, and then the rows need not go through a join.
         """
-        if not self.batches():
+        if not self.recent():
             return rows
         seen = self.read().where(time_span(rows, time)).select(*keys)
         return rows if seen.isEmpty() else join_lookup(rows, seen.distinct(), keys, "left_anti")
@@ -75,27 +99,65 @@ class BatchLog:
         self.append(self.unseen(rows, keys, time).distinct(), batch)
         return self.read(since=batch)
 
-    def _folder(self, batch: int, label: str) -> str:
+    def folder(self, batch: int, label: str = "") -> str:
+        """Where a batch is stored."""
         return f"{self.path}/batch-{batch:08d}" + (f"-{label}" if label else "")
 
+    def _listed(self) -> dict[int, str]:
+        marks = matching_paths(self.spark, f"{self.path}/batch-*/{FINISHED_MARK}")
+        names = [mark.split("/")[-2].removeprefix("batch-").partition("-") for mark in marks]
+        return {int(number): label for number, _, label in names}
+
+
+class Editions:
+    """A report that each batch publishes whole. Finding, writing and retiring an edition take the same time for ever.
+
+    A run keeps the last ``keep`` of its editions, so that readers can finish with one while the next appear, and
+    deletes its older ones. Those that earlier runs have left are not its own, and stay.
+    """
+
+    KEEP = 10
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = KEEP):
+        if keep < 1:
+            raise ValueError("The current edition has to be kept.")
+        self.log, self.keep = BatchLog(spark, path, schema), keep
+        self._own: deque[str] = deque()
+
+    def publish(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` the current edition, unless that of this batch is out already."""
+        if batch >= self.log.next_batch():
+            self.log.append(rows, batch)
+            self._own.append(self.log.folder(batch))
+        if len(self._own) > self.keep:
+            remove_own(self.log.spark, self._own.popleft())
+
+    def current(self) -> DataFrame:
+        """The last finished edition; no rows before the first."""
+        return self.log.read(since=self.log.next_batch() - 1).drop(BATCH)
+
 
 class KeyedTable:
     """A table with one row per key, stored as a log of changed rows of which the newest counts.
 
     Every ``FULL_EVERY``-th batch holds the whole table, so a read never opens more folders than that.
     Older folders are no longer read and can be left to the storage's retention rules.
+
+    A table whose first key is an id can be stored ``by_range`` of it. Reading a few keys then skips most files.
     """
 
     FULL_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], by_range: bool = False):
         self.log = BatchLog(spark, path, f"{schema}, {DELETED} boolean")
-        self.keys = list(keys)
+        self.keys, self.by_range = list(keys), by_range
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, a table of some key columns, only those that match it."""
         changes = self._changes()
-        if among is not None and self.log.batches():
+        if among is not None and self.log.recent():
+            if self.by_range:
+                changes = changes.where(may_be_within(among, self.keys[0]))
             changes = changes.where(may_be_among(among)).join(among, among.columns, "left_semi")
         return self._current(changes).drop(DELETED)
 
@@ -106,11 +168,15 @@ class KeyedTable:
         if batch and batch % self.FULL_EVERY == 0:
             stored = self._changes()
             changes = self._current(stored.unionByName(changes.withColumn(BATCH, F.lit(batch)).to(stored.schema)))
+        if self.by_range:
+            changes = changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         self.log.append(changes, batch, label)
 
     def _changes(self) -> DataFrame:
-        full_batches = [number for number in self.log.batches() if number % self.FULL_EVERY == 0]
-        return self.log.read(since=max(full_batches, default=0))
+        for known in (self.log.recent, self.log.batches):
+            if full_batches := [number for number in known() if number % self.FULL_EVERY == 0]:
+                return self.log.read(since=max(full_batches))
+        return self.log.read()
 
     def _current(self, changes: DataFrame) -> DataFrame:
         values = changes.drop(*self.keys, BATCH).columns

@@ -14,7 +14,7 @@ from lotline.operators.listings import is_complete
 from lotline.operators.sightings import cities_and_prices, complete_cards
 from lotline.operators.summary import city_summary
 from lotline.schemas import TABLE_SCHEMAS
-from lotline.sources.batch_tables import BATCH, BatchLog, KeyedTable
+from lotline.sources.batch_tables import BatchLog, Editions, KeyedTable
 from lotline.streaming.base import StreamJob, batch_sink, complete_cards_with, parquet_sink
 
 TOO_LATE_AFTER_HOURS = 48
@@ -24,18 +24,18 @@ class CitySummary(StreamJob):
     """Publishes the whole city report after each batch. The state is one count and one sum per city."""
 
     @cached_property
-    def editions(self) -> BatchLog:
+    def editions(self) -> Editions:
         schema = "City string, properties_sold bigint, average_price double"
-        return BatchLog(self.spark, f"{self.folder}/city_summary", schema)
+        return Editions(self.spark, f"{self.folder}/city_summary", schema)
 
     def needed(self, cards: DataFrame) -> DataFrame:
         return complete_cards_with(cards, "location", "price")
 
     def sinks(self, cards: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"city_summary": batch_sink(city_summary(cities_and_prices(cards)), "complete", self.editions.append)}
+        return {"city_summary": batch_sink(city_summary(cities_and_prices(cards)), "complete", self.editions.publish)}
 
     def result(self) -> DataFrame:
-        return self.editions.read(since=self.editions.next_batch() - 1).drop(BATCH)
+        return self.editions.current()
 
 
 class DailyCityCounts(StreamJob):

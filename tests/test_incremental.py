@@ -9,7 +9,7 @@ from lotline.incremental.current_listings import CurrentListings
 from lotline.incremental.version_history import VersionHistory
 from lotline.sources.batch_tables import BatchLog, KeyedTable, time_slices
 from tests.site_pages import capture
-from tests.support import at, card, frame, rows_of
+from tests.support import at, card, frame, measured, rows_of
 
 
 def cards(spark, *rows):
@@ -49,6 +49,16 @@ def test_a_keyed_table_inserts_replaces_and_deletes_across_full_batches(spark, t
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-00000002", "batch-00000003"}
 
 
+@pytest.mark.parametrize("table", [CurrentListings, VersionHistory])
+def test_a_small_batch_skips_most_of_the_stored_table(strained_spark, tmp_path, table):
+    stored = table(strained_spark, str(tmp_path))
+    batches = {"large": [card(n, n) for n in range(4000)], "small": [card(5000, 7), card(5001, 9)]}
+    for name, rows in batches.items():
+        with measured(strained_spark) as work:
+            stored.merge(cards(strained_spark, *rows), *[name] * (table is CurrentListings))
+    assert work.rows_read < 1000 and stored.read().agg(F.sum("sightings")).first()[0] == 4002
+
+
 @pytest.mark.parametrize("seconds", [[0], [5, 5], [0, 1, 2, 3, 1000]])
 def test_time_slices_hold_every_row_once_in_order(spark, seconds):
     slices = time_slices(cards(spark, *map(card, seconds)), "captured_at", 3)
