@@ -4,7 +4,7 @@ Pages that link to an ad for which they give no complete card are flattened to r
 From there on all is joins and counts:
 
 1. Links to ads repeat once per card, so the step of their path that varies most is the slot.
-2. Pages whose skipped cards have the same paths share a template, with its own number of slots.
+2. Pages whose skipped cards have the same paths share a template, with its own usual number of slots.
 3. Many of the ads are known from other crawls. Per template, the path that shows the known value
    of a field for the most ads is that field's new path.
 """
@@ -48,6 +48,7 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
     """The complete cards that ``layout`` misses, decided card by card, with the columns of extracted cards.
 
     A field without enough evidence is looked for where ``layout`` has it, whatever the classes now are.
+    A card ``is_extra`` if it stands below the usual end of its template's tables, as an added promotion does.
     """
     every_slot = materialize(_slots(_unread_values(captures, layout)))
     slots = every_slot.where(~F.col("is_extracted"))
@@ -62,22 +63,26 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
         )
     )
     templates = _slot_counts(slots, layout).join(paths, "template", "left")
-    templates = materialize(templates.select("template", "slots", fields.alias("fields")))
+    templates = materialize(templates.select("template", "usual_slots", "slots", fields.alias("fields")))
     values = [F.col("values")[F.col("fields")[name]].alias(name) for name in layout.fields]
-    placed = join_lookup(slots, templates, ["template"]).where(F.col("slot") <= F.col("slots"))
+    placed = join_lookup(slots, templates, ["template"]).withColumn("is_extra", F.col("slot") > F.col("usual_slots"))
     cards = keep_complete_cards(placed.select("*", *values))
-    return Recovery(cards.select(*_CAPTURE, "slot", "table_no", *layout.fields, "template"), learned, _layouts(cards))
+    columns = (*_CAPTURE, "slot", "table_no", *layout.fields, "template", "is_extra")
+    return Recovery(cards.select(*columns), learned, _layouts(cards))
 
 
 def _slot_counts(slots: DataFrame, layout: PageLayout) -> DataFrame:
-    """Each template's number of ``slots``: the usual length of its tables that are full by the old count.
+    """Each template's most ``slots``, and its ``usual_slots``: those of its tables that are full by the old count.
 
-    A table that ``layout`` still reads, among as many as it expects, says nothing: it leaves later rows out on purpose.
+    A table that ``layout`` still reads, among as many as it expects, says nothing about the usual length.
     """
     has_changed = ~F.col("table_is_read") | (F.size("tables") != len(layout.tables))
     length = F.when(has_changed & (F.col("last_slot") >= layout.slots), F.col("last_slot")).alias("length")
-    tables = slots.select("template", "capture_id", "table_no", length).distinct()
-    return tables.groupBy("template").agg(F.coalesce(F.ceil(F.median("length")), F.lit(layout.slots)).alias("slots"))
+    tables = slots.select("template", "capture_id", "table_no", "last_slot", length).distinct()
+    return tables.groupBy("template").agg(
+        F.coalesce(F.ceil(F.median("length")), F.lit(layout.slots)).alias("usual_slots"),
+        F.greatest(F.max("last_slot"), F.lit(layout.slots)).alias("slots"),
+    )
 
 
 def _layouts(cards: DataFrame) -> DataFrame:
@@ -93,17 +98,17 @@ def _map_of(key: Column | str, value: str) -> Column:
 
 
 def _unread_values(captures: DataFrame, layout: PageLayout) -> DataFrame:
-    """One row per value on each capture that has room for more cards and links to an ad outside its complete ones.
+    """One row per value on each capture that links to an ad outside its complete ones.
 
     Of the complete cards there are only the links, marked ``is_extracted``. Links to ads have a ``listing_id``.
     """
-    find_cards, full, ad_number = card_finder(layout, complete_only=True), layout.cards_per_page, re.compile(LISTING_ID)
+    find_cards, ad_number = card_finder(layout, complete_only=True), re.compile(LISTING_ID)
 
     def read(page: markup.Page, url: str | None) -> list[tuple] | None:
         extracted = {element for element, _ in find_cards(page, url)}
         other_links = set(page.document.iter("a")).difference(*(element.iter("a") for element in extracted))
         has_unread_ad = any(any(ad_number.findall(link.get("href", ""))[:1]) for link in other_links)
-        return markup.flatten(page, url, extracted) if has_unread_ad and len(extracted) < full else None
+        return markup.flatten(page, url, extracted) if has_unread_ad else None
 
     column = """values array<struct<
         tags: array<string>, places: array<int>, attribute: string, value: string, is_extracted: boolean>>"""

@@ -1,14 +1,16 @@
 """Cards are recovered from markup changes that are made up for the tests."""
 
 import re
+from dataclasses import replace
 
-from lotline.plans.pages import explode_cards
+from lotline.operators.extract import explode_cards
+from lotline.operators.layout import SITE_LAYOUT
 from lotline.plans.scrape import scrape_with_layouts
 from lotline.quality import jobs
-from lotline.schemas import CARD_FIELDS
+from lotline.schemas import CAPTURED_PAGE, CARD_FIELDS
 from tests.plain_rules import is_complete, pick
 from tests.site_pages import ERROR_PAGE, capture, sloppy
-from tests.support import assert_same_rows, card, rows_of, stored_rows, write_data_folder
+from tests.support import assert_same_rows, card, frame, rows_of, stored_rows, write_data_folder
 
 CHANGES = [
     lambda html: html.replace("row-v2", "row-v9"),
@@ -73,10 +75,27 @@ def test_a_partly_changed_page_and_one_long_list_give_their_skipped_cards_and_la
     assert sorted(scraped.select("Link", "Price").collect()) == every_ad
 
 
-def test_the_sample_pages_give_what_they_would_with_their_change_undone(spark, sample_dir, tmp_path):
-    captures = stored_rows(sample_dir, "result_pages")
-    drifted = [row for row in captures if re.search("row-v3|<strong>", row["html"] or "")]
-    undone = [row | {"html": row["html"].replace("row-v3", "row-v2").replace("strong>", "font>")} for row in drifted]
-    cards = rows_of(explode_cards(spark, write_data_folder(tmp_path, result_pages=undone)))
+def test_a_page_that_is_longer_than_usual_or_than_full_gives_all_its_cards(spark, tmp_path):
+    def ads(page: int, count: int) -> list[dict]:
+        return [offer(100 * page + n, n) | {"slot": n + 1, "table_no": 1, "price": "$9"} for n in range(count)]
+
+    shown = {1: ads(1, 20), 2: ads(2, 20), 3: ads(3, 30)}
+    pages = [capture(page, 1, page, cards) for page, cards in shown.items()]
+    pages = [page | {"html": page["html"].replace("font>", "b>")} for page in pages]
+    pages.append(capture(4, 1, 4, [offer(400 + n, n) | {"price": "$9"} for n in range(34)]))
+    data_dir = write_data_folder(tmp_path / "data", result_pages=pages, listing_cards=sum(shown.values(), []))
+    recovered = jobs.recover_drifted_cards(spark, data_dir, f"{tmp_path}/out").groupBy("page_no", "is_extra").count()
+    assert sorted(recovered.collect()) == [(1, False, 20), (2, False, 20), (3, False, 20), (3, True, 10), (4, True, 4)]
+    scraped = scrape_with_layouts(spark, data_dir, layout_file=f"{tmp_path}/out/layouts")
+    assert sorted(scraped.groupBy("page_no").count().collect()) == [(1, 20), (2, 20), (3, 30), (4, 34)]
+
+
+def test_the_sample_pages_give_what_they_would_with_their_change_undone(spark, sample_dir):
+    captures = [row for row in stored_rows(sample_dir, "result_pages") if row["html"]]
+    drifted = {row["capture_id"] for row in captures if re.search("row-v3|<strong>", row["html"])}
+    undone = [row | {"html": row["html"].replace("row-v3", "row-v2").replace("strong>", "font>")} for row in captures]
+    pages = frame(spark, "result_pages", undone).select(*CAPTURED_PAGE).distinct()
+    cards = filter(is_complete, rows_of(explode_cards(pages, replace(SITE_LAYOUT, slots=40))))
+    expected = [ad | {"is_extra": ad["slot"] > 15} for ad in cards if ad["capture_id"] in drifted or ad["slot"] > 15]
     assert drifted
-    assert_same_rows(jobs.recover_drifted_cards(spark, sample_dir).drop("template"), list(filter(is_complete, cards)))
+    assert_same_rows(jobs.recover_drifted_cards(spark, sample_dir).drop("template"), expected)
