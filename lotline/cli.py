@@ -14,6 +14,7 @@ from lotline.catalog import Job, all_jobs
 from lotline.operators.layout import Field, LayoutError
 from lotline.session import build_session
 from lotline.sources.csv_folders import write_csv
+from lotline.sources.folders import RefusedInput
 from lotline.sources.tables import save_table
 from lotline.streaming.jobs import STREAMS
 
@@ -99,8 +100,7 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.every is None:
         stream.catch_up(arguments.input)
     else:
-        stream.start(arguments.input, processingTime=arguments.every)
-        spark.streams.awaitAnyTermination()
+        stream.run(arguments.input, processingTime=arguments.every)
 
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
@@ -112,7 +112,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     run = _follow if arguments.command == "follow" else _run_job
     try:
         run(build_session(f"lotline {arguments.command}"), arguments)
-    except (AnalysisException, SparkRuntimeException, FileExistsError, LayoutError) as error:
+    except (AnalysisException, SparkRuntimeException, FileExistsError, LayoutError, RefusedInput) as error:
         if isinstance(error, PySparkException) and error.getCondition() not in INPUT_ERRORS:
             raise
         raise SystemExit(f"lotline {arguments.command}: {error}") from None

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.brokers import broker_of, clean_broker, strip_site_name
 from lotline.functions.places import fill_location, split_location
 from lotline.functions.property_types import clean_type
 from lotline.functions.rooms import bathrooms_of, bedrooms_of
-from lotline.operators.extract import explode_cards
+from lotline.operators.extract import read_result_pages
 from lotline.operators.layout import SITE_LAYOUT, SITE_NAME, PageLayout
 from lotline.schemas import BASIC_COLUMNS, CARD_FIELDS, LISTING_COLUMNS, RAW_COLUMNS, REQUIRED_FIELDS
 
+# What ``observe_cards`` counts. A card that lacks several fields counts under each.
+CARD_COUNTS = ("pages", "pages_without_cards", "cards", "skipped_cards", *(f"no_{name}" for name in REQUIRED_FIELDS))
+
 
 def is_complete(card: Column | None = None) -> Column:
     """Whether a row, or the struct ``card``, has every required field. Empty text counts as present."""
@@ -28,6 +32,26 @@ def count_complete(cards: Column) -> Column:
     return F.coalesce(F.array_size(F.filter(cards, lambda card: is_complete(card))), F.lit(0))
 
 
+def observe_cards(pages: DataFrame, observation: Observation | str | None) -> DataFrame:
+    """Take the ``CARD_COUNTS`` of extracted pages as they pass, so that no card is skipped silently.
+
+    It needs no pass or shuffle of its own. A table reports to an ``Observation`` with its first action, and a stream
+    reports each batch in its progress, under the name given.
+    """
+    if observation is None:
+        return pages
+    cards = F.coalesce(F.array_size("cards"), F.lit(0))
+    lacking = [cards - F.array_size(F.array_compact(F.col("cards")[name])) for name in REQUIRED_FIELDS]
+    per_page = [F.lit(1), (cards == 0).cast("int"), cards, cards - count_complete(F.col("cards")), *lacking]
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in zip(CARD_COUNTS, per_page)]
+    return pages.observe(observation, *totals)
+
+
+def card_counts(spark: SparkSession, observed: Mapping[str, int]) -> DataFrame:
+    """What ``observe_cards`` has reported, as a table of one row."""
+    return spark.range(0, 1, 1, 1).select(*(F.lit(observed[name]).cast("bigint").alias(name) for name in CARD_COUNTS))
+
+
 def keep_complete_cards(cards: DataFrame) -> DataFrame:
     """Drop the cards that lack a required field."""
     return cards.where(is_complete())
@@ -88,9 +112,18 @@ def cards_to_listings(cards: DataFrame, site_name: str = SITE_NAME) -> DataFrame
     return clean_listings(to_raw_listings(cards), site_name)
 
 
-def pages_to_listings(pages: DataFrame, layout: PageLayout = SITE_LAYOUT, site_name: str = SITE_NAME) -> DataFrame:
-    """One cleaned listing per complete card of each page, for a table or a stream of pages."""
-    return cards_to_listings(explode_cards(pages, layout), site_name)
+def pages_to_listings(
+    pages: DataFrame,
+    layout: PageLayout = SITE_LAYOUT,
+    site_name: str = SITE_NAME,
+    observation: Observation | str | None = None,
+) -> DataFrame:
+    """One cleaned listing per complete card of each page, for a table or a stream of pages.
+
+    An ``observation`` learns how many pages, cards and skipped cards there were; see ``observe_cards``.
+    """
+    extracted = observe_cards(read_result_pages(pages, "cards", layout=layout), observation)
+    return cards_to_listings(extracted.select(*pages.drop("url", "html").columns, F.inline("cards")), site_name)
 
 
 def append_listings(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -1,22 +1,35 @@
 """Turning captured pages into saved listings.
 
 A ``layout_file`` describes markup other than the site's original; see ``lotline.sources.layout_files``.
+The table ``card_counts`` says how many pages and cards a scrape has read, and how many cards it skipped and why.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.brokers import NO_BROKER
+from lotline.functions.text import first_match
 from lotline.operators.crawls import DEFAULT_PAGE_LIMIT, PAGE, cards_of, crawled_pages
 from lotline.operators.extract import read_with_layouts
 from lotline.operators.layout import KNOWN_LAYOUTS, SITE_LAYOUT, SITE_NAME, PageLayout
-from lotline.operators.listings import as_listing_columns, cards_to_listings, count_complete, to_raw_listings
-from lotline.schemas import CAPTURED_PAGE
+from lotline.operators.listings import (
+    as_listing_columns,
+    card_counts,
+    cards_to_listings,
+    count_complete,
+    observe_cards,
+    pages_to_listings,
+    to_raw_listings,
+)
+from lotline.operators.ranges import in_ranges, parse_ranges
+from lotline.schemas import CAPTURED_PAGE, LISTING_COLUMNS
 from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_folders import write_listings_csv
 from lotline.sources.layout_files import read_layout, read_layouts
+from lotline.sources.page_files import read_html_files
+from lotline.sources.small_files import many_files_per_task
 from lotline.sources.tables import read_captures, save_table
 
 SNAPSHOT_COLUMNS = ("Type", "Broker", "Title", "Rooms", "Price", "Location", "Link")
@@ -27,10 +40,11 @@ def scrape_listings(
     max_pages: int = DEFAULT_PAGE_LIMIT,
     site_name: str = SITE_NAME,
     layout: PageLayout = SITE_LAYOUT,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """The cleaned listings, with their position, on each crawl's first newest-first pages."""
     pages = crawled_pages(captures, max_pages, newest_first_only=True, layout=layout)
-    return cards_to_listings(cards_of(pages), site_name)
+    return cards_to_listings(cards_of(observe_cards(pages, observation)), site_name)
 
 
 def scrape_to_clean_csv(
@@ -40,14 +54,20 @@ def scrape_to_clean_csv(
     max_pages: int = DEFAULT_PAGE_LIMIT,
     site_name: str = SITE_NAME,
     layout_file: str | None = None,
+    crawls: str | None = None,
 ) -> DataFrame:
     """Turn each crawl's first newest-first result pages into cleaned listings and save them as CSV.
 
     The files in ``listings_csv`` have the eleven listing columns; the result also has the position.
+    ``crawls`` chooses some by id, as in ``7,20-29``.
     """
-    layout = read_layout(spark, layout_file)
-    listings = materialize(scrape_listings(read_captures(spark, data_dir), max_pages, site_name, layout))
-    write_listings_csv(listings, f"{output_folder(spark, output_dir, 'scrape')}/listings_csv")
+    layout, captures, counts = read_layout(spark, layout_file), read_captures(spark, data_dir), Observation()
+    if crawls is not None:
+        captures = captures.where(in_ranges("crawl_id", parse_ranges(crawls)))
+    listings = materialize(scrape_listings(captures, max_pages, site_name, layout, counts))
+    folder = output_folder(spark, output_dir, "scrape")
+    write_listings_csv(listings, f"{folder}/listings_csv")
+    save_table(card_counts(spark, counts.get), f"{folder}/card_counts")
     return listings
 
 
@@ -62,9 +82,12 @@ def scrape_to_raw_csv(
 
     Pages count whatever their sort order. The files go to ``raw_listings_csv``.
     """
-    cards = cards_of(crawled_pages(read_captures(spark, data_dir), max_pages, layout=read_layout(spark, layout_file)))
+    layout, captures, counts = read_layout(spark, layout_file), read_captures(spark, data_dir), Observation()
+    cards = cards_of(observe_cards(crawled_pages(captures, max_pages, layout=layout), counts))
     listings = materialize(to_raw_listings(cards, basic=True))
-    write_listings_csv(listings, f"{output_folder(spark, output_dir, 'scrape')}/raw_listings_csv")
+    folder = output_folder(spark, output_dir, "scrape")
+    write_listings_csv(listings, f"{folder}/raw_listings_csv")
+    save_table(card_counts(spark, counts.get), f"{folder}/card_counts")
     return listings
 
 
@@ -94,6 +117,31 @@ def scrape_with_layouts(
     return listings
 
 
+def mixed_encoding_scrape(
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str,
+    output_dir: str | None = None,
+    site_name: str = SITE_NAME,
+    layout_file: str | None = None,
+) -> DataFrame:
+    """Turn a folder of result pages saved in any encodings into cleaned listings, decoding each as a browser would.
+
+    The table is ``listings``, with the ``encoding`` of each row's file. A file's ``capture_id`` is its name up to
+    the first dot if that is a number, and otherwise a hash of its path. Links are resolved against ``base_url``.
+    """
+    number = first_match(F.col("file"), r"/(-?[0-9]+)(\.[^/]*)?$").try_cast("bigint")
+    capture_id = F.coalesce(number, F.xxhash64("file")).alias("capture_id")
+    pages = read_html_files(spark, data_dir).select(capture_id, "encoding", F.lit(base_url).alias("url"), "html")
+    folder, counts = output_folder(spark, output_dir, "scrape"), Observation()
+    listings = pages_to_listings(pages, read_layout(spark, layout_file), site_name, counts)
+    listings = listings.select("capture_id", "slot", "table_no", "encoding", *LISTING_COLUMNS)
+    with many_files_per_task(spark):
+        listings = save_table(listings, f"{folder}/listings")
+    save_table(card_counts(spark, counts.get), f"{folder}/card_counts")
+    return listings
+
+
 def first_page_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each crawl's first page strictly: all thirty cards, or none.
 

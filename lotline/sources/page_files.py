@@ -1,33 +1,57 @@
-"""Captured result pages, stored as Parquet or as a folder of bare HTML files."""
-
-from __future__ import annotations
+"""Captured result pages, stored as Parquet or as a folder of bare HTML files in any encoding."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.schemas import HEADERS, TABLE_SCHEMAS
-from lotline.sources.small_files import read_whole_files
+from lotline.sources import page_encodings
+from lotline.sources.folders import RefusedInput
+from lotline.sources.small_files import read_binary_files
+
+# The helper travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(page_encodings)
 
 _PAGE_FOLDER = "/crawl_id=(-?[0-9]+)/page_no=(-?[0-9]+)/[^/]+$"
 
 
-def read_html_folder(spark: SparkSession, path: str, base_url: str) -> DataFrame:
-    """One ``result_pages`` row per UTF-8 file under ``crawl_id=<id>/page_no=<n>/``.
+def read_html_files(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
+    """Each ``file`` under ``path`` with its ``modified_at``, and its ``encoding`` and ``html`` as a browser finds them.
+
+    Name an ``encoding`` if the files were converted to it when they were saved, whatever they still declare.
+    Spark itself decodes few encodings and stops at a bad byte, so this happens in Python, where pages go anyway.
+    """
+    known = encoding and page_encodings.encoding_of_label(encoding)
+    if encoding and not known:
+        raise RefusedInput(f"{path}: browsers know no encoding {encoding!r}.")
+
+    def decode(contents: pa.Array) -> pa.Array:
+        pages = [page_encodings.decode_page(content.as_py(), known) for content in contents]
+        return pa.array(pages, pa.struct({"encoding": pa.string(), "html": pa.string()}))
+
+    page = F.arrow_udf(decode, "encoding string, html string")("content")
+    files = read_binary_files(spark, path).select("_metadata.file_path", "modificationTime", page)
+    return files.toDF("file", "modified_at", "page").select("file", "modified_at", "page.*")
+
+
+def read_html_folder(spark: SparkSession, path: str, base_url: str, encoding: str | None = None) -> DataFrame:
+    """One ``result_pages`` row for each of ``read_html_files`` that lies under ``crawl_id=<id>/page_no=<n>/``.
 
     A bare file has no address or response, so ``url`` is ``base_url`` and the headers are null.
     The capture is dated by the file's modification time and identified by a hash of that and its path.
     """
-    files = read_whole_files(spark, path)
-    crawl_id, page_no = (F.regexp_extract("_metadata.file_path", _PAGE_FOLDER, group) for group in (1, 2))
-    return files.where(F.col("_metadata.file_path").rlike(_PAGE_FOLDER)).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("capture_id"),
+    files = read_html_files(spark, path, encoding)
+    crawl_id, page_no = (F.regexp_extract("file", _PAGE_FOLDER, group) for group in (1, 2))
+    return files.where(F.col("file").rlike(_PAGE_FOLDER)).select(
+        F.xxhash64("file", "modified_at").alias("capture_id"),
         crawl_id.cast("bigint").alias("crawl_id"),
         page_no.cast("int").alias("page_no"),
         F.lit(base_url).alias("url"),
-        F.col("value").alias("html"),
+        "html",
         F.lit(None).cast(HEADERS).alias("headers"),
         F.lit(None).cast("string").alias("dom_modified"),
-        F.col("_metadata.file_modification_time").alias("captured_at"),
+        F.col("modified_at").alias("captured_at"),
     )
 
 

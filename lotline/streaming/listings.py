@@ -7,26 +7,36 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotline.functions.prices import ratio
 from lotline.operators.layout import SITE_NAME
-from lotline.operators.listings import pages_to_listings
+from lotline.operators.listings import CARD_COUNTS, card_counts, pages_to_listings
 from lotline.operators.sightings import sightings
 from lotline.schemas import CAPTURED_PAGE, CARD_ORDER, LISTING_SCHEMA, POSITION_SCHEMA
 from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable
 from lotline.streaming.base import StreamJob, batch_sink, complete_cards_with, parquet_sink, read_arrivals
 
 WATCHED_SHARE_OF_PEAK = Decimal("0.95")
+_OBSERVED_AS = "card_counts"
 
 
-def stream_listings(spark: SparkSession, path: str, site_name: str = SITE_NAME) -> DataFrame:
-    """The cleaned listings on the result pages that land under ``path``, as a stream for any sink."""
-    return pages_to_listings(read_arrivals(spark, path, "result_pages").select(*CAPTURED_PAGE), site_name=site_name)
+def stream_listings(
+    spark: SparkSession, path: str, site_name: str = SITE_NAME, observed_as: str | None = None
+) -> DataFrame:
+    """The cleaned listings on the result pages that land under ``path``, as a stream for any sink.
+
+    With ``observed_as``, the progress of each batch has the counts of pages and skipped cards under that name.
+    """
+    pages = read_arrivals(spark, path, "result_pages").select(*CAPTURED_PAGE)
+    return pages_to_listings(pages, site_name=site_name, observation=observed_as)
 
 
 class PagesToListings(StreamJob):
-    """Extracts and cleans each page as it arrives and appends its listings. Keeps no state and never shuffles."""
+    """Extracts and cleans each page as it arrives and appends its listings. Keeps no state and never shuffles.
+
+    ``card_counts`` gets a row per batch from the stream's progress, within seconds; a kill in between loses it.
+    """
 
     inputs = ("result_pages",)
 
@@ -34,13 +44,25 @@ class PagesToListings(StreamJob):
         super().__init__(spark, folder)
         self.site_name = site_name
 
+    @cached_property
+    def card_counts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/card_counts", ", ".join(f"{name} bigint" for name in CARD_COUNTS))
+
     def needed(self, captures: DataFrame) -> DataFrame:
-        return captures.dropna(subset="html").select(*CAPTURED_PAGE, "captured_at")
+        return captures.select(*CAPTURED_PAGE, "captured_at")
 
     def sinks(self, captures: DataFrame) -> dict[str, DataStreamWriter]:
-        listings = pages_to_listings(captures.select(*CAPTURED_PAGE), site_name=self.site_name)
+        pages = captures.select(*CAPTURED_PAGE)
+        listings = pages_to_listings(pages, site_name=self.site_name, observation=_OBSERVED_AS)
         return {"listings": parquet_sink(listings, f"{self.folder}/listings")}
 
+    def note_progress(self, query: StreamingQuery) -> None:
+        unnoted = self.card_counts.next_batch()
+        for progress in query.recentProgress:
+            observed = progress.observedMetrics.get(_OBSERVED_AS)
+            if progress.batchId >= unnoted and observed and observed["pages"]:
+                self.card_counts.append(card_counts(self.spark, observed), progress.batchId)
+
     def result(self) -> DataFrame:
         schema = f"capture_id bigint, {POSITION_SCHEMA}, {LISTING_SCHEMA}"
         return self.spark.read.schema(schema).parquet(f"{self.folder}/listings")
