@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from lotline.operators import summary
 from lotline.operators.crawls import DEFAULT_PAGE_LIMIT
 from lotline.operators.layout import SITE_LAYOUT, SITE_NAME, PageLayout
+from lotline.operators.ranges import may_be_within
 from lotline.operators.sightings import cities_and_prices
 from lotline.operators.skew import join_lookup, latest_per, may_be_among
 from lotline.plans.scrape import scrape_listings
-from lotline.schemas import CRAWL_ORDER, LISTING_COLUMNS, POSITION
+from lotline.schemas import CRAWL_ORDER, LISTING_COLUMNS, POSITION, REPORT_COLUMNS
 from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_exports import CLEANED, fitting_records, misfit_records, split_exports
-from lotline.sources.csv_folders import read_csv_records, read_saved_listings, write_csv
+from lotline.sources.csv_folders import read_saved_listings, write_csv
+from lotline.sources.csv_records import read_csv_files
 from lotline.sources.layout_files import read_layout
 from lotline.sources.tables import read_captures, read_cards, read_crawls, read_exports, read_table, save_table
 
@@ -41,14 +43,17 @@ def csv_folder_city_summary(
 ) -> DataFrame:
     """Report count and mean price per city from a CSV file of cleaned listings, or a folder of them.
 
-    Each file's columns are found by its own header, and records of another width go to ``quarantine``.
-    In strict mode a price in words stops the report; otherwise it counts as no price.
+    Each file's columns are found by its own header, and records of another width go to ``quarantine``. A file
+    without Price or City goes to ``refused_files``, and a price in words counts as no price. In strict mode either
+    stops the report.
     """
-    records = read_csv_records(spark, data_dir)
+    folder, found = output_folder(spark, output_dir, "dashboard"), read_csv_files(spark, data_dir, REPORT_COLUMNS)
+    files, records = found.refuse_problems() if strict else found
     misfit_file = F.when(F.col("misfit").isNotNull(), F.col("file"))
     totals = materialize(summary.city_totals(records.withColumn("file", misfit_file), ["file", "misfit"], strict))
     misfits = totals.dropna(subset="misfit").select("file", "misfit", "listings").toDF("file", "record", "copies")
-    save_table(misfits, f"{output_folder(spark, output_dir, 'dashboard')}/quarantine")
+    save_table(misfits, f"{folder}/quarantine")
+    save_table(files.dropna(subset="problem"), f"{folder}/refused_files")
     return summary.sort_by_city(summary.summary_of_totals(totals.where(F.col("misfit").isNull())))
 
 
@@ -120,10 +125,10 @@ def scrape_crawls(
 ) -> DataFrame:
     """The listings of some ``crawls``, with the columns of those.
 
-    A filter of bounded size stops the other crawls' pages in the scan, and the exact join comes after
-    extraction, so no HTML is shuffled however many crawls there are.
+    Ranges of their ids skip the files of an archive that hold none of them. A bitmap of bounded size stops the other
+    crawls' pages in the scan, and the exact join comes after extraction, so no HTML is ever shuffled.
     """
-    pages = captures.where(may_be_among(crawls.select("crawl_id")))
+    pages = captures.where(may_be_within(crawls, "crawl_id") & may_be_among(crawls.select("crawl_id")))
     return scrape_listings(pages, max_pages, site_name, layout).join(crawls, "crawl_id")
 
 

@@ -1,15 +1,17 @@
-"""Loading listings and pages that were saved in other forms: JSON lines, CSV files and bare HTML."""
+"""Loading listings and pages that were saved as JSON lines, CSV files or bare HTML, and archiving pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.operators.crawls import DEFAULT_PAGE_LIMIT
 from lotline.operators.extract import next_page_link
 from lotline.operators.layout import SITE_NAME
 from lotline.operators.listings import clean_listings
-from lotline.schemas import RAW_COLUMNS
-from lotline.session import materialize, output_folder
+from lotline.operators.ordering import sort_and_number
+from lotline.schemas import LISTING_COLUMNS, RAW_COLUMNS, REPORT_COLUMNS, TABLE_SCHEMAS
+from lotline.session import materialize, materialize_as_table, output_folder
 from lotline.sources.csv_exports import (
     INDEXED,
     conform_legacy,
@@ -19,7 +21,10 @@ from lotline.sources.csv_exports import (
     split_exports,
 )
 from lotline.sources.csv_folders import write_listings_csv
+from lotline.sources.csv_records import read_csv_files
+from lotline.sources.folders import RefusedInput, stored_bytes
 from lotline.sources.json_records import parse_records, read_record_lines
+from lotline.sources.page_archive import FILE_BYTES, file_number, write_page_archive
 from lotline.sources.page_files import read_html_folder
 from lotline.sources.small_files import pack_into_table
 from lotline.sources.tables import read_exports, read_table, save_table, table_path
@@ -68,14 +73,17 @@ def _usable_records(exports: DataFrame, folder: str, *layouts: str) -> DataFrame
     return fitting_records(records)
 
 
-def html_folder_ingest(spark: SparkSession, data_dir: str, base_url: str, output_dir: str | None = None) -> DataFrame:
+def html_folder_ingest(
+    spark: SparkSession, data_dir: str, base_url: str, output_dir: str | None = None, encoding: str | None = None
+) -> DataFrame:
     """Load a folder of bare HTML files, laid out as ``crawl_id=<id>/page_no=<n>/``, as result pages.
 
     ``output_dir`` receives a new ``result_pages.parquet`` and can then be the data folder of any page job.
-    Returns a receipt per file: its length, its checksum and its next link.
+    Returns a receipt per file: its length, its checksum and its next link. Each file is decoded as a browser would
+    decode it, unless an ``encoding`` is named for all.
     """
     folder = output_folder(spark, output_dir, "html")
-    pages = pack_into_table(read_html_folder(spark, data_dir, base_url), table_path(folder, "result_pages"))
+    pages = pack_into_table(read_html_folder(spark, data_dir, base_url, encoding), table_path(folder, "result_pages"))
     receipts = pages.select(
         "crawl_id",
         "page_no",
@@ -112,3 +120,51 @@ def jsonl_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     save_table(lines.where(~is_readable).select("crawl_id", *bad), f"{folder}/quarantine")
     status = F.when(is_readable, "ok").otherwise("unreadable").alias("status")
     return lines.select("crawl_id", status, *RAW_COLUMNS, "bad_line")
+
+
+def large_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load one CSV file of listings, too large for one worker, into a typed table that keeps its order.
+
+    The input is the file itself, and is refused unless its header has Price and City. In the table ``listings``,
+    ``row_no`` counts from 0 without gaps. Records of the wrong width go to ``quarantine``, numbered as in the file.
+    """
+    files, records = read_csv_files(spark, data_dir, REPORT_COLUMNS).refuse_problems()
+    if (found := files.count()) != 1:
+        raise RefusedInput(f"{data_dir}: one file with a header is needed, not {found}.")
+    folder, row_no = output_folder(spark, output_dir, "csv"), F.col("row_no")
+    misfits = records.dropna(subset="misfit").select(row_no + 1, "misfit").toDF("record_no", "record")
+    misfits = materialize_as_table(misfits)
+    listings = records.where(F.col("misfit").isNull()).select(row_no, *LISTING_COLUMNS)
+    if not misfits.isEmpty():
+        numbered = sort_and_number(materialize_as_table(listings), ["row_no"])
+        listings = numbered.withColumn("row_no", F.col("position") - 1).drop("position")
+    listings = save_table(listings, f"{folder}/listings")
+    save_table(misfits, f"{folder}/quarantine")
+    return listings
+
+
+def compact_page_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_pages: int = DEFAULT_PAGE_LIMIT,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Rewrite the captured pages without copies, so that chosen crawls or first pages can be read without the rest.
+
+    ``output_dir`` receives ``result_pages.parquet``, in files of about ``file_bytes`` if they compress as the input
+    does, and can then be the data folder of any page job. It may be the input folder. Returns a receipt per capture.
+    """
+    captures = read_table(spark, data_dir, "result_pages")
+    rows, distinct = captures.agg(F.count("*"), F.count_distinct("capture_id")).first()
+    size = stored_bytes(spark, table_path(data_dir, "result_pages")) * distinct / max(rows, 1)
+    path = table_path(output_folder(spark, output_dir, "archive"), "result_pages")
+    write_page_archive(captures, path, max_pages, max(1, round(size / file_bytes)))
+    archive = spark.read.schema(f"{TABLE_SCHEMAS['result_pages']}, within_limit boolean").parquet(path)
+    return archive.select(
+        *("capture_id", "crawl_id", "page_no", "url", "dom_modified", "captured_at"),
+        F.sha2("html", 256).alias("html_sha256"),
+        F.array_size("headers").alias("header_count"),
+        "within_limit",
+        file_number().alias("file_no"),
+    )

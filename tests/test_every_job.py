@@ -10,7 +10,8 @@ from lotline.catalog import JOB_MODULES, all_jobs
 from tests.site_pages import capture
 from tests.support import card, write_data_folder, write_table
 
-TABLE_JOBS = {name: job for name, job in all_jobs().items() if "_folder_" not in name}
+FILE_JOBS = {"large_csv_ingest", "mixed_encoding_scrape", *(name for name in all_jobs() if "_folder_" in name)}
+TABLE_JOBS = {name: job for name, job in all_jobs().items() if name not in FILE_JOBS}
 
 
 @pytest.fixture(scope="module")
