@@ -7,13 +7,15 @@ of any length are read whole, and an empty table passes through. The operators'
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import cli
 from lotline.llm import exact_dedup, near_dedup, packing, pii, toxicity
 from lotline.llm.corpus import BYTE_TOKENIZER, read_documents, read_labels, tokenizer_file
-from lotline.session import materialize_as_table
+from lotline.session import run_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +56,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. Each result is stored as Parquet until the next one is."""
+    return run_stages(read_documents(spark, sf_dir), (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
 
 
 if __name__ == "__main__":

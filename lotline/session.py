@@ -5,13 +5,18 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.sources.folders import remove_own
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The tables that ``materialize_as_table`` has written for the current ``run_stages``.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -103,4 +108,21 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = _new_folder(spark, "step")
     with session_setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
         rows.write.parquet(path)
+    _STEPS.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def run_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each stage the stored result of the one before, and return the stored result of the last.
+
+    Once a result is stored, nothing needs the tables that this call wrote on the way to it, and they are deleted.
+    """
+    token = _STEPS.set(steps := [])
+    try:
+        for stage in stages:
+            rows = materialize_as_table(stage(rows))
+            while len(steps) > 1:
+                remove_own(rows.sparkSession, steps.pop(0))
+    finally:
+        _STEPS.reset(token)
+    return rows
