@@ -2,8 +2,10 @@
 Resampling" (2023).
 
 Target and raw text each get a generative model over hashed words and word pairs, counted on all their documents.
-A document's weight is the ratio of its probabilities under the two. Taking the top k of log weight plus Gumbel
-noise draws k documents without replacement, in proportion to their weights.
+As in the paper, what is weighed is passages, which cover every text whole: a passage weighs the ratio of its
+probabilities under the two models. A document is drawn when one of its passages is, and they share its one lot, so it
+weighs their mean. Taking the top k of log weight plus Gumbel noise draws k documents without replacement, in
+proportion to their weights.
 
 A null or empty text has weight 1, and so has every text if the target has no words. Texts of any length count
 whole. Each row is drawn by itself, but its noise depends only on ``doc_id`` and the seed, so runs agree; ties go to
@@ -17,23 +19,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import mix, owners
+from lotline.llm.arrays import bounds_of, mix, owners, ranges
 from lotline.llm.texts import count_buckets, from_text, hash_words, struct_array
 from lotline.operators.ordering import sort_and_number
 from lotline.session import materialize_as_table
 
 BUCKETS = 1 << 16
 # Weights grow exponentially with length, which is why the paper compares passages of 128 words.
-PASSAGE_FEATURES = 256
+PASSAGE_WORDS = 128
 
 
-def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and of every pair of neighboring words, and the text that each comes from."""
+def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of every word and pair of neighboring words, the word that ends each, and the texts' word bounds."""
     hashes, bounds = hash_words(texts)
-    text = owners(bounds)
-    is_pair = text[:-1] == text[1:]
-    pairs = mix(mix(hashes[:-1]) + hashes[1:])[is_pair]
-    return (np.concatenate([hashes, pairs]) % buckets).astype(np.int64), np.concatenate([text, text[1:][is_pair]])
+    seconds = np.flatnonzero(np.diff(owners(bounds)) == 0) + 1
+    features = np.concatenate([hashes, mix(mix(hashes[seconds - 1]) + hashes[seconds])])
+    return (features % buckets).astype(np.int64), np.concatenate([np.arange(len(hashes)), seconds]), bounds
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -52,22 +53,28 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS) ->
     return np.log(target_model / raw_model)
 
 
-def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+def importance_weights(docs: DataFrame, log_ratios: np.ndarray, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Per document: ``doc_id``, ``n_features``, the ``log_ratio`` of its whole text, and its ``log_weight``.
 
-    The weight of a document that is longer than a passage is that of its average passage. Otherwise the slightest
-    lean of a long text would outweigh the clearest sign of junk in a short one.
+    Each text is cut evenly into as few passages of at most ``passage_words`` as it takes, and a word pair belongs to
+    the passage of its second word. If no text is longer than that, every weight is the ratio of the whole text.
     """
 
     def weigh(texts: pa.Array) -> pa.Array:
-        buckets, text = _features(texts, len(log_ratios))
-        totals = np.bincount(text, log_ratios[buckets], len(texts)).astype(np.float64)
-        return struct_array(n_features=np.bincount(text, minlength=len(texts)), log_ratio=totals)
-
-    sums = from_text(weigh, "n_features bigint, log_ratio double").alias("sums")
-    passages = F.greatest(F.col("n_features") / PASSAGE_FEATURES, F.lit(1.0))
-    weighed = docs.select(F.col("doc_id").cast("bigint"), sums).select("doc_id", "sums.*")
-    return weighed.withColumn("log_weight", F.col("log_ratio") / passages)
+        buckets, word, bounds = _features(texts, len(log_ratios))
+        sizes, text = np.diff(bounds), owners(bounds)
+        passages = np.maximum(1, -(-sizes // passage_words))
+        firsts = bounds_of(passages)[:-1]
+        passage = firsts[text] + ranges(0, sizes) * passages[text] // sizes[text]
+        ratios = np.bincount(passage[word], log_ratios[buckets], passages.sum()).astype(np.float64)
+        return struct_array(
+            n_features=np.maximum(0, 2 * sizes - 1),
+            log_ratio=np.add.reduceat(ratios, firsts),
+            log_weight=np.logaddexp.reduceat(ratios, firsts) - np.log(passages),
+        )
+
+    sums = from_text(weigh, "n_features bigint, log_ratio double, log_weight double").alias("sums")
+    return docs.select(F.col("doc_id").cast("bigint"), sums).select("doc_id", "sums.*")
 
 
 def gumbel_noise(seed: int) -> Column:
@@ -88,6 +95,13 @@ def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
     return drawn.withColumn("selected", F.col("draw") <= round(share * keyed.count()))
 
 
-def resample(raw: DataFrame, target: DataFrame, share: float, buckets: int = BUCKETS, seed: int = 0) -> DataFrame:
+def resample(
+    raw: DataFrame,
+    target: DataFrame,
+    share: float,
+    buckets: int = BUCKETS,
+    seed: int = 0,
+    passage_words: int = PASSAGE_WORDS,
+) -> DataFrame:
     """Weigh every raw document and select a ``share`` of them that resembles the target. No text is shuffled."""
-    return gumbel_top_k(importance_weights(raw, fit_log_ratios(target, raw, buckets)), share, seed)
+    return gumbel_top_k(importance_weights(raw, fit_log_ratios(target, raw, buckets), passage_words), share, seed)

@@ -1,11 +1,13 @@
 """Importance resampling: weights against plain counting, and draws against their probabilities."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from lotline.llm.corpus import fold_of, read_documents, read_labels
 from lotline.llm.importance import BUCKETS, gumbel_top_k, resample
@@ -32,6 +34,31 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
     assert [row.n_features for row in found] == [5, 5, 7, 1]
 
 
+@pytest.mark.parametrize("passage_words", [128, 10**6])
+def test_short_and_long_texts_are_weighed_and_drawn_by_one_rule(spark, passage_words):
+    rng, lengths = random.Random(0), [0, 1, 9, 128, 129, 130, 777] * 6
+    texts = [" ".join(rng.choices("abcde", [9 + n % 3, 9, 9, 9, 9], k=length)) for n, length in enumerate(lengths)]
+    raw, target = (Counter(f for text in some for f in features(text)) for some in (texts, texts[::3]))
+
+    def ratio(feature) -> float:
+        in_raw = (raw[feature] + 1) / (raw.total() + BUCKETS)
+        return (target[feature] + BUCKETS * in_raw) / (target.total() + BUCKETS) / in_raw
+
+    weights = []
+    for words in map(words_of, texts):
+        passages = [1.0] * max(1, math.ceil(len(words) / passage_words))
+        for n, word in enumerate(words):
+            passages[n * len(passages) // len(words)] *= ratio(word) * (ratio((words[n - 1], word)) if n else 1)
+        weights.append(math.log(sum(passages) / len(passages)))
+    lots = [xxh64_intdigest(n.to_bytes(8, "little"), xxh64_intdigest(bytes(4), 42)) >> 12 for n in range(len(texts))]
+    drawn = sorted(range(len(texts)), key=lambda n: math.log(-math.log((lots[n] + 0.5) / 2**52)) - weights[n])
+
+    docs = documents(spark, list(enumerate(texts)))
+    found = resample(docs, docs.where("doc_id % 3 = 0"), 0.5, passage_words=passage_words).orderBy("draw").collect()
+    assert [row.doc_id for row in found if row.selected] == drawn[:21]
+    assert [row.log_weight for row in found] == pytest.approx([weights[n] for n in drawn])
+
+
 def test_rows_are_drawn_in_proportion_to_their_weight_whatever_the_partitions(spark):
     log_weight = F.when(F.col("id") % 2 == 0, math.log(3)).otherwise(0.0)
     weights = spark.range(40_000).select(F.col("id").alias("doc_id"), log_weight.alias("log_weight"))
