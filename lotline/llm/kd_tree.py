@@ -15,6 +15,8 @@ import numpy as np
 from lotline.llm.arrays import run_bounds
 
 NO_SCORE, NO_ID = np.iinfo(np.int64).min + 1, np.iinfo(np.int64).max
+# Scores beyond 64 bits are held as these two, which still rank rightly against all others.
+TOO_LOW, TOO_HIGH = NO_SCORE + 1, np.iinfo(np.int64).max
 
 
 def _span(node: int, size: int) -> slice:
@@ -73,7 +75,8 @@ class KdTree:
 
     def to_bytes(self) -> bytes:
         """The tree as one value of a binary column."""
-        np.savez(buffer := io.BytesIO(), **vars(self) | {"points": self.points.astype(np.int32)})
+        points = self.points.astype(np.int32) if self.norms[0] < 2**62 else self.points
+        np.savez(buffer := io.BytesIO(), **vars(self) | {"points": points})
         return buffer.getvalue()
 
     @classmethod
@@ -91,7 +94,17 @@ class KdTree:
         by_corner = (queries @ (high + low) + np.abs(queries) @ (high - low)) / 2
         gaps = queries - np.clip(queries, low, high)
         by_distance = (norms + self.norms[node] - np.einsum("ij,ij->i", gaps, gaps)) / 2
-        return np.floor(np.minimum(by_corner, by_distance) + 1e-12 * (norms + self.norms[node])).astype(np.int64)
+        most = np.floor(np.minimum(by_corner, by_distance) + 1e-12 * (norms + self.norms[node]))
+        return np.where(most < 2**62, np.nan_to_num(most).clip(-(2**62), 2**62).astype(np.int64), TOO_HIGH)
+
+    def _scores(self, node: int, queries: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """The exact score of each query with each point of a node. Doubles are fastest, while the products fit."""
+        points, largest = self.points[_span(node, len(self.points))], max(norms.max(), self.norms[node])
+        if largest < 2**62:
+            exact_type = np.float64 if largest < 2**52 else np.int64
+            return (queries.astype(exact_type) @ points.astype(exact_type).T).astype(np.int64)
+        unbounded = np.frompyfunc(int, 1, 1)
+        return (unbounded(queries) @ unbounded(points).T).clip(TOO_LOW, TOO_HIGH).astype(np.int64)
 
     def search(self, queries: np.ndarray, query_ids: np.ndarray, best: Best) -> int:
         """Improve ``best`` with this tree's points, leaving out each query's own id. Returns the scores computed.
@@ -100,8 +113,6 @@ class KdTree:
         """
         queries = queries.astype(np.float64)
         norms = np.square(queries).sum(axis=1)
-        # Doubles multiply much faster than integers, and are exact while the products stay small.
-        exact_type = np.float64 if max(norms.max(), self.norms[0]) < 2**52 else np.int64
         frontier, computed = [(0, 0, np.arange(len(queries)), self._bounds(0, queries, norms))], 0
         while frontier:
             _, node, active, bounds = heapq.heappop(frontier)
@@ -114,7 +125,7 @@ class KdTree:
                     bounds = self._bounds(child, queries[active], norms[active])
                     heapq.heappush(frontier, (-bounds.max(), child, active, bounds))
                 continue
-            scores = (queries[active].astype(exact_type) @ self.points[rows].astype(exact_type).T).astype(np.int64)
+            scores = self._scores(node, queries[active], norms[active])
             computed += scores.size
             ids = self.ids[rows]
             query, point = np.nonzero(best.beaten_by(active, scores, ids) & (ids != query_ids[active, None]))

@@ -1,96 +1,99 @@
 """Exact top-k search by inner product, over one KD-tree per shard of the vectors.
 
-Blocks of queries visit the shards in waves that grow eightfold. After a wave each query knows its k-th score so
-far, and takes it into the next: boxes that cannot beat it are never opened, and only points that do are sent
-back. No task holds more than one tree and one block, and nothing is broadcast.
+The trees are stored once and never shuffled again. Blocks of queries, of a counted size, are broadcast to them, and
+visit the shards in waves that grow eightfold. After a wave each query knows its k-th score so far, and takes it into
+the next: boxes that cannot beat it are never opened, and only points that do are sent back.
 """
 
-import io
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.kd_tree import NO_ID, NO_SCORE, Best, KdTree
-from lotline.operators.skew import join_large, top_per
+from lotline.llm.kd_tree import NO_ID, NO_SCORE, TOO_HIGH, TOO_LOW, Best, KdTree
+from lotline.operators.skew import top_per
 from lotline.session import materialize_as_table
 
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 2_048
+# A block has at most so many queries, and so many components: 32 MB.
+BLOCK_QUERIES = 65_536
+BLOCK_COMPONENTS = 1 << 22
 LEAF_SIZE = 64
-# Up to this squared norm, every component fits 32 bits and every score 64.
-MAX_SQUARED_NORM = 2.0**61
+
+# So many queries of a block share one traversal of a tree.
+_FRONTIER_QUERIES = 2_048
+_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, which is ``floor(scale * x)`` for each component ``x`` of ``embedding``.
 
-    Rows without an id or a vector take no part. Nor do vectors with a null or non-finite component, or so large
-    that their scores would overflow 64 bits. Other columns are ignored.
+    These whole numbers are held as doubles, so none is too large. Rows without an id or a vector take no part, and
+    nor do vectors with a null or non-finite component. Other columns are ignored.
     """
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm <= MAX_SQUARED_NORM))
-    vector = F.transform(scaled, lambda x: F.floor(x).cast("int"))
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < 2**53, F.floor(x).cast("double")).otherwise(x))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width), np.int32)
+    matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
-def _part(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))
-
-
-def _query_blocks(queries: DataFrame, best: DataFrame, k: int, count: int, width: int) -> DataFrame:
-    """One row per block, with its queries and the k-th result of each so far in ``queries``."""
-
-    def pack(block: pa.Table) -> pa.Table:
-        columns = {name: block[name].to_numpy() for name in ("vec_id", "kth_score", "kth_id")}
-        np.savez(buffer := io.BytesIO(), vectors=_matrix(block["vector"], width), **columns)
-        return pa.table({"block": block["block"][:1], "queries": [buffer.getvalue()]})
-
-    kth = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", "kth_score", "kth_id")
-    known = join_large(queries, kth, ["vec_id"], "left").select(
-        "vec_id",
-        "vector",
-        F.coalesce("kth_score", F.lit(NO_SCORE)).alias("kth_score"),
-        F.coalesce("kth_id", F.lit(NO_ID)).alias("kth_id"),
-        _part(count).alias("block"),
-    )
-    return known.groupBy("block").applyInArrow(pack, "block bigint, queries binary")
+def _query_blocks(queries: DataFrame, count: int, limit: int) -> Iterator[pa.Table]:
+    """The ``count`` queries in blocks of at most ``limit``, each sorted by id. They are counted before they come."""
+    blocks, largest = 1, count
+    while largest > limit:
+        blocks = -(-blocks * largest * 9 // (limit * 8))
+        sizes = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).count()
+        largest = sizes.agg(F.max("count")).first()[0]
+    for block in range(blocks):
+        yield queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().sort_by("vec_id")
 
 
-def _search(tree: bytes, queries: bytes, k: int) -> pa.RecordBatch:
-    block = dict(np.load(io.BytesIO(queries)))
-    known = Best(block["kth_score"][:, None], block["kth_id"][:, None])
-    best = Best(np.repeat(known.scores, k, axis=1), np.repeat(known.ids, k, axis=1))
-    KdTree.from_bytes(tree).search(block["vectors"], block["vec_id"], best)
-    found = known.beaten_by(np.arange(len(known.ids)), best.scores, best.ids)
-    query_ids = block["vec_id"][np.nonzero(found)[0]]
-    return pa.record_batch({"query_id": query_ids, "vec_id": best.ids[found], "score": best.scores[found]})
-
-
-def _visit(trees: DataFrame, shards: range, blocks: DataFrame, block_count: int, k: int) -> DataFrame:
-    """Search each of some shards with each block of queries."""
+def _visit(trees: DataFrame, block: Broadcast, k: int) -> DataFrame:
+    """Search each tree where it is read, for the points that beat the k-th result that each query has so far."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tree, queries in zip(batch["tree"], batch["queries"]):
-                yield _search(tree.as_py(), queries.as_py(), k)
-
-    def for_each(rows: DataFrame, name: str, numbers: range) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(numbers[0]).cast("bigint"), F.lit(numbers[-1]))))
-
-    trees = for_each(trees.where(F.col("shard").between(shards[0], shards[-1])), "block", range(block_count))
-    visits = join_large(trees, for_each(blocks, "shard", shards), ["shard", "block"])
-    return visits.select("tree", "queries").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        for tree in (KdTree.from_bytes(stored.as_py()) for batch in batches for stored in batch["tree"]):
+            for first in range(0, len(block.value[0]), _FRONTIER_QUERIES):
+                ids, vectors, *kth = (column[first : first + _FRONTIER_QUERIES] for column in block.value)
+                best = Best(*(np.repeat(column, k, axis=1) for column in kth))
+                tree.search(vectors, ids, best)
+                found = np.nonzero(Best(*kth).beaten_by(np.arange(len(ids)), best.scores, best.ids))
+                yield pa.record_batch([ids[found[0]], best.ids[found], best.scores[found]], names)
+
+    names = ["query_id", "vec_id", "score"]
+    return trees.select("tree").mapInArrow(search, ", ".join(f"{name} bigint" for name in names))
+
+
+def _search_block(trees: DataFrame, shard_count: int, queries: pa.Table, width: int, k: int) -> DataFrame:
+    """The results of one block of queries."""
+    spark, ids, vectors = trees.sparkSession, queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
+    kth_scores, kth_ids = np.full((len(ids), 1), NO_SCORE), np.full((len(ids), 1), NO_ID)
+    best, wave = spark.createDataFrame([], _RESULT).limit(0), range(1)
+    while wave:
+        kth = best.where(F.col("rank") == k).toArrow()
+        rows = np.searchsorted(ids, kth["query_id"].to_numpy())
+        kth_scores[rows, 0], kth_ids[rows, 0] = kth["score"].to_numpy(), kth["vec_id"].to_numpy()
+        block = spark.sparkContext.broadcast((ids, vectors, kth_scores, kth_ids))
+        found = _visit(trees.where(F.col("shard").between(wave[0], wave[-1])), block, k)
+        ranked = top_per(found.unionByName(best.drop("rank")), ["query_id"], [F.desc("score"), "vec_id"], k)
+        best = materialize_as_table(ranked.withColumnRenamed("position", "rank").select(best.columns))
+        block.destroy()
+        wave = range(wave.stop, min(8 * wave.stop, shard_count))
+    for row in best.where(F.col("score").isin(TOO_LOW, TOO_HIGH)).take(1):
+        raise OverflowError(f"The score of query {row.query_id} with vector {row.vec_id} does not fit 64 bits.")
+    return best
 
 
 def top_inner_products(
@@ -103,31 +106,24 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` vectors with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables are as ``quantize`` gives them. A query never finds its own id, ties go to the smaller id, and with
-    fewer than ``k`` candidates all are returned. Short vectors are padded with zeros. A repeated row counts once,
-    and of several queries with one id the greatest vector is used. The three sizes never change the result.
+    Both tables are as ``quantize`` gives them, and if one is empty so is the result. A query never finds its own id,
+    ties go to the smaller id, and with fewer than ``k`` candidates all are returned. Short vectors are padded with
+    zeros. A repeated row counts once, and of several queries with one id the greatest vector is used. A score that
+    belongs in the result but does not fit 64 bits raises an ``OverflowError``. The sizes never change the result.
     """
-    spark = vectors.sparkSession
     vectors = materialize_as_table(vectors.select("vec_id", "vector").distinct())
     queries = materialize_as_table(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
     sizes = [table.agg(F.count("*"), F.max(F.size("vector"))).first() for table in (vectors, queries)]
     (vector_count, _), (query_count, _) = sizes
-    width = max(widest or 1 for _, widest in sizes)
-    shard_count, block_count = -(-vector_count // shard_vectors), -(-query_count // block_queries)
+    if not vector_count or not query_count:
+        return vectors.sparkSession.createDataFrame([], _RESULT).limit(0)
+    width, shard_count = max(widest or 1 for _, widest in sizes), -(-vector_count // shard_vectors)
 
     def build(shard: pa.Table) -> pa.Table:
         tree = KdTree.build(_matrix(shard["vector"], width), shard["vec_id"].to_numpy(), leaf_size)
         return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
 
-    best = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint").limit(0)
-    if not shard_count or not block_count:
-        return best
-    shards = vectors.withColumn("shard", _part(shard_count)).groupBy("shard")
+    shards = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shard_count))).groupBy("shard")
     trees = materialize_as_table(shards.applyInArrow(build, "shard bigint, tree binary"))
-    wave = range(1)
-    while wave:
-        found = _visit(trees, wave, _query_blocks(queries, best, k, block_count, width), block_count, k)
-        ranked = top_per(found.unionByName(best.drop("rank")), ["query_id"], [F.desc("score"), "vec_id"], k)
-        best = materialize_as_table(ranked.withColumnRenamed("position", "rank").select(best.columns))
-        wave = range(wave.stop, min(8 * wave.stop, shard_count))
-    return best
+    blocks = _query_blocks(queries, query_count, max(1, min(block_queries, BLOCK_COMPONENTS // width)))
+    return reduce(DataFrame.union, (_search_block(trees, shard_count, block, width, k) for block in blocks if block))

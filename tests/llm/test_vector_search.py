@@ -8,6 +8,7 @@ from lotline.llm.queries import nearest_vectors
 from lotline.llm.statements import NEAREST_VECTORS
 from lotline.llm.vector_search import quantize, top_inner_products
 from tests.llm.corpora import SCHEMAS, assert_matches_statement, with_clashing_columns
+from tests.support import measured
 
 
 def every_pair(vectors: dict[int, list[int]], queries: list[int], k: int) -> list[tuple]:
@@ -56,7 +57,27 @@ def test_many_shards_and_blocks_with_one_very_common_vector(spark):
 
 def test_odd_vectors(spark):
     usable = [(0, [0.5, -0.001]), (1, [1.0]), (1, [1.0]), (2, []), (3, [0.25, 1.0, 9.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [float("nan")]), (7, [float("-inf")]), (None, [1.0])]
     vectors = quantize(with_clashing_columns(spark.createDataFrame(usable + unusable, SCHEMAS["embeddings"])))
     found = top_inner_products(vectors, vectors.where("vec_id IN (0, 5)"), 5)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 128 * 256), (0, 2, 3, 128 * 64 - 256), (0, 3, 2, 0)]
+
+
+def test_large_vectors_take_part_and_only_a_result_beyond_64_bits_is_an_error(spark):
+    rows = {0: [1.0, 0.0], 1: [1e7, 0.0], 2: [0.5, 2.0**100], 3: [-(2.0**100), 0.0], 4: [2.0**46, 1.0]}
+    vectors = quantize(spark.createDataFrame(rows.items(), SCHEMAS["embeddings"]))
+    whole = {vec_id: [int(256 * x) for x in vector] for vec_id, vector in rows.items()}
+    assert sorted(top_inner_products(vectors, vectors.where("vec_id = 0"), 3).collect()) == every_pair(whole, [0], 3)
+    for query, k in ((0, 4), (1, 1)):
+        with pytest.raises(OverflowError, match=f"query {query}"):
+            top_inner_products(vectors, vectors.where(f"vec_id = {query}"), k)
+
+
+def test_more_blocks_of_queries_shuffle_no_more_trees(spark):
+    points = np.random.default_rng(2).integers(-99, 99, (4000, 64))
+    table, shuffled = spark.createDataFrame(enumerate(points.tolist()), "vec_id bigint, vector array<int>"), []
+    for block_queries in (40, 12):
+        with measured(spark) as work:
+            top_inner_products(table, table.where("vec_id < 40"), 1, block_queries=block_queries)
+        shuffled.append(work.bytes_shuffled)
+    assert shuffled[1] < 1.02 * shuffled[0]
