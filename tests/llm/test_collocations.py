@@ -56,7 +56,7 @@ def plain_collocations(rows: list[tuple], per_language: int, min_count: int) ->
 
 def awkward_rows() -> list[tuple]:
     rng = random.Random(0)
-    parts = [*"aAbcÉé😀￿\x00", "new york", "new york city", "a\xa0b", *".,;:!?\n\x0b\x0c\r\t", *" " * 9]
+    parts = [*"aAbcÉé😀\uffff\x00", "new york", "new york city", "a\xa0b", *".,;:!?\n\x0b\x0c\r\t", *" " * 9]
     rows = [(rng.choice(["en", "", None, "und", "a b"]), " ".join(rng.choices(parts, k=150))) for _ in range(200)]
     return [*rows, *rows[:3], *(("odd", text) for text in ODD_TEXTS), ("wordless", " . ")]
 

@@ -1,6 +1,7 @@
 """Exact deduplication, and the heavy-hitter summaries behind it."""
 
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from lotline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lotline.llm.heavy_hitters import heavy_groups, misra_gries
 from lotline.llm.queries import exact_duplicate_groups
 from lotline.llm.statements import EXACT_DUPLICATE_GROUPS
-from tests.llm.corpora import assert_matches_statement, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, documents, with_clashing_columns
 
 AWKWARD = [(1, "Same"), (2, "sAME"), (2, "sAME"), (None, "same"), (None, "alone")]
 AWKWARD += [(3, None), (4, ""), (5, "É"), (6, "é")]
@@ -23,6 +24,14 @@ def test_the_job_matches_its_statement(spark, request, folder):
     assert_matches_statement(exact_duplicate_groups(spark, data_dir), EXACT_DUPLICATE_GROUPS, data_dir)
 
 
+def test_groups_and_digests_are_those_of_comparing_all_texts(spark, odd_corpus):
+    lowered, expected = [(text or "").encode().lower() for text in ODD_TEXTS], []
+    for doc_id, text in enumerate(lowered):
+        equal = [other_id for other_id, other in enumerate(lowered) if other == text]
+        expected.append((doc_id, max(equal), len(equal), doc_id == max(equal), sha256(text).hexdigest()))
+    assert sorted(exact_duplicate_groups(spark, odd_corpus).collect()) == expected
+
+
 def test_a_summary_is_small_and_within_its_error_bound():
     values = np.random.default_rng(0).zipf(1.3, 450_000)
     summary, seen = misra_gries(map(pa.array, np.array_split(values, 40)), counters=20)

@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing all pairs, and the pigeonhole guarantee of the index."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ from lotline.llm.minhash import MultiIndex, shingle_sets
 from lotline.llm.near_dedup import NearDuplicateRule, drop_near_duplicates, near_duplicates
 from lotline.llm.queries import near_duplicate_groups
 from lotline.llm.statements import NEAR_DUPLICATE_GROUPS
-from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, documents, prose, with_clashing_columns, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_matches_statement,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+    write_corpus,
+)
 
 
 def numbered(name: str, start: int, end: int) -> str:
@@ -76,6 +85,22 @@ def test_hot_groups_chains_and_odd_texts_in_tiny_tiles(strained_spark, tmp_path)
     assert_matches_statement(groups, NEAR_DUPLICATE_GROUPS, data_dir)
 
 
+def test_an_index_that_allows_every_error_loses_no_link(spark):
+    index = MultiIndex(chunks=1, chunk_symbols=1, chunk_errors=1)
+    # These two are exactly 75% alike, and their default signatures happen to lie beyond the threshold.
+    short, long = numbered("t10165w", 0, 34), numbered("t10165w", 0, 44)
+    texts = [f"x {short}", f"{long} y", short, long, *ODD_TEXTS, *(prose(3, size) for size in range(6, 40, 3))]
+    sets = [{tuple(w[n : n + 5]) for n in range(max(len(w) - 4, bool(w)))} for w in map(words_of, texts)]
+    roots = list(range(len(texts)))
+    for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
+        if ours and 100 * len(ours & theirs) >= 75 * len(ours | theirs):
+            linked = {roots[one], roots[other]}
+            roots = [min(linked) if root in linked else root for root in roots]
+    groups = near_duplicates(documents(spark, list(enumerate(texts))), NearDuplicateRule(index=index))
+    assert sorted(groups.collect()) == [(n, len(sets[n]), root, root == n) for n, root in enumerate(roots)]
+    assert roots[:4] == [0] * 4 and index.miss_chance(0) == 0
+
+
 def test_dropping_keeps_whole_rows_and_treats_one_id_as_one_document(spark):
     text = prose(1, 60)
     rows = [(1, text), (1, text), (2, text + " more"), (2, text + " more"), (None, text), (3, None), (4, None)]

@@ -1,6 +1,8 @@
 """Toxicity: marginals against summing over all taggings, and scores on held-out labels."""
 
 import random
+import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -41,6 +43,22 @@ def test_marginals_are_those_of_summing_over_all_taggings(bond):
     assert (found.bonds, found.log_partition) == pytest.approx((bonds, log_partition))
 
 
+def test_scores_and_spans_are_those_of_summing_over_all_taggings(spark):
+    texts, is_toxic = labelled_texts()
+    model = replace(fit_to_documents(pa.array(texts), is_toxic), calibration=(-1.0, 0.5, 0.25))
+    cases = ["zorkle", "bado zorkle vexwit kimu rasa jölk", "bado kimu rasa", "zorkles vex ba quuxhead"]
+    for text, judged in documents(spark, list(enumerate(cases))).select("text", toxicity(model)).collect():
+        taggings = np.array(list(product((0, 1), repeat=len(text.split()))))
+        bonds = (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        chances = np.exp(taggings @ model.word_scores(pa.array(text.split())) + model.bond * bonds)
+        chances /= chances.sum()
+        tagged = chances @ taggings
+        odds = np.exp(-1) * (1 + tagged @ tagged) ** 0.5 * (1 + 100 * tagged @ tagged / (len(tagged) + 20)) ** 0.25
+        assert judged[:2] == pytest.approx(((1 - chances[0]) * odds / (1 + odds), tagged.sum()), abs=1e-8)
+        marks = " ".join("-x"[int(chance >= 0.5)] * len(word) for word, chance in zip(text.split(), tagged))
+        assert judged.spans == [match.span() for match in re.finditer("x+( x+)*", marks)]
+
+
 def test_only_the_insults_are_blamed_even_if_one_toxic_text_has_many_copies():
     texts, is_toxic = labelled_texts()
     words = tokenize(pa.array(texts + [f"{texts[1]} {number}" for number in range(100)]))
