@@ -49,7 +49,8 @@ def minimize(
         else:
             return weights
         if (curvature := direction @ (new_gradient - gradient)) > 1e-12:
-            history.append((direction, new_gradient - gradient, curvature))
+            # The history only steers the next steps, and is most of the memory. Single precision will do for it.
+            history.append((direction.astype(np.float32), (new_gradient - gradient).astype(np.float32), curvature))
         small_gains = small_gains + 1 if loss - new_loss <= tolerance * abs(loss) else 0
         weights, loss, gradient = weights + direction, new_loss, new_gradient
         if small_gains == 3:

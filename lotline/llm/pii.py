@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.llm.memory import release_memory
 from lotline.llm.pii_examples import FORMS, Example, made_up_examples
 from lotline.llm.pii_patterns import Span, pattern_spans
 from lotline.llm.pii_segments import MAX_TOKENS, Segments
@@ -131,13 +132,8 @@ class PiiModel:
         return pa.array(changed, pa.string())
 
 
-def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
-    """Fit the field to short texts with labelled spans, which may bring kinds of their own.
-
-    A span that is not made of one to ``MAX_TOKENS`` whole tokens could never be found, and raises a ``ValueError``.
-    """
-    kinds = tuple(dict.fromkeys([*KINDS, *(kind for _, spans in examples for kind, _, _ in spans)]))
-    segments, labelled = Segments(pa.array([text for text, _ in examples], pa.string())), []
+def _labelled_lattices(examples: Sequence[Example], kinds: Sequence[str]) -> Iterator[tuple[Lattice, list]]:
+    segments = Segments(pa.array([text for text, _ in examples], pa.string()))
     for number, ((_, spans), lattice) in enumerate(zip(examples, _lattices(segments))):
         tokens, origin = segments.token_bounds[number] + np.arange(lattice.size), segments.text_bounds[number]
         starts, ends = (
@@ -147,8 +143,18 @@ def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
         for _, start, end in spans:
             if start not in starts or end not in ends or not 0 <= ends[end] - starts[start] < MAX_TOKENS:
                 raise ValueError(f"Span {start}:{end} of example {number} is not 1 to {MAX_TOKENS} whole tokens.")
-        labelled.append((lattice, [(starts[start], ends[end] + 1, kinds.index(kind)) for kind, start, end in spans]))
-    return PiiModel(fit_semi_markov(labelled, len(kinds)), kinds)
+        yield lattice, [(starts[start], ends[end] + 1, kinds.index(kind)) for kind, start, end in spans]
+
+
+def fit_to_examples(examples: Sequence[Example]) -> PiiModel:
+    """Fit the field to short texts with labelled spans, which may bring kinds of their own.
+
+    A span that is not made of one to ``MAX_TOKENS`` whole tokens could never be found, and raises a ``ValueError``.
+    """
+    kinds = tuple(dict.fromkeys([*KINDS, *(kind for _, spans in examples for kind, _, _ in spans)]))
+    field = fit_semi_markov(_labelled_lattices(examples, kinds), len(kinds))
+    release_memory()
+    return PiiModel(field, kinds)
 
 
 def fit_pii(

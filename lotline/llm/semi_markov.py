@@ -15,7 +15,8 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from lotline.llm.arrays import bounds_of
+from lotline.llm.arrays import bounds_of, slices
+from lotline.llm.memory import release_memory
 from lotline.llm.optimize import minimize
 
 Segment = tuple[int, int, int]
@@ -23,6 +24,8 @@ Contender = tuple[int, int, int, float]
 
 _RIDGE = 0.2
 _BLOCK_ROWS = 512
+# The gradient is summed over groups of examples with about this many candidates.
+_GROUP_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -148,56 +151,87 @@ def expectations(
     return np.log(outside).sum(), likely, links * (closed.reshape(-1, kinds).T @ opened.reshape(-1, kinds))
 
 
-def _number_features(lattices: Sequence[Lattice]) -> tuple[dict[tuple, int], np.ndarray, np.ndarray]:
-    """The number and the uses of each repeated feature, and by column all candidates' numbers. The rest comes last."""
-    index, uses, numbers = {}, [], []
-    for column, values in enumerate(np.concatenate([np.asarray(each.features, np.uint64) for each in lattices]).T):
+def _number_features(lattices: Sequence[Lattice]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each column's repeated values, their uses, and by column all candidates' numbers. The rest comes last."""
+    rows = [np.asarray(lattice.features, np.uint64) for lattice in lattices]
+    known, uses, features = [], [], np.empty((rows[0].shape[1], sum(map(len, rows))), np.int32)
+    for column, numbers in enumerate(features):
+        values = np.concatenate([described[:, column] for described in rows])
         distinct, which, counts = np.unique(values, return_inverse=True, return_counts=True)
-        numbers.append(np.where(counts > 1, len(index) + np.cumsum(counts > 1) - 1, -1)[which])
-        index |= {(column, value): row for row, value in enumerate(distinct[counts > 1].tolist(), len(index))}
+        numbers[:] = np.where(counts > 1, sum(map(len, known)) + np.cumsum(counts > 1) - 1, -1)[which]
+        known.append(distinct[counts > 1])
         uses.append(counts[counts > 1])
-    features = np.stack(numbers)
-    features[features < 0] = len(index)
-    return index, np.concatenate(uses), features
+    features[features < 0] = sum(map(len, known))
+    return known, np.concatenate(uses), features
 
 
-def fit_semi_markov(examples: Sequence[tuple[Lattice, list[Segment]]], kinds: int) -> SemiMarkovModel:
+@dataclass(frozen=True)
+class _Group:
+    """Some examples: their candidates' ``places`` and numbered ``features``, and their true cells and transitions."""
+
+    places: np.ndarray
+    features: np.ndarray
+    true_cells: np.ndarray
+    true_transitions: np.ndarray
+
+    @classmethod
+    def of(cls, examples: Sequence[tuple[Lattice, list[Segment]]], features: np.ndarray, kinds: int) -> _Group:
+        sizes = [len(lattice.places) for lattice, _ in examples]
+        ranges = np.concatenate([lattice.places for lattice, _ in examples])
+        true_cells, true_transitions = set(), np.zeros((kinds, kinds))
+        for (_, entities), (first, stop) in zip(examples, pairwise(bounds_of(sizes))):
+            kind_ending_at = {}
+            for start, end, kind in sorted(entities):
+                rows = first + np.flatnonzero((ranges[first:stop] == (start, end)).all(axis=1))
+                if not len(rows):
+                    raise ValueError(f"Tokens {start}:{end} of an example are no candidate segment.")
+                true_cells.add(rows[0] * kinds + kind)
+                kind_ending_at[end] = kind
+                if start in kind_ending_at:
+                    true_transitions[kind_ending_at[start], kind] += 1
+        places = np.column_stack([np.repeat(np.arange(len(examples)), sizes), ranges]).astype(np.int32)
+        return cls(places, features, np.array(sorted(true_cells), int), true_transitions)
+
+    def add_gradient(self, weights: np.ndarray, transitions: np.ndarray, gradient: np.ndarray) -> float:
+        """Add to the ``gradient`` of the weights and transitions, and return the loss on these examples."""
+        kinds = len(transitions)
+        scores = np.empty((len(self.places), kinds))
+        for first in range(0, len(scores), _BLOCK_ROWS):
+            rows = slice(first, first + _BLOCK_ROWS)
+            weights.take(self.features[:, rows], axis=0).sum(axis=0, out=scores[rows])
+        true_score = scores.flat[self.true_cells].sum() + np.vdot(transitions, self.true_transitions)
+        log_partition, errors, followed = expectations(self.places, np.exp(scores, out=scores), transitions)
+        errors.flat[self.true_cells] -= 1
+        numbers = self.features.astype(np.intp).ravel()
+        for kind, row in enumerate(errors.T):
+            gradient[: -kinds - 1, kind] += np.bincount(numbers, np.tile(row, len(self.features)), len(weights))[:-1]
+        gradient[-kinds:] += followed - self.true_transitions
+        return log_partition - true_score
+
+
+def _groups(examples: Sequence[tuple[Lattice, list[Segment]]], kinds: int) -> tuple[list, np.ndarray, list[_Group]]:
+    """The known values and uses of ``_number_features``, and the examples in groups."""
+    known, uses, features = _number_features([lattice for lattice, _ in examples])
+    bounds = bounds_of([len(lattice.places) for lattice, _ in examples])
+    parts = slices(np.diff(bounds), _GROUP_ROWS)
+    groups = [_Group.of(examples[part], features[:, bounds[part.start] : bounds[part.stop]], kinds) for part in parts]
+    return known, uses, [group for group in groups if len(group.places)]
+
+
+def fit_semi_markov(examples: Iterable[tuple[Lattice, list[Segment]]], kinds: int) -> SemiMarkovModel:
     """Fit by maximum likelihood to lattices and their true entities. Features that occur once are left out.
 
     An entity that is no candidate of its lattice raises a ``ValueError``, as it would be learned as outside text.
     """
-    index, uses, features = _number_features([lattice for lattice, _ in examples])
-    sizes = [len(lattice.places) for lattice, _ in examples]
-    ranges = np.concatenate([lattice.places for lattice, _ in examples])
-    places = np.column_stack([np.repeat(np.arange(len(examples)), sizes), ranges])
-
-    true_cells, true_transitions = set(), np.zeros((kinds, kinds))
-    for number, (first, stop) in enumerate(pairwise(bounds_of(sizes))):
-        kind_ending_at = {}
-        for start, end, kind in sorted(examples[number][1]):
-            rows = first + np.flatnonzero((ranges[first:stop] == (start, end)).all(axis=1))
-            if not len(rows):
-                raise ValueError(f"Tokens {start}:{end} of example {number} are no candidate segment.")
-            true_cells.add(rows[0] * kinds + kind)
-            kind_ending_at[end] = kind
-            if start in kind_ending_at:
-                true_transitions[kind_ending_at[start], kind] += 1
-    truth, scores = np.array(sorted(true_cells), int), np.empty((len(places), kinds))
+    known, uses, groups = _groups(list(examples), kinds)
+    release_memory()
 
     def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, transitions = np.split(flat.reshape(-1, kinds), [-kinds])
-        for first in range(0, len(places), _BLOCK_ROWS):
-            rows = slice(first, first + _BLOCK_ROWS)
-            weights.take(features[:, rows], axis=0).sum(axis=0, out=scores[rows])
-        true_score = scores.flat[truth].sum() + np.vdot(transitions, true_transitions)
-        log_partition, errors, followed = expectations(places, np.exp(scores, out=scores), transitions)
-        loss = log_partition - true_score
-        errors.flat[truth] -= 1
-        by_kind = map(np.ascontiguousarray, errors.T)
-        gradient = np.column_stack([sum(np.bincount(ids, row, len(weights)) for ids in features) for row in by_kind])
-        gradient[-1] = 0
-        return loss + _RIDGE * (flat @ flat) / 2, np.append(gradient, followed - true_transitions) + _RIDGE * flat
+        (weights, transitions), gradient = np.split(flat.reshape(-1, kinds), [-kinds]), _RIDGE * flat
+        loss = sum(group.add_gradient(weights, transitions, gradient.reshape(-1, kinds)) for group in groups)
+        return loss + _RIDGE * (flat @ flat) / 2, gradient
 
     scales = np.append(1 / np.sqrt(uses + 10), np.full(kinds + 1, 0.1))
     weights, transitions = np.split(minimize(objective, np.repeat(scales, kinds), 3e-3).reshape(-1, kinds), [-kinds])
-    return SemiMarkovModel(index, weights, transitions)
+    features = ((column, value) for column, values in enumerate(known) for value in values.tolist())
+    return SemiMarkovModel({feature: row for row, feature in enumerate(features)}, weights, transitions)

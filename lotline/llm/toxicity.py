@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import compress, pairwise
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import bounds_of, mix, owners, row_sums, run_bounds, slices, sorted_distinct
 from lotline.llm.chain_crf import MAX_SCORE, Marginals, forward_backward
+from lotline.llm.memory import release_memory
 from lotline.llm.optimize import fit_logistic, minimize, sigmoid
 from lotline.llm.texts import Words, from_text, hash_strings, split_words, struct_array, text_slices, whole_text
 from lotline.session import materialize_as_table
@@ -45,6 +47,8 @@ _RIDGE = 0.1
 _BLAMED_PER_DOC = 3
 _WINDOW = 4
 _WORDS_AT_ONCE = 30_000
+# The driver fetches so much of the sample at once, and cuts a quarter of that into tokens at once.
+_FETCH_BYTES = 4 << 20
 
 
 def _letters_only(texts: pa.Array) -> pa.Array:
@@ -52,9 +56,12 @@ def _letters_only(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]", " ")
 
 
-def tokenize(texts: pa.Array) -> Words:
-    """The runs of letters and digits, in lower case. Going slice by slice takes a fraction of the memory."""
-    parts = [split_words(_letters_only(texts[rows])) for rows in [*text_slices(texts), slice(0)]]
+def tokenize(texts: pa.Array | Iterable[pa.Array]) -> Words:
+    """The runs of letters and digits, in lower case. Texts that come part by part are never held together."""
+    parts = [split_words(pa.array([], pa.string()))]
+    for part in [texts] if isinstance(texts, pa.Array) else texts:
+        parts += [split_words(_letters_only(part[rows])) for rows in text_slices(part, _FETCH_BYTES // 4)]
+    release_memory()
     merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
     renumbered = np.split(merged.indices.to_numpy(), bounds_of([len(part.vocabulary) for part in parts])[1:-1])
     codes = np.concatenate([numbers[part.codes] for numbers, part in zip(renumbered, parts)])
@@ -120,13 +127,30 @@ def _suspicion(features: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray)
 
     It is 0 if chance could explain them, or if a longer beginning of the word is mostly found in clean documents.
     """
-    hits, misses = (np.bincount(features.ravel(), np.repeat(uses, features.shape[1])) for uses in (in_toxic, in_clean))
+    hits, misses = np.zeros((2, features.max(initial=0) + 1))
+    for column in features.T:
+        np.add.at(hits, column, in_toxic)
+        np.add.at(misses, column, in_clean)
     usual = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    is_cleared = np.logical_or.accumulate((misses > hits + 2)[features[:, ::-1]], axis=1)[:, ::-1]
+    by_feature, seen = np.zeros(len(hits), np.float32), np.flatnonzero(hits)
+    hits, misses = hits[seen], misses[seen]
     share = (hits + usual) / (hits + misses + 1)
     gain = hits * np.log(share / usual) + misses * np.log((1 - share) / (1 - usual))
-    is_suspect = (gain > np.log1p(np.count_nonzero(hits > 2) / 3)) & (share > (1 + usual) / 2)
-    is_cleared = np.logical_or.accumulate((misses > hits + 2)[features[:, ::-1]], axis=1)[:, ::-1]
-    return (gain * is_suspect).astype(np.float32)[features] * ~is_cleared
+    by_feature[seen] = gain * ((gain > np.log1p(np.count_nonzero(hits > 2) / 3)) & (share > (1 + usual) / 2))
+    suspicion = by_feature[features]
+    suspicion[is_cleared] = 0
+    return suspicion
+
+
+def _numbered_features(vocabulary: pa.Array) -> np.ndarray:
+    """The ``_features``, numbered without gaps."""
+    features, numbers = _features(vocabulary), np.zeros(BUCKETS, np.int32)
+    numbers[features] = 1
+    np.cumsum(numbers, dtype=np.int32, out=numbers)
+    for column in features.T:
+        column[:] = numbers[column] - 1
+    return features
 
 
 def _copy_counts(words: Words) -> np.ndarray:
@@ -146,9 +170,7 @@ def label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     most suspect ones, so the harmless words of a much-copied toxic text stay harmless. Tokens are toxic if their
     document is and they have a feature that several documents blame.
     """
-    buckets, is_used = _features(words.vocabulary), np.zeros(BUCKETS, bool)
-    is_used[buckets] = True
-    features = np.cumsum(is_used, dtype=np.int32)[buckets] - 1
+    features = _numbered_features(words.vocabulary)
     uses = np.zeros((2, len(features)))
     distinct = [sorted_distinct(words.codes[start:end]) for start, end in pairwise(words.bounds)]
     for codes, toxic, copies in zip(distinct, is_toxic, _copy_counts(words)):
@@ -166,12 +188,12 @@ def label_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 
 def _training_windows(words: Words, tags: np.ndarray, max_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Short runs of tokens and their bounds: half of them around words that are toxic somewhere, half around others."""
-    window = np.arange(len(tags), dtype=np.int32) // _WINDOW
-    is_telling = np.bincount(window, np.isin(words.codes, words.codes[tags])) > 0
+    is_ever_toxic = np.bincount(words.codes[tags], minlength=len(words.vocabulary)) > 0
+    is_telling = np.pad(is_ever_toxic[words.codes], (0, -len(tags) % _WINDOW)).reshape(-1, _WINDOW).any(axis=1)
     chosen, rng = np.zeros(len(is_telling), bool), np.random.default_rng(0)
     for kind in (is_telling, ~is_telling):
         chosen[rng.permutation(np.flatnonzero(kind))[: max_tokens // (2 * _WINDOW)]] = True
-    tokens = np.flatnonzero(chosen[window])
+    tokens = np.flatnonzero(np.repeat(chosen, _WINDOW)[: len(tags)])
     return tokens, run_bounds(tokens - np.arange(len(tokens)) + np.searchsorted(words.bounds, tokens, "right"))
 
 
@@ -201,10 +223,16 @@ def fit_tagger(words: Words, tags: np.ndarray, max_tokens: int = SAMPLE_TOKENS)
     return ToxicityModel(buckets, weights[:-2].astype(np.float32), *weights[-2:])
 
 
-def fit_to_documents(texts: pa.Array, is_toxic: np.ndarray, max_tokens: int = SAMPLE_TOKENS) -> ToxicityModel:
+def fit_to_documents(
+    texts: pa.Array | Iterable[pa.Array], is_toxic: np.ndarray, max_tokens: int = SAMPLE_TOKENS
+) -> ToxicityModel:
     """Label the tokens of labelled documents, fit the field to them, and calibrate its scores on the documents."""
     words = tokenize(texts)
-    model = fit_tagger(words, label_tokens(words, is_toxic), max_tokens)
+    release_memory()
+    tags = label_tokens(words, is_toxic)
+    release_memory()
+    model = fit_tagger(words, tags, max_tokens)
+    release_memory()
     if not len(model.buckets):
         return model
     scores, evidence = model.word_scores(words.vocabulary), []
@@ -215,18 +243,28 @@ def fit_to_documents(texts: pa.Array, is_toxic: np.ndarray, max_tokens: int = SA
     return replace(model, calibration=tuple(fit_logistic(np.concatenate(evidence), is_toxic, ridge=1.0)))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> pa.Table:
-    """Whole texts with their label, chosen by the hash of their id."""
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int
+) -> tuple[Iterator[pa.Array], np.ndarray]:
+    """Whole texts, chosen by the hash of their id and fetched part by part, and their labels."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (False, True))
     chosen = F.broadcast(clean.limit(max_docs).union(toxic.limit(max_docs)))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("text", whole_text())
     texts = texts.where(F.octet_length("text") <= max_bytes // 20).groupBy("doc_id", "toxic")
     sample = materialize_as_table(texts.agg(F.min("text").alias("text")).withColumn("lot", F.hash("doc_id")))
-    sizes = sample.select("lot", F.octet_length("text").alias("bytes")).toArrow().sort_by("lot")
+    sizes = sample.select("doc_id", "toxic", "lot", F.octet_length("text").alias("bytes")).toArrow().sort_by("lot")
     left_out = sizes["lot"].to_numpy()[bounds_of(sizes["bytes"].to_numpy())[1:] > max_bytes]
-    within = sample.where(F.col("lot") < int(left_out[0])) if len(left_out) else sample
-    return within.toArrow().sort_by("doc_id")
+    if len(left_out):
+        sample, sizes = sample.where(F.col("lot") < int(left_out[0])), sizes.filter(pc.less(sizes["lot"], left_out[0]))
+    sizes = sizes.sort_by("doc_id")
+
+    def fetch(rows: slice) -> pa.Array:
+        ids = sizes["doc_id"][rows].to_pylist()
+        part = sample.where(F.col("doc_id").between(ids[0], ids[-1])).select("doc_id", "text").toArrow()
+        return part.sort_by("doc_id")["text"].combine_chunks()
+
+    return map(fetch, slices(sizes["bytes"].to_numpy(), _FETCH_BYTES)), sizes["toxic"].to_numpy()
 
 
 def fit_toxicity(
@@ -241,8 +279,9 @@ def fit_toxicity(
     The sample has at most ``max_docs`` documents of each label and ``max_bytes`` of text, no single one taking
     over a twentieth of that. The field itself is fitted on at most ``max_tokens`` of its tokens.
     """
-    sample = _labelled_sample(docs, labels, max_docs, max_bytes)
-    return fit_to_documents(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), max_tokens)
+    model = fit_to_documents(*_labelled_sample(docs, labels, max_docs, max_bytes), max_tokens)
+    release_memory()
+    return model
 
 
 def toxicity(model: ToxicityModel) -> Column:
