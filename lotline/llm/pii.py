@@ -165,10 +165,12 @@ def fit_pii(
 ) -> PiiModel:
     """Fit the field to this many made-up ``examples``, set among ordinary words of the corpus.
 
-    Those come from at most ``context_docs`` documents, which each lend their first ``context_characters``.
-    The three bound training alone; the fitted model reads every text whole.
+    Those come from at most ``context_docs`` documents, which each lend ``context_characters`` from a place that
+    their id picks. The three bound training alone; the fitted model reads every text whole.
     """
-    passages = ids_and_texts(docs).select("doc_id", F.substring("text", 1, context_characters).alias("passage"))
+    places = F.greatest(F.length("text") - context_characters + 1, F.lit(1))
+    passage = F.substring("text", F.pmod(F.hash("doc_id"), places) + 1, context_characters)
+    passages = ids_and_texts(docs).select("doc_id", passage.alias("passage"))
     # Without the filter, every task would send in a whole sample of its own.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() + 1))
     sample = passages.where(lot < 2 * context_docs).orderBy(lot, "passage").limit(context_docs).collect()

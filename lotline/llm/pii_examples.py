@@ -29,6 +29,7 @@ FORMS = {
         "«<+1 ||>(###) ###-####»",
         "«<###-###-####|###.###.####|+## ### ### ###|+## # ## ## ## ##>»",
         "<Tel.|tel:|Phone:|phone|call|Fax:|mobile> «<0### ######|### ### ####|0# ## ## ## ##|##########>»",
+        "<Tel.|Phone:|<w> me at|<w> us on|<W> me at> «<### ####|###-####|0### ### ####|0## #### ####|### ### ####>»",
     ),
     "id_number": ("«###-##-####»", "<SSN|SSN:|passport|Passport no.|DNI|tax id> «<#########|^########|########^>»"),
     "account": (
@@ -46,7 +47,7 @@ FORMS = {
     ),
     "address": (
         "«<n> <W> <||<W> ><Street|Avenue|Road|Lane|Drive|Boulevard>»",
-        "«<Calle <W> <n>|<n> <rue|avenue> <W>|<W> <Straße|Weg> <n>>»",
+        "«<Calle <W> <n>|<n> <rue|avenue> <W>|<W> <Straße|Weg> <n>|<W>straße <n>>»",
     ),
 }
 LOOK_ALIKES = (
@@ -59,6 +60,10 @@ LOOK_ALIKES = (
     "<W> <W><|| <W>|, <W>| <n>>",
     "<<n> <W>|<W> <n>|page <n>-<n>|<n> <n> <n>|<n>.<n>.9##.<n>|#.#.#.#.#>",
     "<@<w>|www.<w>.com|https://<w>.org/<w>/###|<w>#.<txt|png>|at <w>|<w> dot <w>|<w>_##>",
+    "<ISBN|ISBN:|order|Invoice|serial number|<w>> <##########|##########|#########>",
+    "Dear <Customer|Valued Customer|Team|Sir and Madam|Sir or Madam|all|<W> Team>",
+    "<<Chapter|Part|page|<W> Table> <n><|| <W>| <W> Road| <W> <W> Lane>|<n> The <W> <Road|Street>>",
+    "<<W> <Street|Road|Drive><|| <w> <n>>|the <W> <W> <Road|Drive>>",
 )
 
 _ALPHABETS = {"#": digits, "^": ascii_uppercase, "%": "0123456789abcdef", "*": ascii_letters + digits}

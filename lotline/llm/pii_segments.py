@@ -18,11 +18,22 @@ from lotline.llm.texts import hash_strings, hash_words
 
 MAX_TOKENS = 8
 
-# Words that the field treats as one: those that announce a name, and those that make a street.
+# Words that the field treats as one, because they announce the same kind of value or of look-alike.
 _WORD_CLASSES = {
     "<title>": "mr mrs ms dr prof herr frau mme sra dear signed name",
-    "<street>": "street avenue road lane drive boulevard straße weg calle rue",
+    "<street>": "street avenue road lane drive boulevard terrace",
+    "<street_first>": "calle rue",
+    "<street_last>": "straße weg",
+    "<call>": "tel telephone telefon teléfono phone fax mobile cell call dial",
+    "<person>": "me us him her them",
+    "<product>": "isbn issn ean upc sku order invoice ticket receipt ref item serial batch tracking time timestamp",
+    "<section>": "chapter episode page section volume figure table part step level season track",
+    "<anybody>": """valued customer customers sir sirs madam team all reader readers colleague colleagues friend friends
+        user users member members guest guests hiring manager editor parents students""",
+    "<article>": "the a an",
 }
+# German writes a street and its name as one word.
+_COMPOUND_STREET = "..(straße|strasse|gasse|allee|weg|platz)$"
 _MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
@@ -109,6 +120,7 @@ class Segments:
         self._words, self._units = _hashes(words), _hashes(units)
         for name, members in _WORD_CLASSES.items():
             self._words[np.isin(self._words, _hashes(members))] = _hashes(name)
+        self._words[np.asarray(pc.match_substring_regex(words, _COMPOUND_STREET))] = _hashes("<compound_street>")
         self._sorts, self._unit_sorts = (_hashes(pc.utf8_slice_codeunits(names, 0, 1)) for names in (shapes, units))
         self._loose_units = np.where(np.isin(self._units, _hashes("at dot")), self._units, _hashes("w"))
         self._is_at, self._is_byte = self._words == _hashes("at"), np.zeros(len(tokens), bool)

@@ -20,6 +20,7 @@ from lotline.llm.pii_segments import MAX_TOKENS, Segments
 from lotline.llm.queries import personal_data_spans
 from lotline.llm.semi_markov import Lattice, SemiMarkovModel, expectations
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.letters import HELD_OUT, STUDIED, labelled_sentences
 from tests.support import rows_of, stored_rows
 
 
@@ -95,6 +96,21 @@ def test_held_out_examples_are_tagged(model):
     assert len(truth & found) > 0.95 * max(len(truth), len(found))
 
 
+@pytest.mark.parametrize("sentences", [STUDIED, HELD_OUT])
+def test_precision_and_recall_on_hand_written_sentences(model, sentences):
+    labelled = labelled_sentences(sentences)
+    truth = {(number, *span) for number, (_, spans) in enumerate(labelled) for span in spans}
+    found = {(number, *span[1:]) for number, (text, _) in enumerate(labelled) for span in model.tag(text)}
+    assert len(truth & found) >= 0.8 * max(len(truth), len(found))
+
+
+def test_training_passages_come_from_all_over_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(pii, "made_up_examples", lambda contexts, count: contexts)
+    monkeypatch.setattr(pii, "fit_to_examples", lambda contexts: contexts)
+    passages = pii.fit_pii(documents(spark, [(n, "a" * 100 + "b" * 100 + "c" * 100) for n in range(60)]), 1, 60, 10)
+    assert {"a" * 10, "b" * 10, "c" * 10} <= set(passages) and set(map(len, passages)) == {10}
+
+
 @pytest.mark.parametrize(
     "cue, name",
     [
