@@ -131,10 +131,9 @@ def large_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     files, records = read_csv_files(spark, data_dir, REPORT_COLUMNS).refuse_problems()
     if (found := files.count()) != 1:
         raise RefusedInput(f"{data_dir}: one file with a header is needed, not {found}.")
-    folder, row_no = output_folder(spark, output_dir, "csv"), F.col("row_no")
-    misfits = records.dropna(subset="misfit").select(row_no + 1, "misfit").toDF("record_no", "record")
-    misfits = materialize_as_table(misfits)
-    listings = records.where(F.col("misfit").isNull()).select(row_no, *LISTING_COLUMNS)
+    misfits = records.dropna(subset="misfit").select(F.col("row_no") + 1, "misfit").toDF("record_no", "record")
+    folder, misfits = output_folder(spark, output_dir, "csv"), materialize_as_table(misfits)
+    listings = records.where(F.col("misfit").isNull()).select("row_no", *LISTING_COLUMNS)
     if not misfits.isEmpty():
         numbered = sort_and_number(materialize_as_table(listings), ["row_no"])
         listings = numbered.withColumn("row_no", F.col("position") - 1).drop("position")

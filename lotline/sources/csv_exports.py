@@ -7,6 +7,8 @@ files are cut into records and fields with regular expressions, in the JVM and w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,16 +66,11 @@ def column_places(header: Column) -> dict[str, Column]:
     return {"width": F.size(header), "places": places}
 
 
-def record_values(records: DataFrame) -> DataFrame:
-    """Replace the text ``record`` and its ``column_places`` by the eleven listing columns and ``misfit``.
-
-    Empty fields, missing columns and unreadable counts are null.
-    """
-    values = {name: empty_to_null(unquote(F.get("fields", F.col("places")[name] - 1))) for name in LISTING_COLUMNS}
+def listing_columns(value_at: Callable[[Column], Column]) -> list[Column]:
+    """The eleven listing columns by their ``places``. Empty values, missing columns and unreadable counts are null."""
+    values = {name: empty_to_null(value_at(F.col("places")[name] - 1)) for name in LISTING_COLUMNS}
     values |= {name: first_match(values[name], _WHOLE_NUMBER).try_cast("int") for name in COUNT_COLUMNS}
-    values["misfit"] = F.when(F.size("fields") != F.col("width"), F.col("record"))
-    kept = records.drop("record", "width", "places").columns
-    return with_parsed(records, fields=split_fields(F.col("record"))).withColumns(values).select(*kept, *values)
+    return [value.alias(name) for name, value in values.items()]
 
 
 def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
@@ -90,8 +87,11 @@ def split_exports(exports: DataFrame, *layouts: str) -> DataFrame:
         files = files.where(F.col("layout").isin(*layouts))
 
     texts = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
-    records = files.withColumns(column_places(F.col("header"))).select("*", texts)
-    return record_values(records.where(F.col("record_no") > 0).drop("content", "header"))
+    records = files.withColumns(column_places(F.col("header"))).select("*", texts).where(F.col("record_no") > 0)
+    records = with_parsed(records, fields=split_fields(F.col("record")))
+    values = listing_columns(lambda place: unquote(F.get("fields", place)))
+    misfit = F.when(F.size("fields") != F.col("width"), F.col("record"))
+    return records.select(*exports.drop("content").columns, "layout", "record_no", *values, misfit.alias("misfit"))
 
 
 def _layout_of(header: Column) -> Column:

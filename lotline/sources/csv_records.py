@@ -20,11 +20,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotline.operators.columns import with_parsed
 from lotline.operators.skew import join_narrow
 from lotline.schemas import LISTING_COLUMNS
 from lotline.session import materialize_as_table
 from lotline.sources import quote_scan
-from lotline.sources.csv_exports import column_places, record_values, split_fields, unquote
+from lotline.sources.csv_exports import column_places, listing_columns, split_fields, unquote
 from lotline.sources.folders import RefusedInput
 from lotline.sources.small_files import read_text_files
 
@@ -34,9 +35,9 @@ cloudpickle.register_pickle_by_value(quote_scan)
 # A quote that is never closed would make one record of all the rest. One that fills this much is refused.
 MAX_RECORD_BYTES = 256 << 20
 
-_REST_OF_QUOTED = r'(?:[^"]++|"")*+"'
-_CLOSED_FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!"))[^,]*+'
-_CLOSED_REST = rf"(?:,{_CLOSED_FIELD})*+\z"
+# Spark's own parser gets the strictly quoted lines up to these sizes. Slower patterns cut up all other records.
+_PLAIN_BYTES = 16_384
+_PLAIN_WIDTH = 100
 
 
 class CsvFiles(NamedTuple):
@@ -59,16 +60,11 @@ class CsvFiles(NamedTuple):
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line, with its ``file``, the ``offset`` of its split there, and its states. ``split`` is unique."""
-    lines, text = read_text_files(spark, path, lineSep="\n"), F.col("value")
+    lines = read_text_files(spark, path, lineSep="\n")
     place = {"file": F.col("_metadata.file_path"), "offset": F.col("_metadata.file_block_start")}
-    kind = F.struct(
-        F.xxhash64(*place.values()).alias("split"),
-        (text.contains('"') & ~text.rlike(rf"\A{_CLOSED_FIELD}{_CLOSED_REST}")).alias("opens"),
-        (~text.contains('"') | ~text.rlike(rf"\A{_REST_OF_QUOTED}[^,]*+{_CLOSED_REST}")).alias("stays_open"),
-        text.isin("", "\r").alias("is_blank"),
-    )
+    line = F.struct(F.xxhash64(*place.values()).alias("split"), F.col("value").cast("binary").alias("line"))
     scan = F.arrow_udf(quote_scan.scan_lines, quote_scan.RESULT).asNondeterministic()
-    scanned = lines.withColumns(place | {"scan": scan(kind)}).select(*place, "scan.*", text.alias("text"))
+    scanned = lines.withColumns(place | {"scan": scan(line)}).select(*place, "scan.*", F.col("value").alias("text"))
     split = F.monotonically_increasing_id() - F.col("line_no")
     return scanned.withColumns({"split": split, "bytes": F.octet_length("text") + 1})
 
@@ -111,12 +107,27 @@ def _records(lines: DataFrame, splits: DataFrame, *carried: str) -> DataFrame:
     placed = join_narrow(lines, splits.select("split", "starts_open", "records_before", *carried), ["split"])
     placed = placed.withColumn("row_no", F.col("records_before") + state["records"] - 2)
     keys = ("file", "row_no", *carried)
-    whole = placed.where(~state["is_piece"] & ~F.col("text").isin("", "\r")).select(*keys, "text")
+    whole = placed.where(~state["is_piece"] & ~F.col("text").isin("", "\r")).select(*keys, "text", "strict_fields")
     pieces = F.sort_array(F.collect_list(F.struct("offset", "line_no", "text")))["text"]
-    joined = placed.where(state["is_piece"]).groupBy(*keys).agg(F.array_join(pieces, "\n"))
+    joined = placed.where(state["is_piece"]).groupBy(*keys).agg(F.array_join(pieces, "\n"), F.lit(0))
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.char_length(text) - 1)).otherwise(text)
-    return whole.union(joined).select(*keys, record.alias("record"))
+    return whole.union(joined).select(*keys, record.alias("record"), "strict_fields")
+
+
+def _parsed(records: DataFrame, widest: int) -> DataFrame:
+    """The listing columns and ``misfit``. To find the latter, no record is parsed whose width is known already."""
+    names, record, width = [f"field_{place}" for place in range(widest)], F.col("record"), F.col("width")
+    fits = F.col("strict_fields") == width
+    # Spark's parser would end a record at U+FFFF. It takes one width for all, so narrower records are padded.
+    is_plain = fits & (width <= widest) & (F.octet_length(record) < _PLAIN_BYTES) & ~record.contains("\uffff")
+    padded = F.when(is_plain, F.concat(record, F.repeat(F.lit(","), widest - width)))
+    plain = F.from_csv(padded, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    fields = F.when(F.col("plain").isNotNull(), F.array(*(f"plain.{name}" for name in names)))
+    fields = fields.otherwise(F.transform(split_fields(record), unquote))
+    values = listing_columns(lambda place: F.get("fields", place))
+    misfit = F.when(~fits & (F.size(split_fields(record)) != width), record).alias("misfit")
+    return with_parsed(with_parsed(records, plain=plain), fields=fields).select("file", "row_no", *values, misfit)
 
 
 def _problem(required: Sequence[str]) -> Column:
@@ -149,4 +160,6 @@ def read_csv_files(
 
     readable = files.where(F.col("problem").isNull()).withColumns(column_places(F.col("header")))
     described = splits.join(readable.select("file", "width", "places"), "file")
-    return CsvFiles(files, record_values(_records(lines, described, "width", "places").where("row_no >= 0")))
+    records = _records(lines, described, "width", "places").where("row_no >= 0")
+    widest = readable.where(F.col("width") <= _PLAIN_WIDTH).agg(F.max("width")).first()[0] or 1
+    return CsvFiles(files, _parsed(records, widest))

@@ -2,7 +2,7 @@
 
 A line does one of four things to the state before it: keep it, swap it, or end inside or outside quotes whatever it
 was. The state after a line is therefore that of the last line of the last two kinds, times the parity of the swaps
-since. Spark has no way to look at the row before without a shuffle, so this runs in Python, on a few bits per line.
+since. Spark has no way to look at the row before without a shuffle, so this step runs on Arrow batches.
 """
 
 from collections.abc import Iterator
@@ -10,17 +10,43 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 STARTS = ("if_outside", "if_inside")
 _STATE = "struct<records: bigint, is_open: boolean, is_piece: boolean>"
-RESULT = ", ".join(["line_no bigint", *(f"{start} {_STATE}" for start in STARTS)])
+RESULT = ", ".join(["line_no bigint", "strict_fields bigint", *(f"{start} {_STATE}" for start in STARTS)])
 
+_BARE = '(?:[^",][^,]*)?'
+_REST_OF_QUOTED = f'(?:[^"]|"")*"{_BARE}'
+_FIELD = f'(?:"{_REST_OF_QUOTED}|{_BARE})'
+_STRICT_FIELD = r'(?:"(?:[^"\r\x00]|"")*"|[^",\r\x00]*)'
 
-def _states(lines: pa.StructArray, records: int, is_open: bool) -> pa.StructArray:
+
+def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(lines, f"^{pattern}$"))
+
+
+def _kinds(lines: pa.Array) -> np.ndarray:
+    """Per line: is it a strictly quoted record, does it end in quotes if begun outside or inside, and is it blank?"""
+    is_strict = _matches(lines, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*\r?")
+    opens = ~is_strict
+    opens[~is_strict] = ~_matches(lines.filter(~is_strict), f"{_FIELD}(?:,{_FIELD})*")
+    return np.stack([is_strict, opens, ~_matches(lines, f"{_REST_OF_QUOTED}(?:,{_FIELD})*"), _matches(lines, r"\r?")])
+
+
+def _field_counts(lines: pa.Array) -> np.ndarray:
+    """How many fields each line has if it is strictly quoted: one more than its commas outside quotes."""
+    parts = pc.split_pattern(lines, '"')
+    line = np.asarray(pc.list_parent_indices(parts))
+    is_outside = (np.arange(len(line)) - np.asarray(parts.offsets)[line]) % 2 == 0
+    return np.bincount(line, np.asarray(pc.count_substring(parts.values, ",")) * is_outside).astype(np.int64) + 1
+
+
+def _states(kinds: np.ndarray, records: int, is_open: bool) -> pa.StructArray:
     """Per line: the ``records`` begun so far, whether it ends in quotes, and whether its record has other lines."""
-    opens, stays_open, is_blank = (np.asarray(lines.field(name)) for name in ("opens", "stays_open", "is_blank"))
+    _, opens, stays_open, is_blank = kinds
     parity = np.logical_xor.accumulate(opens & ~stays_open)
-    last_settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(1, len(lines) + 1), 0))
+    last_settled = np.maximum.accumulate(np.where(opens == stays_open, np.arange(1, len(opens) + 1), 0))
     after = np.append(is_open, opens ^ parity)[last_settled] ^ parity
     before = np.append(is_open, after[:-1])
     columns = [records + np.cumsum(~before & ~is_blank), after, before | after]
@@ -28,15 +54,20 @@ def _states(lines: pa.StructArray, records: int, is_open: bool) -> pa.StructArra
 
 
 def scan_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For lines in file order, each one's number in its ``split`` and its state under both ``STARTS``."""
+    """For pairs of ``split`` and ``line`` in file order, each line's number there and its state under both starts.
+
+    ``strict_fields`` is the width of a line that by itself is a strictly quoted record, and otherwise 0.
+    """
     split = None
     for batch in batches:
-        splits, results = np.asarray(batch.field("split")), []
+        splits, kinds, results = np.asarray(batch.field("split")), _kinds(batch.field("line")), []
+        strict_fields = _field_counts(batch.field("line")) * kinds[0]
         for first, end in pairwise([0, *(np.flatnonzero(splits[1:] != splits[:-1]) + 1), len(splits)]):
             if splits[first] != split:
                 split, seen, carried = splits[first], 0, [(0, False), (0, True)]
-            states = [_states(batch[first:end], *state) for state in carried]
-            results.append(pa.StructArray.from_arrays([seen + np.arange(end - first), *states], ["line_no", *STARTS]))
+            states = [_states(kinds[:, first:end], *state) for state in carried]
+            columns = [seen + np.arange(end - first), strict_fields[first:end], *states]
+            results.append(pa.StructArray.from_arrays(columns, ["line_no", "strict_fields", *STARTS]))
             seen += end - first
             carried = [(state[-1]["records"].as_py(), state[-1]["is_open"].as_py()) for state in states]
         yield pa.concat_arrays(results)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lotline.schemas import TABLE_SCHEMAS
 from lotline.sources.folders import publish
@@ -18,8 +19,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A crawl table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A crawl table under its declared schema, whatever else the names of its folders say."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
 
 def read_nested(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:

@@ -41,6 +41,17 @@ def test_random_text_is_cut_as_python_cuts_it_wherever_the_splits_fall(
     assert found == {place: len(row) == 2 and row for place, row in rows.items()}
 
 
+def test_strictly_quoted_lines_of_odd_characters_come_back_from_files_of_any_width(spark, tmp_path):
+    random, characters, expected = Random(0), '"""\\\\,, \t#\'\0\x01\r\ufeff\uffffa', {}
+    for width in (2, 5, 120):
+        rows = [["".join(random.choices(characters, k=random.randrange(4))) for _ in range(2)] for _ in range(3000)]
+        with open(tmp_path / f"{width:03d}", "w", newline="") as file:
+            csv.writer(file).writerows([*row, *[""] * (width - 2)] for row in [["Title", "Link"], *rows])
+        expected |= {(width, number): [value or None for value in row] for number, row in enumerate(rows)}
+    records = read_csv_files(spark, str(tmp_path)).records.where("misfit IS NULL").collect()
+    assert {(int(row.file[-3:]), row.row_no): [row.Title, row.Link] for row in records} == expected
+
+
 def test_one_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
     look_alike = 'Loma,"$1,000",2,Casa\n' * 150
     titles = [" a ", "NA", "null", 'say "hi"', "back\\", "a\rb", "a\r\n\r\nb\r", look_alike, "x,y\n" * 900, None, "ñ😀"]

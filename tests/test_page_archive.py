@@ -48,7 +48,7 @@ def test_the_files_have_about_the_wanted_size(folder):
 )
 def test_jobs_read_only_the_files_in_their_range_and_give_the_same_rows(spark, folder, job, options, crawls):
     wanted = read_table(spark, f"{folder}/archive", "result_pages").where(in_ranges("crawl_id", parse_ranges(crawls)))
-    in_range = dict(wanted.where("within_limit").select("_metadata.file_path", "_metadata.file_size").collect())
+    in_range = dict(wanted.where("page_no <= 3").select("_metadata.file_path", "_metadata.file_size").collect())
     with measured(spark) as before:
         expected = rows_of(job(spark, f"{folder}/raw", **options))
     with measured(spark) as after:
@@ -73,7 +73,7 @@ def test_every_capture_is_stored_once_in_unbroken_runs_also_when_compacted_again
             assert receipt.html_sha256 == (None if html is None else sha256(html.encode()).hexdigest())
             assert receipt.header_count == (None if headers is None else len(headers))
             assert receipt.within_limit == (1 <= receipt.page_no <= max_pages)
-    archive = read_table(strained_spark, f"{tmp_path}/out", "result_pages").drop("within_limit")
+    archive = read_table(strained_spark, f"{tmp_path}/out", "result_pages")
     assert_same_rows(archive, rows_of(read_table(strained_spark, data_dir, "result_pages").distinct()))
 
 
