@@ -12,8 +12,8 @@ from lotline.sources.small_files import crawl_of_file, read_text_files
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:\s]++'
-# A line without a match has only strings and nulls.
-_OTHER_VALUE = r'"\s*+:\s*+[^"n]'
+# In a line without a match, every raw column is a string or null, even if its key is written with escapes.
+_OTHER_VALUE = rf'"(?:{"|".join(RAW_COLUMNS)}|[A-Za-z]*+\\[\\\w]*+)"\s*+:\s*+[^"n]'
 
 
 def _top_level_members(tokens: Column) -> Column:
