@@ -4,17 +4,20 @@ Words are hashed into a million classes, which are numbered by falling frequency
 and a word takes its exact share of its class. No word or n-gram is pruned, so the model grows with the corpus.
 It is cut into shards of equally many training tokens; a frequent word's contexts span as many as they need.
 
-Training counts inside each task, sums by the hash of the whole n-gram, which no frequent word can skew, and only
-then gathers each context in its shard. Scoring sends the n-grams to the shards, so a task maps just a few of them.
+Training counts inside each task, and sums each n-gram at a place that its hash picks within its word's stretch of
+shards, which no frequent word or context can skew. Only then is each context gathered in its shard. Scoring sends the
+n-grams to the shards, so a task maps just a few of them. All records travel by a ``Route``, so their packets stay
+large however many shards there are.
 
 A null or empty text is one end token. Texts of any length count whole. Every row is learned from and scored by
 itself, also a repeated one or one without an id. A model of no text knows no word, and no documents give no rows.
-Other columns are ignored. The shard sizes and the partitioning never change a score beyond rounding.
+Other columns are ignored. Shard sizes, fan-out and partitioning never change a score beyond rounding.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ from lotline.llm.arrays import bounds_of, mix, run_bounds
 from lotline.llm.elias_fano import EliasFano
 from lotline.llm.joins import join_ids
 from lotline.llm.ngram_trie import SYMBOL_BITS, SYMBOL_MASK, NgramTrie
-from lotline.llm.packets import PACKETS, from_packet, to_packets
+from lotline.llm.packets import PACKETS, from_packet
+from lotline.llm.routes import FAN_OUT, Route, by_key, map_parts, summed_by_key
 from lotline.llm.shared_files import map_arrays, write_arrays
 from lotline.llm.texts import count_buckets, hash_words, ids_and_texts, small_batches
 from lotline.operators.skew import join_large, join_lookup
@@ -38,11 +42,11 @@ SHARDS_PER_TASK = 16
 
 _CLASSES = (1 << SYMBOL_BITS - 1) - 2
 _BLOCK_BYTES = 5 << 20
-_LOOKUP_TOKENS = 1_000_000
+_SHARDS_PER_FOLDER = 1_000
 # A word's key is its class, this bit, which no trigram has, and the low bits of its hash.
 _WORD_FLAG = 1 << 2 * SYMBOL_BITS - 1
 _SUMS = ("n_tokens", "n_known", "log_counts", "score")
-_SUMS_PER_TASK = 500_000
+_SUMS_PER_PART = 500_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,13 +70,12 @@ def _grouped(values: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.nda
     return ((int(values[part[0]]), part) for part in np.split(rows, run_bounds(values[rows])[1:-1]))
 
 
-def _summed(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some packets in order, with their total counts."""
-    keys, counts = np.concatenate([from_packet(packet.as_py(), 2) for packet in packets["packet"]], axis=1)
-    order = np.argsort(keys, kind="stable")
-    keys[:], counts[:] = keys[order], counts[order]
-    starts = run_bounds(keys)[:-1]
-    return keys[starts], np.add.reduceat(counts, starts)
+class _Shard(NamedTuple):
+    """What a shard's file holds: the keys of its words, their running counts, and the trie of one order."""
+
+    words: EliasFano
+    totals: EliasFano
+    trie: NgramTrie
 
 
 @dataclass(frozen=True)
@@ -114,32 +117,41 @@ class LanguageModel:
     def _mass(self, symbols: np.ndarray) -> np.ndarray:
         return self._classes[1][symbols + 1] - self._classes[1][symbols]
 
-    def shard_of(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """Where keys belong. A symbol's bigrams and words are in its first shard, and its trigrams in any of them."""
+    @property
+    def widest_stretch(self) -> int:
+        """Over how many shards the most frequent symbol can reach."""
+        return int(self._mass(1)) // int(self._classes[2][0]) + 2
+
+    def _within_stretch(self, symbols: np.ndarray, hashes: np.ndarray | int) -> np.ndarray:
+        """The shard that a hash picks among those of each symbol. The hash 0 picks the first."""
         _, below, (shard_tokens,) = self._classes
-        symbols = keys >> SYMBOL_BITS * (order - 1)
-        place = below[symbols]
-        if order == 3:
-            share = mix((keys >> SYMBOL_BITS).view(np.uint64)) * 2.0**-64 * (keys & _WORD_FLAG == 0)
-            place = place + (share * self._mass(symbols)).astype(np.int64)
+        place = below[symbols] + (hashes * 2.0**-64 * self._mass(symbols)).astype(np.int64)
         return np.minimum(place, self.tokens) // shard_tokens
 
-    def scatter(self, keys: np.ndarray) -> pa.RecordBatch:
-        """Count keys, and address each to a part by its hash."""
-        keys, counts = np.unique(keys, return_counts=True)
-        return to_packets(mix(keys.view(np.uint64)) % self.shards, keys, counts)
+    def shard_of(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """Where keys belong. A symbol's bigrams and words are in its first shard, and its trigrams in any of them."""
+        hashes = mix((keys >> SYMBOL_BITS).view(np.uint64)) * (keys & _WORD_FLAG == 0) if order == 3 else 0
+        return self._within_stretch(keys >> SYMBOL_BITS * (order - 1), hashes)
+
+    def tally_of(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """Where the counts of keys are summed: near their shard, but spread by the hash of the whole key."""
+        return self._within_stretch(keys >> SYMBOL_BITS * (order - 1), mix(keys.view(np.uint64)))
+
+    def file_of(self, shard: int, order: int) -> str:
+        """The file with one order of a shard. That of the trigrams also holds the words."""
+        return f"{self.folder}/shards/{shard // _SHARDS_PER_FOLDER}/{order}grams-{shard}"
 
     @cached_property
     def _open(self):
         @lru_cache(4 * SHARDS_PER_TASK)
-        def open_file(name: str) -> NgramTrie | list[EliasFano]:
-            arrays = map_arrays(f"{self.folder}/{name}")
-            return list(map(EliasFano, arrays)) if name.startswith("words") else NgramTrie.from_arrays(arrays)
+        def open_file(shard: int, order: int) -> _Shard:
+            words, totals, *trie = map_arrays(self.file_of(shard, order))
+            return _Shard(EliasFano(words), EliasFano(totals), NgramTrie.from_arrays(trie))
 
         return open_file
 
     def _word_counts(self, shard: int, keys: np.ndarray) -> np.ndarray:
-        words, totals = self._open(f"words-{shard}")
+        words, totals, _ = self._open(shard, 3)
         runs = run_bounds(keys)
         index, is_known = words.successor(keys[runs[:-1]])
         return np.repeat(totals[index + is_known] - totals[index], np.diff(runs))
@@ -149,10 +161,10 @@ class LanguageModel:
         bigrams, counts = _bigrams(trigrams), np.empty(len(trigrams), np.int64)
         onward = self._mass(trigrams & SYMBOL_MASK) / self._classes[1][-1]
         for shard, rows in _grouped(self.shard_of(bigrams, 2), np.argsort(bigrams, kind="stable")):
-            onward[rows] = self._open(f"2grams-{shard}").interpolate(bigrams[rows], onward[rows])
+            onward[rows] = self._open(shard, 2).trie.interpolate(bigrams[rows], onward[rows])
             counts[rows] = self._word_counts(shard, _words(trigrams[rows], fingerprints[rows]))
         for shard, rows in _grouped(self.shard_of(trigrams, 3), np.arange(len(trigrams))):
-            onward[rows] = self._open(f"3grams-{shard}").interpolate(trigrams[rows], onward[rows])
+            onward[rows] = self._open(shard, 3).trie.interpolate(trigrams[rows], onward[rows])
         # An unknown word counts as half an occurrence, so that gibberish is less likely than the rarest known word.
         return counts, onward * np.maximum(counts, 0.5) / (self._mass(trigrams >> 2 * SYMBOL_BITS) + 0.5)
 
@@ -167,32 +179,41 @@ def _write_classes(docs: DataFrame, folder: str, shard_tokens: int) -> None:
     write_arrays(f"{folder}/classes", [symbols, below, np.array([shard_tokens])])
 
 
-def _write_order(scattered: DataFrame, model: LanguageModel, order: int, discount: float) -> DataFrame:
-    """Sum scattered counts and write each shard's trie. Returns the ``words`` per shard and the next order's counts."""
+def _to_tallies(model: LanguageModel, order: int, fan_out: int) -> Route:
+    """The route of counts. Trigrams come from texts and go anywhere, while bigrams come from their symbol's shards."""
+    reach = model.shards if order == 3 else 2 * model.widest_stretch
+    return Route(partial(model.tally_of, order=order), reach, 2, summed_by_key, fan_out)
+
 
-    def forward(packets: pa.Table) -> pa.Table:
-        keys, counts = _summed(packets)
-        return pa.table(to_packets(model.shard_of(keys, order), keys, counts))
+def _write_order(counted: DataFrame, model: LanguageModel, order: int, discount: float, fan_out: int) -> DataFrame:
+    """Sum the counts and write each shard's trie. Returns the ``words`` per shard and the next order's counts."""
+    to_shards = Route(partial(model.shard_of, order=order), 2 * model.widest_stretch, 2, summed_by_key, fan_out)
 
     def write_shard(packets: pa.Table) -> pa.Table:
-        shard, (keys, counts) = packets["part"][0].as_py(), _summed(packets)
+        keys, counts = summed_by_key(np.hstack([from_packet(packet.as_py(), 2) for packet in packets["packet"]]))
         is_word = keys & _WORD_FLAG != 0
-        if order == 3:
-            lexicon = EliasFano.of(keys[is_word]), EliasFano.of(bounds_of(counts[is_word]))
-            write_arrays(f"{model.folder}/words-{shard}", [part.words for part in lexicon])
-            keys, counts = keys[~is_word], counts[~is_word]
-        write_arrays(f"{model.folder}/{order}grams-{shard}", NgramTrie.of(keys, counts, order, discount).arrays())
+        lexicon = [EliasFano.of(values).words for values in (keys[is_word], bounds_of(counts[is_word]))]
+        keys, counts = keys[~is_word], counts[~is_word]
+        trie = NgramTrie.of(keys, counts, order, discount)
+        write_arrays(model.file_of(packets["part"][0].as_py(), order), lexicon + trie.arrays())
         # In Kneser-Ney smoothing, a bigram counts once for each distinct word before it.
-        lower = pa.table(model.scatter(_bigrams(keys) if order == 3 else keys[:0]))
+        bigrams = np.unique(_bigrams(keys) if order == 3 else keys[:0], return_counts=True)
+        lower = pa.table(_to_tallies(model, 2, fan_out).send(*bigrams))
         return pa.concat_tables([lower, pa.table({"words": [is_word.sum()]})], promote_options="default")
 
-    every_shard = scattered.sparkSession.range(model.shards).select(F.col("id").alias("part"), F.lit(b""))
-    gathered = scattered.groupBy("part").applyInArrow(forward, PACKETS).union(every_shard)
+    tallies = _to_tallies(model, order, fan_out).relay(counted)
+    totals = map_parts(tallies, 2, lambda records: to_shards.send(*summed_by_key(records)))
+    every_shard = counted.sparkSession.range(model.shards).select(F.col("id").alias("part"), F.lit(b""))
+    gathered = to_shards.relay(totals).union(every_shard)
     return materialize_as_table(gathered.groupBy("part").applyInArrow(write_shard, f"{PACKETS}, words bigint"))
 
 
 def fit_language_model(
-    docs: DataFrame, folder: str | None = None, discount: float = DISCOUNT, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame,
+    folder: str | None = None,
+    discount: float = DISCOUNT,
+    shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Learn from all of ``docs``, and save the model in a new ``folder``, by default inside the shared folder."""
     spark = docs.sparkSession
@@ -202,42 +223,33 @@ def fit_language_model(
     _write_classes(docs, model.folder, shard_tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        route = _to_tallies(model, 3, fan_out)
         for batch in small_batches(batches, _BLOCK_BYTES):
             trigrams, fingerprints, _ = model.encode(batch["text"])
-            yield model.scatter(np.append(trigrams, _words(trigrams, fingerprints)))
+            yield route.send(*np.unique(np.append(trigrams, _words(trigrams, fingerprints)), return_counts=True))
 
-    written = _write_order(ids_and_texts(docs).mapInArrow(count, PACKETS), model, 3, discount)
-    _write_order(written.where(F.col("words").isNull()).drop("words"), model, 2, discount)
+    written = _write_order(ids_and_texts(docs).mapInArrow(count, PACKETS), model, 3, discount, fan_out)
+    _write_order(written.where(F.col("words").isNull()).drop("words"), model, 2, discount, fan_out)
     write_arrays(f"{model.folder}/vocabulary", [np.array([written.agg(F.sum("words")).first()[0]])])
     return model
 
 
-def _unpacked_together(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The records of neighboring packets. The more of them ask a shard at once, the more lookups they share."""
-    waiting, size = [], 0
-    for packet in (packet for batch in batches for packet in batch["packet"]):
-        waiting.append(from_packet(packet.as_py(), 3))
-        if (size := size + waiting[-1].shape[1]) >= _LOOKUP_TOKENS:
-            yield waiting
-            waiting, size = [], 0
-    if waiting:
-        yield waiting
+def _partial_sums(model: LanguageModel, questions: np.ndarray) -> list[np.ndarray]:
+    """The ids of the texts that some questions come from, in order, and the bits of what they add to their ``_SUMS``.
 
-
-def _partial_sums(model: LanguageModel, packets: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """What some questions add to the ``_SUMS`` of each of their documents, as packets by the hash of the id."""
-    trigrams, fingerprints, ids = np.concatenate(packets, axis=1)
-    order, docs = np.argsort(trigrams, kind="stable"), pa.array(ids).dictionary_encode()
-    counts, probabilities = model.look_up(trigrams[order], fingerprints[order])
-    doc, terms = docs.indices.to_numpy()[order], (None, counts > 0, np.log10(counts + 1), np.log10(probabilities))
-    ids, sums = docs.dictionary.to_numpy(), [np.bincount(doc, term).astype(np.float64) for term in terms]
-    return to_packets(mix(ids.view(np.uint64)) % parts, ids, *(column.view(np.int64) for column in sums))
+    The more questions go to a shard at once, the more lookups they share.
+    """
+    trigrams, fingerprints, ids = by_key(questions)
+    counts, probabilities = model.look_up(trigrams, fingerprints)
+    texts, terms = pa.array(ids).dictionary_encode(), (None, counts > 0, np.log10(counts + 1), np.log10(probabilities))
+    text, ids = texts.indices.to_numpy(), texts.dictionary.to_numpy()
+    order = np.argsort(ids)
+    return [ids[order], *(np.bincount(text, term).astype(np.float64)[order].view(np.int64) for term in terms)]
 
 
-def _total_sums(packets: pa.Table) -> pa.Table:
-    ids, *columns = np.hstack([from_packet(packet.as_py(), 1 + len(_SUMS)) for packet in packets["packet"]])
-    ids, doc = np.unique(ids, return_inverse=True)
-    return pa.table([ids, *(np.bincount(doc, column.view(np.float64)) for column in columns)], ["text_id", *_SUMS])
+def _sums_as_rows(answers: np.ndarray) -> pa.RecordBatch:
+    ids, *sums = summed_by_key(answers, np.float64)
+    return pa.record_batch([ids, *(column.view(np.float64) for column in sums)], ["text_id", *_SUMS])
 
 
 def _with_text_ids(docs: DataFrame) -> DataFrame:
@@ -247,25 +259,28 @@ def _with_text_ids(docs: DataFrame) -> DataFrame:
     return join_ids(docs, shared_ids, "left").select("doc_id", "text", text_id.alias("text_id"))
 
 
-def _sums_by_text(texts: DataFrame, model: LanguageModel, shards_per_task: int, parts: int) -> DataFrame:
+def _sums_by_text(texts: DataFrame, model: LanguageModel, shards_per_task: int, parts: int, fan_out: int) -> DataFrame:
     """Send every token to its shard, and add up the ``_SUMS`` of each ``text_id`` in one of ``parts`` groups."""
+    groups, add_up = -(-model.shards // shards_per_task), partial(summed_by_key, dtype=np.float64)
+    to_shards = Route(lambda trigrams: model.shard_of(trigrams, 3) // shards_per_task, groups, 3, by_key, fan_out)
+    to_texts = Route(lambda ids: mix(ids.view(np.uint64)) % parts, parts, 1 + len(_SUMS), add_up, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BLOCK_BYTES):
             trigrams, fingerprints, sizes = model.encode(batch["text"])
             ids, order = np.repeat(batch["text_id"].to_numpy(), sizes), np.argsort(trigrams)
-            trigrams = trigrams[order]
-            yield to_packets(model.shard_of(trigrams, 3) // shards_per_task, trigrams, fingerprints[order], ids[order])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_partial_sums(model, packets, parts) for packets in _unpacked_together(batches))
+            yield to_shards.send(trigrams[order], fingerprints[order], ids[order])
 
-    questions = texts.mapInArrow(ask, PACKETS).hint("rebalance", "part").sortWithinPartitions("part")
-    answers = questions.mapInArrow(answer, PACKETS).groupBy("part")
-    return answers.applyInArrow(_total_sums, ", ".join(["text_id bigint", *(f"{name} double" for name in _SUMS)]))
+    questions = to_shards.relay(texts.mapInArrow(ask, PACKETS))
+    answers = map_parts(questions, to_shards.columns, lambda records: to_texts.send(*_partial_sums(model, records)))
+    schema = ", ".join(["text_id bigint", *(f"{name} double" for name in _SUMS)])
+    sums = map_parts(to_texts.relay(answers), to_texts.columns, _sums_as_rows, schema)
+    return sums.groupBy("text_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int = SHARDS_PER_TASK) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, shards_per_task: int = SHARDS_PER_TASK, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two log10 probabilities, and the model's ``perplexity``.
 
     ``score`` is that of the model, and ``base_score`` that of single words with add-one smoothing, as a yardstick.
@@ -274,8 +289,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, shards_per_task: int
     # A text gets a partial sum from each group of shards, but from no more groups than it has tokens.
     most_sums = F.least(F.lit(model.shards // shards_per_task + 1), F.octet_length("text") / 2 + 2)
     rows = materialize_as_table(docs.select("doc_id", "text_id", most_sums.alias("most_sums")))
-    parts = int(rows.agg(F.sum("most_sums")).first()[0] or 0) // _SUMS_PER_TASK + 1
-    sums = _sums_by_text(docs.drop("doc_id"), model, shards_per_task, parts)
+    parts = int(rows.agg(F.sum("most_sums")).first()[0] or 0) // _SUMS_PER_PART + 1
+    sums = _sums_by_text(docs.drop("doc_id"), model, shards_per_task, parts, fan_out)
 
     repeats = rows.groupBy("text_id").agg(F.count("*").alias("repeats"))
     sums = join_large(sums, repeats, ["text_id"]).withColumns({name: F.col(name) / F.col("repeats") for name in _SUMS})

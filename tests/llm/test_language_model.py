@@ -87,6 +87,10 @@ def test_scores_are_those_of_kneser_ney_however_the_model_is_sharded(spark, tmp_
     with pytest.raises(FileExistsError):
         fit_language_model(docs, str(tmp_path / "my model"))
 
+    relayed = fit_language_model(docs.where("doc_id < 100"), shard_tokens=100, fan_out=4)
+    assert relayed.shards > 4**2 and relayed.widest_stretch > 4
+    assert_same_rows(score_documents(docs, relayed, shards_per_task=1, fan_out=4), whole)
+
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
 def test_the_job_counts_words_exactly_and_beats_them_on_held_out_text(spark, request, folder):
