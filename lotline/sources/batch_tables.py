@@ -6,15 +6,20 @@ write follows the batch and not the table. One job writes to a table at a time.
 
 A small pointer file names the latest batches, so that work on those never lists the folders of all the earlier
 ones. It is written before the batch that it adds, whose marker still decides. Without it, the folders are listed.
+
+A batch's label may state the stretch of time that it covers. A search by time then opens only the batches that
+overlap it, and lists none unless it reaches back beyond the pointer.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Sequence
 from contextlib import suppress
 from itertools import pairwise
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +36,41 @@ BATCH = "batch_no"
 DELETED = "is_deleted"
 DEFAULT_BATCHES = 3
 
+_FOREVER = 1 << 62
+_SPAN_LABEL = re.compile(r"from(-?\d+)to(-?\d+)reach(-?\d+)")
+
+
+class _Span(NamedTuple):
+    """A stretch of time in microseconds. For a batch, ``reach`` is the latest time in it or in any before it."""
+
+    first: int = -_FOREVER
+    last: int = _FOREVER
+    reach: int = _FOREVER
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, time: str, margin_seconds: int = 0) -> _Span:
+        first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        margin = margin_seconds * MICROS_PER_SECOND
+        return cls(_FOREVER, -_FOREVER) if first is None else cls(first - margin, last + margin)
+
+    @classmethod
+    def of_label(cls, label: str) -> _Span:
+        """A batch that does not state its times may hold any."""
+        stated = _SPAN_LABEL.fullmatch(label)
+        return cls(*map(int, stated.groups())) if stated else cls()
+
+    @property
+    def label(self) -> str:
+        return f"from{self.first}to{self.last}reach{self.reach}"
+
+    def overlaps(self, other: _Span) -> bool:
+        return max(self.first, other.first) <= min(self.last, other.last)
+
+    def holds(self, time: str) -> Column:
+        if self.first > self.last:
+            return F.lit(False)
+        return F.col(time).between(F.timestamp_micros(F.lit(self.first)), F.timestamp_micros(F.lit(self.last)))
+
 
 class BatchLog:
     """An append-only table. Each row carries the number of its batch in ``batch_no``."""
@@ -66,9 +106,12 @@ class BatchLog:
 
     def read(self, since: int = 0) -> DataFrame:
         """The rows of the finished batches from number ``since`` on."""
-        folders = [self.folder(number, label) for number, label in self.batches(since).items()]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        return self._rows(self.batches(since))
+
+    def read_around(self, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
+        """The stored rows in the stretch of ``time`` that ``rows`` cover, widened by a margin at both ends."""
+        span = _Span.of_rows(rows, time, margin_seconds)
+        return self._rows(self._overlapping(span)).where(span.holds(time))
 
     def append(self, rows: DataFrame, batch: int, label: str = "") -> None:
         """Write a batch unless it is finished. What a stopped attempt left behind is replaced."""
@@ -89,20 +132,39 @@ class BatchLog:
         span is therefore searched, and a copy is still recognized however late it comes. Usually that
         stretch is empty, and then the rows need not go through a join.
         """
-        if not self.recent():
-            return rows
-        seen = self.read().where(time_span(rows, time)).select(*keys)
-        return rows if seen.isEmpty() else join_lookup(rows, seen.distinct(), keys, "left_anti")
+        return self._unseen(rows, keys, time, _Span.of_rows(rows, time)) if self.recent() else rows
 
     def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str], time: str) -> DataFrame:
-        """Append the ``unseen`` rows, each once, and return them. A repeat of the batch returns the same."""
-        self.append(self.unseen(rows, keys, time).distinct(), batch)
+        """Append the ``unseen`` rows, each once, and return them. A repeat of the batch returns the same.
+
+        The batch is labelled with its stretch of ``time``, which has to be the same column in all searches of a log.
+        """
+        span = _Span.of_rows(rows, time)
+        reach = max([span.last, *(_Span.of_label(label).reach for label in self.recent().values())])
+        self.append(self._unseen(rows, keys, time, span).distinct(), batch, span._replace(reach=reach).label)
         return self.read(since=batch)
 
     def folder(self, batch: int, label: str = "") -> str:
         """Where a batch is stored."""
         return f"{self.path}/batch-{batch:08d}" + (f"-{label}" if label else "")
 
+    def _rows(self, batches: dict[int, str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*(self.folder(*batch) for batch in batches.items()))
+        return rows if batches else rows.limit(0)
+
+    def _overlapping(self, span: _Span) -> dict[int, str]:
+        """The finished batches that may hold a time within ``span``."""
+        known = self.recent()
+        if len(known) >= self.RECENT and _Span.of_label(known[min(known)]).reach >= span.first:
+            known = self._listed()
+        return {number: label for number, label in known.items() if _Span.of_label(label).overlaps(span)}
+
+    def _unseen(self, rows: DataFrame, keys: Sequence[str], time: str, span: _Span) -> DataFrame:
+        if not (batches := self._overlapping(span)):
+            return rows
+        seen = self._rows(batches).where(span.holds(time)).select(*keys)
+        return rows if seen.isEmpty() else join_lookup(rows, seen.distinct(), keys, "left_anti")
+
     def _listed(self) -> dict[int, str]:
         marks = matching_paths(self.spark, f"{self.path}/batch-*/{FINISHED_MARK}")
         names = [mark.split("/")[-2].removeprefix("batch-").partition("-") for mark in marks]
@@ -183,15 +245,6 @@ class KeyedTable:
         return latest_per(changes, self.keys, [BATCH], values).where(~F.col(DELETED))
 
 
-def time_span(rows: DataFrame, time: str, margin_seconds: int = 0) -> Column:
-    """A filter for the stretch of ``time`` that ``rows`` cover. Its constant bounds reach the Parquet scan."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return F.lit(False)
-    margin = margin_seconds * MICROS_PER_SECOND
-    return F.col(time).between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin)))
-
-
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Cut a table into ``count`` batches that cover equally long stretches of ``time``, oldest first."""
     if count < 1:

@@ -18,7 +18,7 @@ from lotline.functions.times import SECONDS_PER_HOUR, period_number, plus_second
 from lotline.operators.sightings import sightings, with_listing_id
 from lotline.operators.skew import HotKeys, join_salted
 from lotline.schemas import CARD_ORDER, PROBE_ORDER
-from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable, time_span
+from lotline.sources.batch_tables import BATCH, DELETED, BatchLog, KeyedTable
 from lotline.streaming.base import StreamJob, batch_sink, complete_cards_with
 
 SESSION_GAP_SECONDS = 120
@@ -114,7 +114,7 @@ class ProbeMatches(StreamJob):
         """A pair is written by the batch that brings the later of its two sides."""
         hour = period_number(F.col("moment"), MATCH_SECONDS)
         fresh = self.seen.append_unseen(events, batch, ["is_card", "id"], "moment").withColumn("hour", hour)
-        near = self.seen.read().where(time_span(fresh, "moment", MATCH_SECONDS)).withColumn("hour", hour)
+        near = self.seen.read_around(fresh, "moment", MATCH_SECONDS).withColumn("hour", hour)
         hot = HotKeys.find(near.where("is_card"), ["listing_id", "hour"])
         pairs = _pairs(fresh, near, hot).unionByName(_pairs(near.where(F.col(BATCH) < batch), fresh, hot))
         self.matches.append(pairs, batch)

@@ -10,7 +10,7 @@ from lotline.operators.crawls import crawled_pages
 from lotline.operators.listings import pages_to_listings
 from lotline.operators.skew import join_large, top_per
 from lotline.plans.dashboard import scrape_crawls
-from lotline.sources.batch_tables import BatchLog, time_span
+from lotline.sources.batch_tables import BatchLog
 from lotline.sources.csv_exports import split_exports
 from lotline.sources.tables import read_cards, read_table
 
@@ -89,6 +89,6 @@ def test_large_tables_are_not_broadcast_however_small_they_look(spark, plan_of):
 def test_a_stretch_of_time_reaches_the_scan_of_a_log(spark, sample_dir, tmp_path, plan_of):
     cards, log = read_cards(spark, sample_dir), BatchLog(spark, str(tmp_path), "received_at timestamp")
     log.append(cards, 0)
-    assert "GreaterThanOrEqual(received_at" in plan_of(log.read().where(time_span(cards, "received_at")))
+    assert "GreaterThanOrEqual(received_at" in plan_of(log.read_around(cards, "received_at"))
     column = pq.read_metadata(next(tmp_path.glob("*/*.parquet"))).row_group(0).column(0)
     assert column.physical_type == "INT64" and column.statistics.has_min_max
