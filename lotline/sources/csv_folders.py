@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotline.schemas import LISTING_COLUMNS, LISTING_SCHEMA
 from lotline.sources.csv_exports import conform_legacy
 from lotline.sources.csv_records import read_csv_files
-from lotline.sources.folders import publish
+from lotline.sources.folders import publish, published_path
 
 # RFC 4180. Spark's defaults would escape with a backslash and trim every value.
 _DIALECT = {
@@ -46,7 +46,8 @@ def read_saved_listings(spark: SparkSession, path: str, more_columns: Sequence[s
     ``more_columns`` declares columns after the eleven or in subfolder names, such as ``"search_id bigint"``.
     """
     reader = spark.read.schema(", ".join([LISTING_SCHEMA, *more_columns]))
-    return reader.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False).csv(path)
+    reader = reader.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False)
+    return reader.csv(published_path(spark, path))
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:

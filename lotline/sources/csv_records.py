@@ -26,7 +26,7 @@ from lotline.schemas import LISTING_COLUMNS
 from lotline.session import materialize_as_table
 from lotline.sources import quote_scan
 from lotline.sources.csv_exports import column_places, listing_columns, split_fields, unquote
-from lotline.sources.folders import RefusedInput
+from lotline.sources.folders import RefusedInput, published_path
 from lotline.sources.small_files import read_text_files
 
 # The helper travels with each task, so executors need no copy of this package.
@@ -147,7 +147,7 @@ def read_csv_files(
     The lines are stored once in the shared folder, so the later steps neither read the files again nor depend on
     their being split alike a second time.
     """
-    lines = materialize_as_table(_lines(spark, path))
+    lines = materialize_as_table(_lines(spark, published_path(spark, path)))
     splits = materialize_as_table(_splits(lines))
     _refuse_runaway_quotes(splits, max_record_bytes)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 from datetime import UTC, datetime
@@ -12,6 +13,9 @@ FINISHED_MARK = "_SUCCESS"
 # Beside an output, the folder that keeps what reruns have replaced. Spark's readers pass over such names.
 REPLACED_FOLDER = "_replaced"
 _UNFINISHED_MARK = "_temporary"
+_DRAFT = "_draft-"
+# Matches the time and the random letters after the name of a draft.
+_ANY_STAMP = "????????T??????-????????"
 
 
 class RefusedInput(ValueError):
@@ -100,29 +104,56 @@ def check_replaceable(spark: SparkSession, path: str, marked_in: str = ".") -> N
         raise FileExistsError(f"{path} holds files that Spark did not write. Name another output folder.")
 
 
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    file_system, location = _located(spark, path)
+    parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
+    return parent, name
+
+
+def _open_swaps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each finished draft that has not taken the place of ``path``, with the output that was set aside for it."""
+    parent, name = _parent_and_name(spark, path)
+    start = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{parent}/{_DRAFT}{name}")
+    stamped = (draft.rpartition(f"/{_DRAFT}")[2] for draft in matching_paths(spark, f"{start}-{_ANY_STAMP}"))
+    swaps = {f"{parent}/{_DRAFT}{each}": f"{parent}/{REPLACED_FOLDER}/{each}" for each in stamped}
+    return {draft: replaced for draft, replaced in swaps.items() if exists(spark, replaced)}
+
+
+def published_path(spark: SparkSession, path: str) -> str:
+    """Where to read the output ``path``: there, unless a rerun has set it aside and put nothing in its place.
+
+    That is so between the two renames of ``publish``, and stays so if the rerun is killed at that moment.
+    """
+    return path if exists(spark, path) else max(_open_swaps(spark, path).values(), default=path)
+
+
 def publish(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
     """Make ``rows`` the output at ``path``, in place of earlier output but of nothing else.
 
     A rerun writes beside the earlier output, which stays readable meanwhile and may even be the source of ``rows``.
     Only a finished write takes its place, by two renames, and the earlier output is kept in ``REPLACED_FOLDER``.
+    After a kill between the two, ``published_path`` finds it there until the next rerun has finished.
     """
     spark = rows.sparkSession
     writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    if not has_content(spark, path):
+    interrupted = {} if exists(spark, path) else _open_swaps(spark, path)
+    if not interrupted and not has_content(spark, path):
         writer.save(path, file_format, **options)
         return
 
     check_replaceable(spark, path)
-    file_system, location = _located(spark, path)
-    parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
+    parent, name = _parent_and_name(spark, path)
     stamped = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft, replaced = f"{parent}/_draft-{stamped}", f"{parent}/{REPLACED_FOLDER}/{stamped}"
+    draft, replaced = f"{parent}/{_DRAFT}{stamped}", f"{parent}/{REPLACED_FOLDER}/{stamped}"
     try:
         writer.save(draft, file_format, **options)
+        if interrupted:
+            # The killed run's swap is completed first, so its output is kept like any other.
+            move(spark, max(interrupted), path)
         move(spark, path, replaced)
         move(spark, draft, path)
     except BaseException:
-        if not exists(spark, path):
+        if not exists(spark, path) and exists(spark, replaced):
             move(spark, replaced, path)
         remove_own(spark, draft)
         raise

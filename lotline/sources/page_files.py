@@ -4,10 +4,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotline.schemas import HEADERS, TABLE_SCHEMAS
 from lotline.sources import page_encodings
-from lotline.sources.folders import RefusedInput
+from lotline.sources.folders import RefusedInput, published_path
 from lotline.sources.small_files import read_binary_files
 
 # The helper travels with each task, so executors need no copy of this package.
@@ -58,7 +59,8 @@ def read_html_folder(spark: SparkSession, path: str, base_url: str, encoding: st
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet", base_url: str | None = None) -> DataFrame:
     """Result pages from ``parquet`` files, or from ``html`` files whose links start at ``base_url``."""
     if file_format == "parquet":
-        return spark.read.schema(TABLE_SCHEMAS["result_pages"]).parquet(path)
+        schema = StructType.fromDDL(TABLE_SCHEMAS["result_pages"])
+        return spark.read.schema(schema).parquet(published_path(spark, path)).select(schema.names)
     if file_format != "html":
         raise ValueError(f"Pages are stored as 'parquet' or 'html', not as {file_format!r}.")
     if base_url is None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lotline.schemas import TABLE_SCHEMAS
-from lotline.sources.folders import publish
+from lotline.sources.folders import publish, published_path
 from lotline.sources.small_files import folder_number
 
 # The columns that a table's files may leave to the names of their folders, as in ``crawl_id=7/``.
@@ -21,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A crawl table under its declared schema, whatever else the names of its folders say."""
     schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
+    return spark.read.schema(schema).parquet(published_path(spark, table_path(data_dir, name))).select(schema.names)
 
 
 def read_nested(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:

@@ -4,13 +4,14 @@ from collections import Counter
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from lotline.sources import batch_tables, folders
 from lotline.sources.batch_tables import BatchLog, Editions
-from lotline.sources.csv_folders import write_csv
-from lotline.sources.tables import save_table
+from lotline.sources.csv_folders import read_listings_csv, write_csv
+from lotline.sources.tables import read_cards, save_table
+from tests.support import card, frame
 
 
 def ids_in(spark, path) -> list[int]:
@@ -39,6 +40,42 @@ def test_the_earlier_output_comes_back_if_the_new_one_cannot_take_its_place(spar
     assert ids_in(spark, tmp_path / "out") == [0, 1] and not list(tmp_path.glob("_draft*"))
 
 
+def kill_between_renames(monkeypatch, rerun) -> None:
+    """Let a rerun get as far as its first rename. It can clean up nothing, as if its process had been killed."""
+
+    def only_set_aside(spark, path, new_path, move=folders.move):
+        if f"/{folders.REPLACED_FOLDER}/" not in new_path:
+            raise InterruptedError
+        move(spark, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "move", only_set_aside)
+        rerun()
+
+
+def test_listings_stay_readable_after_a_kill_between_the_renames(spark, tmp_path, monkeypatch):
+    path, listings = f"{tmp_path}/my listings", spark.range(3).select(F.col("id").cast("string").alias("City"))
+    write_csv(listings.where("City = '0'"), path)
+    kill_between_renames(monkeypatch, lambda: write_csv(listings, path))
+    assert not folders.exists(spark, path) and [row.City for row in read_listings_csv(spark, path).collect()] == ["0"]
+    assert folders.published_path(spark, f"{tmp_path}/my") == f"{tmp_path}/my"
+
+
+def test_reruns_after_such_a_kill_may_fail_or_read_the_earlier_output(spark, tmp_path, monkeypatch):
+    path, cards = f"{tmp_path}/listing_cards.parquet", frame(spark, "listing_cards", [card(1), card(2), card(3)])
+    save_table(cards, path)
+    kill_between_renames(monkeypatch, lambda: save_table(cards.where("card_id = 1"), path))
+    with pytest.raises(PySparkException, match="disk on fire"):
+        save_table(read_cards(spark, str(tmp_path)).where(F.raise_error("disk on fire").isNull()), path)
+    save_table(read_cards(spark, str(tmp_path)).where("card_id > 1"), path)
+    assert read_cards(spark, str(tmp_path)).count() == 2 and not list(tmp_path.glob("_draft*"))
+    assert sorted(spark.read.parquet(str(kept)).count() for kept in tmp_path.glob("_replaced/*")) == [1, 3]
+
+    folders.move(spark, path, f"{tmp_path}/elsewhere")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_cards(spark, str(tmp_path))
+
+
 def test_a_table_can_be_made_from_itself_and_what_it_replaces_is_kept(spark, tmp_path):
     table = save_table(spark.range(3), f"{tmp_path}/table")
     assert save_table(table.where("id > 1"), f"{tmp_path}/table/").collect() == [(2,)]
