@@ -22,12 +22,12 @@ from lotline.sources.csv_exports import (
 )
 from lotline.sources.csv_folders import write_listings_csv
 from lotline.sources.csv_records import read_csv_files
-from lotline.sources.folders import RefusedInput, stored_bytes
+from lotline.sources.folders import RefusedInput, published_path, stored_bytes
 from lotline.sources.json_records import parse_records, read_record_lines
-from lotline.sources.page_archive import FILE_BYTES, file_number, write_page_archive
+from lotline.sources.page_archive import FILE_BYTES, archive_saved_pages, file_number, write_page_archive
 from lotline.sources.page_files import read_html_folder
 from lotline.sources.small_files import pack_into_table
-from lotline.sources.tables import read_exports, read_table, save_table, table_path
+from lotline.sources.tables import read_captures, read_exports, read_table, save_table, table_path
 
 
 def clean_records_to_csv(
@@ -74,17 +74,25 @@ def _usable_records(exports: DataFrame, folder: str, *layouts: str) -> DataFrame
 
 
 def html_folder_ingest(
-    spark: SparkSession, data_dir: str, base_url: str, output_dir: str | None = None, encoding: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str,
+    output_dir: str | None = None,
+    encoding: str | None = None,
+    max_pages: int = DEFAULT_PAGE_LIMIT,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Load a folder of bare HTML files, laid out as ``crawl_id=<id>/page_no=<n>/``, as result pages.
 
     ``output_dir`` receives a new ``result_pages.parquet`` and can then be the data folder of any page job.
+    It is laid out as by ``compact_page_archive``, so a scrape of some crawls or of the first pages skips the rest.
     Returns a receipt per file: its length, its checksum and its next link. Each file is decoded as a browser would
     decode it, unless an ``encoding`` is named for all.
     """
     folder = output_folder(spark, output_dir, "html")
-    pages = pack_into_table(read_html_folder(spark, data_dir, base_url, encoding), table_path(folder, "result_pages"))
-    receipts = pages.select(
+    pages = read_html_folder(spark, data_dir, base_url, encoding)
+    archive_saved_pages(pages, table_path(folder, "result_pages"), max_pages, file_bytes)
+    receipts = read_captures(spark, folder).select(
         "crawl_id",
         "page_no",
         "url",
@@ -156,7 +164,7 @@ def compact_page_archive(
     """
     captures = read_table(spark, data_dir, "result_pages")
     rows, distinct = captures.agg(F.count("*"), F.count_distinct("capture_id")).first()
-    size = stored_bytes(spark, table_path(data_dir, "result_pages")) * distinct / max(rows, 1)
+    size = stored_bytes(spark, published_path(spark, table_path(data_dir, "result_pages"))) * distinct / max(rows, 1)
     path = table_path(output_folder(spark, output_dir, "archive"), "result_pages")
     write_page_archive(captures, path, max_pages, max(1, round(size / file_bytes)))
     archive = spark.read.schema(f"{TABLE_SCHEMAS['result_pages']}, within_limit boolean").parquet(path)

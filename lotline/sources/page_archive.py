@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.skew import HotKeys
-from lotline.sources.folders import publish
+from lotline.session import output_folder
+from lotline.sources.folders import has_content, publish, published_path, remove_own, stored_bytes
+from lotline.sources.small_files import pack_into_table
 
 FILE_BYTES = 256 << 20
 ARCHIVE_ORDER = ("within_limit", "crawl_id", "page_no", "capture_id")
@@ -28,6 +30,27 @@ def write_page_archive(captures: DataFrame, path: str, max_pages: int, files: in
     """
     ordinary, hot = HotKeys.find(captures, ["capture_id"], row_cost=_PAGE_COST).split(captures)
     pages = ordinary if hot is None else ordinary.unionByName(hot.dropDuplicates(["capture_id"]))
+    _write_in_order(pages, path, max_pages, files)
+
+
+def archive_saved_pages(pages: DataFrame, path: str, max_pages: int, file_bytes: int = FILE_BYTES) -> None:
+    """Store pages that are read from one small file each as a new archive. An existing one is never replaced.
+
+    Sorting reads its input twice, and opening small files is the costly part. So they are first packed as they come
+    into a table in the shared folder, whose size also tells how many files of ``file_bytes`` the archive needs.
+    """
+    spark = pages.sparkSession
+    if has_content(spark, published_path(spark, path)):
+        raise FileExistsError(f"{path} holds captured pages already. Name another output folder.")
+    packed_path = output_folder(spark, None, "packed-pages")
+    try:
+        packed = pack_into_table(pages, packed_path)
+        _write_in_order(packed, path, max_pages, max(1, round(stored_bytes(spark, packed_path) / file_bytes)))
+    finally:
+        remove_own(spark, packed_path)
+
+
+def _write_in_order(pages: DataFrame, path: str, max_pages: int, files: int) -> None:
     pages = pages.withColumn("within_limit", F.col("page_no").between(1, max_pages))
     ranges = pages.repartitionByRange(files, *ARCHIVE_ORDER).dropDuplicates(ARCHIVE_ORDER)
     in_order = ranges.sortWithinPartitions(*ARCHIVE_ORDER)

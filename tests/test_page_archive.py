@@ -8,7 +8,7 @@ import pytest
 
 from lotline.operators.ranges import in_ranges, may_be_within, parse_ranges
 from lotline.plans.dashboard import pages_to_city_dashboard
-from lotline.plans.loads import compact_page_archive
+from lotline.plans.loads import compact_page_archive, html_folder_ingest
 from lotline.plans.scrape import scrape_to_clean_csv
 from lotline.sources.tables import read_table
 from tests.site_pages import capture
@@ -59,6 +59,20 @@ def test_jobs_read_only_the_files_in_their_range_and_give_the_same_rows(spark, f
     assert after.bytes_read < 1.01 * sum(in_range.values()) + 100_000 * len(stored)
 
 
+def test_ingested_html_files_can_be_skipped_without_compacting_them(spark, folder, tmp_path):
+    for page in stored_rows(f"{folder}/raw", "result_pages")[:120]:
+        (saved := tmp_path / f"saved/crawl_id={page['crawl_id']}/page_no={page['page_no']}").mkdir(parents=True)
+        (saved / "page.html").write_text(page["html"])
+    arguments = (spark, f"{tmp_path}/saved", "https://mirror.example.org/", f"{tmp_path}/archive", "utf-8")
+    assert html_folder_ingest(*arguments, file_bytes=FILE_BYTES).count() == 120
+    with measured(spark) as work:
+        assert rows_of(scrape_to_clean_csv(spark, f"{tmp_path}/archive"))
+    stored = file_sizes(tmp_path)
+    assert work.bytes_read < 0.4 * sum(stored) and max(stored) < 1.5 * FILE_BYTES
+    with pytest.raises(FileExistsError):
+        html_folder_ingest(*arguments)
+
+
 def test_every_capture_is_stored_once_in_unbroken_runs_also_when_compacted_again(strained_spark, sample_dir, tmp_path):
     rows = stored_rows(sample_dir, "result_pages")
     rows += [rows[0] | {"capture_id": -1, "page_no": 0, "html": None, "headers": None}, *rows[:1] * 80]
