@@ -14,12 +14,12 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.heavy_hitters import COUNTERS, heavy_groups, with_group_totals
 from lotline.llm.texts import from_text
-from lotline.operators.skew import top_per
+from lotline.operators.skew import may_be_among, top_per
 from lotline.session import materialize_as_table
 
 
@@ -47,13 +47,25 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", kept, F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def _ids_with_copies(digests: DataFrame, heavy: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each row whose digest occurs again. Rows of ``heavy`` digests are not shuffled to learn it."""
+    others = digests.join(heavy, "digest", "left_anti").withColumn("n", F.count("*").over(Window.partitionBy("digest")))
+    return others.where("n > 1").select("doc_id").union(digests.join(heavy, "digest", "left_semi").select("doc_id"))
+
+
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Exactly one row of ``docs`` per distinct text, unchanged and with all its columns, whatever their names.
 
     Of rows that are equal in id as well, the one with the least hash of all its columns stays.
+
+    The digests tell which ids have copies. Rows that a bitmap of those ids rules out are neither hashed again nor
+    shuffled. Its size is bounded, so beyond some millions of copies it rules out fewer, with the same result.
     """
-    winners = heavy_groups(_stored_digests(docs), "digest", counters, keep_id=F.max("doc_id"))
-    rows = docs.select(F.struct("*").alias("row"), _digest()).join(F.broadcast(winners), "digest", "left")
+    digests = _stored_digests(docs)
+    winners = F.broadcast(heavy_groups(digests, "digest", counters, keep_id=F.max("doc_id")))
+    may_have_copies = may_be_among(_ids_with_copies(digests, winners))
+    rows = docs.where(may_have_copies).select(F.struct("*").alias("row"), _digest()).join(winners, "digest", "left")
     contenders = rows.where(F.col("group_size").isNull() | F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
     order = [F.desc_nulls_last("row.doc_id"), F.xxhash64(F.col("row").cast("string"))]
-    return top_per(contenders.select("digest", "row"), ["digest"], order, 1).select("row.*")
+    survivors = top_per(contenders.select("digest", "row"), ["digest"], order, 1).select("row.*")
+    return docs.where(~may_have_copies).union(survivors)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from hashlib import sha256
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,9 @@ from lotline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from lotline.llm.heavy_hitters import heavy_groups, misra_gries
 from lotline.llm.queries import exact_duplicate_groups
 from lotline.llm.statements import EXACT_DUPLICATE_GROUPS
+from lotline.operators import skew
 from tests.llm.corpora import ODD_TEXTS, assert_matches_statement, documents, with_clashing_columns
+from tests.support import measured
 
 AWKWARD = [(1, "Same"), (2, "sAME"), (2, "sAME"), (None, "same"), (None, "alone")]
 AWKWARD += [(3, None), (4, ""), (5, "É"), (6, "é")]
@@ -66,3 +69,12 @@ def test_dropping_leaves_one_whole_row_per_text(spark, counters):
     assert Counter((row.doc_id, row.text, row.digest) for row in kept.collect()) == Counter(
         (doc_id, text, "extra") for doc_id, text in [(2, "sAME"), (None, "alone"), (4, ""), (5, "É"), (6, "é")]
     )
+
+
+@pytest.mark.parametrize(("filter_bytes", "share_moved"), [(skew.MAX_FILTER_BYTES, 0.2), (1, 1.2)])
+def test_only_rows_with_copies_move_and_a_full_bitmap_changes_nothing(spark, monkeypatch, filter_bytes, share_moved):
+    monkeypatch.setattr(skew, "MAX_FILTER_BYTES", filter_bytes)
+    rows = [(doc_id, Random(doc_id % 380).randbytes(5_000).hex()) for doc_id in range(400)]
+    with measured(spark) as work:
+        kept = drop_exact_duplicates(documents(spark, rows), counters=3).select("doc_id", "text").collect()
+    assert sorted(kept) == rows[20:] and work.bytes_shuffled < share_moved * sum(len(text) for _, text in rows)
