@@ -16,6 +16,7 @@ from lotline.session import is_local, session_setting
 from lotline.sources.batch_tables import DEFAULT_BATCHES
 from lotline.sources.folders import exists
 from lotline.sources.tables import read_nested, table_path
+from lotline.streaming.in_place import InPlaceFeed
 from lotline.streaming.landing import Landing
 
 # A backlog is worked off in micro-batches of about this size, each of which saves its progress.
@@ -43,6 +44,8 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...] = ("listing_cards",)
     needs_arrival_order = False
+    # Whether a backfill of the job's one input may do without a copy.
+    reads_in_place = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -63,13 +66,13 @@ class StreamJob(ABC):
     def note_progress(self, query: StreamingQuery) -> None:
         """Save what a query has observed in its recent batches, if the job observes anything."""
 
-    def start(self, data_dir: str, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, data_dir: str, batch_bytes: int = BYTES_PER_BATCH, **trigger: str | bool) -> list[StreamingQuery]:
         """Go on from the saved progress, under a trigger such as ``processingTime="1 minute"``."""
         is_backfill = data_dir == self._landing
         if not is_backfill and exists(self.spark, self._landing):
             raise FileExistsError(f"{self.folder} belongs to a backfill. Run that again to add the new files.")
         # A limit cuts batches between files, which would tear apart a stretch of arrival time.
-        max_bytes = None if is_backfill or self.needs_arrival_order else BYTES_PER_BATCH
+        max_bytes = None if is_backfill or self.needs_arrival_order else batch_bytes
         streams = [read_arrivals(self.spark, table_path(data_dir, name), name, max_bytes) for name in self.inputs]
         with session_setting(self.spark, _PARTITIONS, _state_partitions(self.spark)):
             return [
@@ -77,9 +80,9 @@ class StreamJob(ABC):
                 for name, writer in self.sinks(*streams).items()
             ]
 
-    def run(self, data_dir: str, **trigger: str | bool) -> None:
+    def run(self, data_dir: str, batch_bytes: int = BYTES_PER_BATCH, **trigger: str | bool) -> None:
         """``start``, and wait until all queries have ended or one has failed."""
-        queries = running = self.start(data_dir, **trigger)
+        queries = running = self.start(data_dir, batch_bytes, **trigger)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(_NOTE_EVERY_SECONDS)]
@@ -100,8 +103,19 @@ class StreamJob(ABC):
 
         Each micro-batch is a whole stretch of arrival time. There are at least ``batches``, and more if that keeps
         them near ``batch_bytes``; neither changes the result. A stopped backfill resumes when it is run again.
+
+        A job that ``reads_in_place`` cuts between the table's own files instead, if its first run finds them small
+        enough for that. Its folder can then be handed on to a live stream of the same table.
         """
-        if exists(self.spark, f"{self.folder}/progress") and not exists(self.spark, self._landing):
+        feed = InPlaceFeed(self.spark, self.folder, data_dir, self.inputs[0])
+        has_progress, has_landing = (exists(self.spark, path) for path in (f"{self.folder}/progress", self._landing))
+        may_begin = self.reads_in_place and not has_progress and not has_landing
+        if feed.has_begun() or (may_begin and feed.can_be_cut(batches, batch_bytes)):
+            self.run(data_dir, min(feed.admit() // batches or batch_bytes, batch_bytes), availableNow=True)
+            # The stream has also taken the files that came just before it started.
+            feed.admit()
+            return self.result()
+        if has_progress and not has_landing:
             raise FileExistsError(f"{self.folder} belongs to a live stream. Follow its input to add the new files.")
         landings = [Landing(self.spark, self._landing, name, self.needed) for name in self.inputs]
         is_current = False

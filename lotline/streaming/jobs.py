@@ -25,10 +25,10 @@ STREAMS = {
 
 
 def stream_pages_to_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, site_name: str = SITE_NAME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site_name: str = SITE_NAME, copy: bool = False
 ) -> DataFrame:
     """Extract and clean result pages as they arrive, and append the listings to a table."""
-    return PagesToListings(spark, output_folder(spark, output_dir, "stream"), site_name).backfill(data_dir)
+    return PagesToListings(spark, output_folder(spark, output_dir, "stream"), site_name, copy).backfill(data_dir)
 
 
 def stream_city_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

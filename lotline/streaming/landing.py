@@ -29,10 +29,28 @@ from lotline.sources.tables import FOLDER_COLUMNS, read_nested, save_table, tabl
 # The time by which the rows of each table arrive.
 ARRIVAL_TIME = {"listing_cards": "received_at", "result_pages": "captured_at", "detail_probes": "requested_at"}
 
-_MANIFEST = "file string, bytes bigint, modified_at timestamp, file_key bigint"
+MANIFEST = "file string, bytes bigint, modified_at timestamp, file_key bigint"
 _STAMP = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
+def source_files(spark: SparkSession, source: str) -> DataFrame:
+    """The manifest of a table as it is now. No file is opened, and a rewritten one has a new ``file_key``."""
+    files = read_binary_files(spark, source).select(*_STAMP, F.xxhash64(*_STAMP))
+    return files.toDF(*StructType.fromDDL(MANIFEST).names)
+
+
+def first_misplaced(table: str) -> Column:
+    """Of a manifest, the first file that lies under ``<column>=<value>/`` for a column whose value would be lost."""
+    names = [name for name in StructType.fromDDL(TABLE_SCHEMAS[table]).names if name not in FOLDER_COLUMNS]
+    return F.min(F.when(F.col("file").rlike(rf"/{table}\.parquet/(.*/)?({'|'.join(names)})=[^/]*/"), F.col("file")))
+
+
+def refuse_misplaced(file: str | None) -> None:
+    """Fail if ``first_misplaced`` has found a file."""
+    if file:
+        raise RefusedInput(f"Only {' and '.join(FOLDER_COLUMNS)} can be read from folder names: {file}")
+
+
 class Landing:
     """The copy of one table in the data folder ``folder``. ``trim`` keeps the rows and values that the stream needs."""
 
@@ -54,7 +72,7 @@ class Landing:
     def manifest(self) -> DataFrame:
         """The source's files as the last run found them: ``file``, ``bytes``, ``modified_at`` and a ``file_key``."""
         folders = [f"{self.runs}/{run}/manifest" for run in self._last_run()]
-        files = self.spark.read.schema(_MANIFEST).parquet(*folders)
+        files = self.spark.read.schema(MANIFEST).parquet(*folders)
         return files if folders else files.limit(0)
 
     def _notes(self) -> list[str]:
@@ -73,18 +91,16 @@ class Landing:
 
     def _prepare(self, source: str, fewest: int, slice_bytes: int) -> bool:
         """Write the manifest and the slices of a new run, unless no file is new."""
-        files = read_binary_files(self.spark, source).select(*_STAMP, F.xxhash64(*_STAMP))
-        files = files.toDF(*StructType.fromDDL(_MANIFEST).names)
+        files = source_files(self.spark, source)
         known = self.manifest().select("file_key", F.lit(True).alias("is_known"))
         compared, is_new = files.join(known, "file_key", "full"), F.col("is_known").isNull()
         new_bytes, known_files, missing_files, misplaced = compared.agg(
             F.sum(F.when(is_new, F.col("bytes"))),
             F.count("is_known"),
             F.count_if(F.col("file").isNull()),
-            F.min(F.when(self._hides_a_column(), F.col("file"))),
+            first_misplaced(self.table),
         ).first()
-        if misplaced:
-            raise RefusedInput(f"Only {' and '.join(FOLDER_COLUMNS)} can be read from folder names: {misplaced}")
+        refuse_misplaced(misplaced)
         if not new_bytes:
             return False
 
@@ -102,11 +118,6 @@ class Landing:
         write_note(self.spark, f"{self.runs}/{number:08d}.txt", run)
         return True
 
-    def _hides_a_column(self) -> Column:
-        """Whether a file lies under ``<column>=<value>/`` for a column whose value would then be lost."""
-        names = [name for name in StructType.fromDDL(TABLE_SCHEMAS[self.table]).names if name not in FOLDER_COLUMNS]
-        return F.col("file").rlike(rf"/{self.table}\.parquet/(.*/)?({'|'.join(names)})=[^/]*/")
-
     def _rows_of(self, source: str, files: DataFrame, skip_others: bool = False) -> DataFrame:
         """The rows of some listed files. A file that has come or changed since is left to the next run."""
         rows = read_nested(self.spark.read, source, self.table).withColumn("file_key", F.xxhash64(*_STAMP))

@@ -36,13 +36,16 @@ class PagesToListings(StreamJob):
     """Extracts and cleans each page as it arrives and appends its listings. Keeps no state and never shuffles.
 
     ``card_counts`` gets a row per batch from the stream's progress, within seconds; a kill in between loses it.
+
+    A backfill reads the pages where they lie. With ``copy`` it works on a copy, and their files may then be rewritten.
     """
 
     inputs = ("result_pages",)
 
-    def __init__(self, spark: SparkSession, folder: str, site_name: str = SITE_NAME):
+    def __init__(self, spark: SparkSession, folder: str, site_name: str = SITE_NAME, copy: bool = False):
         super().__init__(spark, folder)
         self.site_name = site_name
+        self.reads_in_place = not copy
 
     @cached_property
     def card_counts(self) -> BatchLog:
