@@ -31,8 +31,8 @@ class PageListings:
         """Extract and store those of the captures that are not loaded yet."""
         fresh = self.log.unseen(captures, ["capture_id"], "captured_at")
         listings = pages_to_listings(fresh.select(*_CAPTURE, "url", "html"), site_name=self.site_name)
-        receipts = fresh.select(*_CAPTURE)
-        self.log.append(append_listings(listings.distinct(), receipts.distinct()), self.log.next_batch())
+        receipts, label = fresh.select(*_CAPTURE), self.log.time_label(captures, "captured_at")
+        self.log.append(append_listings(listings.distinct(), receipts.distinct()), self.log.next_batch(), label)
 
     def loaded_captures(self) -> DataFrame:
         """Every capture that has been loaded, superseded ones included."""

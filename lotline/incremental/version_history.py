@@ -71,16 +71,18 @@ class VersionHistory:
         arrived = sightings(cards, *CARD_ORDER, *TRACKED, "received_at")
         unseen = self.sightings.unseen(arrived, ["card_id"], "received_at")
         if not unseen.isEmpty():
-            self.sightings.append(unseen, self.sightings.next_batch())
+            label = self.sightings.time_label(cards, "captured_at", "received_at")
+            self.sightings.append(unseen, self.sightings.next_batch(), label)
         first_unmerged, last = self.versions.log.next_batch(), self.sightings.next_batch() - 1
         if first_unmerged <= last:
             self.versions.merge(self._changed_versions(first_unmerged), last)
 
     def _changed_versions(self, first_unmerged: int) -> DataFrame:
         fresh = self.sightings.read(since=first_unmerged)
-        start = F.timestamp_micros(F.lit(fresh.agg(F.unix_micros(F.min("captured_at"))).first()[0]))
+        earliest = fresh.agg(F.unix_micros(F.min("captured_at"))).first()[0]
+        start = F.timestamp_micros(F.lit(earliest))
         touched = fresh.select("listing_id").distinct()
-        replayed = self.sightings.read().where(F.col("captured_at") >= start)
+        replayed = self.sightings.read_from("captured_at", earliest)
         is_merged = (F.col(BATCH) < first_unmerged).alias("is_merged")
         replayed = replayed.select("listing_id", *CARD_ORDER, *TRACKED, is_merged)
 

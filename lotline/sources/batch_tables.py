@@ -8,7 +8,8 @@ A small pointer file names the latest batches, so that work on those never lists
 ones. It is written before the batch that it adds, whose marker still decides. Without it, the folders are listed.
 
 A batch's label may state the stretch of time that it covers. A search by time then opens only the batches that
-overlap it, and lists none unless it reaches back beyond the pointer.
+overlap it. Each batch keeps the pointer as it found it, so a search that reaches further back follows those copies,
+and its cost depends on how late its rows are and not on the age of the table.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ BATCH = "batch_no"
 DELETED = "is_deleted"
 DEFAULT_BATCHES = 3
 
+_EARLIER = "_earlier.json"
 _FOREVER = 1 << 62
 _SPAN_LABEL = re.compile(r"from(-?\d+)to(-?\d+)reach(-?\d+)")
 
@@ -48,8 +50,9 @@ class _Span(NamedTuple):
     reach: int = _FOREVER
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, time: str, margin_seconds: int = 0) -> _Span:
-        first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    def of_rows(cls, rows: DataFrame, *times: str, margin_seconds: int = 0) -> _Span:
+        ends = F.array_min(F.array(*map(F.min, times))), F.array_max(F.array(*map(F.max, times)))
+        first, last = rows.agg(*map(F.unix_micros, ends)).first()
         margin = margin_seconds * MICROS_PER_SECOND
         return cls(_FOREVER, -_FOREVER) if first is None else cls(first - margin, last + margin)
 
@@ -110,9 +113,17 @@ class BatchLog:
 
     def read_around(self, rows: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
         """The stored rows in the stretch of ``time`` that ``rows`` cover, widened by a margin at both ends."""
-        span = _Span.of_rows(rows, time, margin_seconds)
+        span = _Span.of_rows(rows, time, margin_seconds=margin_seconds)
         return self._rows(self._overlapping(span)).where(span.holds(time))
 
+    def read_from(self, time: str, micros: int) -> DataFrame:
+        """The stored rows whose ``time`` is at least so many microseconds after the epoch."""
+        return self._rows(self._overlapping(_Span(micros))).where(F.col(time) >= F.timestamp_micros(F.lit(micros)))
+
+    def time_label(self, rows: DataFrame, *times: str) -> str:
+        """The label for a next batch within the stretch of ``rows``. The log may be searched by any of ``times``."""
+        return self._label(_Span.of_rows(rows, *times))
+
     def append(self, rows: DataFrame, batch: int, label: str = "") -> None:
         """Write a batch unless it is finished. What a stopped attempt left behind is replaced."""
         if batch in self.batches(since=batch):
@@ -124,6 +135,7 @@ class BatchLog:
         # Spark's default timestamp encoding has no statistics, so time filters could not skip files.
         with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             writer.parquet(self.folder(batch, label))
+        overwrite_note(self.spark, f"{self.folder(batch, label)}/{_EARLIER}", json.dumps(latest))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
         """The rows whose keys are not in the log yet.
@@ -140,8 +152,7 @@ class BatchLog:
         The batch is labelled with its stretch of ``time``, which has to be the same column in all searches of a log.
         """
         span = _Span.of_rows(rows, time)
-        reach = max([span.last, *(_Span.of_label(label).reach for label in self.recent().values())])
-        self.append(self._unseen(rows, keys, time, span).distinct(), batch, span._replace(reach=reach).label)
+        self.append(self._unseen(rows, keys, time, span).distinct(), batch, self._label(span))
         return self.read(since=batch)
 
     def folder(self, batch: int, label: str = "") -> str:
@@ -154,11 +165,25 @@ class BatchLog:
 
     def _overlapping(self, span: _Span) -> dict[int, str]:
         """The finished batches that may hold a time within ``span``."""
-        known = self.recent()
-        if len(known) >= self.RECENT and _Span.of_label(known[min(known)]).reach >= span.first:
-            known = self._listed()
+        known = self._back_to(span.first)
         return {number: label for number, label in known.items() if _Span.of_label(label).overlaps(span)}
 
+    def _back_to(self, micros: int) -> dict[int, str]:
+        """The latest batches, so many that none before them holds this time or a later one."""
+        known = step = self.recent()
+        while len(step) >= self.RECENT and _Span.of_label(step[min(step)]).reach >= micros:
+            try:
+                step = dict(json.loads(read_note(self.spark, f"{self.folder(*min(step.items()))}/{_EARLIER}")))
+            except (ValueError, Py4JJavaError):
+                # The job was killed between finishing that batch and writing the copy.
+                return self._listed()
+            known = step | known
+        return known
+
+    def _label(self, span: _Span) -> str:
+        reach = max([span.last, *(_Span.of_label(label).reach for label in self.recent().values())])
+        return span._replace(reach=reach).label
+
     def _unseen(self, rows: DataFrame, keys: Sequence[str], time: str, span: _Span) -> DataFrame:
         if not (batches := self._overlapping(span)):
             return rows

@@ -4,9 +4,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from lotline.incremental.page_load import PageListings
+from lotline.incremental.version_history import VersionHistory
 from lotline.sources import batch_tables
-from lotline.sources.batch_tables import BatchLog
-from tests.support import at, frame
+from lotline.sources.batch_tables import BatchLog, KeyedTable
+from tests.site_pages import capture
+from tests.support import at, card, frame
 
 SCHEMA = "id bigint, time timestamp"
 
@@ -52,3 +55,55 @@ def test_a_batch_that_does_not_state_its_times_is_always_searched(log):
     for hour in (1, 2, 3, 4):
         deliver(log, hour)
     assert deliver(log, 500, 501) == [501]
+
+
+def watch(monkeypatch, name: str) -> Mock:
+    monkeypatch.setattr(batch_tables, name, watched := Mock(wraps=getattr(batch_tables, name)))
+    return watched
+
+
+def test_a_late_row_costs_by_its_lateness_and_not_by_the_age_of_the_log(log, monkeypatch):
+    notes_read = []
+    for last in (6, 12):
+        for hour in range(log.next_batch(), last + 1):
+            log.append(rows := events(log, hour), hour, log.time_label(rows, "time"))
+        with monkeypatch.context() as patch:
+            listing, reading = watch(patch, "matching_paths"), watch(patch, "read_note")
+            assert opened(log.read_around(events(log, last - 5), "time")) == {last - 5} and not listing.called
+        notes_read.append(reading.call_count)
+    assert notes_read[0] == notes_read[1]
+    assert opened(log.read_from("time", 0)) == set(range(13))
+
+
+@pytest.mark.parametrize("damage", [lambda note: note.unlink(), lambda note: note.write_text("[[0, ")])
+def test_a_batch_without_its_copy_of_the_pointer_hides_no_earlier_one(log, tmp_path, damage):
+    for hour in range(5):
+        deliver(log, hour)
+    damage(next(tmp_path.glob("batch-00000002*/_earlier.json")))
+    assert deliver(log, 0, 9) == [9]
+
+
+def test_the_version_history_takes_late_cards_and_copies_without_listing_its_logs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "RECENT", 2)
+    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
+    # The crawler's clock was wrong for card 90, which is captured long after it arrives.
+    first = [card(10), card(90, price="$3", received_at=at(seconds=10))]
+    history = VersionHistory(spark, str(tmp_path))
+    history.merge(frame(spark, "listing_cards", first))
+    listing = watch(monkeypatch, "matching_paths")
+    for rows in ([card(20)], [card(30)], [card(40)], [card(10), card(15, price="$2", received_at=at(days=6))]):
+        history.merge(frame(spark, "listing_cards", rows))
+    versions = history.read().orderBy("version").select("price", "sightings").collect()
+    assert versions == [("$100,000", 1), ("$2", 1), ("$100,000", 3), ("$3", 1)] and not listing.called
+
+
+def test_a_page_load_knows_an_old_capture_without_listing_its_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "RECENT", 2)
+    table = PageListings(spark, str(tmp_path))
+    pages = [capture(n, n, 1, [card(n)]) | {"captured_at": at(days=n)} for n in range(5)]
+    table.load(frame(spark, "result_pages", pages[:1]))
+    listing = watch(monkeypatch, "matching_paths")
+    for page in [*pages[1:], pages[0]]:
+        table.load(frame(spark, "result_pages", [page]))
+    assert not listing.called
+    assert sorted(table.page_report().collect()) == [(n, 1, n, 1, 1) for n in range(5)]
