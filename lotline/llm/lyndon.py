@@ -13,6 +13,8 @@ from lotline.llm.arrays import run_bounds
 
 # Common extensions compare about this many symbols at once.
 _COMPARISONS = 1 << 20
+# After this many comparisons per symbol, naming all stretches of the text is the cheaper way to go on.
+_DIRECT_COMPARISONS = 64
 
 
 def lyndon_groups(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,17 +66,40 @@ def lyndon_groups(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return word_ends - np.arange(len(symbols)), groups[:-1]
 
 
-def common_extensions(symbols: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """For each pair of places, how many symbols agree from there on. The stretch compared doubles each time."""
-    closed = np.append(symbols, symbols.min(initial=0) - 1)
+def _extensions_by_names(closed: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Common extensions in one step per power of two, after Karp, Miller and Rosenberg (1972).
+
+    Equal stretches of such a length get equal names, made from those of their halves. The last symbol is unique.
+    """
+    levels, keys = [], closed
+    while (keys[earlier] == keys[later]).any():
+        names = np.unique(keys, return_inverse=True)[1]
+        keys = names << 32 | names.take(np.arange(len(names)) + (1 << len(levels)), mode="clip")
+        levels.append(names.astype(np.int32))
+    agreed = np.zeros(len(earlier), np.int64)
+    for level, names in reversed(list(enumerate(levels))):
+        agreed[names[earlier + agreed] == names[later + agreed]] += 1 << level
+    return agreed
+
+
+def common_extensions(
+    symbols: np.ndarray, earlier: np.ndarray, later: np.ndarray, direct: int = _DIRECT_COMPARISONS
+) -> np.ndarray:
+    """For each pair of different places, how many symbols agree from there on.
+
+    Most pairs part at once, so they are compared directly, over a stretch that doubles each time. Many long
+    extensions would make that quadratic, so after ``direct`` comparisons per symbol the rest go on by names.
+    """
+    closed, budget = np.append(symbols, symbols.min(initial=0) - 1), direct * len(symbols)
     agreed, open_pairs, width = np.zeros(len(earlier), np.int64), np.arange(len(earlier)), 1
-    while len(open_pairs):
+    while len(open_pairs) and budget > 0:
         steps = agreed[open_pairs, None] + np.arange(width)
         one, other = (closed.take(places[open_pairs, None] + steps, mode="clip") for places in (earlier, later))
         gained = np.logical_and.accumulate(one == other, axis=1).sum(axis=1)
         agreed[open_pairs] += gained
         open_pairs = open_pairs[gained == width]
-        width = min(2 * width, 1 + _COMPARISONS // (len(open_pairs) + 1))
+        width, budget = min(2 * width, 1 + _COMPARISONS // (len(open_pairs) + 1)), budget - steps.size
+    agreed[open_pairs] += _extensions_by_names(closed, (earlier + agreed)[open_pairs], (later + agreed)[open_pairs])
     return agreed
 
 

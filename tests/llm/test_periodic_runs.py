@@ -1,8 +1,10 @@
 """Lyndon arrays and runs, against their definitions."""
 
 import re
+import time
 from fractions import Fraction
 from hashlib import sha256
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotline.llm import queries
-from lotline.llm.lyndon import find_runs, lyndon_groups
+from lotline.llm.lyndon import common_extensions, find_runs, lyndon_groups
 from lotline.llm.periodic_runs import collapse_runs
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -62,6 +64,14 @@ def test_grouping_gives_the_longest_lyndon_words_in_order(symbols):
     assert groups.tolist() == [sum(other < word for other in longest) for word in longest]
 
 
+@settings(deadline=None)
+@given(SYMBOLS, st.sampled_from([0, 1, 30, 10**6]))
+def test_extensions_are_exact_wherever_names_take_over(symbols, direct):
+    earlier, later = np.triu_indices(len(symbols) + 1, 1)
+    expected = [len(commonprefix([symbols[one:], symbols[other:]])) for one, other in zip(earlier, later)]
+    assert common_extensions(np.array(symbols, int), earlier, later, direct).tolist() == expected
+
+
 @settings(deadline=None)
 @given(SYMBOLS, st.integers(1, 9), st.integers(2, 4))
 def test_roots_under_both_orders_give_every_run(symbols, min_length, min_exponent):
@@ -83,6 +93,14 @@ def test_one_word_half_a_million_times_is_one_run():
     assert found == {"runs": [{"start": 1, "length": 500_000, "period": 1}], "collapsed": "stop again"}
 
 
+def test_a_loop_of_long_loops_takes_no_quadratic_time():
+    times, started = 60_000, time.process_time()
+    (found,) = collapse_runs(pa.array([("ha " * times + "ho ") * 4])).to_pylist()
+    first, *others = [(n * (times + 1), times, 1) for n in range(4)]
+    assert [tuple(run.values()) for run in found["runs"]] == [first, (0, 4 * (times + 1), times + 1), *others]
+    assert found["collapsed"] == "ha ho" and time.process_time() - started < 20
+
+
 def test_the_report_on_awkward_rows(spark):
     fibonacci = ["a ", "a b "]
     for _ in range(14):
