@@ -13,7 +13,7 @@ The suffix array is built in shards, and only where it can matter:
    find no earlier match there meet once more, by their whole window.
 
 Hashes only steer the routing; matches are between bytes. Nothing is broadcast or collected, and the texts are
-shuffled once. A Python worker holds one block or one shard.
+shuffled once. A Python worker holds one block or one shard. Between very many of them, records go by a relay.
 """
 
 from __future__ import annotations
@@ -25,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import binary_array, bounds_of, flat_binary, list_array, ranges, run_bounds, slices
 from lotline.llm.fragments import SHORTEST_WINDOW, find_fragments, fragment_width, hash_rows, padded_rows
-from lotline.llm.packets import PACKETS, decompress_rows, record_packets
+from lotline.llm.packets import PACKETS, decompress_rows
 from lotline.llm.previous_factors import longest_previous_factors
+from lotline.llm.record_relay import FAN_OUT, RecordRelay
 from lotline.llm.texts import part_count, struct_array
 
 MIN_BYTES = 100
@@ -62,28 +63,9 @@ def _records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def _mail(parts: np.ndarray, records: np.ndarray) -> pa.Table:
-    packets = record_packets(parts, records)
-    return packets.append_column("settled", pa.repeat(records.dtype == _SPAN, len(packets)))
-
-
-def _removals(fragments: np.ndarray, rows: np.ndarray, offsets: np.ndarray | int, lengths: np.ndarray) -> pa.Table:
-    """Spans within some of the fragments, addressed to their blocks."""
-    return _mail(fragments["block"][rows], _records(_SPAN, start=fragments["start"][rows] + offsets, length=lengths))
-
-
 def _gathered(mail: Iterable[pa.Table]) -> pa.Table:
-    return pa.concat_tables([_mail(np.zeros(0), np.zeros(0, _SPAN)), *mail])
-
-
-def _repeated_anchors(packets: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors occur more than once, and how often."""
-    anchors = decompress_rows(packets["packet"], _ANCHOR)
-    anchors = anchors.take(np.argsort(anchors["anchor"]))
-    bounds = run_bounds(anchors["anchor"])
-    anchors["count"] = np.repeat(np.add.reduceat(anchors["count"], bounds[:-1]), np.diff(bounds))
-    repeated = anchors.compress(anchors["count"] > 1)
-    return record_packets(repeated["block"], repeated)
+    no_mail = pa.schema({"part": pa.int64(), "packet": pa.binary(), "settled": pa.bool_()}).empty_table()
+    return pa.concat_tables([no_mail, *mail])
 
 
 @dataclass(frozen=True)
@@ -93,6 +75,7 @@ class _Search:
     window: int
     shards: int
     crowd: int
+    relay: RecordRelay
 
     @property
     def layout(self) -> np.dtype:
@@ -106,7 +89,16 @@ class _Search:
         anchors = np.sort(find_fragments(*_in_order(block)[1:], self.window).anchors)
         bounds = run_bounds(anchors)
         counted = _records(_ANCHOR, anchor=anchors[bounds[:-1]], count=np.diff(bounds), block=block["block"][0].as_py())
-        return record_packets(counted["anchor"] % -(-self.shards // 4), counted)
+        return self.relay.send(counted["anchor"] % -(-self.shards // 4), counted)
+
+    def repeated_anchors(self, packets: pa.Table) -> pa.Table:
+        """Tell each block which of its anchors occur more than once, and how often."""
+        anchors = decompress_rows(packets["packet"], _ANCHOR)
+        anchors = anchors.take(np.argsort(anchors["anchor"]))
+        bounds = run_bounds(anchors["anchor"])
+        anchors["count"] = np.repeat(np.add.reduceat(anchors["count"], bounds[:-1]), np.diff(bounds))
+        repeated = anchors.compress(anchors["count"] > 1)
+        return self.relay.send(repeated["block"], repeated)
 
     def send_fragments(self, block: pa.Table, packets: pa.Table) -> Iterator[pa.Table]:
         """The fragments of a block whose anchors are repeated, but for those that the block itself can settle."""
@@ -132,11 +124,12 @@ class _Search:
             removals, fragments = self._settle_whole(fragments)
             yield removals
             # Even the equal fragments of a crowded anchor only meet those of some thousand other blocks.
-            yield _mail(self._address(fragments, fragments["block"] // self.crowd) % self.shards, fragments)
+            yield self._mail(self._address(fragments, fragments["block"] // self.crowd) % self.shards, fragments)
 
     def settle(self, mail: pa.Table) -> Iterator[pa.Table]:
         """Turn a shard's fragments into spans to remove, and pass on what it cannot decide."""
-        yield mail.filter(mail["settled"])
+        spans = decompress_rows(mail["packet"].filter(mail["settled"]), _SPAN)
+        yield self._mail(np.full(len(spans), mail["part"][0].as_py()), spans)
         fragments = decompress_rows(mail["packet"].filter(pc.invert(mail["settled"])), self.layout)
         fragments = fragments.take(np.lexsort([fragments[name] for name in ("start", "checksum", "doc_id")]))
         removals, fragments = self._settle_whole(fragments)
@@ -152,6 +145,17 @@ class _Search:
             for part in slices(np.diff(suffix_bytes[bounds]), _SORT_BYTES):
                 yield from self._settle_suffixes(group[bounds[part.start] : bounds[part.stop]])
 
+    def _mail(self, parts: np.ndarray, records: np.ndarray) -> pa.Table:
+        packets = self.relay.send(parts, records)
+        return packets.append_column("settled", pa.repeat(records.dtype == _SPAN, len(packets)))
+
+    def _removals(
+        self, fragments: np.ndarray, rows: np.ndarray, offsets: np.ndarray | int, lengths: np.ndarray
+    ) -> pa.Table:
+        """Spans within some of the fragments, addressed to their blocks."""
+        spans = _records(_SPAN, start=fragments["start"][rows] + offsets, length=lengths)
+        return self._mail(fragments["block"][rows], spans)
+
     def _address(self, fragments: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """The anchor of each fragment, moved within its spread by the fragment's bytes and salt."""
         addresses, rows = fragments["anchor"].copy(), np.flatnonzero(fragments["spread"] > 1)
@@ -162,7 +166,7 @@ class _Search:
     def _settle_whole(self, fragments: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         """Remove the fragments that an earlier one holds whole, and that no match needs. The others go on."""
         is_copy = longest_previous_factors(fragments["text"], fragments["length"], self.window) == fragments["length"]
-        return _removals(fragments, is_copy, 0, fragments["length"][is_copy]), fragments.compress(~is_copy)
+        return self._removals(fragments, is_copy, 0, fragments["length"][is_copy]), fragments.compress(~is_copy)
 
     def _settle_suffixes(self, fragments: np.ndarray) -> Iterator[pa.Table]:
         """Sort every suffix of the fragments by its window, and remove the windows that have a previous factor."""
@@ -172,7 +176,7 @@ class _Search:
         is_copy = longest_previous_factors(windows, np.full(len(rows), self.window), self.window) > 0
         bounds = run_bounds(2 * rows + is_copy)
         firsts, sizes = (column[is_copy[bounds[:-1]]] for column in (bounds[:-1], np.diff(bounds)))
-        yield _removals(fragments, rows[firsts], offsets[firsts], sizes + self.window - 1)
+        yield self._removals(fragments, rows[firsts], offsets[firsts], sizes + self.window - 1)
 
         undecided = np.flatnonzero(~is_copy & (fragments["spread"][rows] > 1))
         singles = fragments.take(rows[undecided])
@@ -182,7 +186,7 @@ class _Search:
         addresses = self._address(singles, np.zeros(len(singles)))
         # A single window is settled whole or not at all, which a spread of 0 says.
         singles["spread"] = 0
-        yield _mail(addresses, singles)
+        yield self._mail(addresses, singles)
 
 
 def _cut(block: pa.Table, mail: pa.Table) -> pa.Table:
@@ -209,26 +213,34 @@ def _cut(block: pa.Table, mail: pa.Table) -> pa.Table:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, crowd: int = CROWD
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    crowd: int = CROWD,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans, and the bytes that are ``kept``.
 
     Texts are UTF-8 bytes, so a cut may fall within a character. A null text is empty, and texts of any length are
     searched whole. A null id is later than any other. Rows with one id are ordered by the CRC-32 of their texts,
     and of repeated rows one is the first. An empty table gives an empty result, and other columns are ignored.
-    ``block_bytes`` and ``crowd`` never change the result.
+    ``block_bytes``, ``crowd`` and ``fan_out`` never change the result.
     """
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"A passage has at least {SHORTEST_WINDOW} bytes, not {min_bytes}.")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("bigint"), text.alias("text")).withColumn("checksum", F.crc32("text"))
-    search = _Search(min_bytes, part_count(docs, block_bytes), crowd)
+    relay = RecordRelay(part_count(docs, block_bytes), fan_out)
+    search = _Search(min_bytes, relay.parts, crowd, relay)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "checksum"), F.lit(search.shards))).groupBy("block")
 
+    def by_part(sent: DataFrame, layout: np.dtype) -> GroupedData:
+        return relay.deliver(sent, lambda settled=False: _SPAN if settled else layout).groupBy("part")
+
     anchors = blocks.applyInArrow(lambda block: search.count_anchors(block), PACKETS)
-    repeated = anchors.groupBy("part").applyInArrow(_repeated_anchors, PACKETS)
-    senders = blocks.cogroup(repeated.groupBy("part"))
+    repeated = by_part(anchors, _ANCHOR).applyInArrow(lambda packets: search.repeated_anchors(packets), PACKETS)
+    senders = blocks.cogroup(by_part(repeated, _ANCHOR))
     mail = senders.applyInArrow(lambda block, packets: _gathered(search.send_fragments(block, packets)), _MAIL)
     for _ in ("by anchor", "by window"):
-        mail = mail.groupBy("part").applyInArrow(lambda shard: _gathered(search.settle(shard)), _MAIL)
-    return blocks.cogroup(mail.groupBy("part")).applyInArrow(_cut, _RESULT)
+        mail = by_part(mail, search.layout).applyInArrow(lambda shard: _gathered(search.settle(shard)), _MAIL)
+    return blocks.cogroup(by_part(mail, search.layout)).applyInArrow(_cut, _RESULT)

@@ -68,7 +68,15 @@ def test_a_passage_goes_from_its_hundredth_byte_on_and_its_first_copy_stays(spar
     assert spans == {2: [], 3: [(1, 101)], 4: [], 5: [], 6: [(0, 100)]}
 
 
-@pytest.mark.parametrize("options", [{}, {"block_bytes": 9_000, "crowd": 3}, {"min_bytes": 9, "crowd": 40}])
+@pytest.mark.parametrize(
+    "options",
+    [
+        {},
+        {"block_bytes": 9_000, "crowd": 3},
+        {"block_bytes": 3_000, "crowd": 3, "fan_out": 4},
+        {"min_bytes": 9, "crowd": 40},
+    ],
+)
 def test_awkward_rows(strained_spark, options):
     rng, source = random.Random(0), prose(2, 400) + "é" * 90 + "\0" * 130 + "abc" * 70
     cuttings = [source[start : start + rng.randint(60, 260)] for start in rng.choices(range(len(source)), k=40)]
