@@ -103,6 +103,8 @@ class Learner(NamedTuple):
         estimator.setParams(regParam=self.shrinkage / size, maxIter=self.max_steps, tol=self.tolerance)
         fitted = estimator.fit(hashing.transform(train))
         steps = fitted.summary.totalIterations
+        # The summary holds the session, which cannot travel with the model once a job has observed metrics in it.
+        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
         if steps >= self.max_steps:
             logging.getLogger(__name__).warning("Training had not converged after %d steps.", steps)
         return PipelineModel([hashing, fitted]), Training(size, steps, steps < self.max_steps)

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lotline.models import forecast, jobs, listing_models, segments
@@ -55,6 +56,15 @@ def test_a_token_that_is_rare_in_a_large_table_is_learned_and_a_cut_short_fit_sa
     assert learner._replace(max_steps=1).model_for(examples, None)[1] == (200_000, 1, False)
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    parity = F.col("id") % 2
+    columns = {"split": F.lit("train"), "tokens": F.array(parity.cast("string")), "target": parity.cast("double")}
+    examples = spark.range(200, numPartitions=1).withColumns(columns)
+    model, _ = Learner(LogisticRegression(), shrinkage=1, buckets=1024).model_for(examples, None)
+    assert model.transform(examples).where("prediction = target").count() == 200
+
+
 def test_training_again_replaces_the_saved_model(spark, awkward_dir, tmp_path):
     def train() -> set[str]:
         jobs.bedroom_imputation(spark, awkward_dir, str(tmp_path))
