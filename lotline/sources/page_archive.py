@@ -1,34 +1,41 @@
 """Storing captured pages so that a scrape opens little more HTML than it parses.
 
 Captures arrive in no useful order, so every file has some page of the first three and some of any crawl, and no
-filter can skip it. The archive keeps the pages within the page limit apart from the others, and both in order of
+filter can skip it. The archive keeps the pages within the page limit apart from the others, and divides both by
 crawl and page. Each file is then one unbroken range, which its Parquet statistics show to any reader.
+
+HTML compresses about twentyfold, so a file may hold more than a task should sort. Such a file is put together from
+several sorted runs, which follow each other in any order.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.skew import HotKeys
-from lotline.session import output_folder
+from lotline.session import output_folder, session_setting
 from lotline.sources.folders import has_content, publish, published_path, remove_own, stored_bytes
 from lotline.sources.small_files import pack_into_table
 
 FILE_BYTES = 256 << 20
+# One task sorts about this much uncompressed HTML at most.
+SORT_BYTES = 256 << 20
 ARCHIVE_ORDER = ("within_limit", "crawl_id", "page_no", "capture_id")
 
 # A page is about as large as this many cards.
-_PAGE_COST = 100
+PAGE_COST = 100
 
 
 def write_page_archive(captures: DataFrame, path: str, max_pages: int, files: int) -> None:
     """Replace the archive at ``path`` by each distinct capture, unchanged, in about this many equally full ``files``.
 
-    The HTML is shuffled once. Copies meet there and are dropped, except that those of a capture with very many are
-    reduced beforehand, where they are read.
+    The HTML is shuffled into sorted runs, and once more if a file takes several. Copies meet in a run and are dropped,
+    except that those of a capture with very many are reduced beforehand, where they are read.
     """
-    ordinary, hot = HotKeys.find(captures, ["capture_id"], row_cost=_PAGE_COST).split(captures)
+    ordinary, hot = HotKeys.find(captures, ["capture_id"], row_cost=PAGE_COST).split(captures)
     pages = ordinary if hot is None else ordinary.unionByName(hot.dropDuplicates(["capture_id"]))
     _write_in_order(pages, path, max_pages, files)
 
@@ -50,11 +57,23 @@ def archive_saved_pages(pages: DataFrame, path: str, max_pages: int, file_bytes:
         remove_own(spark, packed_path)
 
 
+def sorting_tasks(pages: DataFrame) -> int:
+    """How many tasks have to share these pages for each to get ``SORT_BYTES`` of HTML at most."""
+    html_bytes = pages.agg(F.sum(F.octet_length("html"))).first()[0]
+    return max(1, ceil((html_bytes or 0) / SORT_BYTES))
+
+
 def _write_in_order(pages: DataFrame, path: str, max_pages: int, files: int) -> None:
+    runs_per_file = ceil(sorting_tasks(pages) / files)
     pages = pages.withColumn("within_limit", F.col("page_no").between(1, max_pages))
-    ranges = pages.repartitionByRange(files, *ARCHIVE_ORDER).dropDuplicates(ARCHIVE_ORDER)
-    in_order = ranges.sortWithinPartitions(*ARCHIVE_ORDER)
-    publish(in_order, path, "parquet", partitionBy="within_limit", maxRecordsPerFile=0)
+    ranges = pages.repartitionByRange(files * runs_per_file, *ARCHIVE_ORDER).dropDuplicates(ARCHIVE_ORDER)
+    runs = ranges.sortWithinPartitions(*ARCHIVE_ORDER)
+    if runs_per_file > 1:
+        file = F.floor(F.spark_partition_id() / runs_per_file).cast("int")
+        runs = runs.withColumn("_file", file).repartitionById(files, "_file").drop("_file")
+    # Unless a task may open more files than ``within_limit`` has values, Spark sorts all its rows by that column.
+    with session_setting(pages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        publish(runs, path, "parquet", partitionBy="within_limit", maxRecordsPerFile=0)
 
 
 def file_number() -> Column:

@@ -133,6 +133,8 @@ class Work:
     rows_read: int = 0
     bytes_read: int = 0
     bytes_shuffled: int = 0
+    rows_shuffled: int = 0
+    most_shuffle_readers: int = 0
     first_stage_tasks: int = 0
 
 
@@ -158,4 +160,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.bytes_read += stage.inputBytes()
         work.bytes_shuffled += stage.shuffleWriteBytes()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        if stage.shuffleReadBytes():
+            work.most_shuffle_readers = max(work.most_shuffle_readers, stage.numCompleteTasks())
         work.first_stage_tasks = work.first_stage_tasks or stage.numCompleteTasks()

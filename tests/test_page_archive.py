@@ -10,6 +10,7 @@ from lotline.operators.ranges import in_ranges, may_be_within, parse_ranges
 from lotline.plans.dashboard import pages_to_city_dashboard
 from lotline.plans.loads import compact_page_archive, html_folder_ingest
 from lotline.plans.scrape import scrape_to_clean_csv
+from lotline.sources import page_archive
 from lotline.sources.tables import read_table
 from tests.site_pages import capture
 from tests.support import assert_same_rows, at, card, measured, rows_of, stored_rows, write_data_folder, write_table
@@ -91,6 +92,17 @@ def test_every_capture_is_stored_once_in_unbroken_runs_also_when_compacted_again
     assert_same_rows(archive, rows_of(read_table(strained_spark, data_dir, "result_pages").distinct()))
 
 
+def test_a_file_with_much_html_is_sorted_by_many_tasks_and_stays_one_range(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_archive, "SORT_BYTES", 300_000, raising=False)
+    with measured(spark) as work:
+        receipts = compact_page_archive(spark, f"{folder}/raw", str(tmp_path), file_bytes=sum(file_sizes(folder)) // 2)
+    receipts = receipts.orderBy("within_limit", "crawl_id", "page_no", "capture_id").collect()
+    runs = [file_no for file_no, _ in groupby(row.file_no for row in receipts)]
+    assert work.most_shuffle_readers > 30
+    assert len(runs) == len(set(runs)) == len(list(tmp_path.glob("result_pages.parquet/*/*.parquet"))) == 3
+    assert sorted(row.capture_id for row in receipts) == list(range(240))
+
+
 def test_ranges_cover_all_ids_and_leave_out_the_widest_gaps(spark):
     ids, every_id = spark.createDataFrame([[n] for n in (-9, -7, 3, 4, 5, 7, 40, None)], "id int"), spark.range(-50, 50)
     passed = every_id.where(may_be_within(ids, "id", max_ranges=3))
