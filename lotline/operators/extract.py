@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from lotline.operators import markup
 from lotline.operators.layout import SITE_LAYOUT, Field, PageLayout
 from lotline.schemas import CARD_FIELDS, REQUIRED_FIELDS
+from lotline.session import limit_python_batches
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -31,6 +32,7 @@ _CARD = ", ".join(["slot: int", "table_no: int", *(f"{name}: string" for name in
 
 def map_pages(pages: DataFrame, readers: Mapping[str, PageReader]) -> DataFrame:
     """Add one column per reader, keyed ``"<name> <type>"``. All are null where ``html`` is null."""
+    limit_python_batches(pages.sparkSession)
     added = StructType.fromDDL(", ".join(readers))
     kept = pages.drop("html").schema
     kept_names, added_names, arrow_type = kept.names, added.names, to_arrow_type(added)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.sources.folders import remove_own
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+PYTHON_BATCH_BYTES = 4 << 20
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The tables that ``materialize_as_table`` has written for the current ``run_stages``.
 _STEPS: ContextVar[list[str]] = ContextVar("steps")
@@ -56,6 +58,16 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python about ``PYTHON_BATCH_BYTES`` at a time, unless the session names another size.
+
+    Spark's default lets a batch hold thousands of pages, and a worker needs several times that for what it makes of
+    them. The size is looked up when a plan runs, so it cannot be put back once the plan is built.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(PYTHON_BATCH_BYTES))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")
