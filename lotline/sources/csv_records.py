@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lotline.operators.columns import with_parsed
 from lotline.operators.skew import join_narrow
 from lotline.schemas import LISTING_COLUMNS
-from lotline.session import materialize_as_table
+from lotline.session import limit_python_batches, materialize_as_table
 from lotline.sources import quote_scan
 from lotline.sources.csv_exports import column_places, listing_columns, split_fields, unquote
 from lotline.sources.folders import RefusedInput, published_path
@@ -60,6 +60,7 @@ class CsvFiles(NamedTuple):
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line, with its ``file``, the ``offset`` of its split there, and its states. ``split`` is unique."""
+    limit_python_batches(spark)
     lines = read_text_files(spark, path, lineSep="\n")
     place = {"file": F.col("_metadata.file_path"), "offset": F.col("_metadata.file_block_start")}
     line = F.struct(F.xxhash64(*place.values()).alias("split"), F.col("value").cast("binary").alias("line"))

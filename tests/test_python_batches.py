@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.operators.extract import map_pages
+from lotline.sources.csv_records import read_csv_files
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -38,3 +39,9 @@ def test_a_batch_size_that_the_user_has_set_is_kept(session):
     session.conf.set(SETTING, "1048576")
     map_pages(large_pages(session), {"nothing int": lambda page, url: None})
     assert largest_batch(session) < 2 << 20
+
+
+def test_csv_lines_are_scanned_in_small_batches(session, tmp_path):
+    (tmp_path / "listings.csv").write_text("Price,City\n$1,Ponce\n")
+    assert read_csv_files(session, f"{tmp_path}/listings.csv").records.count() == 1
+    assert largest_batch(session) < 5 << 20
