@@ -69,25 +69,49 @@ def _sort_label_reader(layout: PageLayout) -> PageReader:
     return read
 
 
-def card_finder(layout: PageLayout, complete_only: bool = False) -> PageReader:
-    """Finds a page's cards in reading order: each one's element, and a tuple of its slot, table number and fields."""
+def _place_finder(layout: PageLayout) -> Callable[[markup.Page], Iterator[tuple]]:
+    """Finds the slot, table number and elements of each place that holds a card, in reading order."""
     tables = [markup.compile_path(table) for table in layout.tables]
     slots = [markup.compile_path(layout.card_path(slot)) for slot in range(1, layout.slots + 1)]
-    fields = [(markup.compile_path(field.path), field.attribute) for field in layout.fields.values()]
-    required = [index for index, name in enumerate(layout.fields) if complete_only and name in REQUIRED_FIELDS]
 
-    def find(page: markup.Page, url: str | None) -> Iterator[tuple]:
+    def find(page: markup.Page) -> Iterator[tuple]:
         bodies = [page.select(table) for table in tables]
         for slot, card_path in enumerate(slots, 1):
             for table_no, body in enumerate(bodies, 1):
                 if card := markup.select(body, card_path):
-                    values = [markup.read_first(markup.select(card, path), name, url) for path, name in fields]
-                    if all(values[index] is not None for index in required):
-                        yield card[0], (slot, table_no, *values)
+                    yield slot, table_no, card
 
     return find
 
 
+def card_finder(layout: PageLayout, complete_only: bool = False) -> PageReader:
+    """Finds a page's cards in reading order: each one's element, and a tuple of its slot, table number and fields."""
+    places = _place_finder(layout)
+    fields = [(markup.compile_path(field.path), field.attribute) for field in layout.fields.values()]
+    required = [index for index, name in enumerate(layout.fields) if complete_only and name in REQUIRED_FIELDS]
+
+    def find(page: markup.Page, url: str | None) -> Iterator[tuple]:
+        for slot, table_no, card in places(page):
+            values = [markup.read_first(markup.select(card, path), name, url) for path, name in fields]
+            if all(values[index] is not None for index in required):
+                yield card[0], (slot, table_no, *values)
+
+    return find
+
+
+def complete_card_finder(layout: PageLayout) -> Callable[[markup.Page], set]:
+    """Finds the elements of a page's complete cards. Their fields are looked for, but not read."""
+    places = _place_finder(layout)
+    required = [layout.fields[name] for name in REQUIRED_FIELDS]
+    fields = [(markup.compile_path(field.path), field.attribute) for field in required]
+
+    def has(card: list, path: tuple, attribute: str | None) -> bool:
+        found = markup.select(card, path)
+        return bool(found) and (attribute is None or found[0].get(attribute) is not None)
+
+    return lambda page: {card[0] for _, _, card in places(page) if all(has(card, *field) for field in fields)}
+
+
 def _cards_reader(layout: PageLayout) -> PageReader:
     find = card_finder(layout)
     return lambda page, url: [card for _, card in find(page, url)]

@@ -21,7 +21,7 @@ from lotline.functions.links import LISTING_ID, listing_id_of
 from lotline.functions.text import strip_text
 from lotline.operators import markup
 from lotline.operators.columns import with_parsed
-from lotline.operators.extract import card_finder, map_pages
+from lotline.operators.extract import complete_card_finder, map_pages
 from lotline.operators.layout import SITE_LAYOUT, Field, PageLayout
 from lotline.operators.listings import keep_complete_cards
 from lotline.operators.sightings import latest_cards
@@ -50,7 +50,7 @@ def recover_drifted_cards(captures: DataFrame, known_cards: DataFrame, layout: P
     A field without enough evidence is looked for where ``layout`` has it, whatever the classes now are.
     A card ``is_extra`` if it stands below the usual end of its template's tables, as an added promotion does.
     """
-    every_slot = materialize(_slots(_unread_values(captures, layout)))
+    every_slot = materialize(_slots(_unread_pages(captures, layout)))
     slots = every_slot.where(~F.col("is_extracted"))
     slots = materialize(join_large(slots, _templates(slots), ["capture_id"]))
     learned = materialize(_learn_paths(slots, known_cards))
@@ -97,52 +97,73 @@ def _map_of(key: Column | str, value: str) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
-def _unread_values(captures: DataFrame, layout: PageLayout) -> DataFrame:
-    """One row per value on each capture that links to an ad outside its complete ones.
+def _unread_pages(captures: DataFrame, layout: PageLayout) -> DataFrame:
+    """Each capture that links to an ad outside its complete ones, with its ``values``.
 
-    Of the complete cards there are only the links, marked ``is_extracted``. Links to ads have a ``listing_id``.
+    Of the complete cards there are only the links, marked ``is_extracted``.
     """
-    find_cards, ad_number = card_finder(layout, complete_only=True), re.compile(LISTING_ID)
+    find_cards, ad_number = complete_card_finder(layout), re.compile(LISTING_ID)
 
     def read(page: markup.Page, url: str | None) -> list[tuple] | None:
-        extracted = {element for element, _ in find_cards(page, url)}
+        extracted = find_cards(page)
         other_links = set(page.document.iter("a")).difference(*(element.iter("a") for element in extracted))
         has_unread_ad = any(any(ad_number.findall(link.get("href", ""))[:1]) for link in other_links)
         return markup.flatten(page, url, extracted) if has_unread_ad else None
 
     column = """values array<struct<
-        tags: array<string>, places: array<int>, attribute: string, value: string, is_extracted: boolean>>"""
-    pages = map_pages(captures.select(*_CAPTURE, "url", "html"), {column: read}).dropna(subset="values").distinct()
-    values = materialize(pages).select(*_CAPTURE, F.inline("values"))
+        tags: string, steps: string, attribute: string, value: string, is_extracted: boolean>>"""
+    pages = map_pages(captures.select(*_CAPTURE, "url", "html"), {column: read})
+    return materialize(pages.drop("url").dropna(subset="values").distinct())
+
+
+def _values_of(pages: DataFrame) -> DataFrame:
+    """One row per value of each page. Links to ads have a ``listing_id``."""
+    values = pages.select(*pages.drop("values").columns, F.inline("values"))
     return with_parsed(values, listing_id=F.when(F.col("attribute") == "href", listing_id_of(F.col("value"))))
 
 
-def _slots(values: DataFrame) -> DataFrame:
-    """One row per card position, with its ``listing_id`` and its ``values`` by path from the slot's element."""
-    links = values.dropna(subset="listing_id")
-    variety = links.select("tags", F.posexplode("places")).distinct().groupBy("tags", "pos").count()
+def _frames(pages: DataFrame) -> DataFrame:
+    """Each capture's ``frame``: the tags that lead to the slots of most of its links to ads, and their ``depth``."""
+    links = _values_of(pages).dropna(subset="listing_id").groupBy("capture_id", "tags")
+    links = materialize(links.agg(F.count("*").alias("count"), F.collect_set("steps").alias("paths")))
+    paths = links.select("tags", F.explode("paths").alias("steps")).distinct()
+    variety = paths.select("tags", F.posexplode(F.split("steps", "/"))).distinct().groupBy("tags", "pos").count()
     depths = latest_per(variety, ["tags"], ["count", "pos"], ["pos"]).select("tags", (F.col("pos") + 1).alias("depth"))
-    shapes = latest_per(links.groupBy("capture_id", "tags").count(), ["capture_id"], ["count", "tags"], ["tags"])
-    depth = F.col("depth")
-    frames = join_lookup(shapes, depths, ["tags"]).select("capture_id", depth, F.slice("tags", 1, depth).alias("frame"))
+    shapes = latest_per(links.withColumn("names", F.split("tags", "/")), ["capture_id"], ["count", "names"], ["tags"])
+    return join_lookup(shapes, depths, ["tags"]).select("capture_id", "depth", _down_to_slot("tags").alias("frame"))
+
+
+def _down_to_slot(path: str) -> Column:
+    """The first ``depth`` steps of a path."""
+    return F.call_function("substring_index", F.col(path), F.lit("/"), F.col("depth"))
+
 
-    steps = F.zip_with("tags", "places", lambda tag, place: F.concat(tag, F.lit("["), place, F.lit("]")))
-    path = F.concat_ws("@", F.array_join(F.slice(steps, depth + 1, F.size("tags")), "/"), "attribute")
-    table = F.struct(F.slice("places", 1, depth - 1), F.array_join(F.slice(steps, 1, depth - 1), "/").alias("path"))
+def _place_of(step: Column) -> Column:
+    """The child position in a step such as ``tr[2]``."""
+    return F.substring_index(F.substring_index(step, "[", -1), "]", 1).cast("int")
+
+
+def _slots(pages: DataFrame) -> DataFrame:
+    """One row per card position, with its ``listing_id`` and its ``values`` by path from the slot's element.
+
+    Pages get their frame before they are taken apart, so single values are never shuffled. A value's path is only
+    cut in two; the steps that lead to a slot are read once for all its values.
+    """
+    values = _values_of(join_large(pages, _frames(pages), ["capture_id"]))
+    values = values.where(_down_to_slot("tags") == F.col("frame")).withColumn("to_slot", _down_to_slot("steps"))
+    path = F.concat_ws("@", F.substr("steps", F.char_length("to_slot") + 2), "attribute")
+    steps = F.split("to_slot", "/")
+    to_table = F.slice(steps, 1, F.size(steps) - 1)
     slots = (
-        join_large(values, frames, ["capture_id"])
-        .where(F.slice("tags", 1, depth) == F.col("frame"))
-        .groupBy(
-            *_CAPTURE,
-            table.alias("table"),
-            F.element_at("frame", -1).alias("row"),
-            F.element_at("places", depth).alias("slot"),
-        )
+        values.groupBy(*_CAPTURE, "to_slot", F.substring_index("frame", "/", -1).alias("row"))
         .agg(
             F.min("listing_id").alias("listing_id"),
             F.max("is_extracted").alias("is_extracted"),
             _map_of(path, "value").alias("values"),
         )
+        .withColumn("table", F.struct(F.transform(to_table, _place_of), F.array_join(to_table, "/").alias("path")))
+        .withColumn("slot", _place_of(F.col("to_slot")))
+        .drop("to_slot")
     )
     page, same_table = Window.partitionBy("capture_id"), Window.partitionBy("capture_id", "table")
     slot_of_ad = F.when(F.col("listing_id").isNotNull(), F.col("slot"))

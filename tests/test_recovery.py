@@ -6,11 +6,11 @@ from dataclasses import replace
 from lotline.operators.extract import explode_cards
 from lotline.operators.layout import SITE_LAYOUT
 from lotline.plans.scrape import scrape_with_layouts
-from lotline.quality import jobs
+from lotline.quality import jobs, recovery
 from lotline.schemas import CAPTURED_PAGE, CARD_FIELDS
 from tests.plain_rules import is_complete, pick
 from tests.site_pages import ERROR_PAGE, capture, sloppy
-from tests.support import assert_same_rows, card, frame, rows_of, stored_rows, write_data_folder
+from tests.support import assert_same_rows, card, frame, measured, rows_of, stored_rows, write_data_folder
 
 CHANGES = [
     lambda html: html.replace("row-v2", "row-v9"),
@@ -99,3 +99,13 @@ def test_the_sample_pages_give_what_they_would_with_their_change_undone(spark, s
     expected = [ad | {"is_extra": ad["slot"] > 15} for ad in cards if ad["capture_id"] in drifted or ad["slot"] > 15]
     assert drifted
     assert_same_rows(jobs.recover_drifted_cards(spark, sample_dir).drop("template"), expected)
+
+
+def test_the_values_of_a_page_are_not_shuffled_one_by_one(spark):
+    shown = [offer(100 + index, index) | {"price": "$9"} for index in range(30)]
+    page = capture(1, 1, 1, shown)
+    page["html"] = page["html"].replace("row-v2", "row-v9") + "<p>Aviso</p>" * 20_000
+    captures, known = frame(spark, "result_pages", [page]), frame(spark, "listing_cards", shown)
+    with measured(spark) as work:
+        found = recovery.recover_drifted_cards(captures, known)
+    assert found.cards.count() == 30 and work.rows_shuffled < 10_000
