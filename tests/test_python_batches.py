@@ -4,8 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.incremental.jobs import resumable_page_load
 from lotline.operators.extract import map_pages
 from lotline.sources.csv_records import read_csv_files
+from tests.site_pages import capture
+from tests.support import card, write_data_folder
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -16,6 +19,11 @@ def session(spark):
     return spark.newSession()
 
 
+@pytest.fixture
+def one_page(tmp_path):
+    return write_data_folder(tmp_path / "data", result_pages=[capture(1, 1, 1, [card(1, 1)])])
+
+
 def large_pages(session):
     """Forty megabytes of pages in one task."""
     html = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), 100_000))
@@ -45,3 +53,8 @@ def test_csv_lines_are_scanned_in_small_batches(session, tmp_path):
     (tmp_path / "listings.csv").write_text("Price,City\n$1,Ponce\n")
     assert read_csv_files(session, f"{tmp_path}/listings.csv").records.count() == 1
     assert largest_batch(session) < 5 << 20
+
+
+def test_a_page_load_works_in_small_batches(session, one_page):
+    assert resumable_page_load(session, one_page).count() == 1
+    assert largest_batch(session) < 5 << 20
