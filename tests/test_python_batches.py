@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lotline.incremental.jobs import resumable_page_load
 from lotline.operators.extract import map_pages
+from lotline.plans.scrape import scrape_to_clean_csv
 from lotline.sources.csv_records import read_csv_files
 from tests.site_pages import capture
 from tests.support import card, write_data_folder
@@ -58,3 +59,8 @@ def test_csv_lines_are_scanned_in_small_batches(session, tmp_path):
 def test_a_page_load_works_in_small_batches(session, one_page):
     assert resumable_page_load(session, one_page).count() == 1
     assert largest_batch(session) < 5 << 20
+
+
+def test_a_clean_scrape_works_in_small_batches(session, one_page):
+    assert scrape_to_clean_csv(session, one_page).count() == 1
+    assert largest_batch(session) < 5 << 20
