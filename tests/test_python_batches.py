@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lotline.incremental.jobs import resumable_page_load
 from lotline.operators.extract import map_pages
-from lotline.plans.scrape import scrape_to_clean_csv, scrape_with_layouts
+from lotline.plans.scrape import scrape_to_clean_csv, scrape_to_raw_csv, scrape_with_layouts
 from lotline.sources.csv_records import read_csv_files
 from lotline.streaming.jobs import stream_pages_to_listings
 from tests.site_pages import capture
@@ -75,3 +75,8 @@ def test_a_scrape_with_layouts_works_in_small_batches(session, one_page):
 def test_a_stream_of_pages_works_in_small_batches(session, one_page):
     assert stream_pages_to_listings(session, one_page).count() == 1
     assert largest_batch(session) < 5 << 20
+
+
+def test_a_raw_scrape_works_in_small_batches(session, one_page):
+    assert scrape_to_raw_csv(session, one_page).count() == 1
+    assert largest_batch(session) < 5 << 20
