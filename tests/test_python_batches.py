@@ -8,6 +8,7 @@ from lotline.incremental.jobs import resumable_page_load
 from lotline.operators.extract import map_pages
 from lotline.plans.scrape import scrape_to_clean_csv, scrape_to_raw_csv, scrape_with_layouts
 from lotline.sources.csv_records import read_csv_files
+from lotline.sources.page_files import read_html_files
 from lotline.streaming.jobs import stream_pages_to_listings
 from tests.site_pages import capture
 from tests.support import card, write_data_folder
@@ -80,3 +81,9 @@ def test_a_stream_of_pages_works_in_small_batches(session, one_page):
 def test_a_raw_scrape_works_in_small_batches(session, one_page):
     assert scrape_to_raw_csv(session, one_page).count() == 1
     assert largest_batch(session) < 5 << 20
+
+
+def test_saved_pages_are_decoded_in_small_batches(session, tmp_path):
+    (tmp_path / "1.html").write_text("<p>Casa")
+    assert read_html_files(session, str(tmp_path)).first().html == "<p>Casa"
+    assert largest_batch(session) < 5 << 20
