@@ -9,7 +9,7 @@ from lotline.functions.prices import LOWEST_REAL_PRICE, is_real_price, mean_amou
 from lotline.functions.text import strip_text
 from lotline.operators.graphs import groups_sharing
 from lotline.operators.sightings import latest_cards
-from lotline.operators.skew import join_lookup
+from lotline.operators.skew import join_large, join_large_lookup
 from lotline.session import materialize
 
 # Shorter titles, such as "Casa en Fenento", are shared by unrelated homes.
@@ -42,8 +42,8 @@ def same_property_groups(cards: DataFrame) -> DataFrame:
     """
     listings, roots = _linked_ads(cards)
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
-    grouped = join_lookup(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
-    return listings.join(grouped, "node", "left").select(
+    grouped = join_large_lookup(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    return join_large(listings, grouped, ["node"], "left").select(
         F.col("node").alias("listing_id"),
         F.coalesce("root", "node").alias("property_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -55,7 +55,7 @@ def home_city_summary(cards: DataFrame) -> DataFrame:
     listings, roots = _linked_ads(cards)
     asked = F.when(is_real_price(F.col("amount")), F.col("amount"))
     return (
-        listings.join(roots, "node", "left")
+        join_large(listings, roots, ["node"], "left")
         .groupBy("city", F.coalesce("root", "node").alias("property_id"))
         .agg(F.count("*").alias("ads"), F.min(asked).alias("lowest"))
         .groupBy("city")

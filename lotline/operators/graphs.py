@@ -1,6 +1,7 @@
 """Groups and chains of linked rows, in a number of passes that is logarithmic in their length.
 
 Every pass is a few joins and ends in the shared folder, so a lost executor costs one pass at most.
+Groups are found without broadcasting edges, which compress so well that Spark takes millions for a small table.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.skew import join_lookup
+from lotline.operators.skew import join_large_lookup, join_lookup
 from lotline.session import materialize_as_table
 
 
@@ -22,7 +23,7 @@ def groups_sharing(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     same, and the number of links stays below the number of rows however many nodes share a key.
     """
     hubs = tagged.groupBy(*keys).agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
-    return connected_components(join_lookup(tagged, hubs.where(F.col("nodes") > 1), keys))
+    return connected_components(join_large_lookup(tagged, hubs.where(F.col("nodes") > 1), keys))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -56,13 +57,13 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Move each edge from its root to that root's own least root."""
     above = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = join_lookup(edges, above, ["root"], "left", edge_count)
+    moved = join_large_lookup(edges, above, ["root"], "left", edge_count)
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Leave each node its least root, and hang its other roots under that one."""
-    joined = join_lookup(edges, _least_roots(edges), ["node"], row_count=edge_count)
+    joined = join_large_lookup(edges, _least_roots(edges), ["node"], row_count=edge_count)
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("least").alias("root"))
 

@@ -65,16 +65,19 @@ class HotKeys:
             return rows, None
         return rows.where(~self.contains()), rows.where(self.contains())
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", is_large: bool = False) -> DataFrame:
         """Join ``rows`` to a table of any size that has one row per key.
 
         Rows of hot keys stay where they are and receive their partners, one per hot key, by
         broadcast. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        If the table ``is_large``, the other rows meet it by ``join_large``.
         """
-        ordinary, hot = self.split_join(rows, lookup, how)
+        ordinary, hot = self.split_join(rows, lookup, how, is_large)
         return ordinary if hot is None else ordinary.unionByName(hot)
 
-    def split_join(self, rows: DataFrame, lookup: DataFrame, how: str) -> tuple[DataFrame, DataFrame | None]:
+    def split_join(
+        self, rows: DataFrame, lookup: DataFrame, how: str, is_large: bool = False
+    ) -> tuple[DataFrame, DataFrame | None]:
         """``join``, with the two parts of the result kept apart as ``split`` gives them."""
         keys = list(self.keys)
         ordinary, hot = self.split(rows)
@@ -83,7 +86,7 @@ class HotKeys:
             same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
             _, partners = self.split(same_types)
             hot = hot.join(F.broadcast(partners), keys, how)
-        return ordinary.join(lookup, keys, how), hot
+        return join_large(ordinary, lookup, keys, how) if is_large else ordinary.join(lookup, keys, how), hot
 
 
 def join_lookup(
@@ -93,6 +96,13 @@ def join_lookup(
     return HotKeys.find(rows, keys, row_count).join(rows, lookup, how)
 
 
+def join_large_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
+) -> DataFrame:
+    """``join_lookup`` for a table that grows with the data. Only the partners of hot keys pass through the driver."""
+    return HotKeys.find(rows, keys, row_count).join(rows, lookup, how, is_large=True)
+
+
 def join_short_list(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_lookup`` for a table that should be short. If it is, it is broadcast and ``rows`` are not counted."""
     if lookup.count() <= MAX_HOT_KEYS:

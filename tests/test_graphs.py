@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from lotline.operators import graphs
+from lotline.session import session_setting
 from tests.support import assert_same_rows, frame
 
 
@@ -74,3 +75,18 @@ def test_walk_from_starts(strained_spark, passes):
     table = frame(strained_spark, "node bigint, target bigint, is_start boolean", nodes)
     assert_same_rows(graphs.walk_from_starts(table), expected)
     assert len(passes) <= 10
+
+
+def test_groups_are_found_without_broadcasting_the_edges(spark, monkeypatch):
+    plans, materialize = [], graphs.materialize_as_table
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize_as_table", record)
+    tagged = frame(spark, "node bigint, clue bigint", [{"node": n + k, "clue": n} for n in range(4) for k in (0, 1)])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        roots = graphs.groups_sharing(materialize(tagged), ["clue"])
+    assert_same_rows(roots, [{"node": n, "root": 0} for n in range(1, 5)])
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
