@@ -5,7 +5,8 @@ filter can skip it. The archive keeps the pages within the page limit apart from
 crawl and page. Each file is then one unbroken range, which its Parquet statistics show to any reader.
 
 HTML compresses about twentyfold, so a file may hold more than a task should sort. Such a file is put together from
-several sorted runs, which follow each other in any order.
+several sorted runs, which follow each other in any order. It is stored in small row groups, because a task holds a
+whole one in memory while it writes or reads it, and no two tasks can share one.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from lotline.sources.small_files import pack_into_table
 FILE_BYTES = 256 << 20
 # One task sorts about this much uncompressed HTML at most.
 SORT_BYTES = 256 << 20
+# By default Spark cuts a file into no smaller splits than this.
+ROW_GROUP_BYTES = 4 << 20
 ARCHIVE_ORDER = ("within_limit", "crawl_id", "page_no", "capture_id")
 
 # A page is about as large as this many cards.
@@ -71,9 +74,10 @@ def _write_in_order(pages: DataFrame, path: str, max_pages: int, files: int) ->
     if runs_per_file > 1:
         file = F.floor(F.spark_partition_id() / runs_per_file).cast("int")
         runs = runs.withColumn("_file", file).repartitionById(files, "_file").drop("_file")
+    sizes = {"maxRecordsPerFile": 0, "parquet.block.size": ROW_GROUP_BYTES}
     # Unless a task may open more files than ``within_limit`` has values, Spark sorts all its rows by that column.
     with session_setting(pages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "4"):
-        publish(runs, path, "parquet", partitionBy="within_limit", maxRecordsPerFile=0)
+        publish(runs, path, "parquet", partitionBy="within_limit", **sizes)
 
 
 def file_number() -> Column:

@@ -4,7 +4,9 @@ from hashlib import sha256
 from itertools import groupby
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotline.operators.ranges import in_ranges, may_be_within, parse_ranges
 from lotline.plans.dashboard import pages_to_city_dashboard
@@ -103,6 +105,22 @@ def test_a_file_with_much_html_is_sorted_by_many_tasks_and_stays_one_range(spark
     assert sorted(row.capture_id for row in receipts) == list(range(240))
 
 
+def test_no_task_holds_a_whole_file_of_ingested_pages(spark, tmp_path):
+    # Made-up pages of random digits, which fill one file of about 24 MB.
+    pages = [f"<!--{Random(n).randbytes(10_000).hex()}-->" for n in range(1_200)]
+    for crawl_id, html in enumerate(pages):
+        (saved := tmp_path / f"saved/crawl_id={crawl_id}/page_no=1").mkdir(parents=True)
+        (saved / "page.html").write_text(html)
+    receipts = html_folder_ingest(spark, f"{tmp_path}/saved", "https://mirror.example.org/", f"{tmp_path}/archive")
+    checksums = [row.html_sha256 for row in receipts.orderBy("crawl_id").collect()]
+    assert checksums == [sha256(html.encode()).hexdigest() for html in pages]
+
+    (file,) = map(pq.read_metadata, tmp_path.glob("archive/result_pages.parquet/*/*.parquet"))
+    assert max(file.row_group(n).total_byte_size for n in range(file.num_row_groups)) < 6 << 20
+    tasks = read_table(spark, f"{tmp_path}/archive", "result_pages").groupBy(F.spark_partition_id()).count()
+    assert tasks.count() > 1
+
+
 def test_ranges_cover_all_ids_and_leave_out_the_widest_gaps(spark):
     ids, every_id = spark.createDataFrame([[n] for n in (-9, -7, 3, 4, 5, 7, 40, None)], "id int"), spark.range(-50, 50)
     passed = every_id.where(may_be_within(ids, "id", max_ranges=3))
